@@ -1,0 +1,92 @@
+"""Control charts: days that lie far from the seven present days before them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from watchmill.operators.marts import daily_title_views, daily_watch_time
+
+BASELINE_DAYS = 7
+WARNING_Z = 2
+CRITICAL_Z = 3
+# Small counts often give a z exactly on a bound; floating-point noise must not push it over.
+Z_TOLERANCE = 1e-9
+
+
+def rolling_z_scores(
+    series: DataFrame, value: str, series_key: Sequence[str] = (), days: int = BASELINE_DAYS
+) -> DataFrame:
+    """Add ``baseline``, the mean of the ``days`` rows before, and the value's ``z`` against them.
+
+    ``series`` has one row per key and ``full_date``, with an exact (whole or decimal) ``value``.
+    There is no z unless the baseline is complete, free of nulls and not constant.
+    """
+    partition = f"PARTITION BY {', '.join(series_key)}" if series_key else ""
+    before = f"OVER ({partition} ORDER BY full_date ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+    described = series.selectExpr(
+        "*",
+        f"sum({value}) {before} AS total",
+        f"stddev_samp({value}) {before} AS spread",
+        f"count({value}) {before} = {days} AS is_complete",
+    )
+    return described.selectExpr(
+        "* EXCEPT (total, spread, is_complete)",
+        f"CAST(total AS DECIMAL(28,8)) / {days} AS baseline",
+        f"IF(is_complete, try_divide(double({value} * {days} - total), {days} * spread), NULL) AS z",
+    )
+
+
+def severity(z: str = "z") -> str:
+    """'critical', 'warning' or null, by the size of a z-score."""
+    size = f"abs({z})"
+    return f"""
+        CASE WHEN {_beyond(size, CRITICAL_Z)} THEN 'critical'
+             WHEN {_beyond(size, WARNING_Z)} THEN 'warning' END
+    """
+
+
+def engagement_drops(watch_time_mart: DataFrame) -> DataFrame:
+    """Days whose total watch time fell far below its baseline."""
+    scored = rolling_z_scores(daily_watch_time(watch_time_mart), "watch_seconds")
+    return scored.where(_beyond("-z", WARNING_Z)).selectExpr(
+        "full_date AS detected_date",
+        "'total_watch_seconds' AS metric",
+        "watch_seconds AS actual_value",
+        "CAST(baseline AS DECIMAL(20,2)) AS expected_value",
+        "round(z, 4) AS z_score",
+        f"{severity()} AS severity",
+    )
+
+
+def ad_anomalies(ad_performance_mart: DataFrame) -> DataFrame:
+    """Days on which a campaign's click-through or fill rate was unusually high or low."""
+    rates = ad_performance_mart.unpivot(
+        ["campaign_id", "full_date"], ["ctr", "ad_fill_rate"], "metric", "rate"
+    ).selectExpr("* EXCEPT (rate)", "CAST(rate AS DECIMAL(20,4)) AS rate")
+    scored = rolling_z_scores(rates, "rate", ["campaign_id", "metric"])
+    return scored.where(_beyond("abs(z)", WARNING_Z)).selectExpr(
+        "campaign_id",
+        "metric",
+        "full_date AS detected_date",
+        "rate AS actual_value",
+        "CAST(baseline AS DECIMAL(20,4)) AS expected_value",
+        "round(z, 4) AS z_score",
+        f"{severity()} AS severity",
+    )
+
+
+def content_surges(views: DataFrame) -> DataFrame:
+    """Days on which a title's views jumped far above its baseline."""
+    scored = rolling_z_scores(daily_title_views(views), "view_count", ["content_id"])
+    return scored.where(_beyond("z", WARNING_Z)).selectExpr(
+        "content_id",
+        "full_date AS detected_date",
+        "view_count",
+        "CAST(baseline AS DECIMAL(20,2)) AS expected_views",
+        "round(z, 4) AS z_score",
+        "'surge' AS trend_type",
+    )
+
+
+def _beyond(z: str, bound: int) -> str:
+    return f"{z} > {bound + Z_TOLERANCE}D"

@@ -1,0 +1,117 @@
+"""Forecasts of total daily watch time from a straight line.
+
+The mart is first summed to one row per day, so the unpartitioned windows here grow with the
+calendar and not with the audience.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from watchmill.functions.sql import literal
+from watchmill.operators.frames import union_all
+from watchmill.operators.marts import daily_watch_time
+
+MODEL_VERSION = "watch_time_linreg_v1"
+HORIZON_DAYS = 7
+HISTORY_DAYS = 14
+MIN_BACKTEST_DAYS = 14
+
+
+def daily_points(watch_time_mart: DataFrame) -> DataFrame:
+    """One point per present day: ``x`` is calendar days since the first, ``y`` its watch time."""
+    return daily_watch_time(watch_time_mart).selectExpr(
+        "full_date",
+        "watch_seconds",
+        "datediff(full_date, min(full_date) OVER ()) AS x",
+        "double(watch_seconds) AS y",
+    )
+
+
+def linear_forecast(watch_time_mart: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The least-squares line on the days after the last, with a band of one residual deviation."""
+    sloped = daily_points(watch_time_mart).selectExpr(
+        "*", "coalesce(regr_slope(y, x) OVER (), 0) AS slope"
+    )
+    line = sloped.selectExpr(
+        "max(full_date) AS origin_date",
+        "max(x) AS x",
+        "max(slope) AS slope",
+        "avg(y - slope * x) AS intercept",
+        "stddev_pop(y - slope * x) AS band",
+    )
+    return _extend(line.where("origin_date IS NOT NULL"), horizon_days).selectExpr(
+        "forecast_date",
+        "round(predicted, 2) AS predicted_watch_seconds",
+        "round(predicted - band, 2) AS lower_bound",
+        "round(predicted + band, 2) AS upper_bound",
+        f"{literal(MODEL_VERSION)} AS model_version",
+    )
+
+
+def backtest(
+    watch_time_mart: DataFrame,
+    horizon_days: int = HORIZON_DAYS,
+    min_days: int = MIN_BACKTEST_DAYS,
+) -> DataFrame:
+    """The forecast that each past day would have made, beside what then happened.
+
+    One expanding window gives the line of every origin, so no days are paired up to refit it.
+    """
+    points = daily_points(watch_time_mart)
+    so_far = "OVER (ORDER BY full_date ROWS UNBOUNDED PRECEDING)"
+    moments = points.selectExpr(
+        "full_date AS origin_date",
+        "x",
+        f"count(*) {so_far} AS days",
+        f"regr_slope(y, x) {so_far} AS slope",
+        f"regr_intercept(y, x) {so_far} AS intercept",
+        f"var_pop(y) {so_far} AS variance",
+        f"covar_pop(y, x) {so_far} AS covariance",
+    )
+    lines = moments.where(f"days >= {max(min_days, 2)}").selectExpr(
+        "*", "sqrt(greatest(variance - slope * covariance, 0)) AS band"
+    )
+    actuals = points.selectExpr("full_date AS forecast_date", "watch_seconds", "y")
+    return (
+        _extend(lines, horizon_days)
+        .join(actuals, "forecast_date")
+        .selectExpr(
+            "origin_date",
+            "horizon",
+            "forecast_date",
+            "watch_seconds AS actual_watch_seconds",
+            "predicted AS predicted_watch_seconds",
+            "predicted - band AS lower_bound",
+            "predicted + band AS upper_bound",
+            "abs(y - predicted) AS absolute_error",
+        )
+    )
+
+
+def with_history(
+    watch_time_mart: DataFrame, forecast: DataFrame, history_days: int = HISTORY_DAYS
+) -> DataFrame:
+    """The latest present days and the forecast as one series, told apart by ``kind``."""
+    recent = daily_watch_time(watch_time_mart).orderBy(F.desc("full_date")).limit(history_days)
+    history = recent.selectExpr(
+        "full_date", "'history' AS kind", "double(watch_seconds) AS watch_seconds"
+    )
+    future = forecast.selectExpr(
+        "forecast_date AS full_date",
+        "'forecast' AS kind",
+        "predicted_watch_seconds AS watch_seconds",
+        "lower_bound",
+        "upper_bound",
+    )
+    return union_all([history, future])
+
+
+def _extend(lines: DataFrame, horizon_days: int) -> DataFrame:
+    """Each line's value on the days after its origin."""
+    return lines.selectExpr("*", f"explode(sequence(1, {horizon_days}, 1)) AS horizon").selectExpr(
+        "origin_date",
+        "horizon",
+        "date_add(origin_date, horizon) AS forecast_date",
+        "intercept + slope * (x + horizon) AS predicted",
+        "band",
+    )

@@ -1,0 +1,27 @@
+"""Small ways of putting DataFrames together."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from watchmill.functions.sql import literal, named
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def with_overall(rows: DataFrame, source: DataFrame, **aggregates: str) -> DataFrame:
+    """Add aggregates over all of ``source`` to every row, by way of one scalar subquery."""
+    overall = source.selectExpr(f"struct({', '.join(named(aggregates))})").scalar()
+    return rows.withColumn("overall", overall).selectExpr("* EXCEPT (overall)", "overall.*")
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count``."""
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count")
+        for name, rows in tables.items()
+    )

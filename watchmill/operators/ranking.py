@@ -1,0 +1,79 @@
+"""Ordering without sending a large group, or a whole table, through one task."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from watchmill.functions.sql import exprs
+from watchmill.sources.scratch import materialize
+
+
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: str, limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit in every map task before the shuffle, so a hot key sends only a few rows
+    per task. The hash in front of the key lets the sort compare numbers instead of ids with long
+    common prefixes. It also makes a later join on the key start from a shuffle of its own, the only
+    kind in which adaptive execution can split a hot key.
+    """
+    columns = ", ".join(key)
+    number = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {order})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit}")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key in ``order``. Null keys count as one key."""
+    return top_per_key(rows, key, order, 1, "place_in_key").drop("place_in_key")
+
+
+def top_rows(
+    rows: DataFrame, order: Sequence[Column], limit: int, rank: str, offset: int = 0
+) -> DataFrame:
+    """One page of ``rows`` in ``order``; ``rank`` counts from 1 before ``offset`` are skipped."""
+    if limit < 1 or offset < 0:
+        raise ValueError("limit must be at least 1 and offset at least 0")
+    leading = rows.orderBy(*order).limit(offset + limit)
+    ranked = leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    return ranked.where(f"{rank} > {offset}") if offset else ranked
+
+
+def in_bands(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``band``, which cuts ``rows`` into evenly sized, consecutive stretches of ``order``.
+
+    The cuts come from a sample, so the rows are stored to give every reader the same bands.
+    """
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.selectExpr("*", "spark_partition_id() AS band"))
+
+
+def running_totals(
+    rows: DataFrame,
+    order: Sequence[Column],
+    amounts: Mapping[str, str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add, per entry of ``amounts``, its sum up to each row as NAME and over all as NAME_total.
+
+    ``rows`` need a column ``band`` that never falls along ``order``. Each band is summed by its
+    own task, and only one row per band is brought together to find where the bands start.
+    """
+    band = [*within, "band"]
+    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    band_sums = rows.groupBy(*band).agg(
+        *exprs(*(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
+    )
+    band_starts = band_sums.selectExpr(
+        *band,
+        *(f"sum({name}) OVER ({group} ORDER BY band) - {name} AS {name}_start" for name in amounts),
+        *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
+    )
+    so_far = Window.partitionBy(*band).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        name: F.expr(f"sum({amount})").over(so_far) + F.col(f"{name}_start")
+        for name, amount in amounts.items()
+    }
+    starts = [f"{name}_start" for name in amounts]
+    return rows.join(band_starts, band).withColumns(totals).drop("band", *starts)

@@ -1,0 +1,55 @@
+"""Session settings, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RUNTIME_DEFAULTS = {
+    # Split a hot join key even when a later step could have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's own case mapping is enough here, and ICU takes seconds to load on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A daily run or a micro-batch compiles more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session; the master and cluster sizes come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("watchmill")
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set each of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs at the same time, so that one's last tasks don't leave the cluster idle.
+
+    Results come in the order of ``jobs``. A failure is raised only once all jobs have ended, so
+    a retry never overlaps a write of the attempt before it.
+    """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """``run_together`` for one job and several arguments."""
+    return run_together(spark, *(partial(job, item) for item in items))

@@ -1,0 +1,59 @@
+"""Small-file operations on any file system that Spark can read (HDFS, S3, local and so on)."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _entry(self, name: str = ""):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._entry(name))
+
+    def create(self) -> None:
+        self._files.mkdirs(self._entry())
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a subfolder with a new name that goes away with the application; return its path."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
+    def count_entries(self, name: str) -> int:
+        return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
+        draft, target = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's modification time. Raises ``OSError`` where the file system ignores that."""
+        entry = self._entry(name)
+        self._files.setTimes(entry, epoch_millis, -1)
+        if self._files.getFileStatus(entry).getModificationTime() != epoch_millis:
+            raise OSError(f"{self.path} is on a file system that can't set modification times")

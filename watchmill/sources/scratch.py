@@ -1,0 +1,31 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchmill.sources.files import Folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Folder(spark, _checkpoint_root(spark)).create_temporary("watchmill")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a scratch table, for plans that read them several times."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchmill-"))
+    return context.getCheckpointDir()

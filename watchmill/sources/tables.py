@@ -1,0 +1,179 @@
+"""Stored tables whose writes are all or nothing.
+
+Spark's own overwrite deletes a table before it writes the new one, and its append can be left half
+done. So each write here goes to a new folder, and a small version file then lists the folders that
+make up the table. Readers never see a failed write, a job can replace the table that it is reading,
+and nothing is ever deleted.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from watchmill.operators.ranking import first_per_key
+from watchmill.sources.files import Folder
+
+FILE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table after it was opened. Open it again and redo the write."""
+
+
+class BatchId(NamedTuple):
+    """Names a micro-batch, and stays the same when a restarted stream delivers it again."""
+
+    stream: str
+    number: int
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    has_merges: bool = False
+    last_batches: dict[str, tuple[int, str]] = field(default_factory=dict)
+
+
+class Table:
+    """A table as it stood when this object was made, plus the writes made through the object."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.key = list(key)
+        self._folder = Folder(spark, path)
+        self._partition_by = list(partition_by)
+        self._format = file_format
+        self._version = _Version()
+        if newest := self._folder.count_entries("_versions"):
+            self._version = _Version(**json.loads(self._folder.read_text(_version_file(newest))))
+
+    @property
+    def exists(self) -> bool:
+        return bool(self._version.folders)
+
+    @property
+    def live_paths(self) -> list[str]:
+        """The folders that hold the current rows. A retention job may expire the older ones."""
+        return [self._path(folder) for folder in self._version.folders]
+
+    def read(self) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"nothing is stored in {self._folder.path}")
+        return self._scan(self._version.folders, self._version.has_merges)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        self._publish(_Version(schema=rows.schema.jsonValue(), folders=[self._write(rows)]))
+        return self.read()
+
+    def reset(self) -> None:
+        """Forget all rows."""
+        if self.exists:
+            self._publish(_Version())
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key isn't stored."""
+        return rows.join(self.read(), self.key, "left_anti") if self.exists else rows
+
+    def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored.
+
+        A ``batch`` that has written before writes nothing, and gets back what it wrote then.
+        """
+        return self._scan([self._add(rows, batch)])
+
+    def merge(
+        self, rows: DataFrame, batch: BatchId | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Insert or update ``rows`` by key, and take out the other keys of ``replacing``.
+
+        Only the changes are written; reading picks the newest row of each key.
+        """
+        if replacing is not None:
+            removals = replacing.selectExpr(*self.key, "true AS is_removed")
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        self._add(rows, batch, is_merge=True)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder, so that reading many small writes stays cheap."""
+        if len(self._version.folders) > 1:
+            folder = self._write(self.read())
+            self._publish(replace(self._version, folders=[folder], has_merges=False))
+
+    def _add(self, rows: DataFrame, batch: BatchId | None, is_merge: bool = False) -> str:
+        current = self._version
+        if batch and batch.stream in current.last_batches:
+            number, folder = current.last_batches[batch.stream]
+            if number == batch.number:
+                return folder
+        schema = StructType([column for column in rows.schema if column.name != "is_removed"])
+        if current.schema and _types(schema) != _types(StructType.fromJson(current.schema)):
+            raise ValueError(f"{schema.simpleString()} doesn't fit {self._folder.path}")
+        folder = self._write(rows)
+        written = {batch.stream: (batch.number, folder)} if batch else {}
+        self._publish(
+            _Version(
+                schema=current.schema or schema.jsonValue(),
+                folders=[*current.folders, folder],
+                has_merges=current.has_merges or is_merge,
+                last_batches=current.last_batches | written,
+            )
+        )
+        return folder
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"v{self._version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.format(self._format).partitionBy(self._partition_by)
+        writer.save(self._path(folder), **FILE_OPTIONS)
+        return folder
+
+    def _publish(self, version: _Version) -> None:
+        version = replace(version, number=self._version.number + 1)
+        try:
+            self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(self._folder.path) from error
+        self._version = version
+
+    def _scan(self, folders: list[str], has_merges: bool = False) -> DataFrame:
+        schema = StructType.fromJson(self._version.schema)
+        columns = schema.fieldNames()
+        rows = self.spark.read.load(
+            [self._path(folder) for folder in folders],
+            self._format,
+            schema.add("is_removed", "boolean").add("write_id", "string"),
+            basePath=self._folder.path,
+            **FILE_OPTIONS,
+        )
+        if has_merges:
+            newest = first_per_key(rows, self.key, "write_id DESC, is_removed NULLS FIRST")
+            rows = newest.where("is_removed IS NULL")
+        return rows.selectExpr(*columns)
+
+    def _path(self, folder: str) -> str:
+        return f"{self._folder.path}/write_id={folder}"
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

@@ -29,12 +29,20 @@ def completion_ratio(unknown_watch: str = "NULL") -> str:
     return f"IF(duration_min > 0, IF(watch_seconds IS NULL, {unknown_watch}, {ratio}), NULL)"
 
 
+def ad_revenue(impressions: str, cpm_usd: Decimal) -> str:
+    """What ``impressions`` earn at a price per thousand, half up to cents."""
+    return f"CAST({impressions} * {_dollars(cpm_usd)} * 0.001 AS DECIMAL(20,2))"
+
+
 def ad_yield(cpm_usd: Decimal) -> list[str]:
     """Rates and revenue from the columns ``ad_opportunities``, ``impressions`` and ``clicks``."""
-    cpm = f"CAST({Decimal(cpm_usd):f} AS DECIMAL(10,2))"
     return [
         f"{rounded_rate('impressions', 'ad_opportunities')} AS ad_fill_rate",
         f"{rounded_rate('clicks', 'impressions')} AS ctr",
-        f"CAST(impressions * {cpm} * 0.001 AS DECIMAL(20,2)) AS estimated_revenue_usd",
-        f"{cpm} AS assumed_cpm_usd",
+        f"{ad_revenue('impressions', cpm_usd)} AS estimated_revenue_usd",
+        f"{_dollars(cpm_usd)} AS assumed_cpm_usd",
     ]
+
+
+def _dollars(amount: Decimal) -> str:
+    return f"CAST({amount:f} AS DECIMAL(10,2))"

@@ -40,7 +40,12 @@ def null_if_missing(text: str) -> str:
 
 
 def trimmed(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """``text`` without white space at its ends.
+
+    Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    is_bare = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    return f"IF({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def respelled(

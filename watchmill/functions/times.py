@@ -12,8 +12,9 @@ def date_key(day: str) -> str:
     return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def date_of_key(key: str) -> str:
-    return f"make_date(int({key} DIV 10000), int({key} DIV 100 % 100), {key} % 100)"
+def month_key(day: str) -> str:
+    """The month of a date or time as the number YYYYMM."""
+    return f"(year({day}) * 100 + month({day}))"
 
 
 def slot_start(time: str, minutes: int) -> str:

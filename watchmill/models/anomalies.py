@@ -1,11 +1,13 @@
 """Control charts: days that lie far from the seven present days before them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from watchmill.operators.frames import union_all
 from watchmill.operators.marts import daily_title_views, daily_watch_time
 
+DETECTORS = ("engagement_drops", "ad_anomalies", "content_surges")
 BASELINE_DAYS = 7
 WARNING_Z = 2
 CRITICAL_Z = 3
@@ -88,5 +90,44 @@ def content_surges(views: DataFrame) -> DataFrame:
     )
 
 
+def findings(
+    watch_time_mart: DataFrame, ad_performance_mart: DataFrame, views: DataFrame
+) -> dict[str, DataFrame]:
+    """The results of all three detectors, by name."""
+    return {
+        "engagement_drops": engagement_drops(watch_time_mart),
+        "ad_anomalies": ad_anomalies(ad_performance_mart),
+        "content_surges": content_surges(views),
+    }
+
+
+def as_one_list(found: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``findings`` of all detectors under common column names."""
+    in_common_terms = {
+        "engagement_drops": ("'all' AS entity",),
+        "ad_anomalies": ("campaign_id AS entity",),
+        "content_surges": (
+            "content_id AS entity",
+            "'view_count' AS metric",
+            "view_count AS actual_value",
+            "expected_views AS expected_value",
+            "trend_type AS severity",
+        ),
+    }
+    return union_all(
+        rows.selectExpr("*", *in_common_terms[detector]).selectExpr(
+            f"'{detector}' AS detector",
+            "entity",
+            "metric",
+            "detected_date",
+            "double(actual_value)",
+            "double(expected_value)",
+            "z_score",
+            "severity AS label",
+        )
+        for detector, rows in found.items()
+    )
+
+
 def _beyond(z: str, bound: int) -> str:
     return f"{z} > {bound + Z_TOLERANCE}D"

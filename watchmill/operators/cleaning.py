@@ -8,7 +8,7 @@ from watchmill.functions.parsing import to_date, to_flag, to_hundredths, to_numb
 from watchmill.functions.sql import exprs, named
 from watchmill.functions.text import respelled, trimmed
 from watchmill.operators.frames import with_overall
-from watchmill.operators.ranking import first_per_key
+from watchmill.operators.ranking import first_per_key, splittable
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, SUPPORT, USERS, VIEWS, Source
 
 Parents = Mapping[str, DataFrame]
@@ -97,7 +97,8 @@ def typed_rows(source: Source, lines: DataFrame) -> DataFrame:
 
 def first_lines(source: Source, lines: DataFrame) -> DataFrame:
     """The trimmed line with the lowest ``line_no`` of every key."""
-    return trim_values(source, first_per_key(lines, [source.key], "line_no"))
+    key = [source.key] if source.foreign_keys else splittable(source.key)
+    return trim_values(source, first_per_key(lines, key, "line_no"))
 
 
 def trim_values(source: Source, lines: DataFrame) -> DataFrame:
@@ -108,8 +109,10 @@ def trim_values(source: Source, lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_value_rules(source: Source, trimmed_lines: DataFrame) -> DataFrame:
-    return trimmed_lines.selectExpr(source.key, *source.foreign_keys, *named(VALUE_RULES[source]))
+def apply_value_rules(source: Source, trimmed_lines: DataFrame, *also: str) -> DataFrame:
+    """The ids and cleaned values of each line, and the columns named in ``also``."""
+    values = named(VALUE_RULES[source])
+    return trimmed_lines.selectExpr(source.key, *source.foreign_keys, *values, *also)
 
 
 def flag_orphans(source: Source, rows: DataFrame, parents: Parents) -> DataFrame:
@@ -146,7 +149,7 @@ def _middle_durations(durations: DataFrame) -> DataFrame:
     """One or two values whose mean equals the exact median to 2 decimals.
 
     Only a histogram with a bin per hundredth of a minute is sorted. If the middle lies inside a
-    bin, any of its values will do; between two bins it is the top of one and the bottom of the next.
+    bin, any of its values will do; between two bins it takes one's top and the next one's bottom.
     """
     bins = durations.groupBy(*exprs("round(duration, 2) AS bin")).agg(
         *exprs("count(*) AS titles", "min(duration) AS bottom", "max(duration) AS top")

@@ -15,9 +15,11 @@ from watchmill.operators.cleaning import (
     flag_orphans,
     trim_values,
 )
+from watchmill.operators.ranking import splittable
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, USERS, VIEWS, Source
 
 WATCH_NUMBER = to_number("watch_seconds")
+STATUS = VALUE_RULES[SUBSCRIPTIONS]["status"]
 CLICK_WITHOUT_IMPRESSION = f"{CLICK} = 1 AND NOT {IMPRESSION} <=> 1"
 
 # When a trimmed line needs each kind of repair.
@@ -46,9 +48,7 @@ REPAIRS: dict[Source, dict[str, str]] = {
     },
     SUBSCRIPTIONS: {
         "plan_missing": "plan IS NULL",
-        "status_unmapped": (
-            f"{VALUE_RULES[SUBSCRIPTIONS]['status']} = 'unknown' AND NOT lower(status) <=> 'unknown'"
-        ),
+        "status_unmapped": f"{STATUS} = 'unknown' AND NOT lower(status) <=> 'unknown'",
         "start_date_null": f"{VALUE_RULES[SUBSCRIPTIONS]['start_date']} IS NULL",
     },
 }
@@ -138,9 +138,8 @@ def delivery_quality(source: Source, lines: DataFrame, parents: Parents) -> Data
 
 def _flag_faults(source: Source, lines: DataFrame, parents: Parents) -> DataFrame:
     """All lines, trimmed, with a flag for each fault that makes cleaning drop a line."""
-    # Grouping by the hash too gives the join a shuffle of its own, in which a hot key can be split.
     repeated_keys = (
-        lines.groupBy(*exprs(f"xxhash64({source.key})", source.key))
+        lines.groupBy(*exprs(*splittable(source.key)))
         .agg(*exprs("min(line_no) AS first_line_no", "count(*) AS copies"))
         .where("copies > 1")
         .selectExpr(source.key, "first_line_no")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.functions.sql import literal, named
 
@@ -19,6 +19,21 @@ def with_overall(rows: DataFrame, source: DataFrame, **aggregates: str) -> DataF
     return rows.withColumn("overall", overall).selectExpr("* EXCEPT (overall)", "overall.*")
 
 
+def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
+    """The rows whose columns equal the ``wanted`` values. A value of None matches every row."""
+    tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
+    return rows.where(" AND ".join(tests)) if tests else rows
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it drops out of joins."""
+    return single_row(spark, typed=f"CAST(NULL AS STRUCT<{schema}>)").selectExpr("typed.*").limit(0)
+
+
+def single_row(spark: SparkSession, **expressions: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).selectExpr(*named(expressions))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``."""
     return union_all(

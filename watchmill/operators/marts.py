@@ -23,6 +23,10 @@ from watchmill.functions.times import date_key
 ASSUMED_CPM_USD = Decimal("2.00")
 
 
+def with_day(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", "date(event_timestamp) AS full_date")
+
+
 def watch_time(views: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Watch time per day, genre and device, over the views that have one.
 
@@ -99,7 +103,12 @@ def subscriber_growth(subscriptions: DataFrame) -> DataFrame:
 
 
 def ad_performance(ads: DataFrame, cpm_usd: Decimal = ASSUMED_CPM_USD) -> DataFrame:
-    """Delivery, rates and estimated revenue per day and campaign. Unknown flags are skipped."""
+    """Delivery, rates and estimated revenue per day and campaign. Unknown flags are skipped.
+
+    If ``ads`` have a ``msg_no``, each row also says which streamed events it includes, so that
+    the stream can go on from there.
+    """
+    streamed = ["count(msg_no) AS streamed_events", "max(msg_no) AS last_msg_no"]
     return (
         ads.groupBy("full_date", "campaign_id")
         .agg(
@@ -107,6 +116,7 @@ def ad_performance(ads: DataFrame, cpm_usd: Decimal = ASSUMED_CPM_USD) -> DataFr
                 "count(*) AS ad_opportunities",
                 "sum(impression) AS impressions",
                 "sum(click) AS clicks",
+                *(streamed if "msg_no" in ads.columns else []),
             )
         )
         .selectExpr("*", *ad_yield(cpm_usd))
@@ -115,7 +125,7 @@ def ad_performance(ads: DataFrame, cpm_usd: Decimal = ASSUMED_CPM_USD) -> DataFr
 
 def content_performance(views: DataFrame, viewer: str = "user_id") -> DataFrame:
     """Views, watch time, distinct viewers and completions per watched title."""
-    return title_totals(views, viewer).drop("completion_rate", "completion_sample")
+    return title_totals(views, viewer).drop("completion_rate")
 
 
 def title_totals(views: DataFrame, viewer: str = "user_id") -> DataFrame:
@@ -128,19 +138,20 @@ def title_totals(views: DataFrame, viewer: str = "user_id") -> DataFrame:
             f"count(DISTINCT {viewer}) AS unique_viewers",
             "count_if(event_type = 'complete') AS completions",
             f"avg({completion_ratio()}) AS completion_rate",
-            f"count({completion_ratio()}) AS completion_sample",
         )
     )
 
 
-def engagement_daily(views: DataFrame, unknown_watch_is_complete: bool = True) -> DataFrame:
+def engagement_daily(
+    views: DataFrame, viewer: str = "user_id", unknown_watch_is_complete: bool = True
+) -> DataFrame:
     """Watch time, events and mean completion per user and day.
 
     ``session_count`` counts events; ``sessions.viewing_sessions`` finds real sittings. An event
     without watch time counts as fully watched, or is left out of the mean if that is switched off.
     """
     ratio = completion_ratio("1D" if unknown_watch_is_complete else "NULL")
-    days = views.groupBy("user_id", "full_date").agg(
+    days = views.groupBy(viewer, "full_date").agg(
         *exprs(
             f"{total_seconds_or_zero('watch_seconds')} AS total_watch_seconds",
             "count(*) AS session_count",
@@ -148,7 +159,7 @@ def engagement_daily(views: DataFrame, unknown_watch_is_complete: bool = True) -
         )
     )
     return days.selectExpr(
-        "user_id",
+        viewer,
         "full_date",
         f"{date_key('full_date')} AS date_key",
         "total_watch_seconds",
@@ -157,6 +168,20 @@ def engagement_daily(views: DataFrame, unknown_watch_is_complete: bool = True) -
     )
 
 
+def lifetime_engagement(engagement_mart: DataFrame) -> DataFrame:
+    """The daily engagement mart summed to one row per user."""
+    return engagement_mart.groupBy("user_id").agg(
+        *exprs(
+            f"{total_seconds('total_watch_seconds')} AS total_watch_seconds",
+            "sum(session_count) AS session_count",
+            "avg(completion_rate) AS avg_completion_rate",
+            "count(completion_rate) AS rated_days",
+            "count(*) AS active_days",
+            "max(full_date) AS last_active_date",
+        )
+    )
+
+
 def daily_watch_time(watch_time_mart: DataFrame) -> DataFrame:
     """The watch-time mart summed to one row per day."""
     return watch_time_mart.groupBy("full_date").agg(

@@ -6,8 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.functions.sql import exprs
+from watchmill.operators.frames import with_overall
 from watchmill.sources.scratch import materialize
 
+Order = Sequence[Column | str]
+
+
+def splittable(key: str) -> list[str]:
+    """``key`` as a grouping for rows that a large table will be joined to.
+
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. With
+    the hash in the grouping, the join can't reuse its partitioning and gets a shuffle of its own.
+    """
+    return [f"xxhash64({key})", key]
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: str, limit: int, rank: str
@@ -15,13 +27,10 @@ def top_per_key(
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every map task before the shuffle, so a hot key sends only a few rows
-    per task. The hash in front of the key lets the sort compare numbers instead of ids with long
-    common prefixes. It also makes a later join on the key start from a shuffle of its own, the only
-    kind in which adaptive execution can split a hot key.
+    per task.
     """
-    columns = ", ".join(key)
-    number = f"row_number() OVER (PARTITION BY xxhash64({columns}), {columns} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit}")
+    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit:d}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -29,31 +38,45 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return top_per_key(rows, key, order, 1, "place_in_key").drop("place_in_key")
 
 
-def top_rows(
-    rows: DataFrame, order: Sequence[Column], limit: int, rank: str, offset: int = 0
-) -> DataFrame:
-    """One page of ``rows`` in ``order``; ``rank`` counts from 1 before ``offset`` are skipped."""
+def latest_days(daily: DataFrame, key: str, days: int) -> DataFrame:
+    """Each key's last ``days`` rows by ``full_date``, numbered oldest first as ``day_no``."""
+    return top_per_key(daily, [key], "full_date DESC", days, "age").selectExpr(
+        key,
+        "full_date",
+        f"row_number() OVER (PARTITION BY {key} ORDER BY full_date) AS day_no",
+        f"* EXCEPT ({key}, full_date, age)",
+    )
+
+
+def top_rows(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFrame:
+    """The first ``limit`` of all rows in ``order``, numbered from 1 in the column ``rank``."""
+    leading = rows.orderBy(*order).limit(limit)
+    return leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+
+
+def page(rows: DataFrame, order: Order, limit: int, offset: int) -> DataFrame:
+    """One page of ``rows``, with their ``list_position`` from 1 and the ``total_matches``."""
     if limit < 1 or offset < 0:
         raise ValueError("limit must be at least 1 and offset at least 0")
-    leading = rows.orderBy(*order).limit(offset + limit)
-    ranked = leading.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(f"{rank} > {offset}") if offset else ranked
+    listed = top_rows(rows, order, offset + limit, "place").where(f"place > {offset:d}")
+    numbered = listed.selectExpr("bigint(place) AS list_position", "* EXCEPT (place)")
+    return with_overall(numbered, rows, total_matches="count(*)")
 
 
-def in_bands(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def cut_into_bands(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``band``, which cuts ``rows`` into evenly sized, consecutive stretches of ``order``.
 
-    The cuts come from a sample, so the rows are stored to give every reader the same bands.
+    The cuts come from a sample, so the result must be stored or cached before it is read twice.
     """
-    ranged = rows.repartitionByRange(*order)
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS band"))
+    return rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS band")
+
+
+def stored_in_bands(rows: DataFrame, order: Order) -> DataFrame:
+    return materialize(cut_into_bands(rows, order))
 
 
 def running_totals(
-    rows: DataFrame,
-    order: Sequence[Column],
-    amounts: Mapping[str, str],
-    within: Sequence[str] = (),
+    rows: DataFrame, order: Order, amounts: Mapping[str, str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, per entry of ``amounts``, its sum up to each row as NAME and over all as NAME_total.
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from watchmill.functions.measures import total_seconds, total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.functions.times import slot_start
+from watchmill.operators.ranking import splittable
 from watchmill.sources.scratch import materialize
 
 IDLE_MINUTES = 30
+SLOT_MINUTES = 60
 
 
 def viewing_sessions(views: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
@@ -20,33 +22,40 @@ def viewing_sessions(views: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
     A session ends at a change of title or a gap of more than ``idle_minutes``. Events at the same
     instant are ordered by ``event_id``.
     """
-    idle = f"INTERVAL {idle_minutes} MINUTES"
-    pieces = materialize(_sessions_within_slots(views, idle))
-    return (
-        pieces.join(_session_offsets(pieces, idle), ["user_id", "slot"])
-        .groupBy(*exprs("user_id", "sessions_before + piece_no AS session_no", "content_id"))
-        .agg(
-            *exprs(
-                "min(started_at) AS started_at",
-                "max(ended_at) AS ended_at",
-                "sum(event_count) AS event_count",
-                f"{total_seconds('total_watch_seconds')} AS total_watch_seconds",
-                "bool_or(completed) AS completed",
-            )
+    pieces = materialize(_pieces(views, idle_minutes))
+    edges = _numbered_edges(pieces.where("piece_no = 1 OR ends_slot"), idle_minutes)
+    stitched = edges.groupBy("user_id", "session_no", "content_id").agg(
+        *exprs(
+            "min(started_at) AS started_at",
+            "max(ended_at) AS ended_at",
+            "sum(event_count) AS event_count",
+            f"{total_seconds('total_watch_seconds')} AS total_watch_seconds",
+            "bool_or(completed) AS completed",
         )
     )
+    # A piece in the middle of its slot is a whole session, numbered back from the slot's last.
+    offsets = edges.where("piece_no > 2").selectExpr(
+        "user_id", "slot", "session_no - piece_no AS sessions_before"
+    )
+    enclosed = (
+        pieces.where("piece_no > 1 AND NOT ends_slot")
+        .join(offsets, ["user_id", "slot"])
+        .selectExpr("*", "sessions_before + piece_no AS session_no")
+    )
+    return stitched.unionByName(enclosed.select(*stitched.columns))
 
 
-def _sessions_within_slots(views: DataFrame, idle: str) -> DataFrame:
-    """Sessions as if each user's every hour stood alone, numbered from 1 as ``piece_no``."""
+def _pieces(views: DataFrame, idle_minutes: int) -> DataFrame:
+    """Sessions as if each user's every slot stood alone, numbered from 1 as ``piece_no``."""
     in_slot = "PARTITION BY user_id, slot ORDER BY event_timestamp, event_id"
-    continues = f"""
-        content_id = lag(content_id) OVER ({in_slot})
-        AND event_timestamp <= lag(event_timestamp) OVER ({in_slot}) + {idle}
-    """
+    continues = _continues("event_timestamp", "event_timestamp", in_slot, idle_minutes)
     return (
-        views.selectExpr("*", f"{slot_start('event_timestamp', 60)} AS slot")
-        .selectExpr("*", f"IF({continues}, 0, 1) AS starts")
+        views.selectExpr("*", f"{slot_start('event_timestamp', SLOT_MINUTES)} AS slot")
+        .selectExpr(
+            "*",
+            f"IF({continues}, 0, 1) AS starts",
+            f"lead(slot) OVER ({in_slot}) IS NULL AS ends_slot",
+        )
         .selectExpr("*", f"sum(starts) OVER ({in_slot} ROWS UNBOUNDED PRECEDING) AS piece_no")
         .groupBy("user_id", "slot", "piece_no", "content_id")
         .agg(
@@ -56,29 +65,28 @@ def _sessions_within_slots(views: DataFrame, idle: str) -> DataFrame:
                 "count(*) AS event_count",
                 f"{total_seconds_or_zero('watch_seconds')} AS total_watch_seconds",
                 "bool_or(event_type = 'complete') AS completed",
+                "bool_or(ends_slot) AS ends_slot",
             )
         )
     )
 
 
-def _session_offsets(pieces: DataFrame, idle: str) -> DataFrame:
-    """Per user and slot, what to add to ``piece_no`` to get the user's session number."""
-    slots = pieces.groupBy("user_id", "slot").agg(
-        *exprs(
-            "count(*) AS pieces",
-            "min(started_at) AS started_at",
-            "max(ended_at) AS ended_at",
-            "min_by(content_id, piece_no) AS first_title",
-            "max_by(content_id, piece_no) AS last_title",
-        )
+def _numbered_edges(edges: DataFrame, idle_minutes: int) -> DataFrame:
+    """Add ``session_no`` to the first and last piece of each slot."""
+    in_order = "PARTITION BY user_id ORDER BY slot, piece_no"
+    continues = _continues("started_at", "ended_at", in_order, idle_minutes)
+    started = f"IF(piece_no > 1, piece_no - 1, IF({continues}, 0, 1))"
+    return edges.selectExpr("*", f"{started} AS started").selectExpr(
+        "*", f"sum(started) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS session_no"
     )
-    by_slot = "OVER (PARTITION BY user_id ORDER BY slot)"
-    continues = f"""
-        first_title = lag(last_title) {by_slot} AND started_at <= lag(ended_at) {by_slot} + {idle}
+
+
+def _continues(start: str, end: str, window: str, idle_minutes: int) -> str:
+    """Whether a row belongs to the session of the row before it in ``window``."""
+    return f"""
+        content_id = lag(content_id) OVER ({window})
+        AND {start} <= lag({end}) OVER ({window}) + INTERVAL {idle_minutes:d} MINUTES
     """
-    return slots.selectExpr("*", f"pieces - IF({continues}, 1, 0) AS started").selectExpr(
-        "user_id", "slot", f"sum(started) {by_slot} - pieces AS sessions_before"
-    )
 
 
 def single_event_visits(views: DataFrame) -> DataFrame:
@@ -93,6 +101,18 @@ def single_event_visits(views: DataFrame) -> DataFrame:
     )
 
 
+def visits_near(
+    stored: DataFrame, new_visits: DataFrame, idle_minutes: int = IDLE_MINUTES
+) -> DataFrame:
+    """The rows of the ``stored`` visits that their user's ``new_visits`` could join."""
+    idle = f"INTERVAL {idle_minutes:d} MINUTES"
+    reach = new_visits.groupBy(*exprs(*splittable("user_id"))).agg(
+        *exprs(f"min(started_at) - {idle} AS reach_from", f"max(ended_at) + {idle} AS reach_to")
+    )
+    near = stored.join(reach, "user_id").where("ended_at >= reach_from AND started_at <= reach_to")
+    return near.selectExpr(*stored.columns)
+
+
 def join_visits(visit_titles: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Join each user's visits that overlap or lie at most ``idle_minutes`` apart.
 

@@ -1,13 +1,17 @@
 """The star schema: its dimensions and facts, and how cleaned rows become their rows."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import date_key
-from watchmill.operators.frames import with_overall
+from watchmill.operators.frames import union_all, with_overall
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, SUPPORT, USERS, VIEWS, Source
 
+TableReader = Callable[[str], DataFrame]
+"""Gives the rows of a dimension or fact by its name."""
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -29,7 +33,6 @@ class Fact:
     source: Source
     dimensions: tuple[Dimension, ...]
     dated_by: str
-    measures: tuple[str, ...]
     date_key: str = "date_key"
 
     @property
@@ -54,37 +57,21 @@ DIM_CAMPAIGN = Dimension("dim_campaign", "campaign_key", "campaign_id", ADS, "ca
 DIMENSIONS = (DIM_USER, DIM_CONTENT, DIM_DEVICE, DIM_GEOGRAPHY, DIM_CAMPAIGN)
 
 FACT_VIEW = Fact(
-    "fact_view",
-    VIEWS,
-    (DIM_USER, DIM_CONTENT, DIM_DEVICE, DIM_GEOGRAPHY),
-    dated_by="event_timestamp",
-    measures=("event_type", "watch_seconds"),
+    "fact_view", VIEWS, (DIM_USER, DIM_CONTENT, DIM_DEVICE, DIM_GEOGRAPHY), "event_timestamp"
 )
 FACT_AD = Fact(
-    "fact_ad",
-    ADS,
-    (DIM_USER, DIM_CONTENT, DIM_CAMPAIGN, DIM_GEOGRAPHY),
-    dated_by="event_timestamp",
-    measures=("impression", "click"),
+    "fact_ad", ADS, (DIM_USER, DIM_CONTENT, DIM_CAMPAIGN, DIM_GEOGRAPHY), "event_timestamp"
 )
 FACT_SUBSCRIPTION = Fact(
-    "fact_subscription",
-    SUBSCRIPTIONS,
-    (DIM_USER,),
-    dated_by="start_date",
-    measures=("plan", "status"),
-    date_key="start_date_key",
-)
-FACT_SUPPORT = Fact(
-    "fact_support", SUPPORT, (DIM_USER,), dated_by="created_at", measures=("issue_type",)
+    "fact_subscription", SUBSCRIPTIONS, (DIM_USER,), "start_date", date_key="start_date_key"
 )
-FACTS = (FACT_VIEW, FACT_AD, FACT_SUBSCRIPTION, FACT_SUPPORT)
+FACT_SUPPORT = Fact("fact_support", SUPPORT, (DIM_USER,), "created_at")
+EVENT_FACTS = (FACT_VIEW, FACT_AD)
+FACTS = (*EVENT_FACTS, FACT_SUBSCRIPTION, FACT_SUPPORT)
 
-BUSINESS_KEYS = {
-    **{dimension.name: dimension.business_key for dimension in DIMENSIONS},
-    "dim_date": "date_key",
-    **{fact.name: fact.business_key for fact in FACTS},
-}
+
+def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
+    return list(dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions))
 
 
 def members(dimension: Dimension, cleaned: DataFrame) -> DataFrame:
@@ -95,27 +82,24 @@ def members(dimension: Dimension, cleaned: DataFrame) -> DataFrame:
     return cleaned.selectExpr(business_key).distinct()
 
 
-def assign_keys(new_members: DataFrame, surrogate_key: str, stored: DataFrame | None) -> DataFrame:
+def assign_keys(dimension: Dimension, new_members: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each new member a key above all ``stored`` ones.
 
     Every task numbers its rows in a range of its own. That leaves gaps, and needs no sort.
     """
-    if stored is None:
-        return new_members.selectExpr(f"1 + monotonically_increasing_id() AS {surrogate_key}", "*")
-    based = with_overall(new_members, stored, highest=f"coalesce(max({surrogate_key}), 0)")
-    return based.selectExpr(
-        f"highest + 1 + monotonically_increasing_id() AS {surrogate_key}", "* EXCEPT (highest)"
+    key = dimension.surrogate_key
+    return with_overall(new_members, stored, highest=f"coalesce(max({key}), 0)").selectExpr(
+        f"highest + 1 + monotonically_increasing_id() AS {key}", "* EXCEPT (highest)"
     )
 
 
-def days_of(fact: Fact, rows: DataFrame) -> DataFrame:
-    """The day of every row, as ``full_date``."""
-    return rows.selectExpr(f"date({fact.dated_by}) AS full_date")
-
+def calendar(dated_rows: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+    """One row of the date dimension per day that occurs; days in between are not filled.
 
-def calendar(days: DataFrame) -> DataFrame:
-    """One row of the date dimension per distinct ``full_date``; days in between are not filled."""
-    distinct_days = days.where("full_date IS NOT NULL").select("full_date").distinct()
+    ``dated_rows`` pairs frames with the name of their date or time column.
+    """
+    days = union_all(rows.selectExpr(f"date({column}) AS full_date") for rows, column in dated_rows)
+    distinct_days = days.distinct().where("full_date IS NOT NULL")
     return distinct_days.selectExpr(
         f"{date_key('full_date')} AS date_key",
         "full_date",
@@ -130,16 +114,53 @@ def calendar(days: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(fact: Fact, keyed: DataFrame) -> DataFrame:
-    """The stored form of rows that carry their surrogate keys, ``source_file`` and ``msg_no``."""
-    day = date_key(fact.dated_by)
-    return keyed.selectExpr(
-        fact.business_key,
-        *(dimension.surrogate_key for dimension in fact.dimensions),
-        f"{day} AS {fact.date_key}",
-        fact.dated_by,
-        *fact.measures,
-        "source_file",
-        "msg_no",
-        f"int({day} DIV 100) AS month_key",
-    )
+def key_lookups(dimensions: Iterable[Dimension], read: TableReader) -> dict[str, DataFrame]:
+    """Per id column of a fact's source, the keys and attributes that the id stands for.
+
+    Device and region are joined to the users here, so that events need one join for all three.
+    """
+    lookups = {}
+    for dimension in dimensions:
+        keys = read(dimension.name).selectExpr(
+            dimension.surrogate_key,
+            f"{dimension.business_key} AS {dimension.source_column}",
+            *dimension.attributes,
+        )
+        if dimension.source_column in DIM_USER.attributes:
+            lookups["user_id"] = lookups["user_id"].join(keys, dimension.source_column)
+        else:
+            lookups[dimension.source_column] = keys
+    return lookups
+
+
+def with_date_key(fact: Fact, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{date_key(fact.dated_by)} AS {fact.date_key}")
+
+
+def with_keys(fact: Fact, cleaned: DataFrame, read: TableReader) -> DataFrame:
+    """Add the keys of all of a fact's dimensions to cleaned rows."""
+    for id_column, lookup in key_lookups(fact.dimensions, read).items():
+        cleaned = cleaned.join(lookup, id_column)
+    return with_date_key(fact, cleaned)
+
+
+def resolve(rows: DataFrame, dimensions: Iterable[Dimension], read: TableReader) -> DataFrame:
+    """Add what the surrogate keys stand for: business keys, and the attributes of a title."""
+    for dimension in dimensions:
+        attributes = dimension.attributes if dimension == DIM_CONTENT else ()
+        names = read(dimension.name).selectExpr(
+            dimension.surrogate_key, dimension.business_key, *attributes
+        )
+        rows = rows.join(names, dimension.surrogate_key)
+    return rows
+
+
+def flag_broken_references(fact: Fact, read: TableReader) -> DataFrame:
+    """A fact's rows, with ``is_broken`` where one holds a key that its dimension lacks."""
+    known_keys = {fact.date_key: read("dim_date").selectExpr(f"date_key AS {fact.date_key}")}
+    known_keys |= {dimension.surrogate_key: read(dimension.name) for dimension in fact.dimensions}
+    rows = read(fact.name)
+    for key, known in known_keys.items():
+        rows = rows.join(known.selectExpr(key, f"{key} AS known_{key}"), key, "left")
+    intact = " AND ".join(f"{key} <=> known_{key}" for key in known_keys)
+    return rows.selectExpr(fact.business_key, f"NOT ({intact}) AS is_broken")

@@ -1 +1 @@
-"""Batch jobs that read and write the tables of a lake, and the daily run that orders them."""
+"""Read-only wiring of operators and reports to their inputs: the landing folder, or a store."""

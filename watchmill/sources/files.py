@@ -11,27 +11,29 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _entry(self, name: str = ""):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def exists(self, name: str = "") -> bool:
+    def exists(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._entry())
+    def count_entries(self, name: str) -> int:
+        return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return sorted(match.getPath().getName() for match in matches)
+
+    def create(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new name that goes away with the application; return its path."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
+        self.create(name)
         self._files.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
-    def count_entries(self, name: str) -> int:
-        return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -51,9 +53,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time. Raises ``OSError`` where the file system ignores that."""
-        entry = self._entry(name)
-        self._files.setTimes(entry, epoch_millis, -1)
-        if self._files.getFileStatus(entry).getModificationTime() != epoch_millis:
-            raise OSError(f"{self.path} is on a file system that can't set modification times")
+    def move(self, name: str, new_name: str, modified_millis: int) -> None:
+        """Move a file within the folder and give it a new modification time."""
+        target = self._entry(new_name)
+        if not self._files.rename(self._entry(name), target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+        self._files.setTimes(target, modified_millis, -1)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

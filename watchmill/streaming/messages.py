@@ -1,0 +1,111 @@
+"""Reading and judging the JSON messages of the view and ad topics.
+
+Streamed values are stored as sent: none of the cleaning rules of the file sources applies.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from watchmill.functions.parsing import to_hundredths, to_number, to_utc_time
+from watchmill.functions.sql import literal
+from watchmill.functions.text import trimmed
+from watchmill.operators.ranking import first_per_key
+from watchmill.operators.star import FACT_VIEW, Fact
+
+VIEW_TOPIC = "views"
+IS_VIEW = f"topic = '{VIEW_TOPIC}'"
+STREAM_SOURCE = "kafka_stream"
+
+VIEW_FIELDS = ("event_id", "user_id", "content_id", "event_type", "watch_seconds", "timestamp")
+AD_FIELDS = ("ad_event_id", "user_id", "content_id", "campaign_id", "impression", "click", "timestamp")
+
+# Steps over whole JSON strings, so that it finds only a NaN that stands outside them.
+BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def of_fact(fact: Fact, messages: DataFrame) -> DataFrame:
+    """The messages meant for the view fact or the ad fact. Any topic but the views holds ads."""
+    return messages.where(IS_VIEW if fact == FACT_VIEW else f"NOT {IS_VIEW}")
+
+
+def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each message's typed fields and ``reason``, which is null unless it must be rejected.
+
+    ``known`` holds the users, the titles and, if there are ads, the campaigns, each under the
+    name of its id. Their other columns are added to the messages that name them.
+    """
+    rows = _parse(messages)
+    for id_column, members in known.items():
+        rows = rows.join(members.selectExpr("*", f"true AS has_{id_column}"), id_column, "left")
+    has_campaign = "has_campaign_id" if "campaign_id" in known else "false"
+    reason = f"""
+        CASE WHEN is_malformed THEN 'malformed'
+             WHEN (has_user_id AND has_content_id AND ({IS_VIEW} OR {has_campaign})) IS NOT TRUE
+                 THEN 'unknown_reference'
+             WHEN event_timestamp IS NULL THEN 'bad_timestamp'
+             WHEN event_key IS NULL OR ({IS_VIEW} AND event_type IS NULL) THEN 'missing_field'
+             WHEN has_bad_number THEN 'bad_number' END
+    """
+    flags = ", ".join(["is_malformed", "has_bad_number", *(f"has_{name}" for name in known)])
+    return rows.selectExpr(f"* EXCEPT ({flags})", f"{reason} AS reason")
+
+
+def accepted(fact: Fact, judged: DataFrame) -> DataFrame:
+    """The messages for a fact that weren't rejected, with their id under the fact's own name."""
+    rows = of_fact(fact, judged).where("reason IS NULL")
+    return rows.selectExpr(
+        "*", f"event_key AS {fact.business_key}", f"{literal(STREAM_SOURCE)} AS source_file"
+    )
+
+
+def unseen_events(fact: Fact, judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first accepted message of every event that ``stored`` lacks.
+
+    The stored ids are first narrowed to those of the messages. A small batch is then sent to the
+    scan of the fact, where a plain anti-join would shuffle every stored id.
+    """
+    key = fact.business_key
+    candidates = accepted(fact, judged)
+    repeats = stored.select(key).join(candidates.select(key), key, "left_semi")
+    return first_per_key(candidates, [key], "msg_no").join(repeats, key, "left_anti")
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Add the typed fields of both topics; a field that a message lacks or garbles is null."""
+    seconds = to_hundredths(trimmed("sent.watch_seconds"))
+    flags = (
+        f"try_element_at(map(0D, 0, 1D, 1), {to_number(trimmed(f'sent.{flag}'))}) AS {flag}"
+        for flag in ("impression", "click")
+    )
+    typed = messages.selectExpr("*", f"{_json_values('payload')} AS json_values").selectExpr(
+        "* EXCEPT (json_values)", "IF(size(json_values) = 1, get(json_values, 0), NULL) AS sent"
+    ).selectExpr(
+        "*",
+        f"IF({IS_VIEW}, sent.event_id, sent.ad_event_id) AS event_key",
+        "sent.user_id",
+        "sent.content_id",
+        "sent.campaign_id",
+        "sent.event_type",
+        f"{to_utc_time('sent.timestamp')} AS event_timestamp",
+        f"{seconds} AS watch_seconds",
+        *flags,
+    )
+    garbled = "(sent.{0} IS NOT NULL AND {0} IS NULL)".format
+    bad_number = f"IF({IS_VIEW}, {garbled('watch_seconds')}, {garbled('impression')} OR {garbled('click')})"
+    return typed.selectExpr(
+        "* EXCEPT (sent)", "sent IS NULL AS is_malformed", f"{bad_number} AS has_bad_number"
+    )
+
+
+def _json_values(payload: str) -> str:
+    """The JSON objects in a payload, with every field as text and a bare NaN as null.
+
+    Spark's parser ignores whatever follows the first value. Put in brackets, the payload has to
+    be read to its end.
+    """
+    without_nan = f"regexp_replace({payload}, {literal(BARE_NAN)}, '$1null')"
+    text = f"IF(contains({payload}, 'NaN'), {without_nan}, {payload})"
+    fields = ", ".join(f"{name}: STRING" for name in dict.fromkeys(VIEW_FIELDS + AD_FIELDS))
+    return f"from_json(concat('[', {text}, ']'), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"

@@ -1,0 +1,48 @@
+"""Stored running totals that count every message once.
+
+Each row remembers the newest message that it includes. Batches come in the order of ``msg_no`` and
+are written all or nothing, so a message above every remembered one is exactly a message not yet
+counted. That holds across restarts and replays, wherever the batches are cut.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from watchmill.functions.sql import exprs
+from watchmill.operators.frames import with_overall
+from watchmill.sources.store import Table
+
+
+def not_yet_counted(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``msg_no`` is above every ``last_msg_no`` that is stored."""
+    marked = with_overall(rows, stored, counted_through="max(last_msg_no)")
+    return marked.where("coalesce(msg_no > counted_through, true)").drop("counted_through")
+
+
+def add_to_totals(
+    table: Table, amounts: DataFrame, since: date, derived: Sequence[str] = ()
+) -> None:
+    """Add ``amounts`` to the stored rows of their keys, none of which is dated before ``since``.
+
+    ``amounts`` has the table's key, ``msg_no``, and one column per sum. ``derived`` computes the
+    table's other columns from the new sums. Only the rows that change are written.
+    """
+    key = table.spec.key
+    sums = [column for column in amounts.columns if column not in (*key, "msg_no")]
+    stored = table.read(since)
+    old = stored.selectExpr(*key, *sums, "last_msg_no AS msg_no", "false AS is_new")
+    new = not_yet_counted(amounts, stored).selectExpr("*", "true AS is_new")
+    totals = (
+        old.unionByName(new)
+        .groupBy(*key)
+        .agg(
+            *exprs(
+                *(f"sum({column}) AS {column}" for column in sums),
+                "max(msg_no) AS last_msg_no",
+                "bool_or(is_new) AS has_changed",
+            )
+        )
+    )
+    table.upsert(totals.where("has_changed").selectExpr("*", *derived))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from watchmill.functions.sql import literal
 
 NUMBER_SHAPE = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
-DATE_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d"
+DATE_SHAPE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 CLOCK_SHAPE = r"\d\d:\d\d:\d\d"
 FRACTION_SHAPE = r"\.\d{1,6}"
 OFFSET_SHAPE = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"

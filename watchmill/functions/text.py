@@ -36,7 +36,8 @@ WHITE_SPACE = (
 
 def null_if_missing(text: str) -> str:
     """Null for a missing-value token. Padding counts: ``' NA'`` is a value."""
-    return f"IF({is_one_of(text, MISSING_TOKENS)}, NULL, {text})"
+    is_short = f"octet_length({text}) <= {max(map(len, MISSING_TOKENS))}"
+    return f"IF({is_short} AND {is_one_of(text, MISSING_TOKENS)}, NULL, {text})"
 
 
 def trimmed(text: str) -> str:
@@ -44,7 +45,7 @@ def trimmed(text: str) -> str:
 
     Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
     """
-    is_bare = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
     return f"IF({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 

@@ -1,40 +1,27 @@
 """Cleaning the raw sources into stored silver tables."""
 
-from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
 from watchmill.functions.sql import exprs, literal
-from watchmill.operators.cleaning import Parents, clean, flag_orphans, typed_rows
+from watchmill.operators.cleaning import flag_orphans, typed_rows, with_source_file
 from watchmill.operators.frames import single_row, union_all
 from watchmill.session import run_for_each, run_together
 from watchmill.sources.landing import Landing
-from watchmill.sources.schemas import CONTENT, SOURCES, USERS, Source
+from watchmill.sources.schemas import PARENTS, SOURCES, Source
 from watchmill.sources.store import Store
 
 
-def write_silver(landing: Landing, store: Store, sources: Iterable[Source] = SOURCES) -> None:
-    """Replace the silver tables of ``sources``, and those of the users and titles they name."""
-
-    def write(source: Source) -> None:
-        _replace(store, source, clean(source, landing.lines(source), _parents(store, source)))
-
-    _parents_first(store, write, list(sources))
-
-
 def clean_sources(landing: Landing, store: Store) -> DataFrame:
-    """Replace all six silver tables and the report on how many lines each rule removed."""
-    counts = _parents_first(store, partial(_write_and_count, landing, store), SOURCES)
-    return store.replace("cleaning_report", union_all(counts))
-
+    """Replace the six silver tables, and the report on how many lines each rule removed.
 
-def _parents_first(store: Store, job: Callable[[Source], object], sources: Sequence[Source]) -> list:
-    """Run ``job`` for the users and titles that are needed, and then for the other sources."""
-    ids = {column for source in sources for column in (source.key, *source.foreign_keys)}
-    parents = [parent for parent in (USERS, CONTENT) if parent.key in ids]
-    children = [source for source in SOURCES if source in sources and source.foreign_keys]
-    return run_for_each(store.spark, job, parents) + run_for_each(store.spark, job, children)
+    Users and titles are written first, as the other sources are checked against them.
+    """
+    write = partial(_write_and_count, landing, store)
+    counts = run_for_each(store.spark, write, PARENTS.values())
+    counts += run_for_each(store.spark, write, (source for source in SOURCES if source.foreign_keys))
+    return store.replace("cleaning_report", union_all(counts).coalesce(1))
 
 
 def _write_and_count(landing: Landing, store: Store, source: Source) -> DataFrame:
@@ -44,11 +31,12 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> DataFram
     is run again counts once.
     """
     lines = landing.lines(source)
+    parents = {key: store.read(PARENTS[key].name) for key in source.foreign_keys}
     has_key = f"{source.key} IS NOT NULL"
     has_parents = f"{has_key} AND NOT unknown_user AND NOT unknown_content"
     has_time = f"{source.time_column} IS NOT NULL" if source.time_column else "true"
     observation = Observation()
-    first_lines = flag_orphans(source, typed_rows(source, lines), _parents(store, source)).observe(
+    first_lines = flag_orphans(source, typed_rows(source, lines), parents).observe(
         observation,
         *exprs(
             "count(*) AS first_lines",
@@ -58,24 +46,11 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> DataFram
             f"count_if({has_parents} AND NOT {has_time}) AS bad_time_rows",
         ),
     )
-    kept = first_lines.where(f"{has_parents} AND {has_time}")
+    kept = with_source_file(source, first_lines.where(f"{has_parents} AND {has_time}"))
     raw_rows, clean_rows = run_together(
-        store.spark, lines.count, lambda: _replace(store, source, kept).count()
+        store.spark, lines.count, lambda: store.replace(source.name, kept).count()
     )
     counts = dict(observation.get, raw_rows=raw_rows, clean_rows=clean_rows)
     counts["duplicate_rows"] = raw_rows - counts.pop("first_lines")
     figures = {name: f"{count}L" for name, count in counts.items()}
     return single_row(store.spark, table_name=literal(source.name), **figures)
-
-
-def _parents(store: Store, source: Source) -> Parents:
-    return {
-        parent.key: store.read(parent.name).select(parent.key)
-        for parent in (USERS, CONTENT)
-        if parent.key in source.foreign_keys
-    }
-
-
-def _replace(store: Store, source: Source, cleaned: DataFrame) -> DataFrame:
-    traced = cleaned.selectExpr("*", f"{literal(source.file_name)} AS source_file")
-    return store.replace(source.name, traced)

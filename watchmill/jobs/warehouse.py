@@ -1,22 +1,23 @@
-"""Loading the silver tables into the star schema.
+"""Loading cleaned rows into the star schema.
 
 A load only inserts business keys that aren't stored. So the same code fills an empty warehouse,
 refreshes a full one, and finishes a load that stopped halfway.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import literal
-from watchmill.jobs.silver import write_silver
 from watchmill.operators import star
+from watchmill.operators.cleaning import usable_rows, with_source_file
 from watchmill.operators.frames import union_all
 from watchmill.operators.marts import with_day
-from watchmill.operators.star import FACTS, Dimension, Fact
-from watchmill.session import run_for_each, run_together
+from watchmill.operators.star import DIMENSIONS, FACTS, Dimension, Fact
+from watchmill.plans.landed import Landed
+from watchmill.session import run_together
 from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
@@ -25,39 +26,66 @@ NewRows = dict[str, DataFrame]
 """The rows that a load added, by the name of their table."""
 
 
-def refresh(landing: Landing, store: Store, facts: Sequence[Fact] = FACTS) -> NewRows:
-    """Clean the sources of ``facts`` afresh and load them."""
-    write_silver(landing, store, [fact.source for fact in facts])
-    return load(store, facts)
+def load(store: Store, facts: Sequence[Fact] = FACTS) -> NewRows:
+    """Load the silver tables: all six dimensions first, and then ``facts``."""
+    silver = {name: store.read(name) for name in catalog.SILVER}
+    dimension_jobs = {
+        dimension.name: partial(insert_members, store, dimension, silver[dimension.source.name])
+        for dimension in DIMENSIONS
+    }
+    days = {fact: silver[fact.source.name] for fact in FACTS}
+    added = _run(store, dimension_jobs | {"dim_date": partial(insert_days, store, days)})
+    fact_jobs = {fact.name: partial(insert_facts, store, fact, days[fact]) for fact in facts}
+    return added | _run(store, fact_jobs)
 
 
-def refresh_dimensions(
-    landing: Landing, store: Store, dimensions: Sequence[Dimension], days_of: Sequence[Fact] = ()
-) -> NewRows:
-    """Like ``refresh``, but for ``load_dimensions`` alone."""
-    write_silver(landing, store, [table.source for table in (*dimensions, *days_of)])
-    return load_dimensions(store, dimensions, days_of)
+def load_landed(landing: Landing, store: Store, facts: Sequence[Fact] = FACTS) -> NewRows:
+    """Load ``facts`` and their dimensions straight from the raw sources, without silver tables.
 
+    Events are then written once instead of twice, and the joins that find their keys also drop
+    the orphans. Their days are known only afterwards, so the date dimension comes last.
+    """
+    added = load_landed_dimensions(landing, store, star.dimensions_of(facts))
 
-def load(store: Store, facts: Sequence[Fact] = FACTS) -> NewRows:
-    """Load ``facts`` from the silver tables, after the dimensions that they refer to."""
-    return load_dimensions(store, star.dimensions_of(facts), days_of=facts) | load_facts(store, facts)
+    def insert(fact: Fact) -> DataFrame:
+        rows = usable_rows(fact.source, landing.lines(fact.source))
+        return insert_facts(store, fact, with_source_file(fact.source, rows))
 
+    added |= _run(store, {fact.name: partial(insert, fact) for fact in facts})
+    return added | {"dim_date": insert_days(store, {fact: store.read(fact.name) for fact in facts})}
 
-def load_dimensions(
-    store: Store, dimensions: Sequence[Dimension], days_of: Sequence[Fact] = ()
+
+def load_landed_dimensions(
+    landing: Landing, store: Store, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> NewRows:
-    """Give keys to the unseen members of ``dimensions``, and add the days of some facts."""
-    jobs = {dimension.name: partial(_load_members, store, dimension) for dimension in dimensions}
-    if days_of:
-        jobs["dim_date"] = partial(_load_days, store, days_of)
-    return dict(zip(jobs, run_together(store.spark, *jobs.values()), strict=True))
+    """Load ``dimensions`` straight from the raw sources."""
+    landed = Landed(landing)
+
+    def insert(dimension: Dimension) -> DataFrame:
+        cleaned = with_source_file(dimension.source, landed.cleaned(dimension.source))
+        return insert_members(store, dimension, cleaned)
+
+    return _run(store, {dimension.name: partial(insert, dimension) for dimension in dimensions})
+
+
+def insert_members(store: Store, dimension: Dimension, cleaned: DataFrame) -> DataFrame:
+    """Give keys to the members of a cleaned source that the dimension lacks, and store them."""
+    table = store.table(dimension.name)
+    unseen = table.unseen(star.members(dimension, cleaned))
+    return table.append(star.assign_keys(dimension, unseen, table.read() if table.exists else None))
+
+
+def insert_days(store: Store, rows: Mapping[Fact, DataFrame]) -> DataFrame:
+    """Store the days of the facts' ``rows`` that the date dimension lacks."""
+    days = star.calendar((dated, fact.dated_by) for fact, dated in rows.items())
+    return store.table("dim_date").insert_unseen(days)
 
 
-def load_facts(store: Store, facts: Sequence[Fact]) -> NewRows:
-    """Insert the unseen rows of ``facts``. Their dimensions must be loaded."""
-    added = run_for_each(store.spark, partial(_load_fact, store), facts)
-    return {fact.name: rows for fact, rows in zip(facts, added, strict=True)}
+def insert_facts(store: Store, fact: Fact, cleaned: DataFrame) -> DataFrame:
+    """Store the rows that the fact lacks. Keys are looked up for those rows only."""
+    table = store.table(fact.name)
+    unseen = table.unseen(cleaned).selectExpr("*", "bigint(NULL) AS msg_no")
+    return table.append(star.with_keys(fact, unseen, store.read))
 
 
 def read_fact(
@@ -70,9 +98,10 @@ def read_fact(
 
 def describe(store: Store) -> DataFrame:
     """Per stored table: rows, lowest and highest business key, and rows with a broken reference."""
-    facts = {fact.name: star.flag_broken_references(fact, store.read) for fact in FACTS}
+    stored = {name: store.read(name) for name in catalog.WAREHOUSE}
+    facts = {fact.name: star.flag_broken_references(fact, stored.get) for fact in FACTS}
     return union_all(
-        (facts[name] if name in facts else store.read(name)).selectExpr(
+        facts.get(name, stored[name]).selectExpr(
             f"{literal(name)} AS table_name",
             "count(*) AS row_count",
             f"min(string({spec.key[0]})) AS min_key",
@@ -83,19 +112,5 @@ def describe(store: Store) -> DataFrame:
     )
 
 
-def _load_members(store: Store, dimension: Dimension) -> DataFrame:
-    table = store.table(dimension.name)
-    unseen = table.unseen(star.members(dimension, store.read(dimension.source.name)))
-    return table.append(star.assign_keys(dimension, unseen, table.read()))
-
-
-def _load_days(store: Store, facts: Sequence[Fact]) -> DataFrame:
-    days = star.calendar((store.read(fact.source.name), fact.dated_by) for fact in facts)
-    return store.table("dim_date").insert_unseen(days)
-
-
-def _load_fact(store: Store, fact: Fact) -> DataFrame:
-    """Stored rows are taken out first, so a refresh looks up keys for the new rows only."""
-    table = store.table(fact.name)
-    unseen = table.unseen(store.read(fact.source.name)).selectExpr("*", "bigint(NULL) AS msg_no")
-    return table.append(star.with_keys(fact, unseen, store.read))
+def _run(store: Store, jobs: Mapping[str, Callable[[], DataFrame]]) -> NewRows:
+    return dict(zip(jobs, run_together(store.spark, *jobs.values()), strict=True))

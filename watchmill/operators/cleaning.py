@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from watchmill.functions.parsing import to_date, to_flag, to_hundredths, to_number, to_time
-from watchmill.functions.sql import exprs, named
+from watchmill.functions.sql import exprs, literal, named
 from watchmill.functions.text import respelled, trimmed
 from watchmill.operators.frames import with_overall
 from watchmill.operators.ranking import first_per_key, splittable
@@ -80,25 +80,43 @@ def clean(source: Source, lines: DataFrame, parents: Parents | None = None) -> D
     key is dropped, whatever later lines say. Other columns of ``parents`` are carried along, so
     that one join both checks and describes a row.
     """
-    rows = typed_rows(source, lines.where(f"{source.key} IS NOT NULL"))
-    if source.time_column:
-        rows = rows.where(f"{source.time_column} IS NOT NULL")
+    rows = usable_rows(source, lines)
+    if not source.foreign_keys:
+        return rows
     for foreign_key in source.foreign_keys:
         rows = rows.join(parents[foreign_key], foreign_key)
     ids = ", ".join((source.key, *source.foreign_keys))
     return rows.selectExpr(source.key, *source.foreign_keys, f"* EXCEPT ({ids})")
 
 
-def typed_rows(source: Source, lines: DataFrame) -> DataFrame:
-    """The first line of every key with its values cleaned, before any is dropped."""
-    rows = apply_value_rules(source, first_lines(source, lines))
-    return fill_durations(rows) if source == CONTENT else rows
+def usable_rows(source: Source, lines: DataFrame) -> DataFrame:
+    """The cleaned rows of a source before their users and titles are checked."""
+    rows = typed_rows(source, lines.where(f"{source.key} IS NOT NULL"))
+    return rows.where(f"{source.time_column} IS NOT NULL") if source.time_column else rows
+
+
+def known_ids(key: str, parent_lines: DataFrame) -> DataFrame:
+    """The ids of the cleaned users or titles, without the work of cleaning their other columns."""
+    return parent_lines.select(*exprs(*splittable(key))).distinct().selectExpr(key)
+
+
+def with_source_file(source: Source, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{literal(source.file_name)} AS source_file")
+
+
+def typed_rows(source: Source, lines: DataFrame, approximate_median: bool = False) -> DataFrame:
+    """The first line of every key with its values cleaned, before any is dropped.
+
+    Values are parsed before the shuffle, where numbers and times take less room than their text.
+    """
+    rows = first_lines(source, apply_value_rules(source, trim_values(source, lines), "line_no"))
+    return fill_durations(rows, approximate_median) if source == CONTENT else rows
 
 
 def first_lines(source: Source, lines: DataFrame) -> DataFrame:
-    """The trimmed line with the lowest ``line_no`` of every key."""
+    """The line with the lowest ``line_no`` of every key."""
     key = [source.key] if source.foreign_keys else splittable(source.key)
-    return trim_values(source, first_per_key(lines, key, "line_no"))
+    return first_per_key(lines, key, "line_no").drop("line_no")
 
 
 def trim_values(source: Source, lines: DataFrame) -> DataFrame:

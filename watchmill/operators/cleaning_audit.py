@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from watchmill.functions.parsing import to_date, to_number, to_time
-from watchmill.functions.sql import exprs, literal
+from watchmill.functions.sql import exprs, literal, named
 from watchmill.functions.text import trimmed
 from watchmill.operators.cleaning import (
     CLICK,
@@ -56,12 +56,12 @@ REPAIRS: dict[Source, dict[str, str]] = {
 # What makes the measures of an event line unreadable, and what makes them impossible.
 MEASURE_CHECKS: dict[Source, dict[str, str]] = {
     VIEWS: {
-        "null_values": f"{WATCH_NUMBER} IS NULL",
-        "rule_violations": f"{WATCH_NUMBER} NOT BETWEEN 0 AND {MAX_WATCH_SECONDS}",
+        "is_unreadable": f"{WATCH_NUMBER} IS NULL",
+        "is_impossible": f"{WATCH_NUMBER} NOT BETWEEN 0 AND {MAX_WATCH_SECONDS}",
     },
     ADS: {
-        "null_values": f"{IMPRESSION} IS NULL OR {CLICK} IS NULL",
-        "rule_violations": CLICK_WITHOUT_IMPRESSION,
+        "is_unreadable": f"{IMPRESSION} IS NULL OR {CLICK} IS NULL",
+        "is_impossible": CLICK_WITHOUT_IMPRESSION,
     },
 }
 
@@ -89,12 +89,12 @@ def profile_columns(source: Source, lines: DataFrame) -> DataFrame:
 
 def count_repairs(source: Source, lines: DataFrame, parents: Parents) -> DataFrame:
     """Per kind of repair, the first lines with a key and known parents that need it."""
-    kept = first_lines(source, lines.where(f"{source.key} IS NOT NULL"))
+    keyed = trim_values(source, lines.where(f"{source.key} IS NOT NULL"))
+    needs = keyed.selectExpr("line_no", source.key, *source.foreign_keys, *named(REPAIRS[source]))
+    kept = first_lines(source, needs)
     for foreign_key in source.foreign_keys:
         kept = kept.join(parents[foreign_key], foreign_key, "left_semi")
-    counts = ", ".join(
-        f"{literal(repair)}, count_if({needed})" for repair, needed in REPAIRS[source].items()
-    )
+    counts = ", ".join(f"{literal(repair)}, count_if({repair})" for repair in REPAIRS[source])
     return kept.selectExpr(f"map({counts}) AS counts").selectExpr(
         f"{literal(source.name)} AS table_name", "explode(counts) AS (repair, row_count)"
     )
@@ -121,34 +121,37 @@ def dropped_lines(source: Source, lines: DataFrame, parents: Parents) -> DataFra
 
 def delivery_quality(source: Source, lines: DataFrame, parents: Parents) -> DataFrame:
     """Per day of delivery, how many view or ad lines fail each check. Repeats count too."""
-    checks = {
+    faults = {
         "missing_keys": "missing_key",
         "repeated_keys": "duplicate",
         "unknown_users": "unknown_user",
         "unknown_titles": "unknown_content",
         "bad_times": "bad_time",
-    } | MEASURE_CHECKS[source]
-    failures = [f"count_if({failed}) AS {check}" for check, failed in checks.items()]
+        "null_values": "is_unreadable",
+        "rule_violations": "is_impossible",
+    }
+    counts = [f"count_if({fault}) AS {name}" for name, fault in faults.items()]
     return (
-        _flag_faults(source, lines, parents)
+        _flag_faults(source, lines, parents, *named(MEASURE_CHECKS[source]))
         .groupBy(*exprs(f"{literal(source.name)} AS table_name", "landed_on"))
-        .agg(*exprs("count(*) AS line_count", *failures))
+        .agg(*exprs("count(*) AS line_count", *counts))
     )
 
 
-def _flag_faults(source: Source, lines: DataFrame, parents: Parents) -> DataFrame:
-    """All lines, trimmed, with a flag for each fault that makes cleaning drop a line."""
+def _flag_faults(source: Source, lines: DataFrame, parents: Parents, *also: str) -> DataFrame:
+    """All lines with a flag for each fault that drops a line, and ``also`` of their trimmed text."""
+    bad_time = f"{to_time(source.time_column)} IS NULL" if source.time_column else "false"
+    checked = trim_values(source, lines).selectExpr(
+        "line_no", "landed_on", source.key, *source.foreign_keys, f"{bad_time} AS bad_time", *also
+    )
     repeated_keys = (
         lines.groupBy(*exprs(*splittable(source.key)))
         .agg(*exprs("min(line_no) AS first_line_no", "count(*) AS copies"))
         .where("copies > 1")
         .selectExpr(source.key, "first_line_no")
     )
-    flagged = flag_orphans(source, lines.join(repeated_keys, source.key, "left"), parents)
-    bad_time = f"{to_time(source.time_column)} IS NULL" if source.time_column else "false"
-    return trim_values(source, flagged).selectExpr(
+    return flag_orphans(source, checked.join(repeated_keys, source.key, "left"), parents).selectExpr(
         "*",
         f"{source.key} IS NULL AS missing_key",
         "coalesce(line_no > first_line_no, false) AS duplicate",
-        f"{bad_time} AS bad_time",
     )

@@ -54,13 +54,13 @@ DIM_CONTENT = Dimension(
 DIM_DEVICE = Dimension("dim_device", "device_key", "device_name", USERS, "device")
 DIM_GEOGRAPHY = Dimension("dim_geography", "geography_key", "region", USERS, "region")
 DIM_CAMPAIGN = Dimension("dim_campaign", "campaign_key", "campaign_id", ADS, "campaign_id")
-DIMENSIONS = (DIM_USER, DIM_CONTENT, DIM_DEVICE, DIM_GEOGRAPHY, DIM_CAMPAIGN)
+DIMENSIONS = (DIM_USER, DIM_DEVICE, DIM_GEOGRAPHY, DIM_CONTENT, DIM_CAMPAIGN)
 
 FACT_VIEW = Fact(
-    "fact_view", VIEWS, (DIM_USER, DIM_CONTENT, DIM_DEVICE, DIM_GEOGRAPHY), "event_timestamp"
+    "fact_view", VIEWS, (DIM_USER, DIM_DEVICE, DIM_GEOGRAPHY, DIM_CONTENT), "event_timestamp"
 )
 FACT_AD = Fact(
-    "fact_ad", ADS, (DIM_USER, DIM_CONTENT, DIM_CAMPAIGN, DIM_GEOGRAPHY), "event_timestamp"
+    "fact_ad", ADS, (DIM_USER, DIM_GEOGRAPHY, DIM_CONTENT, DIM_CAMPAIGN), "event_timestamp"
 )
 FACT_SUBSCRIPTION = Fact(
     "fact_subscription", SUBSCRIPTIONS, (DIM_USER,), "start_date", date_key="start_date_key"
@@ -71,7 +71,8 @@ FACTS = (*EVENT_FACTS, FACT_SUBSCRIPTION, FACT_SUPPORT)
 
 
 def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
-    return list(dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions))
+    used = {dimension for fact in facts for dimension in fact.dimensions}
+    return [dimension for dimension in DIMENSIONS if dimension in used]
 
 
 def members(dimension: Dimension, cleaned: DataFrame) -> DataFrame:
@@ -82,12 +83,14 @@ def members(dimension: Dimension, cleaned: DataFrame) -> DataFrame:
     return cleaned.selectExpr(business_key).distinct()
 
 
-def assign_keys(dimension: Dimension, new_members: DataFrame, stored: DataFrame) -> DataFrame:
+def assign_keys(dimension: Dimension, new_members: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Give each new member a key above all ``stored`` ones.
 
     Every task numbers its rows in a range of its own. That leaves gaps, and needs no sort.
     """
     key = dimension.surrogate_key
+    if stored is None:
+        return new_members.selectExpr(f"1 + monotonically_increasing_id() AS {key}", "*")
     return with_overall(new_members, stored, highest=f"coalesce(max({key}), 0)").selectExpr(
         f"highest + 1 + monotonically_increasing_id() AS {key}", "* EXCEPT (highest)"
     )
@@ -115,22 +118,18 @@ def calendar(dated_rows: Iterable[tuple[DataFrame, str]]) -> DataFrame:
 
 
 def key_lookups(dimensions: Iterable[Dimension], read: TableReader) -> dict[str, DataFrame]:
-    """Per id column of a fact's source, the keys and attributes that the id stands for.
+    """Each dimension's keys and attributes, by the source column to join them on.
 
-    Device and region are joined to the users here, so that events need one join for all three.
+    Device and region are attributes of the user, so the user has to be joined before them.
     """
-    lookups = {}
-    for dimension in dimensions:
-        keys = read(dimension.name).selectExpr(
+    return {
+        dimension.source_column: read(dimension.name).selectExpr(
             dimension.surrogate_key,
             f"{dimension.business_key} AS {dimension.source_column}",
             *dimension.attributes,
         )
-        if dimension.source_column in DIM_USER.attributes:
-            lookups["user_id"] = lookups["user_id"].join(keys, dimension.source_column)
-        else:
-            lookups[dimension.source_column] = keys
-    return lookups
+        for dimension in dimensions
+    }
 
 
 def with_date_key(fact: Fact, rows: DataFrame) -> DataFrame:

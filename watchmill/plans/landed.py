@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.models import anomalies, churn
 from watchmill.models.churn_features import churn_features, churn_labels, stratified_split
 from watchmill.operators import marts
-from watchmill.operators.cleaning import VALUE_RULES, Parents, clean
+from watchmill.operators.cleaning import VALUE_RULES, Parents, clean, known_ids
 from watchmill.operators.frames import union_all
 from watchmill.operators.star import FACT_AD, Fact
 from watchmill.sources.landing import Landing
-from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, USERS, VIEWS, Source
+from watchmill.sources.schemas import ADS, CONTENT, PARENTS, SUBSCRIPTIONS, USERS, VIEWS, Source
 from watchmill.sources.scratch import materialize
 from watchmill.streaming import messages
 
@@ -28,6 +28,7 @@ class Landed:
 
     def __init__(self, landing: Landing):
         self.landing = landing
+        self._cleaned: dict[Source, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
@@ -39,23 +40,14 @@ class Landed:
         stored.views = materialize(self.views.drop("event_id", "event_timestamp"))
         return stored
 
-    @cached_property
-    def users(self) -> DataFrame:
-        return clean(USERS, self.landing.lines(USERS))
-
-    @cached_property
-    def titles(self) -> DataFrame:
-        return clean(CONTENT, self.landing.lines(CONTENT))
+    def cleaned(self, source: Source) -> DataFrame:
+        if source not in self._cleaned:
+            self._cleaned[source] = clean(source, self.landing.lines(source), self.parents(source))
+        return self._cleaned[source]
 
     def parents(self, source: Source) -> Parents:
         """The ids that the lines of ``source`` may refer to."""
-        return {
-            key: (self.users if key == USERS.key else self.titles).select(key)
-            for key in source.foreign_keys
-        }
-
-    def cleaned(self, source: Source) -> DataFrame:
-        return clean(source, self.landing.lines(source), self.parents(source))
+        return {key: known_ids(key, self.landing.lines(PARENTS[key])) for key in source.foreign_keys}
 
     def audit(self, check: Audit, sources: Iterable[Source]) -> DataFrame:
         """One of the checks of ``cleaning_audit``, over several sources."""
@@ -63,6 +55,14 @@ class Landed:
             check(source, self.landing.lines(source), self.parents(source)) for source in sources
         )
 
+    @property
+    def users(self) -> DataFrame:
+        return self.cleaned(USERS)
+
+    @property
+    def titles(self) -> DataFrame:
+        return self.cleaned(CONTENT)
+
     @cached_property
     def views(self) -> DataFrame:
         """Cleaned views with their day, their user's device and the attributes of their title."""
@@ -70,7 +70,7 @@ class Landed:
         parents = {USERS.key: devices, CONTENT.key: self.titles}
         return marts.with_day(clean(VIEWS, self.landing.lines(VIEWS), parents))
 
-    @cached_property
+    @property
     def subscriptions(self) -> DataFrame:
         return self.cleaned(SUBSCRIPTIONS)
 

@@ -32,7 +32,7 @@ def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     run_together(
         spark,
         lambda: store.replace("mart_engagement_daily", landed.engagement_daily),
-        lambda: warehouse.refresh(landed.landing, store, [FACT_SUBSCRIPTION]),
+        lambda: warehouse.load_landed(landed.landing, store, [FACT_SUBSCRIPTION]),
     )
     return models.score_churn(store).drop("features_used", "computed_at")
 

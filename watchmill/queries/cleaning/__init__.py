@@ -75,8 +75,7 @@ def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_duration_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Title durations, with the unusable ones filled from a one-pass estimate of the median."""
     lines = Landing(spark, folder).lines(CONTENT).where("content_id IS NOT NULL")
-    titles = cleaning.apply_value_rules(CONTENT, cleaning.first_lines(CONTENT, lines))
-    return cleaning.fill_durations(titles, approximate=True).selectExpr(
+    return cleaning.typed_rows(CONTENT, lines, approximate_median=True).selectExpr(
         "content_id",
         "duration_imputed",
         "IF(duration_imputed, NULL, duration_min) AS own_duration_min",

@@ -17,7 +17,7 @@ from watchmill.sources.store import Store
 def marts_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the seven marts from a loaded warehouse, and give each one's control totals."""
     store = Store.temporary(spark)
-    warehouse.refresh(Landing(spark, folder), store, mart_jobs.MART_FACTS)
+    warehouse.load_landed(Landing(spark, folder), store, mart_jobs.MART_FACTS)
     mart_jobs.build_marts(store)
     return mart_jobs.describe(store)
 

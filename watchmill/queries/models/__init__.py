@@ -16,7 +16,7 @@ from watchmill.sources.store import Store
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three detectors on stored marts and facts, and list all that they stored."""
     store = Store.temporary(spark)
-    warehouse.refresh(Landing(spark, folder), store, EVENT_FACTS)
+    warehouse.load_landed(Landing(spark, folder), store, EVENT_FACTS)
     build_marts(store, ["mart_watch_time", "mart_ad_performance"])
     return anomalies.as_one_list(models.detect_anomalies(store))
 

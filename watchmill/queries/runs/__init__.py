@@ -11,7 +11,7 @@ from watchmill.models.anomalies import DETECTORS
 from watchmill.operators import health_checks
 from watchmill.operators.frames import row_counts, union_all
 from watchmill.operators.health_checks import Limits
-from watchmill.operators.star import DIMENSIONS, EVENT_FACTS, FACT_VIEW, FACTS, Fact
+from watchmill.operators.star import EVENT_FACTS, FACT_VIEW, FACTS, Fact
 from watchmill.queries.defaults import NOW
 from watchmill.reports import operations
 from watchmill.sources import catalog
@@ -44,8 +44,7 @@ def daily_run_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
     def load_but_stop_once() -> None:
         if not store.table(FACT_VIEW.name).exists:
-            warehouse.load_dimensions(store, DIMENSIONS, days_of=FACTS)
-            warehouse.load_facts(store, [FACT_VIEW])
+            warehouse.load(store, [FACT_VIEW])
             raise InterruptedError("stopped by the recovery drill")
         warehouse.load(store)
 
@@ -107,7 +106,7 @@ def recent_runs(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFr
 def _loaded_and_streamed(landing: Landing, facts: tuple[Fact, ...]) -> Store:
     """A temporary warehouse with ``facts`` from the files, and all messages loaded as one batch."""
     store = Store.temporary(landing.spark)
-    warehouse.refresh(landing, store, facts)
+    warehouse.load_landed(landing, store, facts)
     Loader(store).load(landing.messages())
     return store
 

@@ -1,8 +1,7 @@
 """The stream jobs, run to the end over a replay of the landed messages."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,8 @@ from watchmill.functions.sql import exprs
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.operators.frames import union_all, with_overall
-from watchmill.operators.star import DIMENSIONS, EVENT_FACTS, FACT_AD, FACT_VIEW, FACTS, Fact
+from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, FACTS, Fact
+from watchmill.plans.landed import Landed
 from watchmill.queries.defaults import FIRST_RUN
 from watchmill.queries.warehouse import RESOLVED_COLUMNS
 from watchmill.session import run_together
@@ -22,85 +22,106 @@ from watchmill.sources.store import Store
 from watchmill.streaming import feeds, live_tables, loader, monitors
 from watchmill.streaming.loader import Batch, Loader, Step
 
-Preparation = Callable[[Landing, Store], object]
 
-_load_views = partial(warehouse.refresh, facts=[FACT_VIEW])
-_load_ads = partial(warehouse.refresh, facts=[FACT_AD])
-_load_events = partial(warehouse.refresh, facts=EVENT_FACTS)
-_load_dimensions = partial(warehouse.refresh_dimensions, dimensions=DIMENSIONS)
+class _Replay:
+    """A temporary warehouse loaded from the files, and the landed messages as a stream to it.
+
+    Without ``facts`` it holds only the dimensions, which is enough to judge messages.
+    """
+
+    def __init__(self, landing: Landing, *facts: Fact):
+        self.store = Store.temporary(landing.spark)
+        self._facts = facts
+
+        def load() -> warehouse.NewRows:
+            if facts:
+                return warehouse.load_landed(landing, self.store, facts)
+            return warehouse.load_landed_dimensions(landing, self.store)
+
+        self.loaded, self._feed = run_together(
+            landing.spark, load, lambda: feeds.replay(landing.messages())
+        )
+
+    def run(
+        self,
+        writers: Sequence[Step] = loader.WRITERS,
+        followers: Sequence[Step] = (),
+        checkpoint: str | None = None,
+    ) -> Store:
+        """Stream all messages, or those after the progress in ``checkpoint``, through the steps."""
+        job = Loader(self.store, writers, followers, self._facts or EVENT_FACTS)
+        job.drain(self._feed, checkpoint or scratch_folder(self.store.spark))
+        return self.store
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load both topics into the warehouse, and tell what became of each message."""
-    store = _streamed(Landing(spark, folder), _load_events, loader.WRITERS, [loader.record_outcomes])
-    return store.read("message_outcomes")
+    replay = _Replay(Landing(spark, folder), *EVENT_FACTS)
+    return replay.run(followers=[loader.record_outcomes]).read("message_outcomes")
 
 
 def stream_view_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The view events that the stream adds to those of the files, each once."""
-    store = _streamed(Landing(spark, folder), _load_views, [loader.insert_views])
-    return _streamed_rows(store, FACT_VIEW)
+    return _streamed_rows(_after_streaming_views(spark, folder), FACT_VIEW)
 
 
 def stream_ad_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The ad events that the stream adds to those of the files, each once."""
-    store = _streamed(Landing(spark, folder), _load_ads, [loader.insert_ads])
+    store = _Replay(Landing(spark, folder), FACT_AD).run([loader.insert_ads])
     return _streamed_rows(store, FACT_AD)
 
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that the stream rejects, with their reason and untouched payload."""
-    store = _streamed(Landing(spark, folder), _load_dimensions, [loader.quarantine])
+    store = _Replay(Landing(spark, folder)).run([loader.quarantine])
     return store.read("dead_letters").select("msg_no", "topic", "reason", "payload")
 
 
 def stream_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension once the stream has added the days that the files lack."""
-    landing, store = Landing(spark, folder), Store.temporary(spark)
-    loaded, feed = _prepare(landing, store, partial(_load_dimensions, days_of=FACTS))
-    Loader(store, [loader.extend_calendar]).drain(feed, scratch_folder(spark))
-    from_files = loaded["dim_date"].selectExpr("date_key", "true AS from_files")
-    days = store.read("dim_date").join(from_files, "date_key", "left")
-    return days.selectExpr("* EXCEPT (from_files)", "from_files IS NULL AS from_stream")
+    landed = Landed.at(spark, folder)
+    replay = _Replay(landed.landing)
+    filed = warehouse.insert_days(replay.store, {fact: landed.cleaned(fact.source) for fact in FACTS})
+    days = replay.run([loader.extend_calendar]).read("dim_date")
+    marked = days.join(filed.selectExpr("date_key", "true AS from_files"), "date_key", "left")
+    return marked.selectExpr("* EXCEPT (from_files)", "from_files IS NULL AS from_stream")
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The loader's running counts of processed and rejected messages, after every 25."""
-    store = _streamed(Landing(spark, folder), _load_dimensions, [], [monitors.update_progress])
+    store = _Replay(Landing(spark, folder)).run([], [monitors.update_progress])
     return monitors.read_progress(store)
 
 
 def stream_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and dead letters per topic and hour, against the same hour of the week before."""
-    store = _streamed(Landing(spark, folder), _load_dimensions, [], [monitors.update_volume])
+    store = _Replay(Landing(spark, folder)).run([], [monitors.update_volume])
     return monitors.read_volume(store)
 
 
 def stream_live_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed events and viewers per device, in hours that start every 15 minutes."""
-    return live_tables.read_audience(_following_views(spark, folder, live_tables.update_audience))
+    store = _after_streaming_views(spark, folder, live_tables.update_audience)
+    return live_tables.read_audience(store)
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's streamed views as sessions that end after 30 idle minutes."""
-    return live_tables.read_visits(_following_views(spark, folder, live_tables.update_visits))
+    store = _after_streaming_views(spark, folder, live_tables.update_visits)
+    return live_tables.read_visits(store)
 
 
 def stream_settled_watch_time(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed watch time per day and genre, on time and late, and whether the day has settled."""
     followers = (live_tables.update_day_watch_time, live_tables.update_arrival_clock)
-    return live_tables.read_day_watch_time(_following_views(spark, folder, *followers))
+    return live_tables.read_day_watch_time(_after_streaming_views(spark, folder, *followers))
 
 
 def stream_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The daily campaign mart with the streamed ads merged into it."""
-
-    def load_mart(landing: Landing, store: Store) -> None:
-        _load_ads(landing, store)
-        build_marts(store, ["mart_ad_performance"])
-
-    followers = [live_tables.update_ad_performance]
-    store = _streamed(Landing(spark, folder), load_mart, [loader.insert_ads], followers)
+    replay = _Replay(Landing(spark, folder), FACT_AD)
+    build_marts(replay.store, ["mart_ad_performance"])
+    store = replay.run([loader.insert_ads], [live_tables.update_ad_performance])
     return store.read("mart_ad_performance").drop("last_msg_no")
 
 
@@ -109,38 +130,37 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     After each phase, the stores must hold every event and dead letter exactly once.
     """
-    store = Store.temporary(spark)
-    _, feed = _prepare(Landing(spark, folder), store, _load_events)
-    checkpoint = scratch_folder(spark)
-    _crash_in_second_batch(store, feed, checkpoint)
-    counts = []
-    for phase, progress in (("resumed", checkpoint), ("replayed", scratch_folder(spark))):
-        Loader(store).drain(feed, progress)
-        counts.append(_stream_store_counts(store).selectExpr(f"'{phase}' AS phase", "*"))
-    return union_all(counts)
+    replay, saved = _Replay(Landing(spark, folder), *EVENT_FACTS), scratch_folder(spark)
+    _crash_in_second_batch(replay, saved)
+    return union_all(
+        _stored_counts(replay.run(checkpoint=checkpoint)).selectExpr(f"'{phase}' AS phase", "*")
+        for phase, checkpoint in (("resumed", saved), ("replayed", None))
+    )
 
 
 def dead_letter_replay(spark: SparkSession, folder: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Stream over an outdated warehouse, refresh it, and give the dead letters a second chance."""
     landing = Landing(spark, folder)
-    store = _streamed(landing.before(first_run), _load_events, loader.WRITERS)
-    _load_events(landing, store)
+    store = _Replay(landing.before(first_run), *EVENT_FACTS).run()
+    warehouse.load_landed(landing, store, EVENT_FACTS)
     return loader.replay_dead_letters(store).drop("replayed_at")
 
 
-def refresh_after_stream(spark: SparkSession, folder: str, first_run: date = FIRST_RUN) -> DataFrame:
+def refresh_after_stream(
+    spark: SparkSession, folder: str, first_run: date = FIRST_RUN
+) -> DataFrame:
     """Let a load, the stream and a refresh write the view fact in turn; count each one's rows."""
-    landing, store = Landing(spark, folder), Store.temporary(spark)
-    first_load, feed = _prepare(landing.before(first_run), store, _load_views)
-    Loader(store, [loader.insert_views]).drain(feed, scratch_folder(spark))
-    _load_views(landing, store)
+    landing = Landing(spark, folder)
+    replay = _Replay(landing.before(first_run), FACT_VIEW)
+    store = replay.run([loader.insert_views])
+    warehouse.load_landed(landing, store, [FACT_VIEW])
     writer = """
         CASE WHEN msg_no IS NOT NULL THEN 'stream'
              WHEN loaded_at = first_loaded_at THEN 'first_load' ELSE 'refresh' END
     """
     views = warehouse.read_fact(store, FACT_VIEW)
     return (
-        with_overall(views, first_load[FACT_VIEW.name], first_loaded_at="max(loaded_at)")
+        with_overall(views, replay.loaded[FACT_VIEW.name], first_loaded_at="max(loaded_at)")
         .groupBy(*exprs("full_date", f"{writer} AS writer"))
         .agg(
             *exprs(
@@ -151,25 +171,8 @@ def refresh_after_stream(spark: SparkSession, folder: str, first_run: date = FIR
     )
 
 
-def _prepare(landing: Landing, store: Store, load: Preparation) -> list:
-    """What ``load`` returns, and the replay of the messages, which is set up at the same time."""
-    return run_together(
-        store.spark, lambda: load(landing, store), lambda: feeds.replay(landing.messages())
-    )
-
-
-def _streamed(
-    landing: Landing, load: Preparation, writers: Sequence[Step], followers: Sequence[Step] = ()
-) -> Store:
-    """A temporary store that ``load`` has filled and the stream has then run through."""
-    store = Store.temporary(landing.spark)
-    _, feed = _prepare(landing, store, load)
-    Loader(store, writers, followers).drain(feed, scratch_folder(landing.spark))
-    return store
-
-
-def _following_views(spark: SparkSession, folder: str, *followers: Step) -> Store:
-    return _streamed(Landing(spark, folder), _load_views, [loader.insert_views], followers)
+def _after_streaming_views(spark: SparkSession, folder: str, *followers: Step) -> Store:
+    return _Replay(Landing(spark, folder), FACT_VIEW).run([loader.insert_views], followers)
 
 
 def _streamed_rows(store: Store, fact: Fact) -> DataFrame:
@@ -177,7 +180,7 @@ def _streamed_rows(store: Store, fact: Fact) -> DataFrame:
     return streamed.selectExpr(fact.business_key, "msg_no", *RESOLVED_COLUMNS[fact], "source_file")
 
 
-def _crash_in_second_batch(store: Store, feed: DataFrame, checkpoint: str) -> None:
+def _crash_in_second_batch(replay: _Replay, checkpoint: str) -> None:
     """Run the loader until its second batch is written, and stop it before that is saved."""
     written = []
 
@@ -187,13 +190,13 @@ def _crash_in_second_batch(store: Store, feed: DataFrame, checkpoint: str) -> No
             raise InterruptedError("stopped by the recovery drill")
 
     try:
-        Loader(store, followers=[crash]).drain(feed, checkpoint)
+        replay.run(followers=[crash], checkpoint=checkpoint)
     except StreamingQueryException:
         if len(written) != 2:
             raise
 
 
-def _stream_store_counts(store: Store) -> DataFrame:
+def _stored_counts(store: Store) -> DataFrame:
     tables = {name: store.table(name) for name in ("fact_view", "fact_ad", "dead_letters")}
     return union_all(
         table.read().selectExpr(

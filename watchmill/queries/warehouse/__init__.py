@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs import warehouse
 from watchmill.jobs.histories import merge_by_month
-from watchmill.jobs.silver import write_silver
+from watchmill.jobs.silver import clean_sources
 from watchmill.operators import histories, star
 from watchmill.operators.frames import row_counts, union_all
 from watchmill.operators.star import DIM_CONTENT, DIMENSIONS, Fact
@@ -46,14 +46,14 @@ RESOLVED_COLUMNS = {
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load an empty warehouse, and describe its six dimensions and four facts as stored."""
     store = Store.temporary(spark)
-    warehouse.refresh(Landing(spark, folder), store)
+    _clean_and_load(Landing(spark, folder), store)
     return warehouse.describe(store)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Load the early deliveries, then all, then all again; count what each run adds to each table."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
-    runs = [warehouse.refresh(seen, store) for seen in (landing.before(first_run), landing, landing)]
+    runs = [_clean_and_load(seen, store) for seen in (landing.before(first_run), landing, landing)]
     inserted = union_all(
         row_counts(added).selectExpr(f"{run_no} AS run_no", "table_name", "row_count AS inserted_rows")
         for run_no, added in enumerate(runs, 1)
@@ -68,7 +68,7 @@ def surrogate_keys(spark: SparkSession, folder: str, first_run: date = FIRST_RUN
     landing, store = Landing(spark, folder), Store.temporary(spark)
 
     def keys_after_loading(seen: Landing, name: str) -> DataFrame:
-        warehouse.refresh_dimensions(seen, store, DIMENSIONS)
+        warehouse.load_landed_dimensions(seen, store)
         return union_all(
             store.read(dimension.name).selectExpr(
                 f"'{dimension.name}' AS dimension",
@@ -93,7 +93,7 @@ def dim_content_refresh(spark: SparkSession, folder: str, first_run: date = FIRS
     """Load the titles twice: new ones are added, and stored ones keep their values."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
     return union_all(
-        warehouse.refresh_dimensions(seen, store, [DIM_CONTENT])[DIM_CONTENT.name].selectExpr(
+        warehouse.load_landed_dimensions(seen, store, [DIM_CONTENT])[DIM_CONTENT.name].selectExpr(
             "content_id", *DIM_CONTENT.attributes, "source_file", f"{run_no} AS loaded_in_run"
         )
         for run_no, seen in enumerate((landing.before(first_run), landing), 1)
@@ -103,8 +103,9 @@ def dim_content_refresh(spark: SparkSession, folder: str, first_run: date = FIRS
 def dim_user(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users, each with the keys that facts take from it: its own, device and region."""
     store, dimensions = Store.temporary(spark), (star.DIM_USER, star.DIM_DEVICE, star.DIM_GEOGRAPHY)
-    warehouse.refresh_dimensions(Landing(spark, folder), store, dimensions)
-    users = star.key_lookups(dimensions, store.read)["user_id"]
+    warehouse.load_landed_dimensions(Landing(spark, folder), store, dimensions)
+    lookups = star.key_lookups(dimensions, store.read)
+    users = lookups["user_id"].join(lookups["device"], "device").join(lookups["region"], "region")
     keys = (dimension.surrogate_key for dimension in dimensions)
     return users.selectExpr("user_id", *star.DIM_USER.attributes, *keys)
 
@@ -143,8 +144,13 @@ def subscription_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return histories.current_subscriptions(history, landed.users)
 
 
+def _clean_and_load(landing: Landing, store: Store) -> warehouse.NewRows:
+    clean_sources(landing, store)
+    return warehouse.load(store)
+
+
 def _loaded_fact(landing: Landing, fact: Fact) -> DataFrame:
     store = Store.temporary(landing.spark)
-    warehouse.refresh(landing, store, [fact])
+    warehouse.load_landed(landing, store, [fact])
     resolved = warehouse.read_fact(store, fact, *fact.dimensions)
     return resolved.selectExpr(fact.business_key, *RESOLVED_COLUMNS[fact], "source_file")

@@ -65,6 +65,8 @@ SUPPORT = Source(
     "support", ("ticket_id", "user_id", "issue_type", "created_at"), time_column="created_at"
 )
 SOURCES = (USERS, CONTENT, VIEWS, ADS, SUBSCRIPTIONS, SUPPORT)
+# The sources that others refer to, by the column that names their rows.
+PARENTS = {USERS.key: USERS, CONTENT.key: CONTENT}
 
 MESSAGE_SCHEMA = (
     "msg_no BIGINT, topic STRING, msg_key STRING, payload STRING, received_at TIMESTAMP_NTZ"

@@ -116,7 +116,7 @@ class Table:
         writer = rows.write
         if day := self.spec.dated_by:
             by_month = rows.selectExpr("*", f"{month_key(day)} AS month_key")
-            writer = by_month.sortWithinPartitions("month_key", day).write.partitionBy("month_key")
+            writer = by_month.write.partitionBy("month_key")
         writer.save(f"{self._folder.path}/{name}", self.spec.file_format, **FILE_OPTIONS)
         return name
 

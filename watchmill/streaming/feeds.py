@@ -11,6 +11,7 @@ from watchmill.sources.scratch import scratch_folder
 from watchmill.streaming.messages import VIEW_TOPIC
 
 REPLAY_BATCHES = 3
+MIN_MESSAGES_PER_FILE = 8000
 MAX_KAFKA_PARTITIONS = 2**15
 
 
@@ -25,12 +26,13 @@ def from_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
 def replay(messages: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored message log as a stream of about ``batches`` batches, in the order of ``msg_no``.
 
-    The log is cut into consecutive files, enough for every core in every batch. The file source
+    The log is cut into consecutive files, up to one per core for each batch. The file source
     reads oldest first, so they are put into its folder with rising modification times.
     """
     spark = messages.sparkSession
     folder = Folder(spark, scratch_folder(spark))
-    pieces = batches * spark.sparkContext.defaultParallelism
+    per_batch = messages.count() // batches // MIN_MESSAGES_PER_FILE
+    pieces = batches * min(max(per_batch, 1), spark.sparkContext.defaultParallelism)
     messages.repartitionByRange(pieces, "msg_no").write.parquet(f"{folder.path}/cut")
     files, start = folder.names("cut/part-*"), int(time.time() * 1000)
     folder.create("inbox")

@@ -39,7 +39,7 @@ def update_audience(batch: Batch) -> None:
     since = batch.before_first_event(timedelta(minutes=WINDOW_MINUTES))
     window = f"window(event_timestamp, '{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes')"
     events = batch.inserted(FACT_VIEW).selectExpr(
-        f"{window}.start AS window_start", "device_name", "user_id", "msg_no"
+        f"{window}.start AS window_start", "device AS device_name", "user_id", "msg_no"
     )
     appearances = events.groupBy("window_start", "device_name", "user_id").agg(
         *exprs("min(msg_no) AS msg_no")

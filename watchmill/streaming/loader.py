@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchmill.operators import star
 from watchmill.operators.frames import union_all
-from watchmill.operators.star import DIMENSIONS, EVENT_FACTS, FACT_AD, FACT_VIEW, Fact
+from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, Fact
 from watchmill.session import run_for_each
 from watchmill.sources.scratch import cached
 from watchmill.sources.store import Store
@@ -96,7 +96,7 @@ WRITERS = (insert_views, insert_ads, extend_calendar, quarantine)
 
 @dataclass(frozen=True)
 class Loader:
-    """Judges each batch against the stored dimensions, and hands it to two waves of steps.
+    """Judges each batch against the dimensions of ``facts``, and hands it to two waves of steps.
 
     ``writers`` store the batch; ``followers`` run once they have. The dimensions are read anew for
     every batch, so the stream sees the users and titles that a refresh adds while it runs.
@@ -105,6 +105,7 @@ class Loader:
     store: Store
     writers: Sequence[Step] = WRITERS
     followers: Sequence[Step] = ()
+    facts: Sequence[Fact] = EVENT_FACTS
 
     def start(self, feed: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         """Start loading ``feed`` from the progress saved in ``checkpoint``, if there is any."""
@@ -119,7 +120,7 @@ class Loader:
 
     def load(self, messages: DataFrame) -> None:
         """Load one batch of messages."""
-        known = star.key_lookups(DIMENSIONS, self.store.read)
+        known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
         with cached(rules.judge(messages, known)) as judged:
             bounds = judged.selectExpr(
                 "min(msg_no) AS first_msg_no",

@@ -1,18 +1,24 @@
 """Merging deliveries into the stored subscription and alert histories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from watchmill.operators.histories import History, merge_month
+from watchmill.functions.sql import literal
+from watchmill.operators.histories import History, merged
 from watchmill.sources.store import Store
 
 
-def merge_by_month(store: Store, history: History, rows: DataFrame) -> DataFrame:
-    """Merge ``rows`` into a stored history, oldest month first, and return the history.
-
-    ``rows`` must hold all that is known of each month that they touch.
-    """
+def merge_delivery(store: Store, history: History, rows: DataFrame, delivery: date) -> None:
+    """Merge ``rows`` into a stored history. Under the same ``delivery`` they count only once."""
     table = store.table(history.table)
-    months = rows.selectExpr(f"trunc(date({history.dated_by}), 'month')").distinct().collect()
-    for (month,) in sorted(months):
-        table.upsert(merge_month(history, table.read(), rows, month))
-    return table.read()
+    table.upsert(merged(history, table.read(), rows, delivery))
+
+
+def merge_by_month(store: Store, history: History, rows: DataFrame) -> DataFrame:
+    """Merge each calendar month of ``rows`` as a delivery, oldest first; return the history."""
+    day = history.dated_by
+    for (month,) in sorted(rows.selectExpr(f"trunc(date({day}), 'month')").distinct().collect()):
+        in_month = f"{day} >= {literal(month)} AND {day} < add_months({literal(month)}, 1)"
+        merge_delivery(store, history, rows.where(in_month), month)
+    return store.read(history.table)

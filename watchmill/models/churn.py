@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, Row
 from watchmill.functions.sql import literal
 from watchmill.models.churn_features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from watchmill.operators.frames import with_overall
-from watchmill.sources.scratch import cached
 
 MODEL_VERSION = "churn_logreg_v1"
 LOW_RISK_UP_TO = 0.33
 MEDIUM_RISK_UP_TO = 0.66
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-9
 # Every task holds all coefficients while fitting, so their number needs a bound.
 MAX_CATEGORIES = 1_000_000
 
@@ -44,28 +42,26 @@ def fit(training: DataFrame) -> DataFrame:
     """The model's terms: the intercept, each number, and each category that ``training`` holds.
 
     It minimises the summed log loss, with both classes weighing the same, plus half the summed
-    squared coefficients. Numbers are standardised first.
+    squared coefficients. Numbers are standardised first. ``training`` is read several times.
     """
-    with cached(training.selectExpr(*FEATURES, "churn")) as users:
-        totals = _totals(users)
-        if not 0 < totals.churners < totals.users:
-            raise UntrainableError("the training users must include both churners and others")
-        numbers = [_Term(name, totals.users, **totals[name].asDict()) for name in NUMERIC_FEATURES]
-        categories = _category_terms(users)
-        fitted = LogisticRegression(
-            labelCol="churn",
-            weightCol="weight",
-            family="binomial",
-            # Spark averages the loss, so its penalty is divided by the summed weights too.
-            regParam=1 / totals.users,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        ).fit(_examples(users, totals, numbers, categories))
+    totals = _totals(training)
+    if not 0 < totals.churners < totals.users:
+        raise UntrainableError("the training users must include both churners and others")
+    numbers = [_Term(name, totals.users, **totals[name].asDict()) for name in NUMERIC_FEATURES]
+    categories = _category_terms(training)
+    fitted = LogisticRegression(
+        labelCol="churn",
+        weightCol="weight",
+        family="binomial",
+        # Spark averages the loss, so its penalty is divided by the summed weights too.
+        regParam=1 / totals.users,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    ).fit(_examples(training, totals, numbers, categories))
     terms = [_Term("intercept", totals.users), *numbers, *categories]
-    weights = [fitted.intercept, *fitted.coefficients.toArray()]
-    rows = [asdict(term) | {"coefficient": weight} for term, weight in zip(terms, weights, strict=True)]
-    model = training.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    coefficients = pa.array([fitted.intercept, *fitted.coefficients.toArray()])
+    table = pa.Table.from_pylist([asdict(term) for term in terms])
+    model = training.sparkSession.createDataFrame(table.append_column("coefficient", coefficients))
     return model.selectExpr("feature", "category", "coefficient", "center", "spread", "user_count")
 
 
@@ -81,7 +77,8 @@ def score(features: DataFrame, model: DataFrame) -> DataFrame:
     rows = with_overall(features, model, **numeric_terms)
     effects = ["intercept_term.coefficient"]
     for name in NUMERIC_FEATURES:
-        effects.append(f"{name}_term.coefficient * ({name} - {name}_term.center) / {name}_term.spread")
+        term = f"{name}_term"
+        effects.append(f"{term}.coefficient * ({name} - {term}.center) / {term}.spread")
     for name in CATEGORICAL_FEATURES:
         categories = model.where(f"feature = '{name}'")
         effect = categories.selectExpr(f"category AS {name}", f"coefficient AS {name}_effect")

@@ -19,6 +19,9 @@ class Limits:
     max_age_hours: float = 24
 
 
+DEFAULT_LIMITS = Limits()
+
+
 @dataclass(frozen=True)
 class Check:
     """An aggregate and the comparison that it must meet; ``otherwise`` is the status if not."""
@@ -46,7 +49,7 @@ def recent_failures(now: datetime) -> str:
 
 
 def report(
-    read: TableReader, run_log: DataFrame | None, now: datetime, limits: Limits = Limits()
+    read: TableReader, run_log: DataFrame | None, now: datetime, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One row per check, with the worst status of all. A missing ``run_log`` is a warning."""
     views, ads, users = read("fact_view"), read("fact_ad"), read("dim_user")

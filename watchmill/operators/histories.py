@@ -1,7 +1,7 @@
 """Histories: per key, the earliest and latest of its rows and how many there were.
 
-A history is merged one month of rows at a time. Merging only ever takes a minimum or a maximum,
-also of each month's row count, so months can come in any order, again, or again after they grew.
+A history is merged one delivery at a time. Merging only ever takes a minimum or a maximum, also of
+each delivery's row count, so deliveries can come in any order, again, or again after they grew.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from watchmill.functions.sql import exprs, literal
 from watchmill.operators.cleaning import apply_value_rules, trim_values
 from watchmill.sources.schemas import SUBSCRIPTIONS
 
-ROW_COUNT = "aggregate(map_values(rows_by_month), 0L, (total, in_month) -> total + in_month)"
+ROW_COUNT = "aggregate(map_values(rows_by_delivery), 0L, (total, more) -> total + more)"
 
 
 @dataclass(frozen=True)
@@ -44,22 +44,17 @@ ALERT_HISTORY = History(
 )
 
 
-def merge_month(history: History, stored: DataFrame, rows: DataFrame, month: date) -> DataFrame:
-    """The new and changed rows of a history once the ``rows`` of ``month`` are merged into it."""
-    start, day = literal(month), history.dated_by
-    delivered = (
-        rows.where(f"{day} >= {start} AND {day} < add_months({start}, 1)")
-        .groupBy(*history.key)
-        .agg(
-            *exprs(
-                f"min(struct({', '.join(history.earliest)})) AS earliest",
-                f"max(struct({', '.join(history.latest)})) AS latest",
-                f"map({start}, count(*)) AS rows_by_month",
-            )
+def merged(history: History, stored: DataFrame, rows: DataFrame, delivery: date) -> DataFrame:
+    """The new and changed rows of a history once the ``rows`` of one delivery are merged in."""
+    delivered = rows.groupBy(*history.key).agg(
+        *exprs(
+            f"min(struct({', '.join(history.earliest)})) AS earliest",
+            f"max(struct({', '.join(history.latest)})) AS latest",
+            f"map({literal(delivery)}, count(*)) AS delivered",
         )
     )
     same_key = F.expr(" AND ".join(f"new.{column} <=> old.{column}" for column in history.key))
-    counts = "map_zip_with(old.rows_by_month, new.rows_by_month, (_, a, b) -> greatest(a, b))"
+    counts = "map_zip_with(old.rows_by_delivery, new.delivered, (_, a, b) -> greatest(a, b))"
     return (
         delivered.alias("new")
         .join(stored.alias("old"), same_key, "left")
@@ -67,7 +62,7 @@ def merge_month(history: History, stored: DataFrame, rows: DataFrame, month: dat
             *(f"new.{column}" for column in history.key),
             "least(old.earliest, new.earliest) AS earliest",
             "greatest(old.latest, new.latest) AS latest",
-            f"coalesce({counts}, new.rows_by_month) AS rows_by_month",
+            f"coalesce({counts}, new.delivered) AS rows_by_delivery",
         )
     )
 

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs import daily, marts, warehouse
+from watchmill.jobs.health import check_health
 from watchmill.jobs.run_log import RunLog
 from watchmill.models.anomalies import DETECTORS
 from watchmill.operators import health_checks
 from watchmill.operators.frames import row_counts, union_all
-from watchmill.operators.health_checks import Limits
+from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
 from watchmill.operators.star import EVENT_FACTS, FACT_VIEW, FACTS, Fact
 from watchmill.queries.defaults import NOW
 from watchmill.reports import operations
@@ -78,7 +79,7 @@ def quality_gate_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_report(
-    spark: SparkSession, folder: str, now: datetime = NOW, limits: Limits = Limits()
+    spark: SparkSession, folder: str, now: datetime = NOW, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The eleven health checks of a warehouse that holds file and streamed events."""
     checks = _health_report(Landing(spark, folder), now, limits)
@@ -86,7 +87,7 @@ def data_quality_report(
 
 
 def data_quality_summary(
-    spark: SparkSession, folder: str, now: datetime = NOW, limits: Limits = Limits()
+    spark: SparkSession, folder: str, now: datetime = NOW, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """How many of the health checks pass, warn and fail."""
     return health_checks.summary(_health_report(Landing(spark, folder), now, limits))
@@ -113,4 +114,4 @@ def _loaded_and_streamed(landing: Landing, facts: tuple[Fact, ...]) -> Store:
 
 def _health_report(landing: Landing, now: datetime, limits: Limits) -> DataFrame:
     store = _loaded_and_streamed(landing, EVENT_FACTS)
-    return health_checks.report(store.read, landing.run_log(), now, limits)
+    return check_health(store, landing.run_log() if landing.has_run_log() else None, now, limits)

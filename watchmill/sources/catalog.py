@@ -214,7 +214,7 @@ HISTORY = {
         earliest STRUCT<line_no: BIGINT, user_id: STRING, plan: STRING, start_date: DATE,
             status: STRING>,
         latest STRUCT<line_no: BIGINT, status: STRING, landed_on: DATE>,
-        rows_by_month MAP<DATE, BIGINT>""",
+        rows_by_delivery MAP<DATE, BIGINT>""",
         key=("subscription_id",),
         upserted=True,
     ),
@@ -223,7 +223,7 @@ HISTORY = {
         earliest STRUCT<alert_id: BIGINT, severity: STRING, status: STRING, owner: STRING,
             triggered_at: TIMESTAMP_NTZ, audit_log: ARRAY<{AUDIT_ENTRY_TYPE}>>,
         latest STRUCT<triggered_at: TIMESTAMP_NTZ>,
-        rows_by_month MAP<DATE, BIGINT>""",
+        rows_by_delivery MAP<DATE, BIGINT>""",
         key=("alert_type", "related_entity", "trigger_reason"),
         upserted=True,
     ),
@@ -289,6 +289,12 @@ OPERATIONS = {
         clean_rows BIGINT""",
         stamp="reported_at",
     ),
+    "health_report": TableSpec(
+        """check_name STRING, category STRING, measured DOUBLE, threshold STRING, status STRING,
+        overall_status STRING""",
+        stamp="checked_at",
+    ),
+    "table_sizes": TableSpec("table_name STRING, row_count BIGINT", stamp="counted_at"),
     "mart_violations": TableSpec(
         "test_type STRING, target STRING, mart_name STRING, violating_row STRING", stamp="tested_at"
     ),

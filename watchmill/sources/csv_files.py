@@ -4,6 +4,7 @@ Quoted values may hold line breaks, so a file can't be split between tasks: deli
 as a folder of many files.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from watchmill.sources.landing import Landing
@@ -16,6 +17,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file whose header differs from that of the others is an error, not a shift of columns.
+READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
+HEADER_ALIASES = {"timestamp": "event_timestamp"}
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 LINES_PER_FILE = 2**33
@@ -30,36 +34,28 @@ class ExportedCsvLanding(Landing):
     """CSV files that start with the columns ``line_no`` and ``landed_on``."""
 
     def raw(self, source: Source) -> DataFrame:
-        return _read_csv(self, source, source.landed_schema)
+        path = f"{self.folder}/{source.file_name}"
+        return self.spark.read.csv(path, source.landed_schema, **READ_OPTIONS)
 
 
 class DeliveredCsvLanding(Landing):
     """CSV files as producers deliver them: ``views_raw.csv`` is one file or a folder of files.
 
-    Columns are taken by position. Lines are ordered by file path, then by their place in the file,
-    and count as landed on the UTC day when their file was last modified.
+    Columns are found by their header. Lines are ordered by file path, then by their place in the
+    file, and count as landed on the UTC day when their file was last modified.
     """
 
     def raw(self, source: Source) -> DataFrame:
-        lines = _read_csv(self, source, source.text_schema).selectExpr(
-            "_metadata.file_path",
+        files = self.spark.read.csv(f"{self.folder}/{source.file_name}", **READ_OPTIONS)
+        paths = sorted(files.inputFiles())
+        numbers = self.spark.createDataFrame(pa.table({"file": paths, "file_no": range(len(paths))}))
+        modified = "unix_seconds(_metadata.file_modification_time)"
+        lines = files.withColumnsRenamed(HEADER_ALIASES).selectExpr(
+            "input_file_name() AS file",
             f"monotonically_increasing_id() % {LINES_PER_FILE} AS place",
-            "*",
+            f"date_from_unix_date(int({modified} DIV 86400)) AS landed_on",
+            *source.columns,
         )
-        return lines.join(self._numbered_files(source), "file_path").selectExpr(
+        return lines.join(numbers, "file").selectExpr(
             f"file_no * {LINES_PER_FILE} + place AS line_no", "landed_on", *source.columns
         )
-
-    def _numbered_files(self, source: Source) -> DataFrame:
-        """One row per file, from the folder listing alone."""
-        listing = self.spark.read.format("binaryFile").load(f"{self.folder}/{source.file_name}")
-        return listing.selectExpr("_metadata.file_path", "modificationTime").selectExpr(
-            "file_path",
-            "row_number() OVER (ORDER BY file_path) AS file_no",
-            "date_from_unix_date(int(unix_seconds(modificationTime) DIV 86400)) AS landed_on",
-        )
-
-
-def _read_csv(landing: Landing, source: Source, schema: str) -> DataFrame:
-    path = f"{landing.folder}/{source.file_name}"
-    return landing.spark.read.csv(path, schema=schema, multiLine=True, **CSV_DIALECT)

@@ -10,6 +10,7 @@ from watchmill.functions.sql import literal
 from watchmill.functions.text import null_if_missing
 from watchmill.session import apply_defaults
 from watchmill.sources import schemas
+from watchmill.sources.files import Folder
 from watchmill.sources.schemas import Source
 
 
@@ -35,6 +36,8 @@ class Landing:
     def lines(self, source: Source) -> DataFrame:
         """The visible lines of a source, with missing-value tokens turned into nulls."""
         lines = self.raw(source)
+        if source.time_column:
+            lines = self._spread(lines)
         if self.landed_before:
             lines = lines.where(f"landed_on < {literal(self.landed_before)}")
         values = [f"{null_if_missing(column)} AS {column}" for column in source.columns]
@@ -52,5 +55,14 @@ class Landing:
     def run_log(self) -> DataFrame:
         return self._read("run_log", schemas.RUN_LOG_SCHEMA)
 
+    def has_run_log(self) -> bool:
+        return Folder(self.spark, self.folder).exists("run_log.parquet")
+
+    def _spread(self, lines: DataFrame) -> DataFrame:
+        """Share out events that come in so few pieces that most cores would have none to parse."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_narrow = lines.rdd.getNumPartitions() * 2 < cores
+        return lines.repartition(cores, "line_no") if is_narrow else lines
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -1,6 +1,7 @@
 """Running SQL in DuckDB, and comparing rows."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 def by_key(frame: DataFrame, *key: str) -> dict:
     """The rows by their ``key``, which must be unique. A key of one column is not a tuple."""
     rows = frame.collect()
-    keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
+    keyed = {itemgetter(*key)(row): row for row in rows}
     assert len(keyed) == len(rows), f"{key} is not unique"
     return keyed
 

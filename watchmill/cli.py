@@ -14,14 +14,14 @@ from watchmill.jobs.health import check_health
 from watchmill.jobs.histories import merge_by_month, merge_delivery
 from watchmill.operators import histories
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
-from watchmill.plans.stored import Reports
-from watchmill.session import build_session
+from watchmill.plans.stored import Reports, read_run_log
 from watchmill.sources.catalog import LAYER_OF
 from watchmill.sources.csv_files import DeliveredCsvLanding
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import ACK_REQUEST_SCHEMA, SUBSCRIPTIONS
 from watchmill.sources.store import Store
 from watchmill.streaming import feeds, live_tables, loader, monitors
+from watchmill.toolkit.session import build_session
 
 Arguments = argparse.Namespace
 Command = Callable[[Store, Arguments], DataFrame | None]
@@ -105,9 +105,8 @@ def acknowledge(store: Store, arguments: Arguments) -> DataFrame:
 
 def check(store: Store, arguments: Arguments) -> DataFrame:
     """Run the health checks and store their results."""
-    log = store.table("run_log")
     limits = Limits(min_views=arguments.min_views, max_age_hours=arguments.max_age_hours)
-    return check_health(store, log.read() if log.exists else None, utc_now(), limits)
+    return check_health(store, read_run_log(store), utc_now(), limits)
 
 
 def report(store: Store, arguments: Arguments) -> DataFrame:

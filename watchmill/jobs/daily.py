@@ -9,10 +9,10 @@ from functools import partial
 
 from watchmill.jobs import alerts, marts, models, silver, warehouse
 from watchmill.jobs.run_log import RunLog
-from watchmill.session import run_for_each
 from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
+from watchmill.toolkit.session import run_for_each
 
 MODES = ("full", "refresh")
 ATTEMPTS = 3

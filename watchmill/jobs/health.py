@@ -7,13 +7,11 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from watchmill.operators import health_checks
-from watchmill.operators.frames import row_counts
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
-from watchmill.session import run_together
 from watchmill.sources import catalog
 from watchmill.sources.store import Store
-
-COUNTED_TABLES = (*catalog.WAREHOUSE, "alerts", "churn_risk_scores")
+from watchmill.toolkit.frames import row_counts
+from watchmill.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +25,7 @@ def check_health(
     """
     read = cache(store.read)
     checks = health_checks.report(read, run_log, now, limits)
-    sizes = row_counts({name: read(name) for name in COUNTED_TABLES})
+    sizes = row_counts({name: read(name) for name in catalog.COUNTED_TABLES})
     report, _ = run_together(
         store.spark,
         lambda: store.replace("health_report", checks),

@@ -7,11 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import literal
-from watchmill.jobs.warehouse import read_fact
 from watchmill.operators import mart_tests, marts
-from watchmill.operators.frames import union_all
 from watchmill.operators.marts import ASSUMED_CPM_USD
-from watchmill.operators.ranking import first_per_key
 from watchmill.operators.star import (
     DIM_CAMPAIGN,
     DIM_CONTENT,
@@ -22,13 +19,27 @@ from watchmill.operators.star import (
     FACT_VIEW,
     resolve,
 )
-from watchmill.session import run_for_each
+from watchmill.plans.stored import read_fact
 from watchmill.sources import catalog
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.ranking import first_per_key
+from watchmill.toolkit.session import run_for_each
 
 MART_FACTS = (FACT_VIEW, FACT_AD, FACT_SUBSCRIPTION)
 LOOKBACK_DAYS = 3
 
+# The column of each mart whose sum can be reconciled with the facts.
+CONTROL_COLUMNS = {
+    "mart_watch_time": "view_count",
+    "mart_completion_rate": "sample_size",
+    "mart_retention": "active_users",
+    "mart_subscriber_growth": "new_subscriptions",
+    "mart_ad_performance": "ad_opportunities",
+    "mart_content_performance": "total_views",
+    "mart_engagement_daily": "session_count",
+}
+
 
 class GateClosedError(RuntimeError):
     """A mart test failed, so models and alerts must not use the marts."""
@@ -73,27 +84,7 @@ def refresh_watch_time(store: Store, since: date, views: DataFrame | None = None
 
 def describe(store: Store) -> DataFrame:
     """Per stored mart: rows, first and last day, and a total to reconcile with the facts."""
-    control_columns = {
-        "mart_watch_time": "view_count",
-        "mart_completion_rate": "sample_size",
-        "mart_retention": "active_users",
-        "mart_subscriber_growth": "new_subscriptions",
-        "mart_ad_performance": "ad_opportunities",
-        "mart_content_performance": "total_views",
-        "mart_engagement_daily": "session_count",
-    }
-
-    def summary(name: str, mart: DataFrame) -> DataFrame:
-        day = "full_date" if "full_date" in mart.columns else "date(NULL)"
-        return mart.selectExpr(
-            f"{literal(name)} AS mart_name",
-            "count(*) AS row_count",
-            f"coalesce(sum({control_columns[name]}), 0) AS control_total",
-            f"min({day}) AS first_date",
-            f"max({day}) AS last_date",
-        )
-
-    return union_all(summary(name, store.read(name)) for name in catalog.MARTS)
+    return union_all(_summary(name, store.read(name)) for name in catalog.MARTS)
 
 
 def check_marts(store: Store) -> DataFrame:
@@ -106,9 +97,19 @@ def enforce_gate(store: Store) -> None:
     """Run every mart test, and raise ``GateClosedError`` if any fails."""
     failed = check_marts(store).where("NOT passed").take(len(mart_tests.ASSERTIONS))
     if failed:
-        raise GateClosedError(
-            "; ".join(f"{test.test_type} {test.target}: {test.violations} violations" for test in failed)
-        )
+        findings = (f"{test.test_type} {test.target}: {test.violations} rows" for test in failed)
+        raise GateClosedError("; ".join(findings))
+
+
+def _summary(name: str, mart: DataFrame) -> DataFrame:
+    day = "full_date" if "full_date" in mart.columns else "date(NULL)"
+    return mart.selectExpr(
+        f"{literal(name)} AS mart_name",
+        "count(*) AS row_count",
+        f"coalesce(sum({CONTROL_COLUMNS[name]}), 0) AS control_total",
+        f"min({day}) AS first_date",
+        f"max({day}) AS last_date",
+    )
 
 
 def _mart_plans(store: Store, cpm_usd: Decimal) -> dict[str, Callable[[], DataFrame]]:

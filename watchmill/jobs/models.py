@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from watchmill.jobs.warehouse import read_fact
 from watchmill.models import anomalies, churn, evaluation, forecasting
 from watchmill.models.churn_features import FEATURES, churn_features, stratified_split
+from watchmill.operators.marts import daily_watch_time
 from watchmill.operators.star import DIM_CONTENT, DIM_USER, FACT_SUBSCRIPTION, FACT_VIEW
-from watchmill.session import run_for_each, run_together
-from watchmill.sources.scratch import materialize
+from watchmill.plans.stored import read_fact
 from watchmill.sources.store import Store
+from watchmill.toolkit.scratch import materialize
+from watchmill.toolkit.session import run_for_each, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def store_findings(store: Store, found: dict[str, DataFrame]) -> dict[str, DataF
 
 def forecast_watch_time(store: Store) -> DataFrame:
     """Replace the forecast table and return it."""
-    forecast = forecasting.linear_forecast(store.read("mart_watch_time"))
+    forecast = forecasting.linear_forecast(daily_watch_time(store.read("mart_watch_time")))
     return store.replace("watch_time_forecast", forecast)
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from watchmill.functions.sql import literal
 from watchmill.functions.times import utc_now
-from watchmill.operators.frames import matching, single_row, with_overall
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import matching, single_row, with_overall
 
 SCHEDULE = "daily_batch"
 MAX_MESSAGE_LENGTH = 1000

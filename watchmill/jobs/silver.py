@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Observation
 
 from watchmill.functions.sql import exprs, literal
 from watchmill.operators.cleaning import flag_orphans, typed_rows, with_source_file
-from watchmill.operators.frames import single_row, union_all
-from watchmill.session import run_for_each, run_together
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import PARENTS, SOURCES, Source
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import single_row, union_all
+from watchmill.toolkit.session import run_for_each, run_together
 
 
 def clean_sources(landing: Landing, store: Store) -> DataFrame:
@@ -19,8 +19,9 @@ def clean_sources(landing: Landing, store: Store) -> DataFrame:
     Users and titles are written first, as the other sources are checked against them.
     """
     write = partial(_write_and_count, landing, store)
+    children = [source for source in SOURCES if source.foreign_keys]
     counts = run_for_each(store.spark, write, PARENTS.values())
-    counts += run_for_each(store.spark, write, (source for source in SOURCES if source.foreign_keys))
+    counts += run_for_each(store.spark, write, children)
     return store.replace("cleaning_report", union_all(counts).coalesce(1))
 
 

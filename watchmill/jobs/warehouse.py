@@ -5,7 +5,6 @@ refreshes a full one, and finishes a load that stopped halfway.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,13 @@ from pyspark.sql import DataFrame
 from watchmill.functions.sql import literal
 from watchmill.operators import star
 from watchmill.operators.cleaning import usable_rows, with_source_file
-from watchmill.operators.frames import union_all
-from watchmill.operators.marts import with_day
 from watchmill.operators.star import DIMENSIONS, FACTS, Dimension, Fact
 from watchmill.plans.landed import Landed
-from watchmill.session import run_together
 from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.session import run_together
 
 NewRows = dict[str, DataFrame]
 """The rows that a load added, by the name of their table."""
@@ -88,14 +86,6 @@ def insert_facts(store: Store, fact: Fact, cleaned: DataFrame) -> DataFrame:
     return table.append(star.with_keys(fact, unseen, store.read))
 
 
-def read_fact(
-    store: Store, fact: Fact, *dimensions: Dimension, since: date | None = None
-) -> DataFrame:
-    """A stored fact with its keys to ``dimensions`` resolved; events also get their day."""
-    rows = star.resolve(store.read(fact.name, since), dimensions, store.read)
-    return with_day(rows) if fact in star.EVENT_FACTS else rows
-
-
 def describe(store: Store) -> DataFrame:
     """Per stored table: rows, lowest and highest business key, and rows with a broken reference."""
     stored = {name: store.read(name) for name in catalog.WAREHOUSE}

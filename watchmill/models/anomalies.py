@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from watchmill.operators.frames import union_all
 from watchmill.operators.marts import daily_title_views, daily_watch_time
+from watchmill.toolkit.frames import union_all
 
 DETECTORS = ("engagement_drops", "ad_anomalies", "content_surges")
 BASELINE_DAYS = 7
@@ -31,10 +31,11 @@ def rolling_z_scores(
         f"stddev_samp({value}) {before} AS spread",
         f"count({value}) {before} = {days} AS is_complete",
     )
+    z = f"try_divide(double({value} * {days} - total), {days} * spread)"
     return described.selectExpr(
         "* EXCEPT (total, spread, is_complete)",
         f"CAST(total AS DECIMAL(28,8)) / {days} AS baseline",
-        f"IF(is_complete, try_divide(double({value} * {days} - total), {days} * spread), NULL) AS z",
+        f"IF(is_complete, {z}, NULL) AS z",
     )
 
 

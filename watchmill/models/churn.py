@@ -13,8 +13,8 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, Row
 
 from watchmill.functions.sql import literal
-from watchmill.models.churn_features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from watchmill.operators.frames import with_overall
+from watchmill.models.churn_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from watchmill.toolkit.frames import with_overall
 
 MODEL_VERSION = "churn_logreg_v1"
 LOW_RISK_UP_TO = 0.33

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import is_one_of
-from watchmill.operators.frames import with_overall
 from watchmill.operators.marts import lifetime_engagement
-from watchmill.operators.ranking import first_per_key, running_totals
-from watchmill.sources.scratch import materialize
+from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.ranking import first_per_key, running_totals
+from watchmill.toolkit.scratch import materialize
 
 NUMERIC_FEATURES = (
     "total_watch_seconds",

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.sql import exprs, named
-from watchmill.operators.frames import union_all, with_overall
-from watchmill.operators.ranking import running_totals, stored_in_bands
+from watchmill.toolkit.frames import union_all, with_overall
+from watchmill.toolkit.ranking import running_totals, stored_in_bands
 
 DEFAULT_THRESHOLD = 0.5
 DRIFT_BANDS = 10
@@ -74,10 +74,11 @@ def score_drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
         earlier.selectExpr(band, "false AS is_current"),
         current.selectExpr(band, "true AS is_current"),
     ]
+    users = ("count_if(NOT is_current) AS earlier_users", "count_if(is_current) AS current_users")
     return (
         union_all(banded)
         .groupBy("score_band")
-        .agg(*exprs("count_if(NOT is_current) AS earlier_users", "count_if(is_current) AS current_users"))
+        .agg(*exprs(*users))
         .selectExpr(
             "score_band",
             "sum(earlier_users) OVER () AS earlier_total",

@@ -1,15 +1,14 @@
 """Forecasts of total daily watch time from a straight line.
 
-The mart is first summed to one row per day, so the unpartitioned windows here grow with the
-calendar and not with the audience.
+``days`` is the result of ``marts.daily_watch_time``, one row per day. So the unpartitioned windows
+here grow with the calendar and not with the audience.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.sql import literal
-from watchmill.operators.frames import union_all
-from watchmill.operators.marts import daily_watch_time
+from watchmill.toolkit.frames import union_all
 
 MODEL_VERSION = "watch_time_linreg_v1"
 HORIZON_DAYS = 7
@@ -17,9 +16,9 @@ HISTORY_DAYS = 14
 MIN_BACKTEST_DAYS = 14
 
 
-def daily_points(watch_time_mart: DataFrame) -> DataFrame:
+def daily_points(days: DataFrame) -> DataFrame:
     """One point per present day: ``x`` is calendar days since the first, ``y`` its watch time."""
-    return daily_watch_time(watch_time_mart).selectExpr(
+    return days.selectExpr(
         "full_date",
         "watch_seconds",
         "datediff(full_date, min(full_date) OVER ()) AS x",
@@ -27,9 +26,9 @@ def daily_points(watch_time_mart: DataFrame) -> DataFrame:
     )
 
 
-def linear_forecast(watch_time_mart: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def linear_forecast(days: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The least-squares line on the days after the last, with a band of one residual deviation."""
-    sloped = daily_points(watch_time_mart).selectExpr(
+    sloped = daily_points(days).selectExpr(
         "*", "coalesce(regr_slope(y, x) OVER (), 0) AS slope"
     )
     line = sloped.selectExpr(
@@ -49,15 +48,13 @@ def linear_forecast(watch_time_mart: DataFrame, horizon_days: int = HORIZON_DAYS
 
 
 def backtest(
-    watch_time_mart: DataFrame,
-    horizon_days: int = HORIZON_DAYS,
-    min_days: int = MIN_BACKTEST_DAYS,
+    days: DataFrame, horizon_days: int = HORIZON_DAYS, min_days: int = MIN_BACKTEST_DAYS
 ) -> DataFrame:
     """The forecast that each past day would have made, beside what then happened.
 
     One expanding window gives the line of every origin, so no days are paired up to refit it.
     """
-    points = daily_points(watch_time_mart)
+    points = daily_points(days)
     so_far = "OVER (ORDER BY full_date ROWS UNBOUNDED PRECEDING)"
     moments = points.selectExpr(
         "full_date AS origin_date",
@@ -89,10 +86,10 @@ def backtest(
 
 
 def with_history(
-    watch_time_mart: DataFrame, forecast: DataFrame, history_days: int = HISTORY_DAYS
+    days: DataFrame, forecast: DataFrame, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
     """The latest present days and the forecast as one series, told apart by ``kind``."""
-    recent = daily_watch_time(watch_time_mart).orderBy(F.desc("full_date")).limit(history_days)
+    recent = days.orderBy(F.desc("full_date")).limit(history_days)
     history = recent.selectExpr(
         "full_date", "'history' AS kind", "double(watch_seconds) AS watch_seconds"
     )

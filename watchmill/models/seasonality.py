@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import literal
 from watchmill.models.forecasting import HORIZON_DAYS
-from watchmill.operators.frames import union_all
-from watchmill.operators.marts import daily_watch_time
+from watchmill.toolkit.frames import union_all
 
 MODEL_VERSION = "watch_time_weekly_v1"
 MIN_SERIES_DAYS = 21
@@ -61,17 +60,16 @@ def fit_weekly_trend(series: DataFrame, series_key: Sequence[str] = ()) -> DataF
 
 
 def seasonal_forecast(
-    watch_time_mart: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = 0.95
+    days: DataFrame, horizon_days: int = HORIZON_DAYS, coverage: float = 0.95
 ) -> DataFrame:
     """Watch time on the days after the last, with an interval that holds it with ``coverage``.
 
     The interval covers both the day's own noise and the error of the fit. It is null for a series
     too short to measure noise.
     """
-    days = daily_watch_time(watch_time_mart).selectExpr("full_date", "double(watch_seconds) AS value")
     # Each future day continues the line from the last day of its own season.
     ahead = (
-        fit_weekly_trend(days)
+        fit_weekly_trend(days.selectExpr("full_date", "double(watch_seconds) AS value"))
         .where("IF(season IS NULL, x = 0, visit = 1)")
         .selectExpr("*", f"explode(sequence(1 - x, {horizon_days:d} - x, 1)) AS step")
         .where("season IS NULL OR weekday(date_add(full_date, step)) = season")
@@ -94,7 +92,7 @@ def seasonal_forecast(
     )
 
 
-def monitored_series(title_days: DataFrame, ad_performance_mart: DataFrame) -> DataFrame:
+def monitored_series(title_days: DataFrame, ad_mart: DataFrame) -> DataFrame:
     """Total watch time, each title's views and each campaign's two rates, as one long table.
 
     ``trials`` is the number of events behind a rate, and null for the other metrics.
@@ -117,7 +115,7 @@ def monitored_series(title_days: DataFrame, ad_performance_mart: DataFrame) -> D
             "full_date",
             "double(view_count) AS value",
         ),
-        ad_performance_mart.selectExpr("'ad' AS series", "campaign_id AS entity", "full_date", rates),
+        ad_mart.selectExpr("'ad' AS series", "campaign_id AS entity", "full_date", rates),
     ]
     return union_all(series).where("value IS NOT NULL")
 
@@ -134,15 +132,14 @@ def seasonal_anomalies(series: DataFrame, min_days: int = MIN_SERIES_DAYS) -> Da
         CASE series WHEN 'title' THEN {midway}
                     WHEN 'ad' THEN {midway} * (1 - {midway}) / trials ELSE 1 END
     """
-    other_days_variance = "(residual_squares - residual * (value - expected)) / (freedom - 1) / weight"
+    other_squares = "residual_squares - residual * (value - expected)"
+    variance = f"greatest(({other_squares}) / (freedom - 1) / weight, {chance_variance}, 1e-12)"
     return (
         fit_weekly_trend(series, ["series", "entity", "metric"])
         .where(f"days >= {max(min_days, 4)}")
         .selectExpr("*", f"1 - {_leverage('dx')} AS weight")
         .selectExpr("*", "value - residual / weight AS expected")
-        .selectExpr(
-            "*", f"(value - expected) / sqrt(greatest({other_days_variance}, {chance_variance}, 1e-12)) AS z"
-        )
+        .selectExpr("*", f"(value - expected) / sqrt({variance}) AS z")
         .where(f"abs(z) > {WARNING_Z}")
         .selectExpr(
             "series",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.sql import is_one_of, literal
-from watchmill.operators.frames import union_all, with_overall
-from watchmill.operators.ranking import first_per_key, top_rows
 from watchmill.sources.schemas import AUDIT_ENTRY_FIELDS
+from watchmill.toolkit.frames import union_all, with_overall
+from watchmill.toolkit.ranking import first_per_key, top_rows
 
 ALERTS_PER_RULE = 20
 ACKNOWLEDGING_ROLES = ("admin", "analyst")
@@ -153,7 +153,8 @@ def judge_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     valid = checked.where("refusal IS NULL")
     winners = first_per_key(valid, ["alert_id"], "requested_at, request_id")
-    return checked.join(winners.selectExpr("request_id", "true AS won"), "request_id", "left").selectExpr(
+    decided = checked.join(winners.selectExpr("request_id", "true AS won"), "request_id", "left")
+    return decided.selectExpr(
         "* EXCEPT (refusal, won)", "coalesce(refusal, IF(won, 'accepted', 'not_open')) AS outcome"
     )
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from watchmill.functions.parsing import to_date, to_flag, to_hundredths, to_number, to_time
 from watchmill.functions.sql import exprs, literal, named
 from watchmill.functions.text import respelled, trimmed
-from watchmill.operators.frames import with_overall
-from watchmill.operators.ranking import first_per_key, splittable
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, SUPPORT, USERS, VIEWS, Source
+from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.ranking import first_per_key, splittable
 
 Parents = Mapping[str, DataFrame]
 """Cleaned users and titles, by the column that names them: ``user_id`` and ``content_id``."""
@@ -95,9 +95,9 @@ def usable_rows(source: Source, lines: DataFrame) -> DataFrame:
     return rows.where(f"{source.time_column} IS NOT NULL") if source.time_column else rows
 
 
-def known_ids(key: str, parent_lines: DataFrame) -> DataFrame:
-    """The ids of the cleaned users or titles, without the work of cleaning their other columns."""
-    return parent_lines.select(*exprs(*splittable(key))).distinct().selectExpr(key)
+def known_ids(key: str, rows: DataFrame) -> DataFrame:
+    """The distinct ids in the column ``key``, which is all that a check for orphans needs."""
+    return rows.selectExpr(*splittable(key)).distinct().selectExpr(key)
 
 
 def with_source_file(source: Source, rows: DataFrame) -> DataFrame:

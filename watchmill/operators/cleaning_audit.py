@@ -15,8 +15,8 @@ from watchmill.operators.cleaning import (
     flag_orphans,
     trim_values,
 )
-from watchmill.operators.ranking import splittable
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, USERS, VIEWS, Source
+from watchmill.toolkit.ranking import splittable
 
 WATCH_NUMBER = to_number("watch_seconds")
 STATUS = VALUE_RULES[SUBSCRIPTIONS]["status"]
@@ -139,7 +139,7 @@ def delivery_quality(source: Source, lines: DataFrame, parents: Parents) -> Data
 
 
 def _flag_faults(source: Source, lines: DataFrame, parents: Parents, *also: str) -> DataFrame:
-    """All lines with a flag for each fault that drops a line, and ``also`` of their trimmed text."""
+    """All lines, with a flag for each fault that drops a line and the further flags in ``also``."""
     bad_time = f"{to_time(source.time_column)} IS NULL" if source.time_column else "false"
     checked = trim_values(source, lines).selectExpr(
         "line_no", "landed_on", source.key, *source.foreign_keys, f"{bad_time} AS bad_time", *also
@@ -150,7 +150,8 @@ def _flag_faults(source: Source, lines: DataFrame, parents: Parents, *also: str)
         .where("copies > 1")
         .selectExpr(source.key, "first_line_no")
     )
-    return flag_orphans(source, checked.join(repeated_keys, source.key, "left"), parents).selectExpr(
+    compared = checked.join(repeated_keys, source.key, "left")
+    return flag_orphans(source, compared, parents).selectExpr(
         "*",
         f"{source.key} IS NULL AS missing_key",
         "coalesce(line_no > first_line_no, false) AS duplicate",

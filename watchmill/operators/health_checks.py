@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from watchmill.functions.sql import literal
 from watchmill.functions.times import seconds_between
 from watchmill.operators.cleaning import MAX_WATCH_SECONDS
-from watchmill.operators.frames import union_all
 from watchmill.operators.star import TableReader
+from watchmill.toolkit.frames import union_all
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,7 @@ def report(
 ) -> DataFrame:
     """One row per check, with the worst status of all. A missing ``run_log`` is a warning."""
     views, ads, users = read("fact_view"), read("fact_ad"), read("dim_user")
+    dead_letters = read("dead_letters")
     orphan_views = views.join(users, "user_key", "left_anti")
     orphan_ads = ads.join(read("dim_campaign"), "campaign_key", "left_anti")
     unseen_clicks = "count_if(click = 1 AND NOT impression <=> 1)"
@@ -63,7 +64,7 @@ def report(
         _run(orphan_views, Check("orphan_views", "referential", "count(*)")),
         _run(orphan_ads, Check("orphan_ads", "referential", "count(*)")),
         _run(ads, Check("click_rule", "business_rule", unseen_clicks)),
-        _run(read("dead_letters"), Check("dead_letters", "streaming", "count(*)", otherwise="warn")),
+        _run(dead_letters, Check("dead_letters", "streaming", "count(*)", otherwise="warn")),
     ]
     if run_log is None:
         nothing = views.sparkSession.range(1)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import exprs, literal
-from watchmill.operators.frames import union_all
+from watchmill.toolkit.frames import union_all
 
 
 @dataclass(frozen=True)

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from watchmill.functions.parsing import to_hundredths, to_number, to_utc_time
 from watchmill.functions.sql import literal
 from watchmill.functions.text import trimmed
-from watchmill.operators.ranking import first_per_key
 from watchmill.operators.star import FACT_VIEW, Fact
+from watchmill.toolkit.ranking import first_per_key
 
 VIEW_TOPIC = "views"
 IS_VIEW = f"topic = '{VIEW_TOPIC}'"
 STREAM_SOURCE = "kafka_stream"
 
-VIEW_FIELDS = ("event_id", "user_id", "content_id", "event_type", "watch_seconds", "timestamp")
-AD_FIELDS = ("ad_event_id", "user_id", "content_id", "campaign_id", "impression", "click", "timestamp")
+SHARED_FIELDS = ("user_id", "content_id", "timestamp")
+VIEW_FIELDS = ("event_id", "event_type", "watch_seconds")
+AD_FIELDS = ("ad_event_id", "campaign_id", "impression", "click")
 
 # Steps over whole JSON strings, so that it finds only a NaN that stands outside them.
 BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -44,7 +45,7 @@ def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
         CASE WHEN is_malformed THEN 'malformed'
              WHEN (has_user_id AND has_content_id AND ({IS_VIEW} OR {has_campaign})) IS NOT TRUE
                  THEN 'unknown_reference'
-             WHEN event_timestamp IS NULL THEN 'bad_timestamp'
+             WHEN (year(event_timestamp) BETWEEN 1 AND 9999) IS NOT TRUE THEN 'bad_timestamp'
              WHEN event_key IS NULL OR ({IS_VIEW} AND event_type IS NULL) THEN 'missing_field'
              WHEN has_bad_number THEN 'bad_number' END
     """
@@ -74,32 +75,40 @@ def unseen_events(fact: Fact, judged: DataFrame, stored: DataFrame) -> DataFrame
 
 def _parse(messages: DataFrame) -> DataFrame:
     """Add the typed fields of both topics; a field that a message lacks or garbles is null."""
-    seconds = to_hundredths(trimmed("sent.watch_seconds"))
-    flags = (
-        f"try_element_at(map(0D, 0, 1D, 1), {to_number(trimmed(f'sent.{flag}'))}) AS {flag}"
-        for flag in ("impression", "click")
-    )
-    typed = messages.selectExpr("*", f"{_json_values('payload')} AS json_values").selectExpr(
-        "* EXCEPT (json_values)", "IF(size(json_values) = 1, get(json_values, 0), NULL) AS sent"
-    ).selectExpr(
-        "*",
-        f"IF({IS_VIEW}, sent.event_id, sent.ad_event_id) AS event_key",
-        "sent.user_id",
-        "sent.content_id",
-        "sent.campaign_id",
-        "sent.event_type",
-        f"{to_utc_time('sent.timestamp')} AS event_timestamp",
-        f"{seconds} AS watch_seconds",
-        *flags,
-    )
-    garbled = "(sent.{0} IS NOT NULL AND {0} IS NULL)".format
-    bad_number = f"IF({IS_VIEW}, {garbled('watch_seconds')}, {garbled('impression')} OR {garbled('click')})"
-    return typed.selectExpr(
-        "* EXCEPT (sent)", "sent IS NULL AS is_malformed", f"{bad_number} AS has_bad_number"
+    bad_number = f"""
+        IF({IS_VIEW}, {_is_garbled("watch_seconds")},
+           {_is_garbled("impression")} OR {_is_garbled("click")})
+    """
+    return (
+        messages.selectExpr("*", f"{_json_objects('payload')} AS objects")
+        .selectExpr("* EXCEPT (objects)", "IF(size(objects) = 1, get(objects, 0), NULL) AS sent")
+        .selectExpr(
+            "*",
+            f"IF({IS_VIEW}, sent.event_id, sent.ad_event_id) AS event_key",
+            "sent.user_id",
+            "sent.content_id",
+            "sent.campaign_id",
+            "sent.event_type",
+            f"{to_utc_time('sent.timestamp')} AS event_timestamp",
+            f"{to_hundredths(trimmed('sent.watch_seconds'))} AS watch_seconds",
+            f"{_zero_or_one('sent.impression')} AS impression",
+            f"{_zero_or_one('sent.click')} AS click",
+        )
+        .selectExpr(
+            "* EXCEPT (sent)", "sent IS NULL AS is_malformed", f"{bad_number} AS has_bad_number"
+        )
     )
 
 
-def _json_values(payload: str) -> str:
+def _zero_or_one(text: str) -> str:
+    return f"try_element_at(map(0D, 0, 1D, 1), {to_number(trimmed(text))})"
+
+
+def _is_garbled(field: str) -> str:
+    return f"(sent.{field} IS NOT NULL AND {field} IS NULL)"
+
+
+def _json_objects(payload: str) -> str:
     """The JSON objects in a payload, with every field as text and a bare NaN as null.
 
     Spark's parser ignores whatever follows the first value. Put in brackets, the payload has to
@@ -107,5 +116,5 @@ def _json_values(payload: str) -> str:
     """
     without_nan = f"regexp_replace({payload}, {literal(BARE_NAN)}, '$1null')"
     text = f"IF(contains({payload}, 'NaN'), {without_nan}, {payload})"
-    fields = ", ".join(f"{name}: STRING" for name in dict.fromkeys(VIEW_FIELDS + AD_FIELDS))
+    fields = ", ".join(f"{name}: STRING" for name in SHARED_FIELDS + VIEW_FIELDS + AD_FIELDS)
     return f"from_json(concat('[', {text}, ']'), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from watchmill.functions.measures import total_seconds, total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.functions.times import slot_start
-from watchmill.operators.ranking import splittable
-from watchmill.sources.scratch import materialize
+from watchmill.toolkit.ranking import splittable
+from watchmill.toolkit.scratch import materialize
 
 IDLE_MINUTES = 30
 SLOT_MINUTES = 60

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import date_key
-from watchmill.operators.frames import union_all, with_overall
 from watchmill.sources.schemas import ADS, CONTENT, SUBSCRIPTIONS, SUPPORT, USERS, VIEWS, Source
+from watchmill.toolkit.frames import union_all, with_overall
 
 TableReader = Callable[[str], DataFrame]
 """Gives the rows of a dimension or fact by its name."""
@@ -83,15 +83,15 @@ def members(dimension: Dimension, cleaned: DataFrame) -> DataFrame:
     return cleaned.selectExpr(business_key).distinct()
 
 
-def assign_keys(dimension: Dimension, new_members: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Give each new member a key above all ``stored`` ones.
+def assign_keys(dimension: Dimension, unseen: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Give each ``unseen`` member a key above all ``stored`` ones.
 
     Every task numbers its rows in a range of its own. That leaves gaps, and needs no sort.
     """
     key = dimension.surrogate_key
     if stored is None:
-        return new_members.selectExpr(f"1 + monotonically_increasing_id() AS {key}", "*")
-    return with_overall(new_members, stored, highest=f"coalesce(max({key}), 0)").selectExpr(
+        return unseen.selectExpr(f"1 + monotonically_increasing_id() AS {key}", "*")
+    return with_overall(unseen, stored, highest=f"coalesce(max({key}), 0)").selectExpr(
         f"highest + 1 + monotonically_increasing_id() AS {key}", "* EXCEPT (highest)"
     )
 

@@ -10,44 +10,46 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.models import anomalies, churn
-from watchmill.models.churn_features import churn_features, churn_labels, stratified_split
-from watchmill.operators import marts
-from watchmill.operators.cleaning import VALUE_RULES, Parents, clean, known_ids
-from watchmill.operators.frames import union_all
+from watchmill.models.churn_features import churn_features, stratified_split
+from watchmill.operators import marts, messages
+from watchmill.operators.cleaning import Parents, clean, known_ids
 from watchmill.operators.star import FACT_AD, Fact
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import ADS, CONTENT, PARENTS, SUBSCRIPTIONS, USERS, VIEWS, Source
-from watchmill.sources.scratch import materialize
-from watchmill.streaming import messages
+from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.ranking import first_per_key
+from watchmill.toolkit.scratch import materialize
 
 Audit = Callable[[Source, DataFrame, Parents], DataFrame]
 
 
 class Landed:
-    """Everything that follows from the raw sources of one ``Landing``."""
+    """Everything that follows from the raw sources of one ``Landing``.
 
-    def __init__(self, landing: Landing):
+    With ``share_views`` the views are cleaned once into a scratch table, which pays off for a
+    result that sums them in several ways.
+    """
+
+    def __init__(self, landing: Landing, share_views: bool = False):
         self.landing = landing
+        self._share_views = share_views
         self._cleaned: dict[Source, DataFrame] = {}
+        self._ids: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(Landing(spark, folder))
-
-    def with_views_stored(self) -> Self:
-        """The same plans over views that are cleaned once, for a result that needs several."""
-        stored = type(self)(self.landing)
-        stored.views = materialize(self.views.drop("event_id", "event_timestamp"))
-        return stored
+    def at(cls, spark: SparkSession, folder: str, share_views: bool = False) -> Self:
+        return cls(Landing(spark, folder), share_views)
 
     def cleaned(self, source: Source) -> DataFrame:
         if source not in self._cleaned:
             self._cleaned[source] = clean(source, self.landing.lines(source), self.parents(source))
         return self._cleaned[source]
 
-    def parents(self, source: Source) -> Parents:
+    def parents(self, source: Source) -> dict[str, DataFrame]:
         """The ids that the lines of ``source`` may refer to."""
-        return {key: known_ids(key, self.landing.lines(PARENTS[key])) for key in source.foreign_keys}
+        for key in set(source.foreign_keys) - self._ids.keys():
+            self._ids[key] = known_ids(key, self.landing.lines(PARENTS[key]))
+        return {key: self._ids[key] for key in source.foreign_keys}
 
     def audit(self, check: Audit, sources: Iterable[Source]) -> DataFrame:
         """One of the checks of ``cleaning_audit``, over several sources."""
@@ -55,36 +57,33 @@ class Landed:
             check(source, self.landing.lines(source), self.parents(source)) for source in sources
         )
 
+    def events_so_far(self, fact: Fact) -> DataFrame:
+        """The cleaned view or ad events, and those that the landed messages add to them."""
+        filed, known = self.cleaned(fact.source), self.parents(fact.source)
+        if fact == FACT_AD:
+            known["campaign_id"] = known_ids("campaign_id", filed)
+        judged = messages.judge(messages.of_fact(fact, self.landing.messages()), known)
+        streamed = messages.accepted(fact, judged).selectExpr("msg_no", *filed.columns)
+        offered = union_all([filed, streamed])
+        return first_per_key(offered, [fact.business_key], "msg_no NULLS FIRST").drop("msg_no")
+
     @property
     def users(self) -> DataFrame:
         return self.cleaned(USERS)
 
     @property
-    def titles(self) -> DataFrame:
-        return self.cleaned(CONTENT)
+    def subscriptions(self) -> DataFrame:
+        return self.cleaned(SUBSCRIPTIONS)
 
     @cached_property
     def views(self) -> DataFrame:
         """Cleaned views with their day, their user's device and the attributes of their title."""
         devices = self.users.selectExpr("user_id", "device AS device_name")
-        parents = {USERS.key: devices, CONTENT.key: self.titles}
-        return marts.with_day(clean(VIEWS, self.landing.lines(VIEWS), parents))
-
-    @property
-    def subscriptions(self) -> DataFrame:
-        return self.cleaned(SUBSCRIPTIONS)
-
-    def events_so_far(self, fact: Fact) -> DataFrame:
-        """The cleaned view or ad events, and those that the landed messages add to them."""
-        source = fact.source
-        filed = materialize(self.cleaned(source))
-        known = dict(self.parents(source))
-        if fact == FACT_AD:
-            known["campaign_id"] = filed.select("campaign_id").distinct()
-        judged = messages.judge(messages.of_fact(fact, self.landing.messages()), known)
-        streamed = messages.unseen_events(fact, judged, filed)
-        columns = (source.key, *source.foreign_keys, *VALUE_RULES[source])
-        return filed.unionByName(streamed.selectExpr(*columns))
+        parents = {USERS.key: devices, CONTENT.key: self.cleaned(CONTENT)}
+        views = marts.with_day(clean(VIEWS, self.landing.lines(VIEWS), parents))
+        if self._share_views:
+            return materialize(views.drop("event_id", "event_timestamp", "duration_imputed"))
+        return views
 
     @cached_property
     def watch_time(self) -> DataFrame:
@@ -92,8 +91,7 @@ class Landed:
 
     @cached_property
     def daily_watch_time(self) -> DataFrame:
-        days = marts.daily_watch_time(self.watch_time)
-        return days.withColumnRenamed("watch_seconds", "total_watch_seconds")
+        return marts.daily_watch_time(self.watch_time)
 
     @cached_property
     def engagement_daily(self) -> DataFrame:
@@ -107,10 +105,6 @@ class Landed:
     def findings(self) -> dict[str, DataFrame]:
         return anomalies.findings(self.watch_time, self.ad_performance, self.views)
 
-    @cached_property
-    def churn_labels(self) -> DataFrame:
-        return churn_labels(self.subscriptions)
-
     @cached_property
     def churn_features(self) -> DataFrame:
         return churn_features(self.users, self.subscriptions, self.engagement_daily)

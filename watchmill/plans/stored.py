@@ -1,28 +1,46 @@
-"""The reports over a store that the daily batch and the stream keep current."""
+"""Facts and reports read from a store that the daily batch and the stream keep current."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import utc_now
-from watchmill.jobs.health import COUNTED_TABLES
-from watchmill.jobs.warehouse import read_fact
 from watchmill.models import anomalies, forecasting
 from watchmill.operators import alerts, health_checks
-from watchmill.operators.frames import matching
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
-from watchmill.operators.marts import lifetime_engagement
+from watchmill.operators.marts import daily_watch_time, lifetime_engagement, with_day
 from watchmill.operators.star import (
     DIM_CONTENT,
     DIM_USER,
+    EVENT_FACTS,
     FACT_SUBSCRIPTION,
     FACT_SUPPORT,
     FACT_VIEW,
+    Dimension,
+    Fact,
     resolve,
 )
 from watchmill.reports import audience, business, content, operations, subscribers
 from watchmill.sources import catalog
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import matching
+
+# How far back the live reports look for the newest events before they read a whole fact.
+RECENT_SPANS = (timedelta(days=1), timedelta(days=31))
+
+
+def read_fact(
+    store: Store, fact: Fact, *dimensions: Dimension, since: date | None = None
+) -> DataFrame:
+    """A stored fact with its keys to ``dimensions`` resolved; events also get their day."""
+    rows = resolve(store.read(fact.name, since), dimensions, store.read)
+    return with_day(rows) if fact in EVENT_FACTS else rows
+
+
+def read_run_log(store: Store) -> DataFrame | None:
+    """The run log, or None if no run has ever created it."""
+    log = store.table("run_log")
+    return log.read() if log.exists else None
 
 
 class Reports:
@@ -34,16 +52,17 @@ class Reports:
         self._now = now
 
     def audience_live(self, window_minutes: int = audience.WINDOW_MINUTES) -> DataFrame:
-        views = self._read("fact_view")
+        views = self._newest("fact_view", margin_minutes=window_minutes)
         return audience.live_audience(views, self._time(), window_minutes, viewer="user_key")
 
     def audience_by_device(self, window_minutes: int = audience.WINDOW_MINUTES) -> DataFrame:
-        views, users = self._read("fact_view"), self._read("dim_user")
-        return audience.audience_by_device(views, users, window_minutes, viewer="user_key")
+        views = self._newest("fact_view", margin_minutes=window_minutes)
+        return audience.audience_by_device(views, self._users(), window_minutes, viewer="user_key")
 
     def live_feed(self, limit: int = audience.FEED_LENGTH) -> DataFrame:
         keys = ("user_key", "content_key")
-        feed = audience.live_feed(self._read("fact_view"), self._read("fact_ad"), limit, keys)
+        views, ads = self._newest("fact_view", limit), self._newest("fact_ad", limit)
+        feed = audience.live_feed(views, ads, limit, keys)
         named = resolve(feed, [DIM_USER, DIM_CONTENT], self._read)
         return named.drop(*keys, *DIM_CONTENT.attributes).orderBy("feed_position")
 
@@ -110,8 +129,9 @@ class Reports:
         return anomalies.as_one_list(self._findings())
 
     def forecast(self, history_days: int = forecasting.HISTORY_DAYS) -> DataFrame:
-        mart, forecast = self._read("mart_watch_time"), self._read("watch_time_forecast")
-        return forecasting.with_history(mart, forecast, history_days).orderBy("full_date")
+        days = daily_watch_time(self._read("mart_watch_time"))
+        series = forecasting.with_history(days, self._read("watch_time_forecast"), history_days)
+        return series.orderBy("full_date")
 
     def risk_summary(self) -> DataFrame:
         scores = self._read("churn_risk_scores")
@@ -132,12 +152,10 @@ class Reports:
         return alerts.pending_notifications(self._read("alerts"))
 
     def data_quality(self, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-        log = self._store.table("run_log")
-        attempts = log.read() if log.exists else None
-        return health_checks.report(self._read, attempts, self._time(), limits)
+        return health_checks.report(self._read, read_run_log(self._store), self._time(), limits)
 
     def row_counts(self) -> DataFrame:
-        return self._store.row_counts(COUNTED_TABLES)
+        return self._store.row_counts(catalog.COUNTED_TABLES)
 
     def recent_runs(self) -> DataFrame:
         return operations.recent_runs(self._read("run_log"), self._time())
@@ -145,7 +163,16 @@ class Reports:
     def _time(self) -> datetime:
         return self._now or utc_now()
 
-    def _users(self, user_id: str | None) -> DataFrame:
+    def _newest(self, fact: str, events: int = 1, margin_minutes: int = 0) -> DataFrame:
+        """A recent part of a fact that holds its newest ``events``, and the minutes before them."""
+        table = self._store.table(fact)
+        for span in RECENT_SPANS:
+            since = self._time() - span
+            if table.read(since).count() >= events:
+                return table.read(since - timedelta(minutes=margin_minutes))
+        return table.read()
+
+    def _users(self, user_id: str | None = None) -> DataFrame:
         return matching(self._read("dim_user"), user_id=user_id)
 
     def _views(self) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.jobs import alerts as alert_jobs
 from watchmill.jobs import models
+from watchmill.jobs import alerts as alert_jobs
 from watchmill.jobs.histories import merge_by_month
 from watchmill.models import anomalies
 from watchmill.operators import alerts, histories
 from watchmill.plans.landed import Landed
 from watchmill.reports import operations, subscribers
-from watchmill.session import run_together
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
+from watchmill.toolkit.session import run_together
 
 
 def decision_engine(spark: SparkSession, folder: str) -> DataFrame:
     """Store findings and churn scores, and replace the alerts by what the four rules raise."""
-    landed, store = Landed.at(spark, folder).with_views_stored(), Store.temporary(spark)
+    landed, store = Landed.at(spark, folder, share_views=True), Store.temporary(spark)
     run_together(
         spark,
         lambda: models.store_scores(store, landed.churn_scores),

@@ -10,6 +10,6 @@ WITH checked AS (
 SELECT
     request_id, alert_id, actor,
     CASE WHEN refusal IS NOT NULL THEN refusal
-         WHEN row_number() OVER (PARTITION BY alert_id, refusal ORDER BY requested_at, request_id) = 1
-         THEN 'accepted' ELSE 'not_open' END AS outcome
+         WHEN row_number() OVER in_turn = 1 THEN 'accepted' ELSE 'not_open' END AS outcome
 FROM checked
+WINDOW in_turn AS (PARTITION BY alert_id, refusal ORDER BY requested_at, request_id)

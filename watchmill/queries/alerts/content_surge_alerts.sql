@@ -5,7 +5,8 @@ SELECT
     'editorial_team' AS owner,
     content_id AS related_entity,
     format('Content {} saw a view surge on {}: {} views (expected ~{:.0f})',
-           content_id, detected_date::VARCHAR, view_count, expected_views::DOUBLE) AS trigger_reason,
+           content_id, detected_date::VARCHAR, view_count, expected_views::DOUBLE)
+        AS trigger_reason,
     false AS notify
 FROM content_surges
 QUALIFY rule_rank <= 20

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs import models, warehouse
 from watchmill.models import churn, evaluation
-from watchmill.models.churn_features import stratified_split
+from watchmill.models.churn_features import churn_labels, stratified_split
 from watchmill.operators.star import FACT_SUBSCRIPTION
 from watchmill.plans.landed import Landed
 from watchmill.queries.defaults import FIRST_RUN
 from watchmill.reports import subscribers
-from watchmill.session import run_for_each, run_together
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
+from watchmill.toolkit.session import run_for_each, run_together
 
 
 def churn_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,8 @@ def churn_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_split(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 80/20 split of the subscribers that keeps the churn rate on both sides."""
-    return stratified_split(Landed.at(spark, folder).churn_labels.select("user_id", "churn"))
+    labels = churn_labels(Landed.at(spark, folder).subscriptions)
+    return stratified_split(labels.select("user_id", "churn"))
 
 
 def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs.silver import clean_sources
 from watchmill.operators import cleaning, cleaning_audit
-from watchmill.operators.frames import union_all
 from watchmill.plans.landed import Landed
-from watchmill.session import run_for_each
 from watchmill.sources.csv_files import ExportedCsvLanding, export_csv
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import ADS, CONTENT, SOURCES, SUPPORT, VIEWS
-from watchmill.sources.scratch import scratch_folder
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.scratch import scratch_folder
+from watchmill.toolkit.session import run_for_each
 
 
 def bronze_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,9 @@ def bronze_read(spark: SparkSession, folder: str) -> DataFrame:
     landing, csv_folder = Landing(spark, folder), scratch_folder(spark)
     run_for_each(spark, lambda source: export_csv(landing, source, csv_folder), SOURCES)
     files = ExportedCsvLanding(spark, csv_folder)
-    return union_all(cleaning_audit.profile_columns(source, files.lines(source)) for source in SOURCES)
+    return union_all(
+        cleaning_audit.profile_columns(source, files.lines(source)) for source in SOURCES
+    )
 
 
 def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +36,7 @@ def clean_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_content(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's first line, with its release date parsed and a missing duration filled."""
-    return Landed.at(spark, folder).titles
+    return Landed.at(spark, folder).cleaned(CONTENT)
 
 
 def clean_views(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ flagged AS (
         source NOT IN ('users', 'content') AND (cell['user_id'].given IN (
             SELECT business_key FROM keyed WHERE source = 'users')) IS NOT TRUE AS unknown_user,
         source IN ('views', 'ads') AND (cell['content_id'].given IN (
-            SELECT business_key FROM keyed WHERE source = 'content')) IS NOT TRUE AS unknown_content,
+            SELECT business_key FROM keyed WHERE source = 'content')) IS NOT TRUE
+            AS unknown_content,
         source IN ('views', 'ads', 'support')
             AND coalesce(cell['event_timestamp'].as_time, cell['created_at'].as_time) IS NULL
             AS bad_time

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.functions.sql import literal
-from watchmill.jobs import marts as mart_jobs
 from watchmill.jobs import warehouse
+from watchmill.jobs import marts as mart_jobs
 from watchmill.operators import marts, sessions, sketches
 from watchmill.plans.landed import Landed
 from watchmill.queries.defaults import FIRST_RUN
@@ -63,7 +63,8 @@ def watch_time_lookback(spark: SparkSession, folder: str, first_run: date = FIRS
     since = mart_jobs.lookback_start(first_run)
     store.replace("mart_watch_time", Landed(landing.before(first_run)).watch_time)
     mart_jobs.refresh_watch_time(store, since, Landed(landing).views)
-    return store.read("mart_watch_time").selectExpr("*", f"full_date >= {literal(since)} AS recomputed")
+    refreshed = store.read("mart_watch_time")
+    return refreshed.selectExpr("*", f"full_date >= {literal(since)} AS recomputed")
 
 
 def viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY user_id ORDER BY event_timestamp, event_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id)
-        AS session_no
+    SELECT *, count(*) FILTER (starts)
+        OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id) AS session_no
     FROM marked
 )
 SELECT

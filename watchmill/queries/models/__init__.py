@@ -9,8 +9,8 @@ from watchmill.operators.marts import daily_title_views
 from watchmill.operators.star import EVENT_FACTS
 from watchmill.plans.landed import Landed
 from watchmill.sources.landing import Landing
-from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Store
+from watchmill.toolkit.scratch import materialize
 
 
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +47,8 @@ def watch_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """The last two weeks' watch time and the forecast, as one series to chart."""
-    mart = materialize(Landed.at(spark, folder).daily_watch_time)
-    return forecasting.with_history(mart, forecasting.linear_forecast(mart))
+    days = materialize(Landed.at(spark, folder).daily_watch_time)
+    return forecasting.with_history(days, forecasting.linear_forecast(days))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,11 +58,12 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next seven days' watch time from level, trend and weekday, with a 95% interval."""
-    return seasonality.seasonal_forecast(Landed.at(spark, folder).watch_time)
+    return seasonality.seasonal_forecast(Landed.at(spark, folder).daily_watch_time)
 
 
 def seasonal_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days of watch time, titles and campaigns that trend and weekday don't explain."""
     landed = Landed.at(spark, folder)
     title_days = materialize(daily_title_views(landed.views))
-    return seasonality.seasonal_anomalies(seasonality.monitored_series(title_days, landed.ad_performance))
+    series = seasonality.monitored_series(title_days, landed.ad_performance)
+    return seasonality.seasonal_anomalies(series)

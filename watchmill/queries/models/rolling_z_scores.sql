@@ -20,6 +20,7 @@ SELECT
     entity, metric, full_date AS detected_date, value,
     list_avg(baseline) AS expected,
     (value - expected) / list_stddev_samp(baseline) AS z,
-    CASE WHEN abs(z) > 3 + 1e-9 THEN 'critical' WHEN abs(z) > 2 + 1e-9 THEN 'warning' END AS severity
+    CASE WHEN abs(z) > 3 + 1e-9 THEN 'critical'
+         WHEN abs(z) > 2 + 1e-9 THEN 'warning' END AS severity
 FROM compared
 WHERE list_count(baseline) = 7 AND list_min(baseline) < list_max(baseline)

@@ -10,24 +10,22 @@ from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
 from watchmill.plans.landed import Landed
 from watchmill.queries.defaults import NOW
 from watchmill.reports import audience, business, content, subscribers
-from watchmill.session import run_for_each
 from watchmill.sources.schemas import SUPPORT
-from watchmill.sources.scratch import materialize
+from watchmill.toolkit.scratch import materialize
+from watchmill.toolkit.session import run_for_each
 
 
 def audience_live(
     spark: SparkSession, folder: str, now: datetime = NOW, window_minutes: int = 60
 ) -> DataFrame:
     """Viewers and events of the last hour, from files and stream, and whether the data is live."""
-    views = Landed.at(spark, folder).events_so_far(FACT_VIEW)
-    return audience.live_audience(views, now, window_minutes)
+    return audience.live_audience(_view_times(Landed.at(spark, folder)), now, window_minutes)
 
 
 def audience_by_device(spark: SparkSession, folder: str, window_minutes: int = 60) -> DataFrame:
     """Distinct viewers per device in the hour up to the newest event."""
     landed = Landed.at(spark, folder)
-    views = landed.events_so_far(FACT_VIEW)
-    return audience.audience_by_device(views, landed.users, window_minutes)
+    return audience.audience_by_device(_view_times(landed), landed.users, window_minutes)
 
 
 def live_feed(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
@@ -53,8 +51,9 @@ def top_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommendation_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Popularity, completion and surges per title, as input for recommenders and editors."""
-    views = Landed.at(spark, folder).with_views_stored().views
-    return content.recommendation_signals(views, marts.completion_rate(views), content_surges(views))
+    views = Landed.at(spark, folder, share_views=True).views
+    completion = marts.completion_rate(views)
+    return content.recommendation_signals(views, completion, content_surges(views))
 
 
 def exposure_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +65,8 @@ def subscriber_360(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per user: newest subscription, lifetime engagement, inactivity and tickets."""
     landed = Landed.at(spark, folder)
     lifetimes = materialize(marts.lifetime_engagement(landed.engagement_daily))
-    return subscribers.profiles(landed.users, landed.subscriptions, lifetimes, landed.cleaned(SUPPORT))
+    tickets = landed.cleaned(SUPPORT)
+    return subscribers.profiles(landed.users, landed.subscriptions, lifetimes, tickets)
 
 
 def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures for viewing, subscriptions, ads and open alerts."""
-    landed = Landed.at(spark, folder).with_views_stored()
+    landed = Landed.at(spark, folder, share_views=True)
     needed = {
         "mart_engagement_daily": landed.engagement_daily,
         "mart_completion_rate": marts.completion_rate(landed.views),
@@ -111,5 +111,10 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Churn tiers, open alerts, anomaly counts and the riskiest subscribers, with a risk level."""
-    landed = Landed.at(spark, folder).with_views_stored()
+    landed = Landed.at(spark, folder, share_views=True)
     return business.risk_summary(landed.churn_scores, landed.landing.alerts(), landed.findings)
+
+
+def _view_times(landed: Landed) -> DataFrame:
+    """Who watched when, stored because it is read once for the newest event and once to count."""
+    return materialize(landed.events_so_far(FACT_VIEW).select("user_id", "event_timestamp"))

@@ -30,4 +30,5 @@ alerting AS (
     FROM stored_alerts
     WHERE status = 'open'
 )
-SELECT * FROM viewing POSITIONAL JOIN subscribing POSITIONAL JOIN advertising POSITIONAL JOIN alerting
+SELECT *
+FROM viewing POSITIONAL JOIN subscribing POSITIONAL JOIN advertising POSITIONAL JOIN alerting

@@ -10,7 +10,8 @@ SELECT
 FROM (SELECT * FROM mart_subscriber_growth ORDER BY full_date DESC LIMIT 30)
 UNION ALL
 SELECT
-    'watch_time_by_genre', (rank() OVER (ORDER BY sum(total_watch_seconds) DESC, genre))::INT AS place,
+    'watch_time_by_genre',
+    (rank() OVER (ORDER BY sum(total_watch_seconds) DESC, genre))::INT AS place,
     genre, sum(total_watch_seconds)::DECIMAL(20, 2), NULL, NULL, NULL
 FROM mart_watch_time
 GROUP BY genre

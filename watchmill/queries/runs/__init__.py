@@ -10,7 +10,6 @@ from watchmill.jobs.health import check_health
 from watchmill.jobs.run_log import RunLog
 from watchmill.models.anomalies import DETECTORS
 from watchmill.operators import health_checks
-from watchmill.operators.frames import row_counts, union_all
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
 from watchmill.operators.star import EVENT_FACTS, FACT_VIEW, FACTS, Fact
 from watchmill.queries.defaults import NOW
@@ -19,6 +18,7 @@ from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
 from watchmill.streaming.loader import Loader
+from watchmill.toolkit.frames import row_counts, union_all
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,18 +28,19 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = Store.temporary(spark)
     daily.run_batch(Landing(spark, folder), store, "full", retry_delay_seconds=0)
+    counted_alerts = store.read("alerts").where("alert_type != 'retention_campaign'")
     layers = {
         "silver": store.row_counts(catalog.SILVER),
         "warehouse": store.row_counts(catalog.WAREHOUSE),
         "marts": store.row_counts(catalog.MARTS),
         "models": store.row_counts(["churn_risk_scores", *DETECTORS, "watch_time_forecast"]),
-        "alerts": row_counts({"alerts": store.read("alerts").where("alert_type != 'retention_campaign'")}),
+        "alerts": row_counts({"alerts": counted_alerts}),
     }
-    return union_all(counts.selectExpr(f"'{layer}' AS layer", "*") for layer, counts in layers.items())
+    return union_all(rows.selectExpr(f"'{layer}' AS layer", "*") for layer, rows in layers.items())
 
 
 def daily_run_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: run the daily refresh, stop its first load halfway, and read the run log."""
+    """A recovery drill: stop the daily refresh's first load halfway, and read the run log."""
     store = Store.temporary(spark)
     log = RunLog(store, "recovery-drill", watched=("fact_view", "fact_ad"))
 

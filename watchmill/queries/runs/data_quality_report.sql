@@ -10,7 +10,8 @@ faults (check_name, found) AS (
     UNION ALL SELECT 'duplicate_users', count(*) - count(DISTINCT user_id) FROM clean_users
     UNION ALL SELECT 'orphan_views', count(*) FROM all_views ANTI JOIN clean_users USING (user_id)
     UNION ALL SELECT 'orphan_ads', count(*) FROM all_ads ANTI JOIN clean_ads USING (campaign_id)
-    UNION ALL SELECT 'watch_range', count(*) FROM all_views WHERE watch_seconds NOT BETWEEN 0 AND 21600
+    UNION ALL SELECT 'watch_range', count(*) FROM all_views
+              WHERE watch_seconds NOT BETWEEN 0 AND 21600
     UNION ALL SELECT 'click_rule', count(*) FROM all_ads WHERE click > coalesce(impression, 0)
     UNION ALL SELECT 'run_failures', count(*) FROM run_log
               WHERE status = 'failed' AND logged_at > TIMESTAMP '2025-06-30'
@@ -19,7 +20,8 @@ faults (check_name, found) AS (
 checks (check_name, measured, status) AS (
     SELECT 'view_volume', volume::DOUBLE, if(volume >= 1000, 'pass', 'fail') FROM viewing
     UNION ALL
-    SELECT 'watch_null_pct', round(null_percent, 2), if(null_percent < 10, 'pass', 'warn') FROM viewing
+    SELECT 'watch_null_pct', round(null_percent, 2), if(null_percent < 10, 'pass', 'warn')
+    FROM viewing
     UNION ALL
     SELECT 'freshness_hours', round(age, 1), if(age <= 24, 'pass', 'warn') FROM viewing
     UNION ALL

@@ -10,17 +10,18 @@ from watchmill.functions.measures import total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts
-from watchmill.operators.frames import union_all, with_overall
 from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, FACTS, Fact
 from watchmill.plans.landed import Landed
+from watchmill.plans.stored import read_fact
 from watchmill.queries.defaults import FIRST_RUN
 from watchmill.queries.warehouse import RESOLVED_COLUMNS
-from watchmill.session import run_together
 from watchmill.sources.landing import Landing
-from watchmill.sources.scratch import scratch_folder
 from watchmill.sources.store import Store
 from watchmill.streaming import feeds, live_tables, loader, monitors
 from watchmill.streaming.loader import Batch, Loader, Step
+from watchmill.toolkit.frames import union_all, with_overall
+from watchmill.toolkit.scratch import scratch_folder
+from watchmill.toolkit.session import run_together
 
 
 class _Replay:
@@ -81,7 +82,8 @@ def stream_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension once the stream has added the days that the files lack."""
     landed = Landed.at(spark, folder)
     replay = _Replay(landed.landing)
-    filed = warehouse.insert_days(replay.store, {fact: landed.cleaned(fact.source) for fact in FACTS})
+    cleaned = {fact: landed.cleaned(fact.source) for fact in FACTS}
+    filed = warehouse.insert_days(replay.store, cleaned)
     days = replay.run([loader.extend_calendar]).read("dim_date")
     marked = days.join(filed.selectExpr("date_key", "true AS from_files"), "date_key", "left")
     return marked.selectExpr("* EXCEPT (from_files)", "from_files IS NULL AS from_stream")
@@ -158,7 +160,7 @@ def refresh_after_stream(
         CASE WHEN msg_no IS NOT NULL THEN 'stream'
              WHEN loaded_at = first_loaded_at THEN 'first_load' ELSE 'refresh' END
     """
-    views = warehouse.read_fact(store, FACT_VIEW)
+    views = read_fact(store, FACT_VIEW)
     return (
         with_overall(views, replay.loaded[FACT_VIEW.name], first_loaded_at="max(loaded_at)")
         .groupBy(*exprs("full_date", f"{writer} AS writer"))
@@ -176,7 +178,7 @@ def _after_streaming_views(spark: SparkSession, folder: str, *followers: Step) -
 
 
 def _streamed_rows(store: Store, fact: Fact) -> DataFrame:
-    streamed = warehouse.read_fact(store, fact, *fact.dimensions).where("msg_no IS NOT NULL")
+    streamed = read_fact(store, fact, *fact.dimensions).where("msg_no IS NOT NULL")
     return streamed.selectExpr(fact.business_key, "msg_no", *RESOLVED_COLUMNS[fact], "source_file")
 
 

@@ -17,7 +17,8 @@ typed AS (
         sent[if(topic = 'views', 'event_id', 'ad_event_id')] AS event_key,
         regexp_extract(
             sent['timestamp'],
-            '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):(\d\d))?$',
+            '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)'
+                || '(?:Z|([+-])(\d\d):(\d\d))?$',
             ['clock', 'sign', 'hours', 'minutes']
         ) AS stamp,
         coalesce(try_cast(stamp['sign'] || stamp['hours'] AS INT) * 60

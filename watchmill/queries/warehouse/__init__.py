@@ -8,13 +8,14 @@ from watchmill.jobs import warehouse
 from watchmill.jobs.histories import merge_by_month
 from watchmill.jobs.silver import clean_sources
 from watchmill.operators import histories, star
-from watchmill.operators.frames import row_counts, union_all
 from watchmill.operators.star import DIM_CONTENT, DIMENSIONS, Fact
 from watchmill.plans.landed import Landed
+from watchmill.plans.stored import read_fact
 from watchmill.queries.defaults import FIRST_RUN
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import SUBSCRIPTIONS
 from watchmill.sources.store import Store
+from watchmill.toolkit.frames import row_counts, union_all
 
 # What a fact shows once its keys are resolved, between its business key and source_file.
 RESOLVED_COLUMNS = {
@@ -51,15 +52,18 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, first_run: date = FIRST_RUN) -> DataFrame:
-    """Load the early deliveries, then all, then all again; count what each run adds to each table."""
+    """Load the early deliveries, then all, then all again; count the rows that each run adds."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
     runs = [_clean_and_load(seen, store) for seen in (landing.before(first_run), landing, landing)]
-    inserted = union_all(
-        row_counts(added).selectExpr(f"{run_no} AS run_no", "table_name", "row_count AS inserted_rows")
+    counts = union_all(
+        row_counts(added).selectExpr("*", f"{run_no} AS run_no")
         for run_no, added in enumerate(runs, 1)
     )
-    return inserted.selectExpr(
-        "*", "sum(inserted_rows) OVER (PARTITION BY table_name ORDER BY run_no) AS total_rows"
+    return counts.selectExpr(
+        "run_no",
+        "table_name",
+        "row_count AS inserted_rows",
+        "sum(row_count) OVER (PARTITION BY table_name ORDER BY run_no) AS total_rows",
     )
 
 
@@ -152,5 +156,5 @@ def _clean_and_load(landing: Landing, store: Store) -> warehouse.NewRows:
 def _loaded_fact(landing: Landing, fact: Fact) -> DataFrame:
     store = Store.temporary(landing.spark)
     warehouse.load_landed(landing, store, [fact])
-    resolved = warehouse.read_fact(store, fact, *fact.dimensions)
+    resolved = read_fact(store, fact, *fact.dimensions)
     return resolved.selectExpr(fact.business_key, *RESOLVED_COLUMNS[fact], "source_file")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.sql import exprs, literal
 from watchmill.functions.times import seconds_between
-from watchmill.operators.frames import with_overall
-from watchmill.operators.ranking import top_rows
+from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.ranking import top_rows
 
 WINDOW_MINUTES = 60
 FEED_LENGTH = 30
@@ -72,9 +72,15 @@ def live_feed(
 ) -> DataFrame:
     """The newest view and ad events as one list, each with the ``carried`` columns."""
     shared = ("event_timestamp", *carried)
-    ad_detail = "CASE WHEN click = 1 THEN 'click' WHEN impression = 1 THEN 'impression' ELSE 'no_fill' END"
-    view_events = views.selectExpr("'view' AS kind", "event_id AS event_key", *shared, "event_type AS detail")
-    ad_events = ads.selectExpr("'ad' AS kind", "ad_event_id AS event_key", *shared, f"{ad_detail} AS detail")
+    ad_detail = """
+        CASE WHEN click = 1 THEN 'click' WHEN impression = 1 THEN 'impression' ELSE 'no_fill' END
+    """
+    view_events = views.selectExpr(
+        "'view' AS kind", "event_id AS event_key", *shared, "event_type AS detail"
+    )
+    ad_events = ads.selectExpr(
+        "'ad' AS kind", "ad_event_id AS event_key", *shared, f"{ad_detail} AS detail"
+    )
     newest_first = [F.desc("event_timestamp"), "kind", "event_key"]
     feed = top_rows(view_events.unionByName(ad_events), newest_first, limit, "feed_position")
     return feed.selectExpr("feed_position", "* EXCEPT (feed_position)")

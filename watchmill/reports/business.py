@@ -6,12 +6,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.measures import ad_revenue, ad_yield, total_seconds
+from watchmill.functions.measures import ad_revenue, ad_yield, total_seconds, total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.models.churn_features import IS_LOST
-from watchmill.operators.frames import row_counts, union_all, with_overall
 from watchmill.operators.marts import ASSUMED_CPM_USD, daily_watch_time
-from watchmill.operators.ranking import running_totals, stored_in_bands, top_rows
+from watchmill.toolkit.frames import row_counts, union_all, with_overall
+from watchmill.toolkit.ranking import running_totals, stored_in_bands, top_rows
 
 CHART_DAYS = 30
 CHART_GENRES = 8
@@ -40,9 +40,9 @@ def headline_figures(
     cpm_usd: Decimal = ASSUMED_CPM_USD,
 ) -> DataFrame:
     """One row on viewing, subscriptions, ads and open alerts, from four of the ``marts``."""
+    hours = f"{total_seconds_or_zero('total_watch_seconds')} / 3600"
     figures = marts["mart_engagement_daily"].selectExpr(
-        """CAST(CAST(coalesce(sum(total_watch_seconds), 0) AS DECIMAL(26,4)) / 3600 AS DECIMAL(20,1))
-        AS total_watch_hours""",
+        f"CAST({hours} AS DECIMAL(20,1)) AS total_watch_hours",
         "coalesce(sum(session_count), 0) AS total_views",
         "count(DISTINCT user_id) AS active_users",
     )

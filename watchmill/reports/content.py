@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.sql import exprs
 from watchmill.operators.marts import daily_title_views, title_totals
-from watchmill.operators.ranking import (
+from watchmill.toolkit.ranking import (
     latest_days,
     running_totals,
     splittable,
@@ -65,7 +65,8 @@ def top_titles(content_mart: DataFrame, limit: int = TOP_TITLES) -> DataFrame:
         content_mart, ["genre"], "total_watch_seconds DESC, content_id", limit, "list_position"
     )
     # The overall leaders all lead their own genre too.
-    overall = top_rows(by_genre, [F.desc("total_watch_seconds"), "content_id"], limit, "list_position")
+    most_watched = [F.desc("total_watch_seconds"), "content_id"]
+    overall = top_rows(by_genre, most_watched, limit, "list_position")
     columns = ("content_id", "list_position", *LISTED_COLUMNS)
     return overall.selectExpr("'all' AS list_scope", *columns).unionByName(
         by_genre.selectExpr("'genre' AS list_scope", *columns)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import matching, with_overall
 from watchmill.operators.health_checks import recent_failures
-from watchmill.operators.ranking import page
+from watchmill.toolkit.frames import matching, with_overall
+from watchmill.toolkit.ranking import page
 
 PAGE_SIZE = 50
 RECENT_ATTEMPTS = 10

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.measures import total_seconds_or_zero
 from watchmill.functions.sql import exprs
-from watchmill.operators.frames import matching, with_overall
 from watchmill.operators.marts import lifetime_engagement
-from watchmill.operators.ranking import first_per_key, latest_days, page, top_per_key
+from watchmill.toolkit.frames import matching, with_overall
+from watchmill.toolkit.ranking import first_per_key, latest_days, page, top_per_key
 
 PROFILE = ("subscription_type", "region", "device")
 RECENT_DAYS = 30
@@ -100,13 +100,12 @@ def recent_tickets(tickets: DataFrame, limit: int = RECENT_ITEMS) -> DataFrame:
 
 def related_alerts(users: DataFrame, alerts: DataFrame, limit: int = RECENT_ITEMS) -> DataFrame:
     """The newest alerts that name each user, whatever their type or status."""
+    shown = ("alert_type", "severity", "status", "trigger_reason")
     named = alerts.withColumnRenamed("related_entity", "user_id")
     return (
         top_per_key(named, ["user_id"], "alert_id DESC", limit, "recency_rank")
         .join(users, "user_id", "left_semi")
-        .selectExpr(
-            "user_id", "alert_id", "recency_rank", "alert_type", "severity", "status", "trigger_reason"
-        )
+        .selectExpr("user_id", "alert_id", "recency_rank", *shown)
     )
 
 

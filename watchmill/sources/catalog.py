@@ -311,3 +311,6 @@ LAYERS = {
     "operations": OPERATIONS,
 }
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
+
+# The tables whose row counts go with a health report.
+COUNTED_TABLES = (*WAREHOUSE, "alerts", "churn_risk_scores")

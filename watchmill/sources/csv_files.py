@@ -48,7 +48,7 @@ class DeliveredCsvLanding(Landing):
     def raw(self, source: Source) -> DataFrame:
         files = self.spark.read.csv(f"{self.folder}/{source.file_name}", **READ_OPTIONS)
         paths = sorted(files.inputFiles())
-        numbers = self.spark.createDataFrame(pa.table({"file": paths, "file_no": range(len(paths))}))
+        numbers = pa.table({"file": paths, "file_no": range(len(paths))})
         modified = "unix_seconds(_metadata.file_modification_time)"
         lines = files.withColumnsRenamed(HEADER_ALIASES).selectExpr(
             "input_file_name() AS file",
@@ -56,6 +56,6 @@ class DeliveredCsvLanding(Landing):
             f"date_from_unix_date(int({modified} DIV 86400)) AS landed_on",
             *source.columns,
         )
-        return lines.join(numbers, "file").selectExpr(
+        return lines.join(self.spark.createDataFrame(numbers), "file").selectExpr(
             f"file_no * {LINES_PER_FILE} + place AS line_no", "landed_on", *source.columns
         )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.functions.sql import literal
 from watchmill.functions.text import null_if_missing
-from watchmill.session import apply_defaults
 from watchmill.sources import schemas
-from watchmill.sources.files import Folder
 from watchmill.sources.schemas import Source
+from watchmill.toolkit.files import Folder
+from watchmill.toolkit.session import apply_defaults
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,11 @@ from pyspark.sql.types import StructType
 
 from watchmill.functions.sql import literal
 from watchmill.functions.times import month_key, utc_now
-from watchmill.operators.frames import no_rows, row_counts, union_all
-from watchmill.operators.ranking import first_per_key
 from watchmill.sources.catalog import LAYER_OF, LAYERS, TableSpec
-from watchmill.sources.files import Folder
-from watchmill.sources.scratch import scratch_folder
+from watchmill.toolkit.files import Folder
+from watchmill.toolkit.frames import no_rows, row_counts, union_all
+from watchmill.toolkit.ranking import first_per_key
+from watchmill.toolkit.scratch import scratch_folder
 
 FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -88,7 +88,8 @@ class Table:
             raise ValueError(f"rows of {self._folder.path} are never updated")
         changes = self._conformed(rows)
         if replacing is not None:
-            changes = union_all([changes, replacing.selectExpr(*self.spec.key, "true AS is_removed")])
+            removals = replacing.selectExpr(*self.spec.key, "true AS is_removed")
+            changes = union_all([changes, removals])
         self._publish([*self._writes, self._write(changes)])
 
     def compact(self) -> None:
@@ -107,8 +108,8 @@ class Table:
         return StructType.fromDDL(self.spec.schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        now = literal(utc_now())
-        columns = (f"{now} AS {name}" if name == self.spec.stamp else name for name in self._schema.names)
+        stamp = f"{literal(utc_now())} AS {self.spec.stamp}"
+        columns = (stamp if name == self.spec.stamp else name for name in self._schema.names)
         return rows.selectExpr(*columns).to(self._schema)
 
     def _write(self, rows: DataFrame) -> str:
@@ -132,9 +133,9 @@ class Table:
         schema = f"{self.spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT"
         if not writes:
             return no_rows(self.spark, schema)
-        root = self._folder.path
-        paths = [f"{root}/{name}" for name in writes]
-        rows = self.spark.read.load(paths, self.spec.file_format, schema, basePath=root, **FILE_OPTIONS)
+        paths = [f"{self._folder.path}/{name}" for name in writes]
+        reader = self.spark.read.options(basePath=self._folder.path, **FILE_OPTIONS)
+        rows = reader.load(paths, self.spec.file_format, schema)
         if since is None:
             return rows
         start = literal(since)

@@ -5,10 +5,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.functions.sql import literal
-from watchmill.sources.files import Folder
+from watchmill.operators.messages import VIEW_TOPIC
 from watchmill.sources.schemas import MESSAGE_SCHEMA
-from watchmill.sources.scratch import scratch_folder
-from watchmill.streaming.messages import VIEW_TOPIC
+from watchmill.toolkit.files import Folder
+from watchmill.toolkit.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 MIN_MESSAGES_PER_FILE = 8000
@@ -61,10 +61,11 @@ def kafka_messages(records: DataFrame, view_topic: str) -> DataFrame:
     need but the running totals of ``live_tables`` do.
     """
     is_view = f"topic = {literal(view_topic)}"
+    in_utc = "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ'1970-01-01')"
     return records.selectExpr(
         f"(offset * {MAX_KAFKA_PARTITIONS} + partition) * 2 + int({is_view}) AS msg_no",
         f"IF({is_view}, '{VIEW_TOPIC}', 'ads') AS topic",
         "string(key) AS msg_key",
         "string(value) AS payload",
-        "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ'1970-01-01') AS received_at",
+        f"{in_utc} AS received_at",
     )

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from watchmill.functions.measures import ad_yield
 from watchmill.functions.sql import exprs, literal
 from watchmill.operators import sessions
-from watchmill.operators.frames import single_row, with_overall
 from watchmill.operators.marts import ASSUMED_CPM_USD, with_day
 from watchmill.operators.star import FACT_AD, FACT_VIEW
-from watchmill.sources.scratch import cached
 from watchmill.sources.store import Store
 from watchmill.streaming.loader import Batch
 from watchmill.streaming.totals import add_to_totals, not_yet_counted
+from watchmill.toolkit.frames import single_row, with_overall
+from watchmill.toolkit.scratch import cached
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from watchmill.operators import star
-from watchmill.operators.frames import union_all
+from watchmill.operators.messages import accepted, judge, unseen_events
 from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, Fact
-from watchmill.session import run_for_each
-from watchmill.sources.scratch import cached
 from watchmill.sources.store import Store
-from watchmill.streaming import messages as rules
+from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.scratch import cached
+from watchmill.toolkit.session import run_for_each
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Batch:
 
     def inserted(self, fact: Fact) -> DataFrame:
         """The messages that gave a row of ``fact``, in this delivery of the batch or an earlier."""
-        candidates = rules.accepted(fact, self.messages)
+        candidates = accepted(fact, self.messages)
         return candidates.join(self._stored_msg_nos(fact), "msg_no", "left_semi")
 
     def outcomes(self) -> DataFrame:
@@ -121,7 +121,7 @@ class Loader:
     def load(self, messages: DataFrame) -> None:
         """Load one batch of messages."""
         known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
-        with cached(rules.judge(messages, known)) as judged:
+        with cached(judge(messages, known)) as judged:
             bounds = judged.selectExpr(
                 "min(msg_no) AS first_msg_no",
                 "max(msg_no) AS last_msg_no",
@@ -156,7 +156,7 @@ def replay_dead_letters(store: Store) -> DataFrame:
 
 def _insert_events(batch: Batch, fact: Fact) -> None:
     table = batch.store.table(fact.name)
-    table.append(star.with_date_key(fact, rules.unseen_events(fact, batch.messages, table.read())))
+    table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, table.read())))
 
 
 def _append_once(batch: Batch, name: str, rows: DataFrame) -> None:

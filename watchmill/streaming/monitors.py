@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import slot_start
-from watchmill.operators.frames import with_overall
-from watchmill.operators.ranking import cut_into_bands, running_totals
-from watchmill.sources.scratch import cached
 from watchmill.sources.store import Store
 from watchmill.streaming.loader import Batch
 from watchmill.streaming.totals import add_to_totals, not_yet_counted
+from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.ranking import cut_into_bands, running_totals
+from watchmill.toolkit.scratch import cached
 
 PROGRESS_EVERY = 25
 BASELINE_DAYS = 7
@@ -69,9 +69,10 @@ def read_volume(store: Store) -> DataFrame:
         RANGE BETWEEN {span} PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
     is_old_enough = f"hour_start - {span} >= min(hour_start) OVER (PARTITION BY topic)"
     mean = f"coalesce(sum(message_count) {same_hour_before}, 0) / {BASELINE_DAYS}"
+    baseline = f"IF({is_old_enough}, {mean}, NULL)"
     return (
         store.read("hourly_volume")
-        .selectExpr("* EXCEPT (last_msg_no)", f"IF({is_old_enough}, {mean}, NULL) AS baseline_count")
+        .selectExpr("* EXCEPT (last_msg_no)", f"{baseline} AS baseline_count")
         .selectExpr("*", "try_divide(message_count, baseline_count) AS volume_ratio")
     )
 

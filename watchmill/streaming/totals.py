@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import exprs
-from watchmill.operators.frames import with_overall
 from watchmill.sources.store import Table
+from watchmill.toolkit.frames import with_overall
 
 
 def not_yet_counted(rows: DataFrame, stored: DataFrame) -> DataFrame:

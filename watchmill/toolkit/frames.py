@@ -21,7 +21,7 @@ def with_overall(rows: DataFrame, source: DataFrame, **aggregates: str) -> DataF
 
 def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
     """The rows whose columns equal the ``wanted`` values. A value of None matches every row."""
-    tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
+    tests = [f"{name} = {literal(value)}" for name, value in wanted.items() if value is not None]
     return rows.where(" AND ".join(tests)) if tests else rows
 
 

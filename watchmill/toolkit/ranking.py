@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.functions.sql import exprs
-from watchmill.operators.frames import with_overall
-from watchmill.sources.scratch import materialize
+from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.scratch import materialize
 
 Order = Sequence[Column | str]
 

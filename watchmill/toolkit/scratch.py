@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.sources.files import Folder
+from watchmill.toolkit.files import Folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

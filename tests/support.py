@@ -1,11 +1,76 @@
-"""Running SQL in DuckDB, and comparing rows."""
+"""Building small inputs, running SQL in DuckDB, and comparing rows."""
 
+import json
 import math
+from datetime import date, datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from watchmill.queries.statements import statement
+from watchmill.sources import schemas
+
+START = datetime(2025, 3, 3)
+OTHER_TABLES = {
+    "stream_messages": schemas.MESSAGE_SCHEMA,
+    "stored_alerts": schemas.ALERT_SCHEMA,
+    "ack_requests": schemas.ACK_REQUEST_SCHEMA,
+    "run_log": schemas.RUN_LOG_SCHEMA,
+}
+
+
+def day(number: int) -> date:
+    """Day 0 is a Monday."""
+    return START.date() + timedelta(days=number)
+
+
+def minute(number: float) -> datetime:
+    return START + timedelta(minutes=number)
+
+
+def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
+    """A table of ``rows``, with null in the columns that a short row leaves out."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
+def write_landing(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write all landed tables, empty unless ``tables`` has rows for them.
+
+    A source's lines are numbered in order and land on day 0, unless they start with their own
+    number and day.
+    """
+    for source in schemas.SOURCES:
+        lines = [
+            line if isinstance(line[0], int) else (number, day(0), *line)
+            for number, line in enumerate(tables.get(source.name, []), 1)
+        ]
+        table = arrow_table(source.landed_schema, lines[::-1])
+        pq.write_table(table, folder / f"{source.raw_name}.parquet")
+    for name, schema in OTHER_TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def message(msg_no: int, topic: str = "views", at: datetime = START, **fields) -> tuple:
+    """A valid message of user u1 about title t1, with ``fields`` changed."""
+    own = {"ad_event_id": f"a{msg_no}", "campaign_id": "c1", "impression": 1, "click": 0}
+    if topic == "views":
+        own = {"event_id": f"v{msg_no}", "event_type": "play", "watch_seconds": 60}
+    payload = {"user_id": "u1", "content_id": "t1", "timestamp": f"{at.isoformat()}Z"} | own
+    return msg_no, topic, None, json.dumps(payload | fields), at
+
+
+def expected(folder: str, name: str) -> list[dict]:
+    """The rows of the SQL statement with that name."""
+    return duckdb_rows(folder, statement(name))
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -50,9 +50,10 @@ def to_time(text: str) -> str:
 
 
 def to_utc_time(text: str) -> str:
-    """An ISO 8601 time with an optional fraction and zone, moved to UTC."""
+    """An ISO 8601 time with an optional fraction and zone, moved to UTC within years 1 to 9999."""
     shape = f"{DATE_SHAPE}T{CLOCK_SHAPE}(?:{FRACTION_SHAPE})?(?:Z|{OFFSET_SHAPE})?"
     has_offset = f"substr({text}, -6, 1) IN ('+', '-')"
     clock_reading = f"IF({has_offset}, left({text}, length({text}) - 6), {text})"
     offset = f"try_cast(IF({has_offset}, right({text}, 6), '0:00') AS INTERVAL HOUR TO MINUTE)"
-    return _if_shaped(text, shape, f"try_cast({clock_reading} AS TIMESTAMP_NTZ) - {offset}")
+    utc = f"try_cast({clock_reading} AS TIMESTAMP_NTZ) - {offset}"
+    return _if_shaped(text, shape, f"IF(year({utc}) BETWEEN 1 AND 9999, {utc}, NULL)")

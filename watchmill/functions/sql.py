@@ -6,6 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark expands ${...} even inside string literals.
+ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def exprs(*expressions: str) -> list[Column]:
     """SQL expressions as columns, for the DataFrame methods that take no text."""
@@ -24,7 +27,7 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP_NTZ'{utc.isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{value.translate(ESCAPES)}'"
 
 
 def is_one_of(expression: str, values: Iterable[str]) -> str:

@@ -68,22 +68,10 @@ MEASURE_CHECKS: dict[Source, dict[str, str]] = {
 
 def profile_columns(source: Source, lines: DataFrame) -> DataFrame:
     """Per column, how many values are missing, padded, or readable as numbers, dates and times."""
-    pairs = ", ".join(f"{literal(column)}, {column}" for column in source.columns)
-    cells = lines.selectExpr(f"stack({len(source.columns)}, {pairs}) AS (column_name, value)")
-    return (
-        cells.selectExpr("*", f"{trimmed('value')} AS core")
-        .groupBy(*exprs(f"{literal(source.raw_name)} AS table_name", "column_name"))
-        .agg(
-            *exprs(
-                "count(*) AS row_count",
-                "count_if(value IS NULL) AS missing_count",
-                f"count({to_number('core')}) AS number_count",
-                f"count({to_date('core')}) AS date_count",
-                f"count({to_time('core')}) AS time_count",
-                "count_if(core != value) AS padded_count",
-                "coalesce(sum(length(value)), 0) AS char_count",
-            )
-        )
+    cores = lines.selectExpr("*", *(f"{trimmed(name)} AS {name}_core" for name in source.columns))
+    profiles = ", ".join(_profile(name, f"{name}_core") for name in source.columns)
+    return cores.selectExpr(f"array({profiles}) AS profiles").selectExpr(
+        f"{literal(source.raw_name)} AS table_name", "inline(profiles)"
     )
 
 
@@ -138,6 +126,19 @@ def delivery_quality(source: Source, lines: DataFrame, parents: Parents) -> Data
     )
 
 
+def _profile(column: str, core: str) -> str:
+    """Aggregate: the profile of a column, whose trimmed text is in ``core``."""
+    return f"""struct(
+        {literal(column)} AS column_name,
+        count(*) AS row_count,
+        count(*) - count({column}) AS missing_count,
+        count({to_number(core)}) AS number_count,
+        count({to_date(core)}) AS date_count,
+        count({to_time(core)}) AS time_count,
+        count_if({core} != {column}) AS padded_count,
+        coalesce(sum(length({column})), 0) AS char_count)"""
+
+
 def _flag_faults(source: Source, lines: DataFrame, parents: Parents, *also: str) -> DataFrame:
     """All lines, with a flag for each fault that drops a line and the further flags in ``also``."""
     bad_time = f"{to_time(source.time_column)} IS NULL" if source.time_column else "false"

@@ -45,7 +45,7 @@ def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
         CASE WHEN is_malformed THEN 'malformed'
              WHEN (has_user_id AND has_content_id AND ({IS_VIEW} OR {has_campaign})) IS NOT TRUE
                  THEN 'unknown_reference'
-             WHEN (year(event_timestamp) BETWEEN 1 AND 9999) IS NOT TRUE THEN 'bad_timestamp'
+             WHEN event_timestamp IS NULL THEN 'bad_timestamp'
              WHEN event_key IS NULL OR ({IS_VIEW} AND event_type IS NULL) THEN 'missing_field'
              WHEN has_bad_number THEN 'bad_number' END
     """
@@ -81,7 +81,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     """
     return (
         messages.selectExpr("*", f"{_json_objects('payload')} AS objects")
-        .selectExpr("* EXCEPT (objects)", "IF(size(objects) = 1, get(objects, 0), NULL) AS sent")
+        .selectExpr("* EXCEPT (objects)", "IF(size(objects) = 2, get(objects, 0), NULL) AS sent")
         .selectExpr(
             "*",
             f"IF({IS_VIEW}, sent.event_id, sent.ad_event_id) AS event_key",
@@ -109,12 +109,12 @@ def _is_garbled(field: str) -> str:
 
 
 def _json_objects(payload: str) -> str:
-    """The JSON objects in a payload, with every field as text and a bare NaN as null.
+    """A payload's JSON objects and an empty one, with fields as text and a bare NaN as null.
 
-    Spark's parser ignores whatever follows the first value. Put in brackets, the payload has to
-    be read to its end.
+    Spark's parser ignores whatever follows the first value. As the start of a list, the payload
+    has to be read to its end.
     """
     without_nan = f"regexp_replace({payload}, {literal(BARE_NAN)}, '$1null')"
     text = f"IF(contains({payload}, 'NaN'), {without_nan}, {payload})"
     fields = ", ".join(f"{name}: STRING" for name in SHARED_FIELDS + VIEW_FIELDS + AD_FIELDS)
-    return f"from_json(concat('[', {text}, ']'), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"
+    return f"from_json(concat('[', {text}, ',{{}}]'), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"

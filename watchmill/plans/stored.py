@@ -64,7 +64,8 @@ class Reports:
         views, ads = self._newest("fact_view", limit), self._newest("fact_ad", limit)
         feed = audience.live_feed(views, ads, limit, keys)
         named = resolve(feed, [DIM_USER, DIM_CONTENT], self._read)
-        return named.drop(*keys, *DIM_CONTENT.attributes).orderBy("feed_position")
+        shown = ("kind", "event_key", "event_timestamp", "user_id", "content_id", "detail")
+        return named.select("feed_position", *shown).orderBy("feed_position")
 
     def content_scorecard(self, content_id: str | None = None) -> DataFrame:
         return matching(content.scorecard(self._views(), viewer="user_key"), content_id=content_id)

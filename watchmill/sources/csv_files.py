@@ -14,11 +14,14 @@ from watchmill.sources.schemas import Source
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # A file whose header differs from that of the others is an error, not a shift of columns.
 READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
+# With the line end left to detection, carriage returns inside values would be rewritten.
+EXPORT_LINE_END = "\n"
 HEADER_ALIASES = {"timestamp": "event_timestamp"}
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
@@ -27,7 +30,8 @@ LINES_PER_FILE = 2**33
 
 def export_csv(landing: Landing, source: Source, folder: str) -> None:
     """Write a source, with its line numbers and delivery days, for ``ExportedCsvLanding``."""
-    landing.raw(source).write.csv(f"{folder}/{source.file_name}", quoteAll=True, **CSV_DIALECT)
+    path = f"{folder}/{source.file_name}"
+    landing.raw(source).write.csv(path, quoteAll=True, lineSep=EXPORT_LINE_END, **CSV_DIALECT)
 
 
 class ExportedCsvLanding(Landing):
@@ -35,7 +39,8 @@ class ExportedCsvLanding(Landing):
 
     def raw(self, source: Source) -> DataFrame:
         path = f"{self.folder}/{source.file_name}"
-        return self.spark.read.csv(path, source.landed_schema, **READ_OPTIONS)
+        reader = self.spark.read.schema(source.landed_schema)
+        return reader.csv(path, lineSep=EXPORT_LINE_END, **READ_OPTIONS)
 
 
 class DeliveredCsvLanding(Landing):

@@ -15,9 +15,10 @@ def final_plan(rows) -> str:
 
 @pytest.fixture(scope="module")
 def lopsided(spark, landing_of) -> str:
-    """Views in several files, of which one user, one title and one event id each hold a third."""
+    """Sources in which one user, one title and one event id each hold a third of the lines."""
     ids = [(f"id{number}",) for number in range(2000)]
-    folder = landing_of(users=ids, content=ids).folder
+    tickets = [(f"k{n}", f"id{n % 3 and n}", "", "2025-03-01 10:00:00") for n in range(2000)]
+    folder = landing_of(users=ids, content=ids, support=tickets).folder
 
     def hot_or(values: int, salt: int) -> str:
         draw = f"hash(id, {salt})"
@@ -67,6 +68,11 @@ def test_repeats_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
     assert not re.search("watch_seconds|event_type|duration|device", plan)
 
 
+def test_tickets_are_cut_to_five_before_a_users_are_brought_together(spark, lopsided, as_if_large):
+    plan = final_plan(reports.recent_tickets(spark, lopsided))
+    assert "row_number(), 5, Partial" in plan
+
+
 @pytest.mark.parametrize(
     "query", [marts.mart_completion_rate, alerts.related_alerts, reports.dashboard_kpis]
 )

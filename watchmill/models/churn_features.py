@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from watchmill.functions.sql import is_one_of
+from watchmill.functions.sql import exprs, is_one_of
 from watchmill.operators.marts import lifetime_engagement
 from watchmill.toolkit.frames import with_overall
-from watchmill.toolkit.ranking import first_per_key, running_totals
+from watchmill.toolkit.ranking import running_totals
 from watchmill.toolkit.scratch import materialize
 
 NUMERIC_FEATURES = (
@@ -30,9 +30,11 @@ def churn_labels(subscriptions: DataFrame) -> DataFrame:
 
     A subscription without a start date counts as the latest.
     """
-    latest_first = "start_date DESC NULLS FIRST, subscription_id DESC"
-    latest = first_per_key(subscriptions, ["user_id"], latest_first)
-    return latest.selectExpr("user_id", "plan", f"int({IS_LOST}) AS churn")
+    recency = "struct(start_date IS NULL, start_date, subscription_id)"
+    latest = subscriptions.groupBy("user_id").agg(
+        *exprs(f"max_by(struct(plan, int({IS_LOST}) AS churn), {recency}) AS latest")
+    )
+    return latest.selectExpr("user_id", "latest.*")
 
 
 def churn_features(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchmill.functions.sql import is_one_of, literal
 from watchmill.sources.schemas import AUDIT_ENTRY_FIELDS
 from watchmill.toolkit.frames import union_all, with_overall
-from watchmill.toolkit.ranking import first_per_key, top_rows
+from watchmill.toolkit.ranking import top_rows
 
 ALERTS_PER_RULE = 20
 ACKNOWLEDGING_ROLES = ("admin", "analyst")
@@ -152,7 +152,8 @@ def judge_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (status)", f"{refusal} AS refusal")
     )
     valid = checked.where("refusal IS NULL")
-    winners = first_per_key(valid, ["alert_id"], "requested_at, request_id")
+    earliest = F.expr("min_by(request_id, struct(requested_at, request_id)) AS request_id")
+    winners = valid.groupBy("alert_id").agg(earliest)
     decided = checked.join(winners.selectExpr("request_id", "true AS won"), "request_id", "left")
     return decided.selectExpr(
         "* EXCEPT (refusal, won)", "coalesce(refusal, IF(won, 'accepted', 'not_open')) AS outcome"

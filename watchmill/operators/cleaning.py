@@ -73,18 +73,16 @@ VALUE_RULES: dict[Source, dict[str, str]] = {
 }
 
 
-def clean(source: Source, lines: DataFrame, parents: Parents | None = None) -> DataFrame:
+def clean(source: Source, lines: DataFrame, parents: Parents) -> DataFrame:
     """The cleaned rows of a source.
 
     The first line of a key decides: if its time is unreadable or its user or title unknown, the
-    key is dropped, whatever later lines say. Other columns of ``parents`` are carried along, so
-    that one join both checks and describes a row.
+    key is dropped, whatever later lines say. ``parents`` are joined in their order, and their other
+    columns are carried along, so that one join both checks and describes a row.
     """
     rows = usable_rows(source, lines)
-    if not source.foreign_keys:
-        return rows
-    for foreign_key in source.foreign_keys:
-        rows = rows.join(parents[foreign_key], foreign_key)
+    for foreign_key, known in parents.items():
+        rows = rows.join(known, foreign_key)
     ids = ", ".join((source.key, *source.foreign_keys))
     return rows.selectExpr(source.key, *source.foreign_keys, f"* EXCEPT ({ids})")
 

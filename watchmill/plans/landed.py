@@ -78,13 +78,16 @@ class Landed:
     @cached_property
     def views(self) -> DataFrame:
         """Cleaned views with their day, their user's device and the attributes of their title."""
-        devices = self.users.selectExpr("user_id", "device AS device_name")
-        parents = {USERS.key: devices, CONTENT.key: self.cleaned(CONTENT)}
-        views = marts.with_day(clean(VIEWS, self.landing.lines(VIEWS), parents))
+        views = self._views_joined_in_order(USERS, CONTENT)
         if self._share_views:
             return materialize(views.drop("event_id", "event_timestamp", "duration_imputed"))
         return views
 
+    @cached_property
+    def views_by_user(self) -> DataFrame:
+        """``views`` with the users joined last, so that sums per user reuse that join's shuffle."""
+        return self.views if self._share_views else self._views_joined_in_order(CONTENT, USERS)
+
     @cached_property
     def watch_time(self) -> DataFrame:
         return marts.watch_time(self.views)
@@ -95,7 +98,7 @@ class Landed:
 
     @cached_property
     def engagement_daily(self) -> DataFrame:
-        return marts.engagement_daily(self.views)
+        return marts.engagement_daily(self.views_by_user)
 
     @cached_property
     def ad_performance(self) -> DataFrame:
@@ -114,3 +117,11 @@ class Landed:
         """All subscribers, scored by a model that is fitted on first use."""
         subscribers = materialize(stratified_split(self.churn_features))
         return churn.score(subscribers, churn.fit(subscribers.where("NOT is_test")))
+
+    def _views_joined_in_order(self, *parents: Source) -> DataFrame:
+        described = {
+            USERS: self.users.selectExpr("user_id", "device AS device_name"),
+            CONTENT: self.cleaned(CONTENT),
+        }
+        joins = {parent.key: described[parent] for parent in parents}
+        return marts.with_day(clean(VIEWS, self.landing.lines(VIEWS), joins))

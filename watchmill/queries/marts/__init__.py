@@ -11,6 +11,7 @@ from watchmill.operators import marts, sessions, sketches
 from watchmill.plans.landed import Landed
 from watchmill.queries.defaults import FIRST_RUN
 from watchmill.sources.landing import Landing
+from watchmill.sources.schemas import VIEWS
 from watchmill.sources.store import Store
 
 
@@ -34,7 +35,7 @@ def mart_completion_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active users per day, and the share of the previous day's who came back."""
-    return marts.retention(Landed.at(spark, folder).views)
+    return marts.retention(Landed.at(spark, folder).views_by_user)
 
 
 def mart_subscriber_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def watch_time_lookback(spark: SparkSession, folder: str, first_run: date = FIRS
 
 def viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sittings, which end at a change of title or after 30 idle minutes."""
-    return sessions.viewing_sessions(Landed.at(spark, folder).views)
+    return sessions.viewing_sessions(Landed.at(spark, folder).cleaned(VIEWS))
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from watchmill.functions.measures import total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.operators.marts import lifetime_engagement
 from watchmill.toolkit.frames import matching, with_overall
-from watchmill.toolkit.ranking import first_per_key, latest_days, page, top_per_key
+from watchmill.toolkit.ranking import latest_days, page, reshuffled, top_per_key
 
 PROFILE = ("subscription_type", "region", "device")
 RECENT_DAYS = 30
@@ -24,9 +24,9 @@ def profiles(
 
     A subscription without a start date counts as the oldest here, unlike in the churn features.
     """
-    newest = first_per_key(
-        subscriptions, ["user_id"], "start_date DESC NULLS LAST, subscription_id DESC"
-    ).selectExpr("user_id", "subscription_id", "plan", "status", "start_date")
+    newest = subscriptions.groupBy("user_id").agg(
+        *exprs("max(struct(start_date, subscription_id, plan, status)) AS newest")
+    )
     support = tickets.groupBy("user_id").agg(
         *exprs("count(*) AS total_tickets", "max(created_at) AS latest_ticket_at")
     )
@@ -36,10 +36,10 @@ def profiles(
     return with_overall(described, lifetimes, last_day="max(last_active_date)").selectExpr(
         "user_id",
         *PROFILE,
-        "subscription_id",
-        "plan",
-        "status",
-        "start_date",
+        "newest.subscription_id",
+        "newest.plan",
+        "newest.status",
+        "newest.start_date",
         "coalesce(total_watch_seconds, 0) AS total_watch_seconds",
         "coalesce(session_count, 0) AS session_count",
         "avg_completion_rate",
@@ -94,7 +94,8 @@ def recent_activity(engagement_mart: DataFrame, days: int = RECENT_DAYS) -> Data
 
 def recent_tickets(tickets: DataFrame, limit: int = RECENT_ITEMS) -> DataFrame:
     """Each user's newest support tickets."""
-    newest = top_per_key(tickets, ["user_id"], "created_at DESC, ticket_id", limit, "recency_rank")
+    newest_first = "created_at DESC, ticket_id"
+    newest = top_per_key(tickets, reshuffled("user_id"), newest_first, limit, "recency_rank")
     return newest.selectExpr("user_id", "recency_rank", "ticket_id", "issue_type", "created_at")
 
 

@@ -21,13 +21,22 @@ def splittable(key: str) -> list[str]:
     return [f"xxhash64({key})", key]
 
 
+def reshuffled(text_key: str) -> list[str]:
+    """A key for ``top_per_key`` that doesn't reuse the partitioning of a join before it.
+
+    Where a window can, Spark leaves out its limit in the map tasks, even if it then splits the join
+    and has to bring the hot key's rows together again.
+    """
+    return [f"binary({text_key})"]
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: str, limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key in ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every map task before the shuffle, so a hot key sends only a few rows
-    per task.
+    per task. Rows that have just been joined on the key need it ``reshuffled`` for that.
     """
     number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
     return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit:d}")

@@ -120,6 +120,29 @@ def test_seasonal_anomalies_see_a_weak_weekend_but_not_the_rhythm_or_chance(fram
     assert found["all"].expected_value == pytest.approx((design([saturday]) @ weights)[0])
 
 
+def test_repeated_outages_are_all_found_and_do_not_bend_the_forecast(frame):
+    values, wednesdays = weekly_values(91, noise=10), [9, 30, 51, 72]
+    history = [(day(n), values[n] * (0.6 if n in wednesdays else 1)) for n in range(84)]
+    series = frame(SERIES, [("watch_time", "all", "seconds", *point) for point in history])
+    critical = seasonality.seasonal_anomalies(series).where("severity = 'critical'")
+    assert column(critical, "detected_date") == [day(n) for n in wednesdays]
+
+    forecast = seasonality.seasonal_forecast(frame(DAYS, history))
+    predicted = column(forecast, "predicted_watch_seconds", "horizon")
+    assert predicted == pytest.approx(values[84:], abs=40)
+
+
+@pytest.mark.parametrize("length", [21, 84])
+def test_noise_alone_is_flagged_as_rarely_as_three_deviations_promise(frame, length):
+    rows = [
+        ("watch_time", str(seed), "seconds", day(n), value)
+        for seed in range(21_000 // length)
+        for n, value in enumerate(weekly_values(length, noise=10, seed=seed))
+    ]
+    flagged = seasonality.seasonal_anomalies(frame(SERIES, rows)).count()
+    assert flagged / len(rows) == pytest.approx(0.0027, rel=0.4)
+
+
 def test_seasonal_queries_run_on_the_sample(spark, sample):
     forecast = queries.seasonal_forecast(spark, sample).collect()
     assert len(forecast) == 7

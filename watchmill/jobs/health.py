@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +9,6 @@ from watchmill.operators import health_checks
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
 from watchmill.sources import catalog
 from watchmill.sources.store import Store
-from watchmill.toolkit.frames import row_counts
 from watchmill.toolkit.session import run_together
 
 logger = logging.getLogger(__name__)
@@ -23,9 +21,8 @@ def check_health(
 
     How many checks pass, warn and fail goes to the application's log.
     """
-    read = cache(store.read)
-    checks = health_checks.report(read, run_log, now, limits)
-    sizes = row_counts({name: read(name) for name in catalog.COUNTED_TABLES})
+    checks = health_checks.report(store.read, run_log, now, limits)
+    sizes = store.row_counts(catalog.COUNTED_TABLES)
     report, _ = run_together(
         store.spark,
         lambda: store.replace("health_report", checks),

@@ -88,10 +88,9 @@ def insert_facts(store: Store, fact: Fact, cleaned: DataFrame) -> DataFrame:
 
 def describe(store: Store) -> DataFrame:
     """Per stored table: rows, lowest and highest business key, and rows with a broken reference."""
-    stored = {name: store.read(name) for name in catalog.WAREHOUSE}
-    facts = {fact.name: star.flag_broken_references(fact, stored.get) for fact in FACTS}
+    facts = {fact.name: star.flag_broken_references(fact, store.read) for fact in FACTS}
     return union_all(
-        facts.get(name, stored[name]).selectExpr(
+        facts.get(name, store.read(name)).selectExpr(
             f"{literal(name)} AS table_name",
             "count(*) AS row_count",
             f"min(string({spec.key[0]})) AS min_key",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from watchmill.functions.sql import literal
 from watchmill.models.churn_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.session import run_together
 
 MODEL_VERSION = "churn_logreg_v1"
 LOW_RISK_UP_TO = 0.33
@@ -44,11 +45,12 @@ def fit(training: DataFrame) -> DataFrame:
     It minimises the summed log loss, with both classes weighing the same, plus half the summed
     squared coefficients. Numbers are standardised first. ``training`` is read several times.
     """
-    totals = _totals(training)
+    totals, categories = run_together(
+        training.sparkSession, lambda: _totals(training), lambda: _category_terms(training)
+    )
     if not 0 < totals.churners < totals.users:
         raise UntrainableError("the training users must include both churners and others")
     numbers = [_Term(name, totals.users, **totals[name].asDict()) for name in NUMERIC_FEATURES]
-    categories = _category_terms(training)
     fitted = LogisticRegression(
         labelCol="churn",
         weightCol="weight",

@@ -1,7 +1,8 @@
 """Daily series as level, trend and weekly rhythm: forecasts and anomalies that know the weekday.
 
-The model is a least-squares line with one level per weekday. It has a closed form, so windows fit
-millions of series at once, and no window holds more than one row per day.
+The model is a least-squares line with one level per weekday, fitted without the days of outages and
+surges. It has a closed form, so windows fit millions of series at once, and no window holds more
+than one row per day.
 """
 
 from collections.abc import Sequence
@@ -17,46 +18,20 @@ MODEL_VERSION = "watch_time_weekly_v1"
 MIN_SERIES_DAYS = 21
 WARNING_Z = 3
 CRITICAL_Z = 4
+# About four standard deviations, in units of the median distance from the median.
+ORDINARY_DISTANCES = 6
 
 
-def fit_weekly_trend(series: DataFrame, series_key: Sequence[str] = ()) -> DataFrame:
-    """Fit ``value`` by ``full_date`` in each series, and add the fit to its rows.
+def fit_weekly_trend(
+    series: DataFrame, series_key: Sequence[str] = (), min_days: int = 1
+) -> DataFrame:
+    """Fit ``value`` by ``full_date`` in each series of ``min_days``, and add the fit to its rows.
 
-    ``fitted`` is ``trend`` plus the weekday's effect. A series that hasn't seen every weekday twice
-    gets one level for all days, and a null ``season``.
+    ``fitted`` is ``trend`` plus the weekday's effect. Only days that are ``is_ordinary`` shape it.
     """
-    whole = f"OVER (PARTITION BY {', '.join(series_key)})" if series_key else "OVER ()"
-    weekday = ", ".join([*series_key, "weekday"])
-    season = f"OVER (PARTITION BY {', '.join([*series_key, 'season'])})"
-    return (
-        series.selectExpr(
-            "*",
-            f"datediff(full_date, max(full_date) {whole}) AS x",
-            f"count(*) {whole} AS days",
-            "weekday(full_date) AS weekday",
-        )
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {weekday} ORDER BY x DESC) AS visit")
-        .selectExpr("*", f"IF(count_if(visit = 2) {whole} = 7, weekday, NULL) AS season")
-        .selectExpr(
-            "*",
-            f"count(*) {season} AS season_days",
-            f"x - avg(x) {season} AS dx",
-            f"value - avg(value) {season} AS dy",
-        )
-        .selectExpr(
-            "*",
-            f"sum(dx * dx) {whole} AS x_squares",
-            f"coalesce(try_divide(sum(dx * dy) {whole}, sum(dx * dx) {whole}), 0) AS slope",
-        )
-        .selectExpr("*", "dy - slope * dx AS residual", "IF(season IS NULL, 1, 7) AS seasons")
-        .selectExpr(
-            "*",
-            "value - residual AS fitted",
-            f"sum((value - slope * x) / season_days) {whole} / seasons + slope * x AS trend",
-            f"sum(residual * residual) {whole} AS residual_squares",
-            "days - seasons - 1 AS freedom",
-        )
-    )
+    whole, season = _over(*series_key), _over(*series_key, "season")
+    seasoned = _with_seasons(series, series_key, min_days)
+    return _least_squares(_mark_ordinary(seasoned, whole, season), whole, season)
 
 
 def seasonal_forecast(
@@ -64,18 +39,19 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Watch time on the days after the last, with an interval that holds it with ``coverage``.
 
-    The interval covers both the day's own noise and the error of the fit. It is null for a series
-    too short to measure noise.
+    The interval covers the error of the fit and the day's own noise. That is measured on all days,
+    outages included, as they may come again. A series too short to measure it gets no interval.
     """
     # Each future day continues the line from the last day of its own season.
     ahead = (
         fit_weekly_trend(days.selectExpr("full_date", "double(watch_seconds) AS value"))
+        .selectExpr("*", "sum(residual * residual) OVER () AS squares", "days - terms AS freedom")
         .where("IF(season IS NULL, x = 0, visit = 1)")
         .selectExpr("*", f"explode(sequence(1 - x, {horizon_days:d} - x, 1)) AS step")
         .where("season IS NULL OR weekday(date_add(full_date, step)) = season")
     )
-    variance = f"residual_squares / freedom * (1 + {_leverage('dx + step')})"
-    margin = f"{_student_quantile((1 + coverage) / 2, 'freedom')} * sqrt({variance})"
+    variance = f"try_divide(squares, freedom) * (1 + {_leverage('dx + step')})"
+    margin = f"{_student_bound(NormalDist().inv_cdf((1 + coverage) / 2))} * sqrt({variance})"
     return ahead.selectExpr(
         "*", "fitted + slope * step AS predicted", f"IF(freedom >= 3, {margin}, NULL) AS margin"
     ).selectExpr(
@@ -123,24 +99,33 @@ def monitored_series(title_days: DataFrame, ad_mart: DataFrame) -> DataFrame:
 def seasonal_anomalies(series: DataFrame, min_days: int = MIN_SERIES_DAYS) -> DataFrame:
     """The days of ``monitored_series`` that lie far from what the series' other days predict.
 
-    A day is left out of its own expectation and spread, so a large outlier can't hide itself. The
-    spread is never taken below the chance variation of a count or rate, which keeps a title that
-    goes from one view to three from being news.
+    The spread is never taken below the chance variation of a count or rate, which keeps a title
+    that goes from one view to three from being news. The bounds widen for short series, whose
+    spread is less certain, so that all series raise false alarms equally rarely.
     """
     midway = "greatest((value + expected) / 2, 0)"
     chance_variance = f"""
         CASE series WHEN 'title' THEN {midway}
                     WHEN 'ad' THEN {midway} * (1 - {midway}) / trials ELSE 1 END
     """
-    other_squares = "residual_squares - residual * (value - expected)"
-    variance = f"greatest(({other_squares}) / (freedom - 1) / weight, {chance_variance}, 1e-12)"
+    # For a day that is part of the fit, these give what a fit without it would.
+    miss = "IF(is_ordinary, try_divide(residual, 1 - leverage), residual)"
+    fit_variance = """
+        IF(is_ordinary, try_divide(squares - residual * miss, (freedom - 1) * (1 - leverage)),
+           try_divide(squares * (1 + leverage), freedom))
+    """
+    series_key = ("series", "entity", "metric")
     return (
-        fit_weekly_trend(series, ["series", "entity", "metric"])
-        .where(f"days >= {max(min_days, 4)}")
-        .selectExpr("*", f"1 - {_leverage('dx')} AS weight")
-        .selectExpr("*", "value - residual / weight AS expected")
-        .selectExpr("*", f"(value - expected) / sqrt({variance}) AS z")
-        .where(f"abs(z) > {WARNING_Z}")
+        fit_weekly_trend(series, series_key, min_days)
+        .selectExpr(
+            "*",
+            f"sum(IF(is_ordinary, residual * residual, 0)) {_over(*series_key)} AS squares",
+            f"count_if(is_ordinary) {_over(*series_key)} - terms AS freedom",
+            f"{_leverage('dx')} AS leverage",
+        )
+        .selectExpr("*", f"{miss} AS miss", f"value - {miss} AS expected")
+        .selectExpr("*", f"miss / sqrt(greatest({fit_variance}, {chance_variance}, 1e-12)) AS z")
+        .where(f"abs(z) > {_student_bound(WARNING_Z)}")
         .selectExpr(
             "series",
             "entity",
@@ -152,7 +137,75 @@ def seasonal_anomalies(series: DataFrame, min_days: int = MIN_SERIES_DAYS) -> Da
             "round(fitted - trend, 4) AS weekday_effect",
             "round(z, 4) AS z_score",
             "IF(z > 0, 'surge', 'drop') AS direction",
-            f"IF(abs(z) > {CRITICAL_Z}, 'critical', 'warning') AS severity",
+            f"IF(abs(z) > {_student_bound(CRITICAL_Z)}, 'critical', 'warning') AS severity",
+        )
+    )
+
+
+def _over(*key: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(key)})" if key else "OVER ()"
+
+
+def _with_seasons(series: DataFrame, series_key: Sequence[str], min_days: int) -> DataFrame:
+    """Add ``x``, the days from the series' last, and ``season``, the weekday.
+
+    A series that hasn't seen every weekday twice has a single season, null.
+    """
+    whole, weekday = _over(*series_key), ", ".join([*series_key, "weekday"])
+    return (
+        series.selectExpr(
+            "*",
+            f"datediff(full_date, max(full_date) {whole}) AS x",
+            f"count(*) {whole} AS days",
+            "weekday(full_date) AS weekday",
+        )
+        .where(f"days >= {min_days:d}")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {weekday} ORDER BY x DESC) AS visit")
+        .selectExpr("*", f"IF(count_if(visit = 2) {whole} = 7, weekday, NULL) AS season")
+    )
+
+
+def _mark_ordinary(days: DataFrame, whole: str, season: str) -> DataFrame:
+    """Add ``is_ordinary``. It goes by medians, so that several outliers can't hide each other."""
+    season_median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY detrended) {season}"
+    usual_distance = f"coalesce(median(IF(distance > 0, distance, NULL)) {whole}, 0)"
+    return (
+        days.selectExpr("*", f"value - x * coalesce(regr_slope(value, x) {whole}, 0) AS detrended")
+        .selectExpr("*", f"abs(detrended - {season_median}) AS distance")
+        .selectExpr(
+            "* EXCEPT (detrended, distance)",
+            f"distance <= {ORDINARY_DISTANCES} * {usual_distance} AS is_ordinary",
+        )
+    )
+
+
+def _least_squares(days: DataFrame, whole: str, season: str) -> DataFrame:
+    """One slope and a level per season: the slope of the days' offsets from their season's mean."""
+
+    def ordinary(aggregate: str, value: str, window: str) -> str:
+        return f"{aggregate}(IF(is_ordinary, {value}, NULL)) {window}"
+
+    return (
+        days.selectExpr(
+            "*",
+            "IF(season IS NULL, 2, 8) AS terms",
+            f"count_if(is_ordinary) {season} AS season_days",
+            f"x - {ordinary('avg', 'x', season)} AS dx",
+            f"value - {ordinary('avg', 'value', season)} AS dy",
+        )
+        .selectExpr(
+            "*",
+            f"{ordinary('sum', 'dx * dx', whole)} AS x_squares",
+            f"{ordinary('sum', 'dx * dy', whole)} AS products",
+            f"{ordinary('sum', 'x / season_days', whole)} / (terms - 1) AS middle_x",
+            f"{ordinary('sum', 'value / season_days', whole)} / (terms - 1) AS middle_value",
+        )
+        .selectExpr("*", "coalesce(try_divide(products, x_squares), 0) AS slope")
+        .selectExpr(
+            "* EXCEPT (products, middle_x, middle_value)",
+            "dy - slope * dx AS residual",
+            "value - dy + slope * dx AS fitted",
+            "middle_value + slope * (x - middle_x) AS trend",
         )
     )
 
@@ -162,9 +215,11 @@ def _leverage(dx: str) -> str:
     return f"(1 / season_days + try_divide(pow({dx}, 2), x_squares))"
 
 
-def _student_quantile(probability: float, freedom: str) -> str:
-    """A quantile of Student's t by its series in 1 / freedom (Abramowitz and Stegun, 26.7.5)."""
-    z = NormalDist().inv_cdf(probability)
+def _student_bound(z: float, freedom: str = "freedom") -> str:
+    """The value that Student's t exceeds as rarely as a normal variable exceeds ``z``.
+
+    It is a series in 1 / freedom (Abramowitz and Stegun, 26.7.5).
+    """
     terms = (
         z,
         (z**3 + z) / 4,

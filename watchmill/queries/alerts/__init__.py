@@ -17,10 +17,11 @@ from watchmill.toolkit.session import run_together
 def decision_engine(spark: SparkSession, folder: str) -> DataFrame:
     """Store findings and churn scores, and replace the alerts by what the four rules raise."""
     landed, store = Landed.at(spark, folder, share_views=True), Store.temporary(spark)
+    findings = landed.findings
     run_together(
         spark,
         lambda: models.store_scores(store, landed.churn_scores),
-        lambda: models.store_findings(store, landed.findings),
+        lambda: models.store_findings(store, findings),
     )
     return alert_jobs.raise_alerts(store).selectExpr(
         "alert_type",

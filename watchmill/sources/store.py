@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache, lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+OWN_COLUMNS = "* EXCEPT (is_removed, write_id, month_key)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -51,12 +52,15 @@ class Table:
 
     def read(self, since: date | None = None) -> DataFrame:
         """All rows, or those dated ``since`` or later. A table never written is empty."""
-        rows = self._scan(self._writes, since)
+        rows = _scan(self.spark, self.spec, self._folder.path, *self._writes)
+        if since is not None:
+            start, day = literal(since), self.spec.dated_by
+            rows = rows.where(f"month_key >= {month_key(start)} AND {day} >= {start}")
         if self.spec.upserted and len(self._writes) > 1:
             rows = first_per_key(rows, self.spec.key, "write_id DESC, is_removed NULLS FIRST")
         if self.spec.upserted:
             rows = rows.where("is_removed IS NULL")
-        return rows.selectExpr(*self._schema.names)
+        return rows.selectExpr(OWN_COLUMNS)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -68,8 +72,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        self._publish([*self._writes, self._write(self._conformed(rows))])
-        return self._scan(self._writes[-1:]).selectExpr(*self._schema.names)
+        written = self._write(self._conformed(rows))
+        self._publish([*self._writes, written])
+        return _scan(self.spark, self.spec, self._folder.path, written).selectExpr(OWN_COLUMNS)
 
     def unseen(self, rows: DataFrame, since: date | None = None) -> DataFrame:
         """The ``rows`` whose key isn't stored."""
@@ -103,14 +108,10 @@ class Table:
         names = set(self._folder.names("write_id=*")) - set(self._writes)
         return [f"{self._folder.path}/{name}" for name in sorted(names) if name < in_progress]
 
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self.spec.schema)
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        stamp = f"{literal(utc_now())} AS {self.spec.stamp}"
-        columns = (stamp if name == self.spec.stamp else name for name in self._schema.names)
-        return rows.selectExpr(*columns).to(self._schema)
+        schema, stamp = _parsed(self.spec.schema), f"{literal(utc_now())} AS {self.spec.stamp}"
+        columns = (stamp if name == self.spec.stamp else name for name in schema.names)
+        return rows.selectExpr(*columns).to(schema)
 
     def _write(self, rows: DataFrame) -> str:
         name = f"{_write_prefix(self._version + 1)}-{uuid.uuid4().hex[:12]}"
@@ -129,18 +130,6 @@ class Table:
         self._version += 1
         self._writes = writes
 
-    def _scan(self, writes: list[str], since: date | None = None) -> DataFrame:
-        schema = f"{self.spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT"
-        if not writes:
-            return no_rows(self.spark, schema)
-        paths = [f"{self._folder.path}/{name}" for name in writes]
-        reader = self.spark.read.options(basePath=self._folder.path, **FILE_OPTIONS)
-        rows = reader.load(paths, self.spec.file_format, schema)
-        if since is None:
-            return rows
-        start = literal(since)
-        return rows.where(f"month_key >= {month_key(start)} AND {self.spec.dated_by} >= {start}")
-
 
 @dataclass(frozen=True)
 class Store:
@@ -168,6 +157,21 @@ class Store:
         return row_counts({name: self.read(name) for name in names})
 
 
+@lru_cache(maxsize=64)
+def _scan(spark: SparkSession, spec: TableSpec, path: str, *writes: str) -> DataFrame:
+    """The rows of some writes. A write never changes, so its files need listing only once."""
+    schema = f"{spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT"
+    if not writes:
+        return no_rows(spark, schema)
+    folders = [f"{path}/{name}" for name in writes]
+    return spark.read.load(folders, spec.file_format, schema, basePath=path, **FILE_OPTIONS)
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}"
 

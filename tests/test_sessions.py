@@ -14,10 +14,10 @@ SCHEMA = """user_id STRING, event_timestamp TIMESTAMP_NTZ, event_id STRING, cont
 def events():
     """One busy account and some quiet ones, with ties and with gaps around 30 minutes."""
     chance, rows = random.Random(4), []
-    for user, count in (("shared", 1500), ("a", 80), ("b", 1)):
+    for user, count, pace in (("shared", 3000, 60), ("a", 1500, 1), ("b", 80, 1), ("c", 1, 1)):
         now, title = 0, "t0"
         for _ in range(count):
-            now += chance.choice([0, 0, 1, 2, 5, 29, 30, 30 + 1 / 60, 200])
+            now += chance.choice([0, 0, 1, 2, 5, 29, 30, 30 + 1 / 60, 200]) / pace
             title = chance.choice([title, title, title, f"t{chance.randrange(3)}"])
             kind = chance.choice(["play", "play", "complete"])
             event_id = f"v{chance.getrandbits(48):x}"

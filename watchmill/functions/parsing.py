@@ -25,11 +25,17 @@ def to_number(text: str) -> str:
     return _if_shaped(text, NUMBER_SHAPE, f"IF(abs({value}) < double('inf'), {value}, NULL)")
 
 
-def to_hundredths(text: str) -> str:
-    """A ``decimal(10,2)``, with halves rounded away from zero; null if it doesn't fit."""
+def to_hundredths(text: str, within: tuple[int, int] | None = None) -> str:
+    """A ``decimal(10,2)``, with halves rounded away from zero.
+
+    It is null if it doesn't fit, or if the unrounded number lies outside the bounds ``within``.
+    """
+    number = f"try_cast({text} AS DOUBLE)"
     # Rounding an exponent such as 1e-999999999 as a decimal would take gigabytes.
-    is_tiny = f"abs(try_cast({text} AS DOUBLE)) < 0.001"
-    return _if_shaped(text, NUMBER_SHAPE, f"try_cast(IF({is_tiny}, '0', {text}) AS DECIMAL(10,2))")
+    value = f"try_cast(IF(abs({number}) < 0.001, '0', {text}) AS DECIMAL(10,2))"
+    if within:
+        value = f"IF({number} BETWEEN {within[0]} AND {within[1]}, {value}, NULL)"
+    return _if_shaped(text, NUMBER_SHAPE, value)
 
 
 def to_flag(text: str, true_words: Iterable[str], false_words: Iterable[str]) -> str:
@@ -50,10 +56,11 @@ def to_time(text: str) -> str:
 
 
 def to_utc_time(text: str) -> str:
-    """An ISO 8601 time with an optional fraction and zone, moved to UTC within years 1 to 9999."""
-    shape = f"{DATE_SHAPE}T{CLOCK_SHAPE}(?:{FRACTION_SHAPE})?(?:Z|{OFFSET_SHAPE})?"
-    has_offset = f"substr({text}, -6, 1) IN ('+', '-')"
-    clock_reading = f"IF({has_offset}, left({text}, length({text}) - 6), {text})"
-    offset = f"try_cast(IF({has_offset}, right({text}, 6), '0:00') AS INTERVAL HOUR TO MINUTE)"
-    utc = f"try_cast({clock_reading} AS TIMESTAMP_NTZ) - {offset}"
-    return _if_shaped(text, shape, f"IF(year({utc}) BETWEEN 1 AND 9999, {utc}, NULL)")
+    """An ISO 8601 time with an optional fraction and zone, moved to UTC."""
+    shape = f"({DATE_SHAPE}T{CLOCK_SHAPE}(?:{FRACTION_SHAPE})?)(?:Z|{OFFSET_SHAPE})?"
+    clock_reading = rf"try_cast(regexp_extract({text}, r'^{shape}\z') AS TIMESTAMP_NTZ)"
+    offset = f"""
+        IF(endswith({text}, '+00:00') OR substr({text}, -6, 1) NOT IN ('+', '-'), INTERVAL 0 HOURS,
+           try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE))
+    """
+    return f"({clock_reading} - {offset})"

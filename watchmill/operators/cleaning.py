@@ -29,6 +29,7 @@ NO_WORDS = ("0", "no")
 
 MAX_WATCH_SECONDS = 21600
 
+DURATION = to_number("duration")
 IMPRESSION = to_flag("impression", IMPRESSION_WORDS, NO_WORDS)
 CLICK = to_flag("click", CLICK_WORDS, NO_WORDS)
 
@@ -45,14 +46,11 @@ VALUE_RULES: dict[Source, dict[str, str]] = {
         "genre": "coalesce(genre, 'Unknown')",
         "language": "coalesce(language, 'Unknown')",
         "release_date": to_date("release_date"),
-        "duration": f"IF(try_cast(duration AS DOUBLE) >= 0, abs({to_number('duration')}), NULL)",
+        "duration": f"IF({DURATION} >= 0, abs({DURATION}), NULL)",
     },
     VIEWS: {
         "event_type": "coalesce(lower(event_type), 'unknown')",
-        "watch_seconds": f"""
-            IF(try_cast(watch_seconds AS DOUBLE) BETWEEN 0 AND {MAX_WATCH_SECONDS},
-               {to_hundredths("watch_seconds")}, NULL)
-        """,
+        "watch_seconds": to_hundredths("watch_seconds", within=(0, MAX_WATCH_SECONDS)),
         "event_timestamp": to_time("event_timestamp"),
     },
     ADS: {

@@ -7,6 +7,7 @@ from watchmill.functions.sql import exprs, literal, named
 from watchmill.functions.text import trimmed
 from watchmill.operators.cleaning import (
     CLICK,
+    DURATION,
     IMPRESSION,
     MAX_WATCH_SECONDS,
     VALUE_RULES,
@@ -30,7 +31,7 @@ REPAIRS: dict[Source, dict[str, str]] = {
         "subscription_type_missing": "subscription_type IS NULL",
     },
     CONTENT: {
-        "duration_negative": f"{to_number('duration')} < 0",
+        "duration_negative": f"{DURATION} < 0",
         "duration_imputed": f"{VALUE_RULES[CONTENT]['duration']} IS NULL",
         "release_date_null": f"{VALUE_RULES[CONTENT]['release_date']} IS NULL",
     },

@@ -20,6 +20,7 @@ STREAM_SOURCE = "kafka_stream"
 SHARED_FIELDS = ("user_id", "content_id", "timestamp")
 VIEW_FIELDS = ("event_id", "event_type", "watch_seconds")
 AD_FIELDS = ("ad_event_id", "campaign_id", "impression", "click")
+NUMBER_FIELDS = ("watch_seconds", "impression", "click")
 
 # Steps over whole JSON strings, so that it finds only a NaN that stands outside them.
 BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -35,7 +36,8 @@ def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """Add each message's typed fields and ``reason``, which is null unless it must be rejected.
 
     ``known`` holds the users, the titles and, if there are ads, the campaigns, each under the
-    name of its id. Their other columns are added to the messages that name them.
+    name of its id. Their other columns are added to the messages that name them. Only a rejected
+    message keeps its payload.
     """
     rows = _parse(messages)
     for id_column, members in known.items():
@@ -50,7 +52,8 @@ def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
              WHEN has_bad_number THEN 'bad_number' END
     """
     flags = ", ".join(["is_malformed", "has_bad_number", *(f"has_{name}" for name in known)])
-    return rows.selectExpr(f"* EXCEPT ({flags})", f"{reason} AS reason")
+    judged = rows.selectExpr(f"* EXCEPT ({flags})", f"{reason} AS reason")
+    return judged.selectExpr("* EXCEPT (payload)", "IF(reason IS NULL, NULL, payload) AS payload")
 
 
 def accepted(fact: Fact, judged: DataFrame) -> DataFrame:
@@ -75,37 +78,39 @@ def unseen_events(fact: Fact, judged: DataFrame, stored: DataFrame) -> DataFrame
 
 def _parse(messages: DataFrame) -> DataFrame:
     """Add the typed fields of both topics; a field that a message lacks or garbles is null."""
-    bad_number = f"""
-        IF({IS_VIEW}, {_is_garbled("watch_seconds")},
-           {_is_garbled("impression")} OR {_is_garbled("click")})
-    """
-    return (
+    texts = (
         messages.selectExpr("*", f"{_json_objects('payload')} AS objects")
         .selectExpr("* EXCEPT (objects)", "IF(size(objects) = 2, get(objects, 0), NULL) AS sent")
         .selectExpr(
-            "*",
+            "* EXCEPT (sent)",
+            "sent IS NULL AS is_malformed",
             f"IF({IS_VIEW}, sent.event_id, sent.ad_event_id) AS event_key",
             "sent.user_id",
             "sent.content_id",
             "sent.campaign_id",
             "sent.event_type",
-            f"{to_utc_time('sent.timestamp')} AS event_timestamp",
-            f"{to_hundredths(trimmed('sent.watch_seconds'))} AS watch_seconds",
-            f"{_zero_or_one('sent.impression')} AS impression",
-            f"{_zero_or_one('sent.click')} AS click",
-        )
-        .selectExpr(
-            "* EXCEPT (sent)", "sent IS NULL AS is_malformed", f"{bad_number} AS has_bad_number"
+            f"{to_utc_time('sent.timestamp')} AS sent_at",
+            *(f"{trimmed(f'sent.{name}')} AS sent_{name}" for name in NUMBER_FIELDS),
         )
     )
+    typed = texts.selectExpr(
+        "* EXCEPT (sent_at)",
+        "IF(year(sent_at) BETWEEN 1 AND 9999, sent_at, NULL) AS event_timestamp",
+        f"{to_hundredths('sent_watch_seconds')} AS watch_seconds",
+        f"{_zero_or_one('sent_impression')} AS impression",
+        f"{_zero_or_one('sent_click')} AS click",
+    )
+    seconds, impression, click = (
+        f"sent_{name} IS NOT NULL AND {name} IS NULL" for name in NUMBER_FIELDS
+    )
+    return typed.selectExpr(
+        f"* EXCEPT ({', '.join(f'sent_{name}' for name in NUMBER_FIELDS)})",
+        f"IF({IS_VIEW}, {seconds}, {impression} OR {click}) AS has_bad_number",
+    )
 
 
 def _zero_or_one(text: str) -> str:
-    return f"try_element_at(map(0D, 0, 1D, 1), {to_number(trimmed(text))})"
-
-
-def _is_garbled(field: str) -> str:
-    return f"(sent.{field} IS NOT NULL AND {field} IS NULL)"
+    return f"try_element_at(map(0D, 0, 1D, 1), {to_number(text)})"
 
 
 def _json_objects(payload: str) -> str:

@@ -1,7 +1,8 @@
 """Cutting view events into sessions.
 
 A shared account can hold a large part of all events, so no window here runs over a user's events.
-Events are first reduced per user and short time slot, and only the slots are ordered per user.
+Events are first reduced per user and short time slot, and only a bounded number of rows per slot
+are then ordered per user.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from watchmill.toolkit.scratch import materialize
 
 IDLE_MINUTES = 30
 SLOT_MINUTES = 60
+# So many of a slot's sessions, and its last, are numbered in the user's window; the rest by a join.
+LEADING_PIECES = 16
 
 
 def viewing_sessions(views: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
@@ -23,8 +26,10 @@ def viewing_sessions(views: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
     instant are ordered by ``event_id``.
     """
     pieces = materialize(_pieces(views, idle_minutes))
-    edges = _numbered_edges(pieces.where("piece_no = 1 OR ends_slot"), idle_minutes)
-    stitched = edges.groupBy("user_id", "session_no", "content_id").agg(
+    is_edge = f"piece_no <= {LEADING_PIECES} OR ends_slot"
+    edges, enclosed = pieces.where(is_edge), pieces.where(f"NOT ({is_edge})")
+    numbered = _numbered_edges(edges, idle_minutes)
+    stitched = numbered.groupBy("user_id", "session_no", "content_id").agg(
         *exprs(
             "min(started_at) AS started_at",
             "max(ended_at) AS ended_at",
@@ -33,16 +38,16 @@ def viewing_sessions(views: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
             "bool_or(completed) AS completed",
         )
     )
-    # A piece in the middle of its slot is a whole session, numbered back from the slot's last.
-    offsets = edges.where("piece_no > 2").selectExpr(
+    # A piece in the middle of a crowded slot is a whole session, counted back from the slot's last.
+    busy_users = enclosed.select("user_id").distinct()
+    crowded = _numbered_edges(edges.join(busy_users, "user_id", "left_semi"), idle_minutes)
+    offsets = crowded.where("ends_slot").selectExpr(
         "user_id", "slot", "session_no - piece_no AS sessions_before"
     )
-    enclosed = (
-        pieces.where("piece_no > 1 AND NOT ends_slot")
-        .join(offsets, ["user_id", "slot"])
-        .selectExpr("*", "sessions_before + piece_no AS session_no")
+    whole = enclosed.join(offsets, ["user_id", "slot"]).selectExpr(
+        "*", "sessions_before + piece_no AS session_no"
     )
-    return stitched.unionByName(enclosed.select(*stitched.columns))
+    return stitched.unionByName(whole.select(*stitched.columns))
 
 
 def _pieces(views: DataFrame, idle_minutes: int) -> DataFrame:
@@ -72,10 +77,10 @@ def _pieces(views: DataFrame, idle_minutes: int) -> DataFrame:
 
 
 def _numbered_edges(edges: DataFrame, idle_minutes: int) -> DataFrame:
-    """Add ``session_no`` to the first and last piece of each slot."""
+    """Add ``session_no`` to the leading pieces and the last piece of each slot."""
     in_order = "PARTITION BY user_id ORDER BY slot, piece_no"
     continues = _continues("started_at", "ended_at", in_order, idle_minutes)
-    started = f"IF(piece_no > 1, piece_no - 1, IF({continues}, 0, 1))"
+    started = f"IF(piece_no > 1, piece_no - lag(piece_no) OVER ({in_order}), IF({continues}, 0, 1))"
     return edges.selectExpr("*", f"{started} AS started").selectExpr(
         "*", f"sum(started) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS session_no"
     )
@@ -126,7 +131,7 @@ def join_visits(visit_titles: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Da
     )
     by_slot = "PARTITION BY user_id ORDER BY slot"
     busy_until = f"max(closed_at) OVER ({by_slot} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    continues = f"opened_at <= {busy_until} + INTERVAL {idle_minutes} MINUTES"
+    continues = f"opened_at <= {busy_until} + INTERVAL {idle_minutes:d} MINUTES"
     bounds = (
         slots.selectExpr("*", f"IF({continues}, NULL, opened_at) AS fresh_start")
         .selectExpr("*", f"max(fresh_start) OVER ({by_slot}) AS started_at")

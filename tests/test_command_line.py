@@ -42,14 +42,18 @@ def streamed(watchmill, built, sample, tmp_path_factory) -> Path:
     store = shutil.copytree(built, tmp_path_factory.mktemp("streamed") / "store")
     inbox, progress = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("progress")
     shutil.copy(f"{sample}/stream_messages.parquet", inbox)
-    watchmill(store, "stream", "--inbox", inbox, "--checkpoint", progress, "--drain")
+    options = ("--drain", "--live-tables")
+    watchmill(store, "stream", "--inbox", inbox, "--checkpoint", progress, *options)
     return store
 
 
 @pytest.mark.parametrize(
     ("report", "statement"),
     [
+        ("content_performance", "mart_content_performance"),
         ("content_scorecard", "content_scorecard"),
+        ("exposure_share", "exposure_share"),
+        ("engagement_segments", "engagement_segments"),
         ("content_daily_trend", "content_daily_trend"),
         ("recommendation_signals", "recommendation_signals"),
         ("subscriber_profile", "subscriber_360"),
@@ -70,6 +74,10 @@ def test_live_reports_see_streamed_events(watchmill, streamed, sample, report):
     assert_same_rows(watchmill(streamed, "report", report, "--now", NOW), expected(sample, report))
 
 
+def test_live_tables_can_be_read(watchmill, streamed, sample):
+    assert_same_rows(watchmill(streamed, "live", "sessions"), expected(sample, "stream_sessions"))
+
+
 def test_reports_narrow_to_one_title_or_genre(watchmill, built, sample):
     title = expected(sample, "content_scorecard")[3]
     one = watchmill(built, "report", "content_scorecard", "--content-id", title["content_id"])

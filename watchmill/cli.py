@@ -40,6 +40,13 @@ REPORT_OPTIONS = {
     "window_minutes": int,
     "history_days": int,
 }
+LIVE_TABLES = {
+    "audience": live_tables.read_audience,
+    "sessions": live_tables.read_visits,
+    "watch_time": live_tables.read_day_watch_time,
+    "progress": monitors.read_progress,
+    "volume": monitors.read_volume,
+}
 SHOWN_ROWS = 100
 
 
@@ -118,6 +125,11 @@ def report(store: Store, arguments: Arguments) -> DataFrame:
     return build(**options)
 
 
+def live(store: Store, arguments: Arguments) -> DataFrame:
+    """Read one of the tables that the stream keeps with --live-tables."""
+    return LIVE_TABLES[arguments.name](store)
+
+
 def read(store: Store, arguments: Arguments) -> DataFrame:
     """Read a stored table."""
     return store.read(arguments.table)
@@ -166,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options_of(replay_dead_letters)
     options_of(merge_histories, reads_landing=True)
+    options_of(live).add_argument("name", choices=LIVE_TABLES)
     options_of(acknowledge).add_argument("requests")
 
     options = options_of(lookback)

@@ -26,7 +26,7 @@ def check_health(
     report, _ = run_together(
         store.spark,
         lambda: store.replace("health_report", checks),
-        lambda: store.replace("table_sizes", sizes.coalesce(1)),
+        lambda: store.replace("table_sizes", sizes),
     )
     logger.info("health of %s: %s", store.root, health_checks.summary(report).first().asDict())
     return report

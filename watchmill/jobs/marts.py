@@ -1,6 +1,6 @@
 """Building the KPI marts from the stored warehouse, and testing them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -52,7 +52,7 @@ def register_staging_views(store: Store) -> None:
 
 
 def build_marts(
-    store: Store, names: Iterable[str] = catalog.MARTS, cpm_usd: Decimal = ASSUMED_CPM_USD
+    store: Store, names: Collection[str] = catalog.MARTS, cpm_usd: Decimal = ASSUMED_CPM_USD
 ) -> None:
     """Replace the named marts. Retention comes last, as it reads the stored daily engagement."""
     plans = _mart_plans(store, cpm_usd)

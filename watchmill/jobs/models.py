@@ -52,13 +52,12 @@ def score_churn(store: Store) -> DataFrame:
     """
     subscribers = materialize(stratified_split(read_churn_features(store)))
     model = churn.fit(subscribers.where("NOT is_test"))
-    scored = churn.score(subscribers, model)
-    scores, *_ = run_together(
+    scores, _ = run_together(
         store.spark,
-        lambda: store_scores(store, scored),
-        lambda: store_evaluation(store, scored),
+        lambda: store_scores(store, churn.score(subscribers, model)),
         lambda: store.replace("churn_model", model),
     )
+    store_evaluation(store, scores)
     return scores
 
 
@@ -81,6 +80,6 @@ def validate_out_of_time(store: Store, earlier: DataFrame, current: DataFrame) -
     model = store.replace("churn_model", churn.fit(earlier))
     marked = current.join(earlier.selectExpr("user_id", "true AS was_seen"), "user_id", "left")
     users = marked.selectExpr("* EXCEPT (was_seen)", "was_seen IS NULL AS is_new")
-    scored = churn.score(users, model)
+    scored = materialize(churn.score(users, model))
     store_evaluation(store, scored, held_out="is_new")
     return scored

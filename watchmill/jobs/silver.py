@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
-from watchmill.functions.sql import exprs, literal
+from watchmill.functions.sql import exprs
 from watchmill.operators.cleaning import flag_orphans, typed_rows, with_source_file
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import PARENTS, SOURCES, Source
 from watchmill.sources.store import Store
-from watchmill.toolkit.frames import single_row, union_all
+from watchmill.toolkit.frames import listed_rows
 from watchmill.toolkit.session import run_for_each, run_together
 
 
@@ -22,10 +22,10 @@ def clean_sources(landing: Landing, store: Store) -> DataFrame:
     children = [source for source in SOURCES if source.foreign_keys]
     counts = run_for_each(store.spark, write, PARENTS.values())
     counts += run_for_each(store.spark, write, children)
-    return store.replace("cleaning_report", union_all(counts).coalesce(1))
+    return store.replace("cleaning_report", listed_rows(store.spark, counts))
 
 
-def _write_and_count(landing: Landing, store: Store, source: Source) -> DataFrame:
+def _write_and_count(landing: Landing, store: Store, source: Source) -> dict:
     """Write one silver table, and return its row of the report.
 
     The rules are counted by the stage that writes, so no line is cleaned twice, and a task that
@@ -52,6 +52,4 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> DataFram
         store.spark, lines.count, lambda: store.replace(source.name, kept).count()
     )
     counts = dict(observation.get, raw_rows=raw_rows, clean_rows=clean_rows)
-    counts["duplicate_rows"] = raw_rows - counts.pop("first_lines")
-    figures = {name: f"{count}L" for name, count in counts.items()}
-    return single_row(store.spark, table_name=literal(source.name), **figures)
+    return counts | {"table_name": source.name, "duplicate_rows": raw_rows - counts["first_lines"]}

@@ -7,14 +7,13 @@ other, and scoring with it is plain SQL.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, Row
 
 from watchmill.functions.sql import literal
 from watchmill.models.churn_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from watchmill.toolkit.frames import with_overall
+from watchmill.toolkit.frames import listed_rows, with_overall
 from watchmill.toolkit.session import run_together
 
 MODEL_VERSION = "churn_logreg_v1"
@@ -45,8 +44,9 @@ def fit(training: DataFrame) -> DataFrame:
     It minimises the summed log loss, with both classes weighing the same, plus half the summed
     squared coefficients. Numbers are standardised first. ``training`` is read several times.
     """
+    spark = training.sparkSession
     totals, categories = run_together(
-        training.sparkSession, lambda: _totals(training), lambda: _category_terms(training)
+        spark, lambda: _totals(training), lambda: _category_terms(training)
     )
     if not 0 < totals.churners < totals.users:
         raise UntrainableError("the training users must include both churners and others")
@@ -61,9 +61,8 @@ def fit(training: DataFrame) -> DataFrame:
         maxIter=MAX_ITERATIONS,
     ).fit(_examples(training, totals, numbers, categories))
     terms = [_Term("intercept", totals.users), *numbers, *categories]
-    coefficients = pa.array([fitted.intercept, *fitted.coefficients.toArray()])
-    table = pa.Table.from_pylist([asdict(term) for term in terms])
-    model = training.sparkSession.createDataFrame(table.append_column("coefficient", coefficients))
+    weights = zip(terms, [fitted.intercept, *fitted.coefficients.toArray()], strict=True)
+    model = listed_rows(spark, (asdict(term) | {"coefficient": weight} for term, weight in weights))
     return model.selectExpr("feature", "category", "coefficient", "center", "spread", "user_count")
 
 

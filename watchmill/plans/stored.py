@@ -5,8 +5,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import utc_now
-from watchmill.models import anomalies, forecasting
-from watchmill.operators import alerts, health_checks
+from watchmill.models import forecasting
+from watchmill.models.anomalies import DETECTORS, as_one_list
+from watchmill.operators import health_checks
+from watchmill.operators.alerts import pending_notifications
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
 from watchmill.operators.marts import daily_watch_time, lifetime_engagement, with_day
 from watchmill.operators.star import (
@@ -67,6 +69,9 @@ class Reports:
         shown = ("kind", "event_key", "event_timestamp", "user_id", "content_id", "detail")
         return named.select("feed_position", *shown).orderBy("feed_position")
 
+    def content_performance(self, content_id: str | None = None) -> DataFrame:
+        return matching(self._read("mart_content_performance"), content_id=content_id)
+
     def content_scorecard(self, content_id: str | None = None) -> DataFrame:
         return matching(content.scorecard(self._views(), viewer="user_key"), content_id=content_id)
 
@@ -86,6 +91,9 @@ class Reports:
             viewer="user_key",
         )
 
+    def exposure_share(self) -> DataFrame:
+        return content.exposure_share(self._views())
+
     def subscriber_profile(self, user_id: str | None = None) -> DataFrame:
         return subscribers.profiles(
             self._users(user_id),
@@ -111,12 +119,17 @@ class Reports:
     def churn_risk(
         self, tier: str | None = None, limit: int = subscribers.PAGE_SIZE, offset: int = 0
     ) -> DataFrame:
-        users, scores = self._read("dim_user"), self._read("churn_risk_scores")
-        listed = subscribers.churn_risk_list(users, scores, tier, limit, offset)
+        scores = self._read("churn_risk_scores").drop("churn", "is_test", "probability")
+        listed = subscribers.churn_risk_list(self._users(), scores, tier, limit, offset)
         return listed.orderBy("list_position")
 
-    def campaigns(self) -> DataFrame:
-        return business.campaign_summary(self._read("mart_ad_performance")).orderBy("list_position")
+    def engagement_segments(self) -> DataFrame:
+        return subscribers.segments(self._users(), self._read("mart_engagement_daily"))
+
+    def campaigns(self, limit: int | None = None) -> DataFrame:
+        listed = business.campaign_summary(self._read("mart_ad_performance"))
+        in_order = listed.orderBy("list_position")
+        return in_order if limit is None else in_order.limit(limit)
 
     def dashboard_kpis(self) -> DataFrame:
         marts = {name: self._read(name) for name in catalog.MARTS}
@@ -127,7 +140,7 @@ class Reports:
         return business.charts(self._read("mart_watch_time"), self._read("mart_subscriber_growth"))
 
     def anomalies(self) -> DataFrame:
-        return anomalies.as_one_list(self._findings())
+        return as_one_list(self._findings())
 
     def forecast(self, history_days: int = forecasting.HISTORY_DAYS) -> DataFrame:
         days = daily_watch_time(self._read("mart_watch_time"))
@@ -150,7 +163,7 @@ class Reports:
         return operations.alerts_list(stored, status, alert_type, severity, limit, offset)
 
     def pending_notifications(self) -> DataFrame:
-        return alerts.pending_notifications(self._read("alerts"))
+        return pending_notifications(self._read("alerts"))
 
     def data_quality(self, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         return health_checks.report(self._read, read_run_log(self._store), self._time(), limits)
@@ -180,4 +193,4 @@ class Reports:
         return read_fact(self._store, FACT_VIEW, DIM_CONTENT)
 
     def _findings(self) -> dict[str, DataFrame]:
-        return {name: self._read(name) for name in anomalies.DETECTORS}
+        return {name: self._read(name) for name in DETECTORS}

@@ -35,7 +35,7 @@ def churn_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
         lambda: store.replace("mart_engagement_daily", landed.engagement_daily),
         lambda: warehouse.load_landed(landed.landing, store, [FACT_SUBSCRIPTION]),
     )
-    return models.score_churn(store).drop("features_used", "computed_at")
+    return models.score_churn(store).drop("probability", "features_used", "computed_at")
 
 
 def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,8 @@ def churn_risk_list(
 ) -> DataFrame:
     """One page of the subscribers most likely to leave, with their profiles."""
     landed = Landed.at(spark, folder)
-    return subscribers.churn_risk_list(landed.users, landed.churn_scores, tier, limit, offset)
+    scores = landed.churn_scores.select("user_id", "churn_probability", "risk_tier")
+    return subscribers.churn_risk_list(landed.users, scores, tier, limit, offset)
 
 
 def subscriber_health(spark: SparkSession, folder: str) -> DataFrame:

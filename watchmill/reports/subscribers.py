@@ -78,11 +78,11 @@ def churn_risk_list(
     limit: int = PAGE_SIZE,
     offset: int = 0,
 ) -> DataFrame:
-    """One page of the subscribers most likely to churn. Only that page is joined to profiles."""
-    in_tier = matching(scores, risk_tier=tier).select("user_id", "churn_probability", "risk_tier")
+    """One page of the subscribers most likely to churn, with their profile and ``scores`` row."""
+    in_tier = matching(scores, risk_tier=tier)
     listed = page(in_tier, [F.desc("churn_probability"), "user_id"], limit, offset)
     return listed.join(users, "user_id").selectExpr(
-        "list_position", "user_id", *PROFILE, "churn_probability", "risk_tier", "total_matches"
+        "list_position", "user_id", *PROFILE, *scores.drop("user_id").columns, "total_matches"
     )
 
 

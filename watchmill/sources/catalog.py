@@ -171,10 +171,11 @@ MODELS = {
         stamp="computed_at",
     ),
     "churn_risk_scores": TableSpec(
-        """user_id STRING, churn INT, is_test BOOLEAN, churn_probability DOUBLE, risk_tier STRING,
-        model_version STRING, features_used STRUCT<total_watch_seconds: DECIMAL(20,2),
-        session_count: BIGINT, avg_completion_rate: DOUBLE, days_since_last_active: INT,
-        plan: STRING, region: STRING, device: STRING>""",
+        """user_id STRING, churn INT, is_test BOOLEAN, probability DOUBLE, churn_probability DOUBLE,
+        risk_tier STRING, model_version STRING,
+        features_used STRUCT<total_watch_seconds: DECIMAL(20,2), session_count: BIGINT,
+            avg_completion_rate: DOUBLE, days_since_last_active: INT, plan: STRING, region: STRING,
+            device: STRING>""",
         stamp="computed_at",
     ),
     "engagement_drops": TableSpec(

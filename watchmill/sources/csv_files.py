@@ -4,11 +4,11 @@ Quoted values may hold line breaks, so a file can't be split between tasks: deli
 as a folder of many files.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import Source
+from watchmill.toolkit.frames import listed_rows
 
 # RFC 4180 quoting, with nothing trimmed in either direction.
 CSV_DIALECT = {
@@ -53,7 +53,7 @@ class DeliveredCsvLanding(Landing):
     def raw(self, source: Source) -> DataFrame:
         files = self.spark.read.csv(f"{self.folder}/{source.file_name}", **READ_OPTIONS)
         paths = sorted(files.inputFiles())
-        numbers = pa.table({"file": paths, "file_no": range(len(paths))})
+        numbers = ({"file": path, "file_no": number} for number, path in enumerate(paths))
         modified = "unix_seconds(_metadata.file_modification_time)"
         lines = files.withColumnsRenamed(HEADER_ALIASES).selectExpr(
             "input_file_name() AS file",
@@ -61,6 +61,6 @@ class DeliveredCsvLanding(Landing):
             f"date_from_unix_date(int({modified} DIV 86400)) AS landed_on",
             *source.columns,
         )
-        return lines.join(self.spark.createDataFrame(numbers), "file").selectExpr(
+        return lines.join(listed_rows(self.spark, numbers), "file").selectExpr(
             f"file_no * {LINES_PER_FILE} + place AS line_no", "landed_on", *source.columns
         )

@@ -11,7 +11,7 @@ from watchmill.toolkit.files import Folder
 from watchmill.toolkit.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
-MIN_MESSAGES_PER_FILE = 8000
+MIN_MESSAGES_PER_FILE = 4000
 MAX_KAFKA_PARTITIONS = 2**15
 
 

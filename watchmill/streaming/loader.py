@@ -23,7 +23,10 @@ from watchmill.toolkit.session import run_for_each
 
 @dataclass(frozen=True)
 class Batch:
-    """Judged messages, and the bounds that let a step skip stored rows which they can't touch."""
+    """Judged messages, and the bounds that let a step skip stored rows which they can't touch.
+
+    ``first_event_at`` is None if every message was rejected.
+    """
 
     store: Store
     messages: DataFrame
@@ -99,7 +102,8 @@ class Loader:
     """Judges each batch against the dimensions of ``facts``, and hands it to two waves of steps.
 
     ``writers`` store the batch; ``followers`` run once they have. The dimensions are read anew for
-    every batch, so the stream sees the users and titles that a refresh adds while it runs.
+    every batch, so the stream sees the users and titles that a refresh adds while it runs. Without
+    the ad fact no campaign is known, and every ad counts as rejected.
     """
 
     store: Store

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.functions.sql import literal, named
@@ -25,6 +26,11 @@ def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
     return rows.where(" AND ".join(tests)) if tests else rows
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A few rows as a frame. Sent through Arrow, it has a known size and needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that it drops out of joins."""
     return single_row(spark, typed=f"CAST(NULL AS STRUCT<{schema}>)").selectExpr("typed.*").limit(0)

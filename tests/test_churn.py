@@ -2,45 +2,21 @@ from collections import Counter
 from decimal import Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from tests.support import by_key, column, expected
+from tests.exact_churn import exact_probabilities
+from tests.support import by_key, column
 from watchmill.jobs import models
 from watchmill.models import churn, evaluation
-from watchmill.models.churn_features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, stratified_split
+from watchmill.models.churn_features import stratified_split
 from watchmill.plans.landed import Landed
-from watchmill.queries import churn as queries
-from watchmill.queries.defaults import FIRST_RUN
 from watchmill.reports import subscribers
-from watchmill.sources.landing import Landing
 
 FEATURES = """user_id STRING, total_watch_seconds DECIMAL(20,2), session_count BIGINT,
     avg_completion_rate DOUBLE, days_since_last_active INT, plan STRING, region STRING,
     device STRING, churn INT"""
 
 
-def exact_probabilities(training: pd.DataFrame, users: pd.DataFrame) -> np.ndarray:
-    """The scores of the true optimum, found by Newton's method."""
-    numbers = training[list(NUMERIC_FEATURES)].astype(float)
-    center, spread = numbers.mean(), numbers.std(ddof=0).where(numbers.nunique() > 1, 1)
-
-    def encoded(rows: pd.DataFrame) -> np.ndarray:
-        scaled = (rows[list(NUMERIC_FEATURES)].astype(float) - center) / spread
-        flags = [rows[name] == v for name in CATEGORICAL_FEATURES for v in training[name].unique()]
-        return np.column_stack([np.ones(len(rows)), scaled, *flags])
-
-    x, y = encoded(training), training.churn.to_numpy()
-    weight = len(y) / (2 * np.bincount(y)[y])
-    penalty = np.diag([0.0] + [1.0] * (x.shape[1] - 1))
-    beta = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ beta))
-        curvature = x.T @ (x * (weight * p * (1 - p))[:, None]) + penalty
-        beta -= np.linalg.solve(curvature, x.T @ (weight * (p - y)) + penalty @ beta)
-    return 1 / (1 + np.exp(-encoded(users) @ beta))
-
-
 @pytest.fixture(scope="module")
 def features(frame):
     """Subscribers who leave after inactivity, with a constant number and odd categories."""
@@ -97,30 +73,6 @@ def test_one_class_gives_no_model_and_stores_nothing(features, store):
     assert not store.table("churn_model").exists and not store.table("churn_risk_scores").exists
 
 
-def test_stored_scores_come_from_the_training_users_alone(spark, sample):
-    scores = queries.churn_risk_scores(spark, sample).toPandas()
-    users = pd.DataFrame(expected(sample, "churn_features")).merge(scores, how="outer")
-    optimum = exact_probabilities(users[~users.is_test], users)
-    assert users.churn_probability.to_numpy() == pytest.approx(optimum, abs=1e-3)
-    assert len(queries.churn_split(spark, sample).toPandas().merge(scores)) == len(scores)
-
-    listed = queries.churn_risk_list(spark, sample, limit=5, offset=2).orderBy("list_position")
-    high = scores[scores.risk_tier == "high"].sort_values("user_id")
-    riskiest = high.sort_values("churn_probability", ascending=False, kind="stable")[2:7]
-    assert listed.select("user_id", "churn_probability", "total_matches").collect() == [
-        (row.user_id, row.churn_probability, len(high)) for row in riskiest.itertuples()
-    ]
-
-
-def test_no_later_line_reaches_the_out_of_time_model(spark, sample):
-    earlier = Landed(Landing(spark, sample).before(FIRST_RUN)).churn_features.toPandas()
-    scores = queries.churn_out_of_time(spark, sample).toPandas()
-    users = pd.DataFrame(expected(sample, "churn_features")).merge(scores, how="outer")
-    assert list(users.is_new) == list(~users.user_id.isin(earlier.user_id))
-    optimum = exact_probabilities(earlier, users)
-    assert users.churn_probability.to_numpy() == pytest.approx(optimum, abs=1e-3)
-
-
 @pytest.fixture(scope="module")
 def scored(frame):
     chance = np.random.default_rng(7)

@@ -1,6 +1,6 @@
 """Building the KPI marts from the stored warehouse, and testing them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -54,11 +54,15 @@ def register_staging_views(store: Store) -> None:
 def build_marts(
     store: Store, names: Collection[str] = catalog.MARTS, cpm_usd: Decimal = ASSUMED_CPM_USD
 ) -> None:
-    """Replace the named marts. Retention comes last, as it reads the stored daily engagement."""
+    """Replace the named marts. Retention is built from the stored daily engagement, after it."""
     plans = _mart_plans(store, cpm_usd)
-    first = [name for name in names if name != "mart_retention"]
-    for wave in (first, [name for name in names if name not in first]):
-        run_for_each(store.spark, lambda name: store.replace(name, plans[name]()), wave)
+
+    def build(chain: Sequence[str]) -> None:
+        for name in chain:
+            store.replace(name, plans[name]())
+
+    in_turn = [name for name in ("mart_engagement_daily", "mart_retention") if name in names]
+    run_for_each(store.spark, build, [in_turn, *([name] for name in names if name not in in_turn)])
     register_staging_views(store)
 
 

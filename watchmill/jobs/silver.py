@@ -49,7 +49,7 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> dict:
     )
     kept = with_source_file(source, first_lines.where(f"{has_parents} AND {has_time}"))
     raw_rows, clean_rows = run_together(
-        store.spark, lines.count, lambda: store.replace(source.name, kept).count()
+        store.spark, landing.visible(source).count, lambda: store.replace(source.name, kept).count()
     )
     counts = dict(observation.get, raw_rows=raw_rows, clean_rows=clean_rows)
     return counts | {"table_name": source.name, "duplicate_rows": raw_rows - counts["first_lines"]}

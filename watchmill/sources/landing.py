@@ -33,13 +33,15 @@ class Landing:
         """All lines of a source, untouched."""
         return self._read(source.raw_name, source.landed_schema)
 
+    def visible(self, source: Source) -> DataFrame:
+        """The lines of a source that landed in time, untouched."""
+        if self.landed_before is None:
+            return self.raw(source)
+        return self.raw(source).where(f"landed_on < {literal(self.landed_before)}")
+
     def lines(self, source: Source) -> DataFrame:
         """The visible lines of a source, with missing-value tokens turned into nulls."""
-        lines = self.raw(source)
-        if source.time_column:
-            lines = self._spread(lines)
-        if self.landed_before:
-            lines = lines.where(f"landed_on < {literal(self.landed_before)}")
+        lines = self._spread(self.visible(source)) if source.time_column else self.visible(source)
         values = [f"{null_if_missing(column)} AS {column}" for column in source.columns]
         return lines.selectExpr("line_no", "landed_on", *values)
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when a later step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress well, so a partition's bytes understate how hot it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join events without sorting them when every partition of the dimension turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM's own case mapping is enough here, and ICU takes seconds to load on every executor.

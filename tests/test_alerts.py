@@ -13,8 +13,8 @@ FINDINGS = {
         (day(0), "total_watch_seconds", Decimal("1234566.50"), Decimal("7.50"), -4.0, "critical")
     ],
     "ad_anomalies": [("c%s", "ctr", day(1), Decimal("0.0625"), Decimal(0), 2.5, "warning")],
-    "churn_risk_scores": [(f"u{n:02}", 1, False, 0.665, "high") for n in range(25)]
-    + [("calm", 0, False, 0.1, "low")],
+    "churn_risk_scores": [(f"u{n:02}", 1, False, 0.665, 0.665, "high") for n in range(25)]
+    + [("calm", 0, False, 0.1, 0.1, "low")],
     "content_surges": [("t1", day(2), 1200, Decimal("2.50"), 9.0, "surge")],
 }
 

@@ -1,6 +1,8 @@
 """Small-file operations on any file system that Spark can read (HDFS, S3, local and so on)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,16 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder that goes away at the end of the block."""
+        path = self.create_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+            self._files.cancelDeleteOnExit(self._hadoop_path(path))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

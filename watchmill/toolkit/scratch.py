@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, _checkpoint_root(spark)).create_temporary("watchmill")
 
 
+def passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, but only for the length of a ``with`` block."""
+    return Folder(spark, _checkpoint_root(spark)).temporary("watchmill")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch table, for plans that read them several times."""
     spark = rows.sparkSession

@@ -9,17 +9,20 @@ thus costs about one comparison per member, and still no link between classes is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.sql import exprs
 from watchmill.llm.components import connected_components
 from watchmill.llm.prefix_index import build_prefix_index
+from watchmill.llm.shingles import PARITY_WORDS
 from watchmill.llm.tables import TEXT_BYTES, one_row_per_id
 from watchmill.llm.workspace import Workspace, lasting, workspace
 from watchmill.toolkit.ranking import first_per_key, splittable, top_per_key
 
-LEADING_SIGNATURES = 4
-FIRST_PIVOTS = 2
+TRIAL_SIGNATURES = 6
+FIRST_PIVOTS = 4
 PIVOT_GROWTH = 8
 # Spark limits the rows per key before a shuffle only for limits up to this one.
 MOST_PIVOTS = 1000
+TRAITS = ("doc_id", "size", "unshared", "parity")
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -57,16 +60,17 @@ def _link_texts(index: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The connected components of all similar pairs in a prefix index."""
     sets, signed = index.select("doc_id", "shingles"), index.drop("shingles", "digest")
 
-    # The first few signatures find most links, which closes most groups before they are stored.
-    leading = signed.withColumns(
-        {name: F.slice(name, 1, LEADING_SIGNATURES) for name in ("signatures", "reaches")}
+    # A few signatures from all over each prefix find most links, and so close most groups early.
+    stride = f"ceil(size(signatures) / {TRIAL_SIGNATURES})"
+    tried = f"explode(filter(reverse(signatures), (s, i) -> i % {stride} = 0)) AS signature"
+    members = work.store(
+        signed.selectExpr(*TRAITS, "doc_id AS class", tried, "size - unshared AS reach")
     )
-    members = work.store(_postings(leading.withColumn("class", F.col("doc_id"))))
     links = _similar(_candidates(_pivots(members, 1), members, percent), sets, percent)
     classes = connected_components(links, work)
 
     members, count = _postings(_with_class(signed, classes)), FIRST_PIVOTS
-    while not (members := _open_groups(members, work)).isEmpty():
+    while not (members := _open_groups(members, percent, work)).isEmpty():
         pivots = _pivots(members.where("NOT in_largest"), count)
         pairs = work.store(_candidates(pivots, members, percent))
         members = members.join(pivots, ["signature", "doc_id"], "left_anti").drop("in_largest")
@@ -84,23 +88,27 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _postings(signed: DataFrame) -> DataFrame:
     entries = "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
-    return signed.selectExpr("doc_id", "class", "size", "unshared", entries)
+    return signed.selectExpr(*TRAITS, "class", entries)
 
 
-def _open_groups(members: DataFrame, work: Workspace) -> DataFrame:
+def _open_groups(members: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The members of groups with several classes, and whether theirs is the largest of them.
 
-    The largest class needs no pivots, since the others' pivots meet all its members.
+    The largest class needs no pivots, since the others' pivots meet all its members. A member whose
+    reach is too short even for the group's smallest set is left out.
     """
-    sizes = members.groupBy("signature", "class").count()
-    groups = sizes.groupBy(*map(F.expr, splittable("signature"))).agg(
-        F.count("*").alias("classes"),
-        F.max_by("class", F.when(F.col("count") > 1, F.col("count"))).alias("largest"),
+    classes = members.groupBy("signature", "class").agg(*exprs("count(*) AS n", "min(size) AS size"))
+    groups = classes.groupBy(*exprs(*splittable("signature"))).agg(
+        *exprs(
+            "count(*) AS classes",
+            "IF(max(n) > 1, max(struct(n, class)).class, NULL) AS largest",
+            "min(size) AS least_size",
+        )
     )
-    # Stored, because a retried task could break a tie between equally large classes differently.
-    groups = work.store(groups.where("classes > 1").select("signature", "largest"))
-    joined = members.join(groups, "signature")
-    return work.store(joined.withColumn("in_largest", F.expr("class <=> largest")).drop("largest"))
+    groups = groups.where("classes > 1").select("signature", "largest", "least_size")
+    useful = f"reach * {100 + percent:d} >= (size + least_size) * {percent:d}"
+    joined = members.join(groups, "signature").where(useful)
+    return work.store(joined.selectExpr(*members.columns, "class <=> largest AS in_largest"))
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
@@ -109,11 +117,14 @@ def _pivots(members: DataFrame, count: int) -> DataFrame:
 
 
 def _candidates(pivots: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pivots and members of other classes whose reaches allow the overlap that they need."""
+    """Pivots and members of other classes whose reaches and bitmaps allow a link."""
     enough = f"least(p.reach, m.reach) * {100 + percent:d} >= (p.size + m.size) * {percent:d}"
+    flips = (f"bit_count(p.parity[{word}] ^ m.parity[{word}])" for word in range(PARITY_WORDS))
+    differences = " + ".join(["p.unshared", "m.unshared", *flips])
+    close = f"({differences}) * {100 + percent:d} <= (p.size + m.size) * {100 - percent:d}"
     pairs = pivots.alias("p").join(members.alias("m"), "signature")
     return (
-        pairs.where(f"p.class <> m.class AND {enough}")
+        pairs.where(f"p.class <> m.class AND {enough} AND {close}")
         .select("p.doc_id", "m.doc_id", "p.class", "m.class")
         .toDF("pivot_id", "member_id", "pivot_class", "member_class")
         .distinct()

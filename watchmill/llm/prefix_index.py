@@ -15,22 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from watchmill.llm.arrays import flat_bytes, runs, slices_by_size
-from watchmill.llm.shingles import prefix_signatures, shingle_sets
+from watchmill.llm.shingles import parity_bitmap, prefix_signatures, shingle_sets
 from watchmill.llm.workspace import Workspace
 
 CHUNK_BYTES = 4 << 20
 COUNTS_SCHEMA = "bucket long, chunk long, tokens binary, counts binary"
 INDEX_SCHEMA = """
     doc_id long, digest binary, size long, unshared long, shingles array<long>,
-    signatures array<long>, reaches array<long>
+    parity array<long>, signatures array<long>, reaches array<long>
 """
 
 
 def build_prefix_index(texts: DataFrame, words: int, percent: int, work: Workspace) -> DataFrame:
     """One row of ``INDEX_SCHEMA`` per row of ``texts`` (doc_id, digest, text).
 
-    ``unshared`` counts the shingles that no other text has. A text with too many of them can't be
-    similar to any, and gets neither shingles nor signatures.
+    ``unshared`` counts the shingles that no other text has, and ``parity`` sketches the rest. A text
+    with too many of its own can't be similar to any, and gets neither shingles nor signatures.
     """
     schema = "doc_id long, digest binary, text binary, chunk long"
     chunked = work.store(texts.select("doc_id", "digest", "text").mapInArrow(_in_chunks, schema))
@@ -92,7 +92,7 @@ def _signed(chunk: pa.Table, answers: pa.Table, words: int, percent: int, shift:
     order = np.argsort(recurring)
     counts = _unpacked(answers["counts"], np.int64)[0][order]
     recurring = np.append(recurring[order], np.uint64(2**64 - 1))
-    sizes, unshared, sets, signatures, reaches = [], [], [], [], []
+    sizes, unshared, sets, parities, signatures, reaches = [], [], [], [], [], []
     for shingles in shingle_sets(chunk["text"].combine_chunks(), words):
         tokens = shingles >> shift
         places = np.searchsorted(recurring, tokens)
@@ -101,12 +101,14 @@ def _signed(chunk: pa.Table, answers: pa.Table, words: int, percent: int, shift:
         sizes.append(len(tokens))
         unshared.append(len(tokens) - len(places))
         sets.append(shingles.view(np.int64) if signed else None)
+        parities.append(parity_bitmap(recurring[places]) if signed else None)
         signatures.append(np.fromiter(signed, np.int64))
         reaches.append(np.fromiter(signed.values(), np.int64))
-    lists = [pa.array(column, pa.list_(pa.int64())) for column in (sets, signatures, reaches)]
+    kind = pa.list_(pa.int64())
+    lists = [pa.array(column, kind) for column in (sets, parities, signatures, reaches)]
     return pa.table(
         [chunk["doc_id"], chunk["digest"], pa.array(sizes), pa.array(unshared), *lists],
-        ["doc_id", "digest", "size", "unshared", "shingles", "signatures", "reaches"],
+        ["doc_id", "digest", "size", "unshared", "shingles", "parity", "signatures", "reaches"],
     )
 
 

@@ -28,6 +28,7 @@ from watchmill.llm.arrays import (
 # The highest document counts of the tokens that sign alone and in pairs. All others sign in threes.
 CLASS_LIMITS = (32, 4096)
 TEXT_BYTES_PER_STEP = 1 << 18
+PARITY_WORDS = 4
 SIGNATURE_MASK = (1 << 63) - 1
 
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -52,6 +53,13 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield whole[: end - first]
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two sets differ in at least as many tokens as their bitmaps."""
+    bits = 64 * PARITY_WORDS
+    flips = np.bincount((tokens % bits).astype(np.int64), minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def prefix_signatures(tokens: np.ndarray, counts: np.ndarray, size: int, percent: int) -> dict:
     """The signatures of a set, each with its reach, rarest first.
 

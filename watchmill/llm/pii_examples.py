@@ -38,6 +38,7 @@ CASES = (
     ("phone", PHONES + BARE_NUMBERS, CUES["phone"]),
     (None, (*BARE_NUMBERS, "#" * 9, "## ### ###", "1#.###.###", "19##-20##", "### ### ###"), NO_CUE),
     (None, ("3##.###.4##.###", "#.##.9##.####", "# ## ## ### #", "978-#-###-#####-#"), NO_CUE),
+    (None, tuple(" ".join("#" * count) for count in (7, 10, 12, 15, 26)), NO_CUE),
     (None, BARE_NUMBERS + DATES + DIGESTS, HARMLESS_CUES),
     ("national_id", ("###-##-####",), NO_CUE),
     ("national_id", ("###-##-####", "### ## ####", "#" * 9), CUES["national_id"]),

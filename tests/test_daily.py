@@ -34,10 +34,11 @@ def test_failed_tests_block_models_and_alerts_and_a_resumed_run_skips_what_finis
         rehearsal.run(load=1, tests=3)
     assert rehearsal.calls == {"prepare": 1, "clean": 1, "load": 2, "marts": 1, "tests": 3}
     attempts = store.read("run_log").where("task_id = 'tests'").orderBy("log_id").collect()
-    assert [(row.attempt, row.status, len(row.message)) for row in attempts] == [
-        (1, "retry", 1000),
-        (2, "retry", 1000),
-        (3, "failed", 1000),
+    whole = "RuntimeError: " + "it's broken " * 200
+    assert [(row.attempt, row.status, row.message) for row in attempts] == [
+        (1, "retry", whole),
+        (2, "retry", whole),
+        (3, "failed", whole),
     ]
 
     rehearsal.calls.clear()

@@ -11,7 +11,6 @@ from watchmill.sources.store import Store
 from watchmill.toolkit.frames import matching, single_row, with_overall
 
 SCHEDULE = "daily_batch"
-MAX_MESSAGE_LENGTH = 1000
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ class RunLog:
         """Log an attempt. A log that can't be written never fails the task."""
         try:
             with self._writing:
-                self._append(task_id, attempt, status, message[:MAX_MESSAGE_LENGTH])
+                self._append(task_id, attempt, status, message)
         except Exception:
             logger.exception("could not log attempt %d of %s as %s", attempt, task_id, status)
 

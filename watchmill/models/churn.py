@@ -17,12 +17,11 @@ from watchmill.toolkit.frames import listed_rows, with_overall
 from watchmill.toolkit.session import run_together
 
 MODEL_VERSION = "churn_logreg_v1"
+RISK_TIERS = ("low", "medium", "high")
 LOW_RISK_UP_TO = 0.33
 MEDIUM_RISK_UP_TO = 0.66
 
 MAX_ITERATIONS = 1000
-# Every task holds all coefficients while fitting, so their number needs a bound.
-MAX_CATEGORIES = 1_000_000
 
 
 class UntrainableError(ValueError):
@@ -112,10 +111,9 @@ def _totals(users: DataFrame) -> Row:
 
 
 def _category_terms(users: DataFrame) -> list[_Term]:
+    """One term per distinct value: as many as the coefficients that the optimiser holds."""
     values = users.unpivot([], list(CATEGORICAL_FEATURES), "feature", "category")
-    counts = values.groupBy("feature", "category").count().take(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise UntrainableError(f"plan, region and device hold over {MAX_CATEGORIES} values")
+    counts = values.groupBy("feature", "category").count().collect()
     return [_Term(feature, count, category) for feature, category, count in sorted(counts)]
 
 

@@ -3,6 +3,7 @@
 Streamed values are stored as sent: none of the cleaning rules of the file sources applies.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ NUMBER_FIELDS = ("watch_seconds", "impression", "click")
 
 # Steps over whole JSON strings, so that it finds only a NaN that stands outside them.
 BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# No sender can know this, so no payload can pass off its own end as the one that is appended.
+END_MARK = uuid.uuid4().hex
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -39,7 +42,11 @@ def judge(messages: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     name of its id. Their other columns are added to the messages that name them. Only a rejected
     message keeps its payload.
     """
-    rows = _parse(messages)
+    return judge_parsed(parse(messages), known)
+
+
+def judge_parsed(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """``judge`` for messages that have been through ``parse``."""
     for id_column, members in known.items():
         rows = rows.join(members.selectExpr("*", f"true AS has_{id_column}"), id_column, "left")
     has_campaign = "has_campaign_id" if "campaign_id" in known else "false"
@@ -76,11 +83,12 @@ def unseen_events(fact: Fact, judged: DataFrame, stored: DataFrame) -> DataFrame
     return first_per_key(candidates, [key], "msg_no").join(repeats, key, "left_anti")
 
 
-def _parse(messages: DataFrame) -> DataFrame:
+def parse(messages: DataFrame) -> DataFrame:
     """Add the typed fields of both topics; a field that a message lacks or garbles is null."""
+    is_one_object = f"size(objects) = 2 AND get(objects, 1).user_id = '{END_MARK}'"
     texts = (
         messages.selectExpr("*", f"{_json_objects('payload')} AS objects")
-        .selectExpr("* EXCEPT (objects)", "IF(size(objects) = 2, get(objects, 0), NULL) AS sent")
+        .selectExpr("* EXCEPT (objects)", f"IF({is_one_object}, get(objects, 0), NULL) AS sent")
         .selectExpr(
             "* EXCEPT (sent)",
             "sent IS NULL AS is_malformed",
@@ -114,7 +122,7 @@ def _zero_or_one(text: str) -> str:
 
 
 def _json_objects(payload: str) -> str:
-    """A payload's JSON objects and an empty one, with fields as text and a bare NaN as null.
+    """A payload's JSON objects and a marked one, with fields as text and a bare NaN as null.
 
     Spark's parser ignores whatever follows the first value. As the start of a list, the payload
     has to be read to its end.
@@ -122,4 +130,5 @@ def _json_objects(payload: str) -> str:
     without_nan = f"regexp_replace({payload}, {literal(BARE_NAN)}, '$1null')"
     text = f"IF(contains({payload}, 'NaN'), {without_nan}, {payload})"
     fields = ", ".join(f"{name}: STRING" for name in SHARED_FIELDS + VIEW_FIELDS + AD_FIELDS)
-    return f"from_json(concat('[', {text}, ',{{}}]'), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"
+    end = literal(f',{{"user_id": "{END_MARK}"}}]')
+    return f"from_json(concat('[', {text}, {end}), 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})"

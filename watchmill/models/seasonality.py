@@ -71,12 +71,13 @@ def seasonal_forecast(
 def monitored_series(title_days: DataFrame, ad_mart: DataFrame) -> DataFrame:
     """Total watch time, each title's views and each campaign's two rates, as one long table.
 
-    ``trials`` is the number of events behind a rate, and null for the other metrics.
+    ``trials`` is the number of events behind a rate, and null for the other metrics. Those count
+    as 0 on the days without views between a series' first and last; a rate has no value then.
     """
     watch_time = title_days.groupBy("full_date").sum("watch_seconds").toDF("full_date", "seconds")
     rates = """stack(2, 'ctr', ctr, impressions, 'ad_fill_rate', ad_fill_rate, ad_opportunities)
         AS (metric, value, trials)"""
-    series = [
+    amounts = [
         watch_time.selectExpr(
             "'watch_time' AS series",
             "'all' AS entity",
@@ -91,9 +92,19 @@ def monitored_series(title_days: DataFrame, ad_mart: DataFrame) -> DataFrame:
             "full_date",
             "double(view_count) AS value",
         ),
-        ad_mart.selectExpr("'ad' AS series", "campaign_id AS entity", "full_date", rates),
     ]
-    return union_all(series).where("value IS NOT NULL")
+    next_day = "lead(full_date) OVER (PARTITION BY series, entity, metric ORDER BY full_date)"
+    filled = (
+        union_all(amounts)
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"coalesce(datediff({next_day}, full_date) - 1, 0) AS empty_days")
+        .selectExpr("* EXCEPT (empty_days)", "explode(sequence(0, empty_days)) AS later")
+        .selectExpr(
+            "series", "entity", "metric", "full_date + later AS full_date", "IF(later = 0, value, 0) AS value"
+        )
+    )
+    campaigns = ad_mart.selectExpr("'ad' AS series", "campaign_id AS entity", "full_date", rates)
+    return union_all([filled, campaigns.where("value IS NOT NULL")])
 
 
 def seasonal_anomalies(series: DataFrame, min_days: int = MIN_SERIES_DAYS) -> DataFrame:

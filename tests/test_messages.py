@@ -23,6 +23,7 @@ def test_anything_but_one_json_object_is_malformed(judge):
     # Deliberately corrupted payloads.
     payloads = [None, "", "null", "17", '"text"', "[]", f"[{good}]", good[:-1], good[:30]]
     payloads += [f"{good} x", f"{good},{good}", f"{good}]", good.replace('"', "'")]
+    payloads += [good + ",{}]", good + ",null] junk", f"{good},{good}]"]
     judged = judge([(n, "views", None, payload, START) for n, payload in enumerate(payloads)])
     assert column(judged, "reason", "msg_no") == ["malformed"] * len(payloads)
 
@@ -74,5 +75,5 @@ def test_kafka_records_get_distinct_numbers_that_keep_a_partitions_order(frame):
     rows = feeds.kafka_messages(records, "tv.views").collect()
 
     assert len({row.msg_no for row in rows}) == 4 and rows[0].msg_no < rows[1].msg_no
-    assert rows[0][1:] == ("views", "k", "{é}", arrival.replace(tzinfo=None))
+    assert rows[0][1:] == ("views", "k", "{é}", arrival.replace(tzinfo=None), 0)
     assert rows[3].topic == "ads"

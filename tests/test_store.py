@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.support import column, day
 from watchmill.sources import catalog
 from watchmill.sources.catalog import TableSpec
-from watchmill.sources.store import ConcurrentWriteError, Table
+from watchmill.sources.store import Table
 
 SCHEMA = "name STRING, full_date DATE, amount BIGINT"
 SPEC = TableSpec(SCHEMA, key=("name", "full_date"), dated_by="full_date", upserted=True)
@@ -65,7 +65,7 @@ def test_upserts_update_insert_and_remove_and_survive_compaction(opened, frame):
 def test_a_writer_that_was_overtaken_is_refused(opened, frame):
     slow, fast = opened(), opened()
     fast.insert_unseen(frame(SCHEMA, [("a", day(0), 1)]))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         slow.insert_unseen(frame(SCHEMA, [("a", day(0), 2)]))
     assert column(opened().read(), "amount") == [1]
 
@@ -73,3 +73,19 @@ def test_a_writer_that_was_overtaken_is_refused(opened, frame):
 def test_rows_that_lack_a_column_are_refused(opened, frame):
     with pytest.raises(AnalysisException):
         opened().append(frame("name STRING", [("a",)]))
+
+
+def test_pruning_old_version_files_keeps_the_newest_state(opened, frame, tmp_path):
+    for amount in (1, 2):
+        opened().replace(frame(SCHEMA, [("a", day(0), amount)]))
+    min((tmp_path / "a table" / "_versions").glob("0*")).unlink()
+    assert column(opened().read(), "amount") == [2]
+
+
+def test_a_clustered_write_puts_each_day_into_one_file(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), TableSpec(SCHEMA, dated_by="full_date", clustered=True))
+    table.append(frame(SCHEMA, [("a", day(n % 3), n) for n in range(90)]).repartition(9))
+    assert table.read().selectExpr("full_date", "input_file_name()").distinct().count() == 3
+    assert set(column(table.read(days=[20250304]), "full_date")) == {day(1)}
+    table.append(frame(SCHEMA, []))
+    assert table.last_write().count() == 90

@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from tests.support import assert_same_rows, column, day, expected, message, minu
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.operators.star import EVENT_FACTS
+from watchmill.sources.schemas import MESSAGE_SCHEMA
 from watchmill.sources.store import Table
 from watchmill.streaming import feeds, live_tables, loader, monitors
 from watchmill.streaming.loader import Loader
@@ -105,6 +107,28 @@ def test_dead_letters_recover_once_their_user_has_landed(landing_of, store):
     assert column(store.read("dead_letters"), "reason", "msg_no") == ["bad_timestamp", "malformed"]
 
 
+def test_batches_out_of_order_repeated_and_replayed_all_count_once(landing_of, store, frame):
+    landing = landing_of(**FILES | {"users": [*FILES["users"], (9, day(9), "u9", "", "", "TV")]})
+    warehouse.load_landed(landing.before(day(5)), store, EVENT_FACTS)
+    build_marts(store, ["mart_ad_performance"], Decimal(5))
+    first = [(*message(1, user_id="u9"), 0), (*message(10, at=minute(10)), 0)]
+    late = [(*message(2, at=minute(2)), 1), (*message(5, "ads"), 1)]
+    for rows in (first, late, first):
+        Loader(store, followers=FOLLOWERS).load(frame(f"{MESSAGE_SCHEMA}, partition_no INT", rows))
+    warehouse.load_landed_dimensions(landing, store)
+    loader.replay_dead_letters(store, live_tables.followers_of(store))
+
+    assert [row[2:4] for row in live_tables.read_day_watch_time(store).collect()] == [(3, 180)]
+    assert [row[3:] for row in live_tables.read_audience(store).collect()] == [(3, 2)] * 4
+    assert column(live_tables.read_visits(store), "event_count", "user_id") == [2, 1]
+    ads = store.read("mart_ad_performance").where("campaign_id = 'c1'").first()
+    assert (ads.ad_opportunities, ads.streamed_events, ads.assumed_cpm_usd) == (2, 1, 5)
+    assert monitors.read_progress(store).collect() == [(4, 5, 3, 1)]
+    assert column(monitors.read_volume(store), "message_count", "topic") == [1, 3]
+    consumed = monitors.read_lag(store).where("consumer_lag = 0")
+    assert column(consumed, "committed_offset", "topic", "partition_no") == [1, 2, 1]
+
+
 def test_an_empty_stream_stores_nothing(landing_of, store, tmp_path):
     Loader(store, followers=FOLLOWERS).drain(feeds.replay(landing_of().messages()), str(tmp_path))
     assert monitors.read_progress(store).isEmpty()

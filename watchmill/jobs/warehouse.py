@@ -82,7 +82,8 @@ def insert_days(store: Store, rows: Mapping[Fact, DataFrame]) -> DataFrame:
 def insert_facts(store: Store, fact: Fact, cleaned: DataFrame) -> DataFrame:
     """Store the rows that the fact lacks. Keys are looked up for those rows only."""
     table = store.table(fact.name)
-    unseen = table.unseen(cleaned).selectExpr("*", "bigint(NULL) AS msg_no")
+    no_message = ("bigint(NULL) AS msg_no", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
+    unseen = table.unseen(cleaned).selectExpr("*", *no_message)
     return table.append(star.with_keys(fact, unseen, store.read))
 
 

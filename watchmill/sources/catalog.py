@@ -17,6 +17,10 @@ class TableSpec:
 
     ``dated_by`` is the date or time by whose month the files are partitioned, ``stamp`` an extra
     column that takes the time of writing. Only an ``upserted`` table can have rows updated.
+
+    A ``clustered`` write brings each day together, in order of time. Its files then don't multiply
+    with the tasks, and their statistics let a read skip other days; ``daily_folders`` do that for
+    a format without statistics.
     """
 
     columns: str
@@ -24,6 +28,8 @@ class TableSpec:
     dated_by: str | None = None
     stamp: str | None = None
     upserted: bool = False
+    clustered: bool = False
+    daily_folders: bool = False
     file_format: str = "parquet"
 
     @property
@@ -64,7 +70,7 @@ SILVER = {
     ),
 }
 
-# In the event facts, msg_no names the message that a streamed row came from; file rows have none.
+# In the event facts, msg_no and received_at are those of a streamed row's message, else null.
 WAREHOUSE = {
     "dim_user": TableSpec(
         """user_key BIGINT, user_id STRING, subscription_type STRING, region STRING, device STRING,
@@ -89,17 +95,21 @@ WAREHOUSE = {
     "fact_view": TableSpec(
         """event_id STRING, user_key BIGINT, content_key BIGINT, device_key BIGINT,
         geography_key BIGINT, date_key INT, event_timestamp TIMESTAMP_NTZ, event_type STRING,
-        watch_seconds DECIMAL(10,2), source_file STRING, msg_no BIGINT""",
+        watch_seconds DECIMAL(10,2), source_file STRING, msg_no BIGINT,
+        received_at TIMESTAMP_NTZ""",
         key=("event_id",),
         dated_by="event_timestamp",
+        clustered=True,
         stamp="loaded_at",
     ),
     "fact_ad": TableSpec(
         """ad_event_id STRING, user_key BIGINT, content_key BIGINT, campaign_key BIGINT,
         geography_key BIGINT, date_key INT, event_timestamp TIMESTAMP_NTZ, impression INT,
-        click INT, source_file STRING, msg_no BIGINT""",
+        click INT, source_file STRING, msg_no BIGINT,
+        received_at TIMESTAMP_NTZ""",
         key=("ad_event_id",),
         dated_by="event_timestamp",
+        clustered=True,
         stamp="loaded_at",
     ),
     "fact_subscription": TableSpec(
@@ -113,6 +123,7 @@ WAREHOUSE = {
         issue_type STRING, source_file STRING""",
         key=("ticket_id",),
         dated_by="created_at",
+        clustered=True,
         stamp="loaded_at",
     ),
 }
@@ -202,10 +213,12 @@ MODELS = {
 
 ALERTS = {
     "alerts": TableSpec(
-        f"{ALERT_SCHEMA}, rule_rank INT, notify BOOLEAN, accepted_request_id BIGINT",
+        f"""{ALERT_SCHEMA}, rule_rank INT, notify BOOLEAN, accepted_request_id BIGINT,
+        recorded_entry_ids ARRAY<BIGINT>""",
         key=("alert_id",),
         upserted=True,
     ),
+    "highest_retired_id": TableSpec("alert_id BIGINT"),
     "ack_outcomes": TableSpec(f"{ACK_REQUEST_SCHEMA}, outcome STRING", key=("request_id",)),
 }
 
@@ -230,10 +243,14 @@ HISTORY = {
     ),
 }
 
-# last_msg_no is the newest message that a row of running totals includes.
 STREAM = {
     "dead_letters": TableSpec(
-        f"{MESSAGE_SCHEMA}, reason STRING", key=("msg_no",), stamp="failed_at", file_format="json"
+        f"{MESSAGE_SCHEMA}, reason STRING",
+        key=("msg_no",),
+        dated_by="received_at",
+        stamp="failed_at",
+        daily_folders=True,
+        file_format="json",
     ),
     "message_outcomes": TableSpec(
         "msg_no BIGINT, topic STRING, outcome STRING, event_key STRING", key=("msg_no",)
@@ -243,38 +260,35 @@ STREAM = {
         stamp="replayed_at",
     ),
     "progress": TableSpec(
-        "messages_seen BIGINT, last_msg_no BIGINT, processed BIGINT, dead_lettered BIGINT",
-        stamp="published_at",
+        """msg_no BIGINT, topic STRING, partition_no INT, received_at TIMESTAMP_NTZ,
+        consumed_at TIMESTAMP_NTZ, is_rejected BOOLEAN, messages_seen BIGINT,
+        dead_lettered BIGINT""",
+        key=("msg_no",),
+        dated_by="received_at",
     ),
     "hourly_volume": TableSpec(
-        """topic STRING, hour_start TIMESTAMP_NTZ, message_count BIGINT, dead_letter_count BIGINT,
-        last_msg_no BIGINT""",
-        key=("topic", "hour_start"),
+        """topic STRING, partition_no INT, hour_start TIMESTAMP_NTZ, consumed_hour TIMESTAMP_NTZ,
+        message_count BIGINT, dead_letter_count BIGINT, first_received_at TIMESTAMP_NTZ""",
+        key=("topic", "partition_no", "hour_start", "consumed_hour"),
         dated_by="hour_start",
         upserted=True,
     ),
-    "window_viewers": TableSpec(
-        "window_start TIMESTAMP_NTZ, device_name STRING, user_id STRING, msg_no BIGINT",
-        key=("window_start", "user_id"),
-        dated_by="window_start",
-    ),
     "window_audience": TableSpec(
-        """window_start TIMESTAMP_NTZ, device_name STRING, event_count BIGINT, user_count BIGINT,
-        last_msg_no BIGINT""",
+        "window_start TIMESTAMP_NTZ, device_name STRING, event_count BIGINT, user_count BIGINT",
         key=("window_start", "device_name"),
         dated_by="window_start",
         upserted=True,
     ),
     "visit_titles": TableSpec(
         """user_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, content_id STRING,
-        event_count BIGINT, total_watch_seconds DECIMAL(20,2), last_msg_no BIGINT""",
+        event_count BIGINT, total_watch_seconds DECIMAL(20,2)""",
         key=("user_id", "started_at", "ended_at", "content_id"),
         dated_by="ended_at",
         upserted=True,
     ),
     "day_watch_time": TableSpec(
         """full_date DATE, genre STRING, view_count BIGINT, total_watch_seconds DECIMAL(20,2),
-        late_count BIGINT, late_watch_seconds DECIMAL(20,2), last_msg_no BIGINT""",
+        late_count BIGINT, late_watch_seconds DECIMAL(20,2)""",
         key=("full_date", "genre"),
         dated_by="full_date",
         upserted=True,

@@ -3,11 +3,11 @@
 Spark's overwrite deletes a table before it writes the new one, and its append can be left half
 done. So each write goes to a new folder, and is then published by a small version file that lists
 the table's folders. Readers never see a failed write, a job can replace the table that it is
-reading, and nothing is deleted.
+reading, and nothing is deleted. A table must have only one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, lru_cache
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchmill.functions.sql import literal
-from watchmill.functions.times import month_key, utc_now
+from watchmill.functions.times import date_key, month_key, utc_now
 from watchmill.sources.catalog import LAYER_OF, LAYERS, TableSpec
 from watchmill.toolkit.files import Folder
 from watchmill.toolkit.frames import no_rows, row_counts, union_all
@@ -28,11 +28,7 @@ FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
-OWN_COLUMNS = "* EXCEPT (is_removed, write_id, month_key)"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table after it was opened. Open it again and redo the write."""
+OWN_COLUMNS = "* EXCEPT (is_removed, write_id, month_key, day_key)"
 
 
 class Table:
@@ -42,7 +38,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._version = self._folder.count_entries("_versions")
+        self._version = max(map(int, self._folder.names("_versions/*")), default=0)
         listing = self._folder.read_text(_version_file(self._version)) if self._version else ""
         self._writes = listing.split()
 
@@ -50,18 +46,30 @@ class Table:
     def exists(self) -> bool:
         return self._version > 0
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or those dated ``since`` or later. A table never written is empty."""
+    def read(self, since: date | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those dated ``since`` or later, or on ``days`` given as YYYYMMDD.
+
+        A table never written is empty.
+        """
         rows = _scan(self.spark, self.spec, self._folder.path, *self._writes)
         if since is not None:
             start, day = literal(since), self.spec.dated_by
             rows = rows.where(f"month_key >= {month_key(start)} AND {day} >= {start}")
+            rows = rows.where(f"day_key >= {date_key(start)}")
+        if days is not None:
+            months = {day // 100 for day in days}
+            rows = rows.where(f"{_among('month_key', months)} AND {_among('day_key', days)}")
         if self.spec.upserted and len(self._writes) > 1:
             rows = first_per_key(rows, self.spec.key, "write_id DESC, is_removed NULLS FIRST")
         if self.spec.upserted:
             rows = rows.where("is_removed IS NULL")
         return rows.selectExpr(OWN_COLUMNS)
 
+    def last_write(self) -> DataFrame:
+        """The rows that the latest write added or changed."""
+        rows = _scan(self.spark, self.spec, self._folder.path, *self._writes[-1:])
+        return rows.where("is_removed IS NULL").selectExpr(OWN_COLUMNS)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._publish([self._write(self._conformed(rows))])
@@ -73,7 +81,7 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         written = self._write(self._conformed(rows))
-        self._publish([*self._writes, written])
+        self._extend(written)
         return _scan(self.spark, self.spec, self._folder.path, written).selectExpr(OWN_COLUMNS)
 
     def unseen(self, rows: DataFrame, since: date | None = None) -> DataFrame:
@@ -95,7 +103,7 @@ class Table:
         if replacing is not None:
             removals = replacing.selectExpr(*self.spec.key, "true AS is_removed")
             changes = union_all([changes, removals])
-        self._publish([*self._writes, self._write(changes)])
+        self._extend(self._write(changes))
 
     def compact(self) -> None:
         """Rewrite many small writes as one."""
@@ -117,16 +125,23 @@ class Table:
         name = f"{_write_prefix(self._version + 1)}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if day := self.spec.dated_by:
-            by_month = rows.selectExpr("*", f"{month_key(day)} AS month_key")
-            writer = by_month.write.partitionBy("month_key")
+            keys = (f"{month_key(day)} AS month_key", f"{date_key(day)} AS day_key")
+            rows = rows.selectExpr("*", *keys)
+            if self.spec.clustered:
+                rows = rows.hint("rebalance", "day_key")
+                rows = rows.sortWithinPartitions("month_key", "day_key", day)
+            folders = ["month_key", "day_key"] if self.spec.daily_folders else ["month_key"]
+            writer = rows.write.partitionBy(folders)
         writer.save(f"{self._folder.path}/{name}", self.spec.file_format, **FILE_OPTIONS)
         return name
 
+    def _extend(self, write: str) -> None:
+        is_empty = self.spec.dated_by and not self._folder.names(f"{write}/month_key=*")
+        if not (is_empty and self.exists):
+            self._publish([*self._writes, write])
+
     def _publish(self, writes: list[str]) -> None:
-        try:
-            self._folder.publish_text(_version_file(self._version + 1), "\n".join(writes))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(self._folder.path) from error
+        self._folder.publish_text(_version_file(self._version + 1), "\n".join(writes))
         self._version += 1
         self._writes = writes
 
@@ -160,7 +175,7 @@ class Store:
 @lru_cache(maxsize=64)
 def _scan(spark: SparkSession, spec: TableSpec, path: str, *writes: str) -> DataFrame:
     """The rows of some writes. A write never changes, so its files need listing only once."""
-    schema = f"{spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT"
+    schema = f"{spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT, day_key INT"
     if not writes:
         return no_rows(spark, schema)
     folders = [f"{path}/{name}" for name in writes]
@@ -172,6 +187,10 @@ def _parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def _among(column: str, keys: Collection[int]) -> str:
+    return f"{column} IN ({', '.join(f'{key:d}' for key in keys)})" if keys else "false"
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}"
 

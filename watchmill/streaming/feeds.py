@@ -15,16 +15,18 @@ MIN_MESSAGES_PER_FILE = 4000
 MAX_KAFKA_PARTITIONS = 2**15
 
 
-def from_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Messages from Parquet files, which must appear in ``folder`` in the order of ``msg_no``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+def from_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, schema: str = MESSAGE_SCHEMA
+) -> DataFrame:
+    """Messages from the Parquet files that appear in ``folder``, oldest file first."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(messages: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored message log as a stream of about ``batches`` batches, in the order of ``msg_no``.
+def replay(messages: DataFrame, batches: int = REPLAY_BATCHES, order: str = "msg_no") -> DataFrame:
+    """A stored message log as a stream of about ``batches`` batches, sorted by ``order``.
 
     The log is cut into consecutive files, up to one per core for each batch. The file source
     reads oldest first, so they are put into its folder with rising modification times.
@@ -33,12 +35,13 @@ def replay(messages: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     folder = Folder(spark, scratch_folder(spark))
     per_batch = messages.count() // batches // MIN_MESSAGES_PER_FILE
     pieces = batches * min(max(per_batch, 1), spark.sparkContext.defaultParallelism)
-    messages.repartitionByRange(pieces, "msg_no").write.parquet(f"{folder.path}/cut")
+    messages.repartitionByRange(pieces, order).write.parquet(f"{folder.path}/cut")
     files, start = folder.names("cut/part-*"), int(time.time() * 1000)
     folder.create("inbox")
     for place, name in enumerate(files):
         folder.move(f"cut/{name}", f"inbox/{name}", modified_millis=start + place)
-    return from_folder(spark, f"{folder.path}/inbox", max(len(files) // batches, 1))
+    files_per_batch = max(len(files) // batches, 1)
+    return from_folder(spark, f"{folder.path}/inbox", files_per_batch, messages.schema.toDDL())
 
 
 def from_kafka(
@@ -57,8 +60,7 @@ def kafka_messages(records: DataFrame, view_topic: str) -> DataFrame:
     """Kafka records as messages.
 
     ``msg_no`` is made of offset, partition and topic, so it is the same on every read and keeps
-    the order of an event's repeats. It doesn't rise across partitions, which the loader doesn't
-    need but the running totals of ``live_tables`` do.
+    the order of an event's repeats. It doesn't rise across partitions, which nothing needs.
     """
     is_view = f"topic = {literal(view_topic)}"
     in_utc = "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ'1970-01-01')"
@@ -68,4 +70,5 @@ def kafka_messages(records: DataFrame, view_topic: str) -> DataFrame:
         "string(key) AS msg_key",
         "string(value) AS payload",
         f"{in_utc} AS received_at",
+        "partition AS partition_no",
     )

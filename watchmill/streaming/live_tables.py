@@ -1,26 +1,34 @@
 """Audience and campaign tables that follow the stream, batch by batch.
 
-Each ``update_`` function is a follower for ``Loader``. An event counts however late it comes, so
-the state lives in stored tables rather than behind a watermark, and a batch reads only the rows
-dated from its earliest event on.
+Each ``update_`` function is a follower for ``Loader``. It recomputes the rows that a batch touches
+from the stored facts of their days. An event therefore counts once however late, however often and
+in whatever order it comes, and no watermark is needed.
 """
 
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from watchmill.functions.measures import ad_yield
 from watchmill.functions.sql import exprs, literal
-from watchmill.operators import sessions
+from watchmill.functions.times import date_key
+from watchmill.operators import marts, sessions
 from watchmill.operators.marts import ASSUMED_CPM_USD, with_day
-from watchmill.operators.star import FACT_AD, FACT_VIEW
+from watchmill.operators.messages import accepted
+from watchmill.operators.star import (
+    DIM_CAMPAIGN,
+    DIM_CONTENT,
+    DIM_DEVICE,
+    FACT_AD,
+    FACT_VIEW,
+    resolve,
+)
 from watchmill.sources.store import Store
-from watchmill.streaming.loader import Batch
-from watchmill.streaming.totals import add_to_totals, not_yet_counted
+from watchmill.streaming.loader import Batch, Step
 from watchmill.toolkit.frames import single_row, with_overall
+from watchmill.toolkit.ranking import splittable
 from watchmill.toolkit.scratch import cached
 
+IS_STREAMED = "msg_no IS NOT NULL"
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
 ALLOWED_LATENESS_HOURS = 72
@@ -29,28 +37,21 @@ DAY_CLOSE = f"CAST(full_date AS TIMESTAMP_NTZ) + INTERVAL {24 + ALLOWED_LATENESS
 
 
 def update_audience(batch: Batch) -> None:
-    """Count events and exact distinct viewers per device and sliding window.
-
-    ``window_viewers`` holds the message with which each user first appeared in each window. That
-    message adds the viewer, so distinct users can be summed like events.
-    """
-    if batch.first_event_at is None:
+    """Count events and exact distinct viewers per device, in the sliding windows of the batch."""
+    if not batch.view_days:
         return
-    since = batch.before_first_event(timedelta(minutes=WINDOW_MINUTES))
-    window = f"window(event_timestamp, '{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes')"
-    events = batch.inserted(FACT_VIEW).selectExpr(
-        f"{window}.start AS window_start", "device AS device_name", "user_id", "msg_no"
-    )
-    appearances = events.groupBy("window_start", "device_name", "user_id").agg(
-        *exprs("min(msg_no) AS msg_no")
-    )
-    viewers = batch.store.table("window_viewers")
-    viewers.insert_unseen(appearances, since)
-    arrivals = viewers.read(since).where(batch.msg_no_range)
-    amounts = events.selectExpr("*", "1 AS event_count", "0 AS user_count").unionByName(
-        arrivals.selectExpr("*", "0 AS event_count", "1 AS user_count")
+    window = f"window(event_timestamp, '{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes') AS span"
+    touched = accepted(FACT_VIEW, batch.messages).selectExpr(window).distinct()
+    ends = touched.selectExpr("explode(array(span.start, span.end)) AS moment")
+    days = ends.selectExpr(f"collect_set({date_key('moment')})").first()[0]
+    views = batch.store.table(FACT_VIEW.name).read(days=days).where(IS_STREAMED)
+    counts = (
+        views.selectExpr("device_key", "user_key", window)
+        .join(touched, "span", "left_semi")
+        .groupBy(*exprs("span.start AS window_start", "device_key"))
+        .agg(*exprs("count(*) AS event_count", "count(DISTINCT user_key) AS user_count"))
     )
-    add_to_totals(batch.store.table("window_audience"), amounts.drop("user_id"), since)
+    batch.store.table("window_audience").upsert(resolve(counts, [DIM_DEVICE], batch.store.read))
 
 
 def read_audience(store: Store) -> DataFrame:
@@ -64,19 +65,24 @@ def read_audience(store: Store) -> DataFrame:
 
 
 def update_visits(batch: Batch) -> None:
-    """Join the batch's views to the stored visits that they extend or bridge."""
-    if batch.first_event_at is None:
+    """Rebuild the stored visits that the batch's views extend or bridge, and add the new ones."""
+    if not batch.view_days:
         return
-    table = batch.store.table("visit_titles")
+    table, views = batch.store.table("visit_titles"), accepted(FACT_VIEW, batch.messages)
     stored = table.read(since=batch.before_first_event(timedelta(minutes=sessions.IDLE_MINUTES)))
-    views = not_yet_counted(batch.inserted(FACT_VIEW), stored)
-    with (
-        cached(sessions.single_event_visits(views)) as new,
-        cached(sessions.visits_near(stored.drop("last_msg_no"), new)) as touched,
-    ):
-        joined = sessions.join_visits(touched.unionByName(new))
-        marked = joined.selectExpr("*", f"{batch.last_msg_no}L AS last_msg_no")
-        table.upsert(marked, replacing=touched)
+    new = sessions.single_event_visits(views)
+    with cached(sessions.visits_near(stored, new)) as touched:
+        affected = touched.unionByName(new)
+        spans = (
+            affected.groupBy(*exprs(*splittable("user_id")))
+            .agg(*exprs("min(started_at) AS opens", "max(ended_at) AS closes"))
+            .join(views.select("user_id", "user_key").distinct(), "user_id")
+        )
+        since = affected.selectExpr("min(started_at)").first()[0]
+        events = batch.store.read(FACT_VIEW.name, since).where(IS_STREAMED).join(spans, "user_key")
+        events = events.where("event_timestamp BETWEEN opens AND closes")
+        single = sessions.single_event_visits(resolve(events, [DIM_CONTENT], batch.store.read))
+        table.upsert(sessions.join_visits(single), replacing=touched)
 
 
 def read_visits(store: Store) -> DataFrame:
@@ -85,21 +91,21 @@ def read_visits(store: Store) -> DataFrame:
 
 def update_day_watch_time(batch: Batch) -> None:
     """Total watch time per day and genre, setting aside events that came after the day closed."""
-    if batch.first_event_at is None:
+    if not batch.view_days:
         return
-    views = with_day(batch.inserted(FACT_VIEW)).selectExpr(
+    views = batch.store.table(FACT_VIEW.name).read(days=batch.view_days).where(IS_STREAMED)
+    views = with_day(resolve(views, [DIM_CONTENT], batch.store.read)).selectExpr(
         "*", f"received_at >= {DAY_CLOSE} AS is_late", "coalesce(watch_seconds, 0) AS seconds"
     )
-    amounts = views.selectExpr(
-        "full_date",
-        "genre",
-        "msg_no",
-        "int(NOT is_late) AS view_count",
-        "IF(is_late, 0, seconds) AS total_watch_seconds",
-        "int(is_late) AS late_count",
-        "IF(is_late, seconds, 0) AS late_watch_seconds",
+    totals = views.groupBy("full_date", "genre").agg(
+        *exprs(
+            "count_if(NOT is_late) AS view_count",
+            "sum(IF(is_late, 0, seconds)) AS total_watch_seconds",
+            "count_if(is_late) AS late_count",
+            "sum(IF(is_late, seconds, 0)) AS late_watch_seconds",
+        )
     )
-    add_to_totals(batch.store.table("day_watch_time"), amounts, batch.first_event_at.date())
+    batch.store.table("day_watch_time").upsert(totals)
 
 
 def update_arrival_clock(batch: Batch) -> None:
@@ -114,24 +120,24 @@ def read_day_watch_time(store: Store) -> DataFrame:
     days = with_overall(
         store.read("day_watch_time"), store.read("arrival_clock"), clock="max(received_at)"
     )
-    return days.selectExpr("* EXCEPT (last_msg_no, clock)", f"clock >= {DAY_CLOSE} AS is_settled")
+    return days.selectExpr("* EXCEPT (clock)", f"clock >= {DAY_CLOSE} AS is_settled")
 
 
-def update_ad_performance(batch: Batch, cpm_usd: Decimal = ASSUMED_CPM_USD) -> None:
-    """Merge the batch's ads into the stored campaign mart."""
-    if batch.first_event_at is None:
+def update_ad_performance(batch: Batch) -> None:
+    """Bring the days and campaigns of the batch's ads up to date, at the stored mart's price."""
+    if not batch.ad_days:
         return
-    amounts = with_day(batch.inserted(FACT_AD)).selectExpr(
-        "full_date",
-        "campaign_id",
-        "msg_no",
-        "1 AS ad_opportunities",
-        "impression AS impressions",
-        "click AS clicks",
-        "1 AS streamed_events",
-    )
     table = batch.store.table("mart_ad_performance")
-    add_to_totals(table, amounts, batch.first_event_at.date(), derived=ad_yield(cpm_usd))
+    price = table.last_write().selectExpr("max(assumed_cpm_usd)").first()[0]
+    ads = batch.store.table(FACT_AD.name).read(days=batch.ad_days)
+    ads = ads.join(accepted(FACT_AD, batch.messages), "campaign_key", "left_semi")
+    ads = with_day(resolve(ads, [DIM_CAMPAIGN], batch.store.read))
+    table.upsert(marts.ad_performance(ads, ASSUMED_CPM_USD if price is None else price))
+
+
+def followers_of(store: Store) -> tuple[Step, ...]:
+    """All followers if the stream has ever kept live tables in ``store``, else none."""
+    return FOLLOWERS if store.table("arrival_clock").exists else ()
 
 
 FOLLOWERS = (

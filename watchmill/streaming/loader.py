@@ -12,10 +12,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from watchmill.functions.times import date_key
 from watchmill.operators import star
-from watchmill.operators.messages import accepted, judge, unseen_events
+from watchmill.operators.messages import IS_VIEW, accepted, judge_parsed, parse, unseen_events
 from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, Fact
-from watchmill.sources.store import Store
+from watchmill.sources.store import Store, Table
 from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.scratch import cached
 from watchmill.toolkit.session import run_for_each
@@ -25,16 +26,20 @@ from watchmill.toolkit.session import run_for_each
 class Batch:
     """Judged messages, and the bounds that let a step skip stored rows which they can't touch.
 
-    ``first_event_at`` is None if every message was rejected.
+    ``first_event_at`` is None if every message was rejected. Days are numbers like YYYYMMDD: those
+    on which messages arrived, and those of the accepted views and ads.
     """
 
     store: Store
     messages: DataFrame
     first_msg_no: int
     last_msg_no: int
-    first_received_at: datetime
     last_received_at: datetime
     first_event_at: datetime | None
+    rejected: int
+    arrival_days: list[int]
+    view_days: list[int]
+    ad_days: list[int]
 
     @property
     def msg_no_range(self) -> str:
@@ -44,10 +49,13 @@ class Batch:
         """The time ``span`` before the earliest accepted event, or the first time there is."""
         return max(self.first_event_at, datetime.min + span) - span
 
-    def inserted(self, fact: Fact) -> DataFrame:
-        """The messages that gave a row of ``fact``, in this delivery of the batch or an earlier."""
-        candidates = accepted(fact, self.messages)
-        return candidates.join(self._stored_msg_nos(fact), "msg_no", "left_semi")
+    def days_of(self, fact: Fact) -> list[int]:
+        return self.view_days if fact == FACT_VIEW else self.ad_days
+
+    def not_yet_in(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``msg_no`` the table lacks. A message keeps its day of arrival."""
+        stored = table.read(days=self.arrival_days if table.spec.dated_by else None)
+        return rows.join(stored.where(self.msg_no_range), "msg_no", "left_anti")
 
     def outcomes(self) -> DataFrame:
         """The messages with their ``outcome``: inserted, duplicate or dead_letter."""
@@ -60,7 +68,7 @@ class Batch:
         return marked.selectExpr("* EXCEPT (is_stored)", f"{outcome} AS outcome")
 
     def _stored_msg_nos(self, fact: Fact) -> DataFrame:
-        stored = self.store.read(fact.name, since=self.first_event_at)
+        stored = self.store.table(fact.name).read(days=self.days_of(fact))
         return stored.where(self.msg_no_range).select("msg_no")
 
 
@@ -77,13 +85,16 @@ def insert_ads(batch: Batch) -> None:
 
 def extend_calendar(batch: Batch) -> None:
     """Add the unseen days of all messages that aren't rejected to the date dimension."""
-    days = star.calendar([(batch.messages.where("reason IS NULL"), "event_timestamp")])
-    batch.store.table("dim_date").insert_unseen(days)
+    table, keys = batch.store.table("dim_date"), {*batch.view_days, *batch.ad_days}
+    if keys - {key for (key,) in table.read().select("date_key").collect()}:
+        events = batch.messages.where("reason IS NULL")
+        table.insert_unseen(star.calendar([(events, "event_timestamp")]))
 
 
 def quarantine(batch: Batch) -> None:
     """Keep rejected messages, with payload and reason, as JSON lines."""
-    _append_once(batch, "dead_letters", batch.messages.where("reason IS NOT NULL"))
+    if batch.rejected:
+        _append_once(batch, "dead_letters", batch.messages.where("reason IS NOT NULL"))
 
 
 def record_outcomes(batch: Batch) -> None:
@@ -124,30 +135,29 @@ class Loader:
 
     def load(self, messages: DataFrame) -> None:
         """Load one batch of messages."""
-        known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
-        with cached(judge(messages, known)) as judged:
-            bounds = judged.selectExpr(
-                "min(msg_no) AS first_msg_no",
-                "max(msg_no) AS last_msg_no",
-                "min(received_at) AS first_received_at",
-                "max(received_at) AS last_received_at",
-                "min(event_timestamp) FILTER (WHERE reason IS NULL) AS first_event_at",
-            ).first()
-            if bounds.first_msg_no is None:
+        with cached(parse(messages)) as parsed:
+            if not parsed.count():
                 return
-            batch = Batch(self.store, judged, **bounds.asDict())
-            for wave in (self.writers, self.followers):
-                run_for_each(self.store.spark, lambda step: step(batch), wave)
+            known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
+            # Narrowed to the ids of a small batch, a dimension is scanned but not shuffled.
+            for key in known.keys() & parsed.columns:
+                known[key] = known[key].join(parsed.select(key), key, "left_semi")
+            with cached(judge_parsed(parsed, known)) as judged:
+                batch = Batch(self.store, judged, **_bounds(judged))
+                for wave in (self.writers, self.followers):
+                    run_for_each(self.store.spark, lambda step: step(batch), wave)
 
 
-def replay_dead_letters(store: Store) -> DataFrame:
+def replay_dead_letters(store: Store, followers: Sequence[Step] = ()) -> DataFrame:
     """Judge the dead letters again, and return what became of each.
 
     Those whose user, title or campaign has been loaded since join the facts; the rest stay dead
-    letters, under their new reason.
+    letters, under their new reason. The ``followers`` see the recovered events before the dead
+    letters are replaced, so a replay that fails can be run again.
     """
 
     def settle(batch: Batch) -> None:
+        run_for_each(store.spark, lambda step: step(batch), followers)
         store.replace("replay_outcomes", batch.outcomes().selectExpr("*", "reason AS final_reason"))
         dead_letters.replace(batch.messages.where("reason IS NOT NULL"))
 
@@ -158,12 +168,27 @@ def replay_dead_letters(store: Store) -> DataFrame:
     return store.read("replay_outcomes")
 
 
+def _bounds(judged: DataFrame) -> dict:
+    event_days = f"collect_set({date_key('event_timestamp')})"
+    bounds = judged.selectExpr(
+        "min(msg_no) AS first_msg_no",
+        "max(msg_no) AS last_msg_no",
+        "max(received_at) AS last_received_at",
+        "min(event_timestamp) FILTER (WHERE reason IS NULL) AS first_event_at",
+        "count(reason) AS rejected",
+        f"collect_set({date_key('received_at')}) AS arrival_days",
+        f"{event_days} FILTER (WHERE reason IS NULL AND {IS_VIEW}) AS view_days",
+        f"{event_days} FILTER (WHERE reason IS NULL AND NOT {IS_VIEW}) AS ad_days",
+    )
+    return bounds.first().asDict()
+
+
 def _insert_events(batch: Batch, fact: Fact) -> None:
-    table = batch.store.table(fact.name)
-    table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, table.read())))
+    if batch.days_of(fact):
+        table = batch.store.table(fact.name)
+        table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, table.read())))
 
 
 def _append_once(batch: Batch, name: str, rows: DataFrame) -> None:
-    """Append ``rows`` to a table keyed by ``msg_no``, of which only the batch's range is read."""
     table = batch.store.table(name)
-    table.append(rows.join(table.read().where(batch.msg_no_range), "msg_no", "left_anti"))
+    table.append(batch.not_yet_in(table, rows))

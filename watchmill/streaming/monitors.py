@@ -1,11 +1,15 @@
-"""Tables that show how the stream itself is doing. Each ``update_`` function is a follower."""
+"""Tables that show how the stream itself is doing, for messages in any order.
+
+A feed may add ``partition_no`` and ``consumed_at`` to its messages. Otherwise they count as of
+partition 0, and as consumed when their batch is loaded.
+"""
 
 from pyspark.sql import DataFrame
 
-from watchmill.functions.times import slot_start
+from watchmill.functions.sql import exprs, literal
+from watchmill.functions.times import seconds_between, slot_start, utc_now
 from watchmill.sources.store import Store
 from watchmill.streaming.loader import Batch
-from watchmill.streaming.totals import add_to_totals, not_yet_counted
 from watchmill.toolkit.frames import with_overall
 from watchmill.toolkit.ranking import cut_into_bands, running_totals
 from watchmill.toolkit.scratch import cached
@@ -13,50 +17,83 @@ from watchmill.toolkit.scratch import cached
 PROGRESS_EVERY = 25
 BASELINE_DAYS = 7
 
-IS_MILESTONE = f"messages_seen % {PROGRESS_EVERY} = 0"
-
 
 def update_progress(batch: Batch) -> None:
-    """Publish the running counts at every milestone, and at the batch's end to carry them on."""
+    """Log each message that hasn't been seen before, with the running counts up to it."""
     table = batch.store.table("progress")
-    stored = table.read()
-    fresh = not_yet_counted(batch.messages, stored).selectExpr(
-        "msg_no", "int(reason IS NOT NULL) AS is_rejected"
+    defaults = {"partition_no": "0", "consumed_at": literal(utc_now())}
+    fresh = batch.not_yet_in(table, batch.messages).selectExpr(
+        "msg_no",
+        "topic",
+        "received_at",
+        "reason IS NOT NULL AS is_rejected",
+        *(n if n in batch.messages.columns else f"{value} AS {n}" for n, value in defaults.items()),
     )
-    with cached(cut_into_bands(fresh, ["msg_no"])) as banded:
-        in_batch = running_totals(banded, ["msg_no"], {"seen": "1", "rejected": "is_rejected"})
-        overall = with_overall(
-            in_batch,
-            stored,
+    order = ["consumed_at", "msg_no"]
+    with cached(cut_into_bands(fresh, order)) as banded:
+        counted = with_overall(
+            running_totals(banded, order, {"seen": "1", "rejected": "int(is_rejected)"}),
+            table.last_write(),
             seen_before="coalesce(max(messages_seen), 0)",
             rejected_before="coalesce(max(dead_lettered), 0)",
         ).selectExpr(
-            "seen_before + seen AS messages_seen",
-            "msg_no AS last_msg_no",
-            "rejected_before + rejected AS dead_lettered",
-            "seen = seen_total AS ends_batch",
+            "*", "seen_before + seen AS messages_seen", "rejected_before + rejected AS dead_lettered"
         )
-        published = overall.where(f"{IS_MILESTONE} OR ends_batch")
-        table.append(published.selectExpr("*", "messages_seen - dead_lettered AS processed"))
+        table.append(counted)
 
 
 def read_progress(store: Store) -> DataFrame:
     """The counts at every milestone and after the newest message."""
-    stored = store.read("progress")
-    marked = with_overall(stored, stored, newest="max(messages_seen)")
-    return marked.where(f"{IS_MILESTONE} OR messages_seen = newest").drop("newest", "published_at")
+    table = store.table("progress")
+    marked = with_overall(table.read(), table.last_write(), newest="max(messages_seen)")
+    shown = marked.where(f"messages_seen % {PROGRESS_EVERY} = 0 OR messages_seen = newest")
+    processed = "messages_seen - dead_lettered AS processed"
+    return shown.selectExpr("messages_seen", "msg_no AS last_msg_no", processed, "dead_lettered")
 
 
 def update_volume(batch: Batch) -> None:
-    """Count messages and dead letters per topic and hour of arrival."""
-    amounts = batch.messages.selectExpr(
+    """``update_progress``, then recount the hours in which the batch's messages arrived."""
+    update_progress(batch)
+    table, hour = batch.store.table("hourly_volume"), f"{slot_start('received_at', 60)} AS hour_start"
+    logged = batch.store.table("progress").read(days=batch.arrival_days)
+    counts = (
+        logged.selectExpr("*", hour, f"{slot_start('consumed_at', 60)} AS consumed_hour")
+        .join(batch.messages.selectExpr(hour).distinct(), "hour_start", "left_semi")
+        .groupBy(*table.spec.key)
+        .agg(
+            *exprs(
+                "count(*) AS message_count",
+                "count_if(is_rejected) AS dead_letter_count",
+                "min(received_at) AS first_received_at",
+            )
+        )
+    )
+    table.upsert(counts)
+
+
+def read_lag(store: Store) -> DataFrame:
+    """Offsets, lag and mean rate per topic and partition, at the end of each hour with traffic.
+
+    A message is known once it is consumed, so the lag of recent hours can still grow.
+    """
+    hours = store.read("hourly_volume")
+    changes = """stack(2, hour_start, message_count, 0L, 0L,
+        consumed_hour, 0L, message_count, dead_letter_count) AS (hour, produced, consumed, rejected)"""
+    so_far = "OVER (PARTITION BY topic, partition_no ORDER BY hour)"
+    offsets = hours.selectExpr("topic", "partition_no", changes).selectExpr(
         "topic",
-        f"{slot_start('received_at', 60)} AS hour_start",
-        "msg_no",
-        "1 AS message_count",
-        "int(reason IS NOT NULL) AS dead_letter_count",
+        "partition_no",
+        "hour AS hour_start",
+        f"sum(produced) {so_far} AS end_offset",
+        f"sum(consumed) {so_far} AS committed_offset",
+        f"sum(produced - consumed) {so_far} AS consumer_lag",
+        f"sum(rejected) {so_far} AS dead_lettered",
+        f"sum(consumed - rejected) {so_far} AS processed",
+    )
+    elapsed = seconds_between("began_at", "(hour_start + INTERVAL 1 HOUR)")
+    return with_overall(offsets.distinct(), hours, began_at="min(first_received_at)").selectExpr(
+        "* EXCEPT (began_at)", f"committed_offset / double({elapsed}) AS messages_per_second"
     )
-    add_to_totals(batch.store.table("hourly_volume"), amounts, batch.first_received_at.date())
 
 
 def read_volume(store: Store) -> DataFrame:
@@ -72,9 +109,11 @@ def read_volume(store: Store) -> DataFrame:
     baseline = f"IF({is_old_enough}, {mean}, NULL)"
     return (
         store.read("hourly_volume")
-        .selectExpr("* EXCEPT (last_msg_no)", f"{baseline} AS baseline_count")
+        .groupBy("topic", "hour_start")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in ("message_count", "dead_letter_count"))))
+        .selectExpr("*", f"{baseline} AS baseline_count")
         .selectExpr("*", "try_divide(message_count, baseline_count) AS volume_ratio")
     )
 
 
-FOLLOWERS = (update_progress, update_volume)
+FOLLOWERS = (update_volume,)

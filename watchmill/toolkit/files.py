@@ -18,13 +18,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def count_entries(self, name: str) -> int:
-        return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob."""
         matches = self._files.globStatus(self._entry(pattern))
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in matches or ())
 
     def create(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))

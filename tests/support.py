@@ -21,6 +21,7 @@ OTHER_TABLES = {
     "stream_messages": schemas.MESSAGE_SCHEMA,
     "stored_alerts": schemas.ALERT_SCHEMA,
     "ack_requests": schemas.ACK_REQUEST_SCHEMA,
+    "notification_log": schemas.NOTIFICATION_LOG_SCHEMA,
     "run_log": schemas.RUN_LOG_SCHEMA,
 }
 

@@ -5,8 +5,9 @@ import pytest
 from tests.support import START, by_key, column, day, minute
 from watchmill.jobs import alerts as jobs
 from watchmill.operators import alerts
+from watchmill.reports.operations import alert_volume
 from watchmill.sources.catalog import MODELS
-from watchmill.sources.schemas import ACK_REQUEST_SCHEMA
+from watchmill.sources.schemas import ACK_REQUEST_SCHEMA, NOTIFICATION_LOG_SCHEMA
 
 FINDINGS = {
     "engagement_drops": [
@@ -72,3 +73,43 @@ def test_the_first_valid_request_acknowledges_an_alert_once(store, raised, frame
     assert first[1].audit_log[:-1] == before[1].audit_log
     outcomes = "forbidden invalid accepted not_open invalid unknown_alert not_open"
     assert column(store.read("ack_outcomes"), "outcome", "request_id") == outcomes.split()
+
+
+def test_old_requests_leave_the_alerts_of_a_full_run_open(store, raised, frame):
+    requests = frame(ACK_REQUEST_SCHEMA, [(1, 1, "ana", "admin", None, minute(1))])
+    jobs.acknowledge(store, requests)
+    jobs.clear_alerts(store)
+    jobs.raise_alerts(store)
+    assert set(column(jobs.acknowledge(store, requests), "status")) == {"open"}
+
+
+def test_a_recorded_delivery_leaves_the_outbox_for_good(store, raised, frame):
+    entries = [
+        (3, 1, alerts.SENT, "chat", None, minute(1)),
+        (2, 1, alerts.SENT, "email", None, minute(1)),
+        (2, 1, alerts.SENT, "email", None, minute(1)),
+        (1, 1, alerts.FAILED, "chat", "too late", minute(2)),
+        (4, 41, alerts.FAILED, "chat", "timeout", minute(-5)),
+        (5, 41, alerts.FAILED, None, "", minute(3)),
+        (6, 42, alerts.SENT.upper(), "chat", None, minute(1)),
+        (7, 999, alerts.SENT, "chat", None, minute(1)),
+    ]
+    log = frame(NOTIFICATION_LOG_SCHEMA, entries)
+    first = by_key(jobs.record_notifications(store, log), "alert_id")
+    assert by_key(jobs.record_notifications(store, log), "alert_id") == first
+    assert (first[1].notified, first[1].notify_channel) == (True, "email")
+    assert [entry.event for entry in first[1].audit_log[2:]] == [alerts.SENT] * 2 + [alerts.FAILED]
+    outbox = by_key(alerts.pending_notifications(store.read("alerts")), "alert_id")
+    waiting = {41: (minute(-5), 2, ""), 42: (START, 0, None), 43: (START, 0, None)}
+    assert {key: row[-3:] for key, row in outbox.items()} == waiting
+
+
+def test_alert_volume_counts_empty_days_and_flags_only_spikes(frame):
+    counts = {"spiking": [1, 0, 2, 1, 0, 2, 1, 9], "fading": [5, 6, 5, 6, 5, 6, 5], "new": [0] * 7 + [3]}
+    rows = [(kind, minute(1440 * d)) for kind, ns in counts.items() for d, n in enumerate(ns) for _ in range(n)]
+    volume = alert_volume(frame("alert_type STRING, triggered_at TIMESTAMP_NTZ", rows))
+    days = by_key(volume, "alert_type", "full_date")
+    assert len(days) == 24 and days["spiking", day(6)][2:] == (1, None, None, None, None)
+    assert days["spiking", day(7)][2:] == (9, 1, 9, pytest.approx(8 / (2 / 3) ** 0.5), "critical")
+    assert days["new", day(7)][2:] == (3, 0, None, None, None)
+    assert days["fading", day(7)].z_score < -3 and days["fading", day(7)].spike_severity is None

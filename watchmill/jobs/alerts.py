@@ -1,29 +1,53 @@
-"""Keeping the stored alert table: raising, importing and acknowledging alerts."""
+"""Keeping the stored alert table: raising and importing alerts, and what happens to them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from watchmill.functions.times import utc_now
-from watchmill.operators.alerts import RULES, acknowledged, judge_requests, open_alerts
+from watchmill.operators.alerts import (
+    RULES,
+    acknowledged,
+    judge_requests,
+    open_alerts,
+    with_notifications,
+)
 from watchmill.sources.store import Store
 
 
 def raise_alerts(store: Store, now: datetime | None = None) -> DataFrame:
     """Replace the alerts by those that the stored findings and churn scores call for."""
-    table = store.table("alerts")
     findings = {rule.findings: store.read(rule.findings) for rule in RULES}
-    return table.replace(open_alerts(findings, table.read(), now or utc_now()))
+    return store.replace("alerts", open_alerts(findings, _retire_ids(store), now or utc_now()))
 
 
 def import_alerts(store: Store, alerts: DataFrame) -> None:
     """Replace the alert table by ``alerts`` that were kept elsewhere."""
     unranked = alerts.selectExpr(
-        "*", "int(NULL) AS rule_rank", "notified AS notify", "bigint(NULL) AS accepted_request_id"
+        "*",
+        "int(NULL) AS rule_rank",
+        "notified AS notify",
+        "bigint(NULL) AS accepted_request_id",
+        "CAST(array() AS ARRAY<BIGINT>) AS recorded_entry_ids",
     )
+    _retire_ids(store)
     store.replace("alerts", unranked)
 
 
+def clear_alerts(store: Store) -> None:
+    """Empty the alert table. Its ids are never given out again."""
+    _retire_ids(store)
+    if (table := store.table("alerts")).exists:
+        table.clear()
+
+
+def record_notifications(store: Store, log: DataFrame) -> DataFrame:
+    """Apply the sender's log to the stored alerts, each entry once, and return all alerts."""
+    alerts = store.table("alerts")
+    alerts.upsert(with_notifications(alerts.read(), log))
+    return alerts.read()
+
+
 def acknowledge(store: Store, requests: DataFrame) -> DataFrame:
     """Apply acknowledgement requests to the stored alerts, and return all alerts.
 
@@ -35,3 +59,12 @@ def acknowledge(store: Store, requests: DataFrame) -> DataFrame:
     decided = outcomes.read().join(requests, "request_id", "left_semi")
     alerts.upsert(acknowledged(alerts.read(), decided))
     return alerts.read()
+
+
+def _retire_ids(store: Store) -> DataFrame:
+    """Remember and return the highest id so far, lest an old request meet a new alert."""
+    alerts, highest = store.table("alerts"), store.table("highest_retired_id")
+    if alerts.exists:
+        ids = highest.read().union(alerts.read().select("alert_id"))
+        highest.replace(ids.selectExpr("max(alert_id) AS alert_id"))
+    return highest.read()

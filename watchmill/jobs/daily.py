@@ -104,7 +104,8 @@ def _attempt(log: RunLog, retry_delay_seconds: float, task: Task) -> Exception |
 
 
 def _reload(store: Store) -> None:
-    for name in (*catalog.WAREHOUSE, *catalog.MODELS, "alerts"):
+    alerts.clear_alerts(store)
+    for name in (*catalog.WAREHOUSE, *catalog.MODELS):
         if (table := store.table(name)).exists:
             table.clear()
     warehouse.load(store)

@@ -1,4 +1,4 @@
-"""The rules that turn findings into owned alerts, and the acknowledgement of alerts."""
+"""The rules that turn findings into owned alerts, their notification and acknowledgement."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +12,9 @@ from watchmill.sources.schemas import AUDIT_ENTRY_FIELDS
 from watchmill.toolkit.frames import union_all, with_overall
 from watchmill.toolkit.ranking import top_rows
 
+SEVERITIES = ("info", "warning", "critical")
+STATUSES = ("open", "acknowledged", "resolved")
+REQUESTED, SENT, FAILED = "notification_requested", "notification_sent", "notification_failed"
 ALERTS_PER_RULE = 20
 ACKNOWLEDGING_ROLES = ("admin", "analyst")
 MAX_NOTE_LENGTH = 500
@@ -104,7 +107,7 @@ def apply_rule(rule: Rule, findings: DataFrame) -> DataFrame:
 def open_alerts(findings: Mapping[str, DataFrame], earlier: DataFrame, now: datetime) -> DataFrame:
     """The alerts of all rules with their first audit entries, and ids above the ``earlier`` ones.
 
-    A notification is only requested here; whatever delivers it sets ``notified``.
+    A notification is only requested here; ``with_notifications`` records its delivery.
     """
     raised = union_all(
         apply_rule(rule, findings[rule.findings]).selectExpr("*", f"{rule_no} AS rule_no")
@@ -122,15 +125,52 @@ def open_alerts(findings: Mapping[str, DataFrame], earlier: DataFrame, now: date
         f"{literal(now)} AS triggered_at",
         "CAST(NULL AS TIMESTAMP_NTZ) AS resolved_at",
         "bigint(NULL) AS accepted_request_id",
+        "CAST(array() AS ARRAY<BIGINT>) AS recorded_entry_ids",
+    )
+
+
+def with_notifications(alerts: DataFrame, log: DataFrame) -> DataFrame:
+    """The alerts for which the sender's ``log`` has new entries, as those entries leave them.
+
+    Entries join the audit trail by time and id. The first delivery sets ``notified`` and the
+    channel for good. Entries with another event, or for an unknown alert, change nothing.
+    """
+    entry = _audit_entry(**{name: name for name in ("event", "event_at", "detail", "channel")})
+    in_order = f"sort_array(collect_set(struct(event_at, entry_id, {entry} AS entry))) AS new"
+    recorded = alerts.selectExpr("explode(recorded_entry_ids) AS entry_id")
+    fresh = log.where(is_one_of("event", (REQUESTED, SENT, FAILED)))
+    fresh = fresh.join(recorded, "entry_id", "left_anti").groupBy("alert_id").agg(F.expr(in_order))
+    fresh = fresh.selectExpr("*", f"get(filter(new.entry, e -> e.event = '{SENT}'), 0) AS delivery")
+    changes = {
+        "notified": "notified OR delivery IS NOT NULL",
+        "notify_channel": "IF(notified OR delivery IS NULL, notify_channel, delivery.channel)",
+        "audit_log": "concat(audit_log, new.entry)",
+        "recorded_entry_ids": "concat(coalesce(recorded_entry_ids, array()), new.entry_id)",
+    }
+    return alerts.join(fresh, "alert_id").selectExpr(
+        *(f"{changes.get(column, column)} AS {column}" for column in alerts.columns)
     )
 
 
 def pending_notifications(alerts: DataFrame) -> DataFrame:
-    """The outbox: one message per open alert whose notification was requested but not sent."""
+    """The outbox: one message per alert whose notification was requested or tried, but not sent."""
     message = """format_string('[%s] %s: %s (entity: %s)',
-        upper(severity), alert_type, trigger_reason, related_entity)"""
-    return alerts.where("notify AND NOT notified AND status = 'open'").selectExpr(
-        "alert_id", "owner", f"{message} AS message"
+        upper(severity), alert_type, trigger_reason, coalesce(related_entity, 'None'))"""
+    unsent = alerts.where(f"NOT notified AND NOT exists(audit_log, e -> e.event <=> '{SENT}')")
+    tried = unsent.selectExpr(
+        "*",
+        f"filter(audit_log, e -> {is_one_of('e.event', (REQUESTED, FAILED))}) AS tries",
+        f"filter(audit_log, e -> e.event = '{FAILED}') AS failures",
+    )
+    return tried.where("size(tries) > 0").selectExpr(
+        "alert_id",
+        "alert_type",
+        "severity",
+        "status",
+        f"{message} AS message",
+        "array_min(tries.event_at) AS pending_since",
+        "bigint(size(failures)) AS failed_attempts",
+        "try_element_at(failures, -1).detail AS last_error",
     )
 
 

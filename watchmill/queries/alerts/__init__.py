@@ -76,6 +76,23 @@ def acknowledgement_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.select("request_id", "alert_id", "actor", "outcome")
 
 
+def record_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored alerts once the sender's requests, failures and deliveries are recorded."""
+    kept = ("alert_id", "status", "owner", "notified", "notify_channel", "audit_log")
+    added = "bigint(size(recorded_entry_ids)) AS added_entries"
+    return _after_notifications(Landing(spark, folder)).selectExpr(*kept, added)
+
+
+def pending_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that still wait for their notification, each with the message to send."""
+    return alerts.pending_notifications(_after_notifications(Landing(spark, folder)))
+
+
+def alert_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule's alerts per day against the week before; a spike points to a broken rule."""
+    return operations.alert_volume(Landing(spark, folder).alerts())
+
+
 def alert_dedupe_merge(spark: SparkSession, folder: str) -> DataFrame:
     """An alert history that keeps the first of each type, entity and reason, and counts repeats."""
     raised = Landing(spark, folder).alerts()
@@ -101,3 +118,9 @@ def related_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest alerts about each user."""
     landed = Landed.at(spark, folder)
     return subscribers.related_alerts(landed.users, landed.landing.alerts())
+
+
+def _after_notifications(landing: Landing) -> DataFrame:
+    store = Store.temporary(landing.spark)
+    alert_jobs.import_alerts(store, landing.alerts())
+    return alert_jobs.record_notifications(store, landing.notification_log())

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.sql import exprs
+from watchmill.models.anomalies import BASELINE_DAYS, rolling_z_scores, severity
 from watchmill.operators.health_checks import recent_failures
 from watchmill.toolkit.frames import matching, with_overall
 from watchmill.toolkit.ranking import page
@@ -27,6 +29,30 @@ def alerts_list(
     return listed.selectExpr("alert_id", "* EXCEPT (alert_id)")
 
 
+def alert_volume(alerts: DataFrame) -> DataFrame:
+    """Each type's alerts on every calendar day, against the week before; spikes get a severity."""
+    counts = alerts.groupBy(*exprs("alert_type", "date(triggered_at) AS full_date")).count()
+    types = counts.select("alert_type").distinct()
+    calendar = with_overall(types, counts, days="sequence(min(full_date), max(full_date))")
+    daily = (
+        calendar.selectExpr("alert_type", "posexplode(days) AS (day_no, full_date)")
+        .join(counts, ["alert_type", "full_date"], "left")
+        .selectExpr("*", "coalesce(count, 0) AS alert_count")
+    )
+    week_before = f"""OVER (PARTITION BY alert_type ORDER BY full_date
+        ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"""
+    mean = f"IF(day_no >= {BASELINE_DAYS}, avg(alert_count) {week_before}, NULL)"
+    return rolling_z_scores(daily, "alert_count", ["alert_type"]).selectExpr(
+        "alert_type",
+        "full_date",
+        "alert_count",
+        f"{mean} AS baseline_count",
+        f"try_divide(alert_count, {mean}) AS volume_ratio",
+        "z AS z_score",
+        f"IF(z > 0, {severity()}, NULL) AS spike_severity",
+    )
+
+
 def recent_runs(run_log: DataFrame, now: datetime, limit: int = RECENT_ATTEMPTS) -> DataFrame:
     """The newest task attempts, and how many tasks failed in the day before ``now``."""
     attempts = run_log.selectExpr("log_id", "dag_id", "task_id", "status", "message", "logged_at")

@@ -54,6 +54,9 @@ class Landing:
     def ack_requests(self) -> DataFrame:
         return self._read("ack_requests", schemas.ACK_REQUEST_SCHEMA)
 
+    def notification_log(self) -> DataFrame:
+        return self._read("notification_log", schemas.NOTIFICATION_LOG_SCHEMA)
+
     def run_log(self) -> DataFrame:
         return self._read("run_log", schemas.RUN_LOG_SCHEMA)
 

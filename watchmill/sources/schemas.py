@@ -94,3 +94,7 @@ RUN_LOG_SCHEMA = """
     log_id BIGINT, dag_id STRING, task_id STRING, run_id STRING, status STRING, message STRING,
     logged_at TIMESTAMP_NTZ
 """
+NOTIFICATION_LOG_SCHEMA = """
+    entry_id BIGINT, alert_id BIGINT, event STRING, channel STRING, detail STRING,
+    event_at TIMESTAMP_NTZ
+"""

@@ -46,6 +46,31 @@ def evaluate(scored: DataFrame, held_out: str = "is_test") -> DataFrame:
     )
 
 
+def campaign_targets(scored: DataFrame, min_precision: float, top_percent: float) -> DataFrame:
+    """Whom a retention campaign contacts, by a precision floor or by a budget.
+
+    ``threshold`` is the lowest score at which ``min_precision`` of the selected test users churned,
+    or null if there is none. ``in_top_k`` marks the riskiest ``top_percent``, rounded up.
+    """
+    if not (0 <= min_precision <= 1 and 0 <= top_percent <= 100):
+        raise ValueError("min_precision must be from 0 to 1, and top_percent from 0 to 100")
+    order = [F.desc("churn_probability"), "user_id"]
+    users = stored_in_bands(scored, order)
+    curve = _curve(users.where("is_test"), "churn_probability")
+    precise = curve.where(f"tp >= {min_precision} * (tp + fp)")
+    ranked = running_totals(users, order, {"risk_rank": "1"})
+    lowest = "min(struct(threshold, precision_rate, recall_rate))"
+    return with_overall(ranked, precise, chosen=lowest).selectExpr(
+        *scored.columns,
+        "chosen.threshold",
+        "chosen.precision_rate AS test_precision",
+        "chosen.recall_rate AS test_recall",
+        "coalesce(churn_probability >= chosen.threshold, false) AS meets_threshold",
+        "risk_rank",
+        f"(risk_rank - 1) * 100 < risk_rank_total * {top_percent} AS in_top_k",
+    )
+
+
 def calibrate(scored: DataFrame) -> DataFrame:
     """Add ``calibrated_probability``: the churn rate that test users with such a score showed.
 

@@ -60,6 +60,15 @@ def churn_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.calibrate(scores.select("user_id", "churn", "is_test", "churn_probability"))
 
 
+def churn_campaign_targets(
+    spark: SparkSession, folder: str, min_precision: float = 0.7, top_percent: float = 10
+) -> DataFrame:
+    """Whom to contact: by a threshold that is precise enough on test users, or by a budget."""
+    scores = Landed.at(spark, folder).churn_scores
+    scores = scores.select("user_id", "churn", "is_test", "churn_probability")
+    return evaluation.campaign_targets(scores, min_precision, top_percent)
+
+
 def churn_out_of_time(spark: SparkSession, folder: str, trained_on: date = FIRST_RUN) -> DataFrame:
     """Today's subscribers, scored by a stored model that knows nothing from ``trained_on`` on."""
     earlier, current = _features_then_and_now(Landing(spark, folder), trained_on)

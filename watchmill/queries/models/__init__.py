@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs import models, warehouse
 from watchmill.jobs.marts import build_marts
-from watchmill.models import anomalies, forecasting, seasonality
+from watchmill.models import anomalies, anomaly_review, forecasting, seasonality
 from watchmill.operators.marts import daily_title_views
 from watchmill.operators.star import EVENT_FACTS
 from watchmill.plans.landed import Landed
@@ -38,6 +38,22 @@ def content_surges(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.content_surges(Landed.at(spark, folder).views)
 
 
+def engagement_drop_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The genres, devices, regions and titles that fell short on each day with a drop."""
+    landed = Landed.at(spark, folder)
+    regions = landed.users.select("user_id", "region")
+    return anomaly_review.drop_drivers(landed.views_by_user.join(regions, "user_id"))
+
+
+def anomaly_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each z threshold finds drops and surges that are planted in the real series."""
+    landed = Landed.at(spark, folder)
+    title_days = materialize(daily_title_views(landed.views))
+    series = anomaly_review.detector_series(title_days, landed.ad_performance)
+    scores = anomaly_review.threshold_scores(series)
+    return scores.withColumn("threshold", scores["threshold"].cast("decimal(2,1)"))
+
+
 def watch_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next seven days' watch time from a straight line through the stored mart."""
     store = Store.temporary(spark)

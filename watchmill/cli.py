@@ -18,9 +18,9 @@ from watchmill.plans.stored import Reports, read_run_log
 from watchmill.sources.catalog import LAYER_OF
 from watchmill.sources.csv_files import DeliveredCsvLanding
 from watchmill.sources.landing import Landing
-from watchmill.sources.schemas import ACK_REQUEST_SCHEMA, SUBSCRIPTIONS
+from watchmill.sources.schemas import ACK_REQUEST_SCHEMA, NOTIFICATION_LOG_SCHEMA, SUBSCRIPTIONS
 from watchmill.sources.store import Store
-from watchmill.streaming import feeds, live_tables, loader, monitors
+from watchmill.streaming import feeds, live_tables, loader, monitors, publisher
 from watchmill.toolkit.session import build_session
 
 Arguments = argparse.Namespace
@@ -46,6 +46,7 @@ LIVE_TABLES = {
     "watch_time": live_tables.read_day_watch_time,
     "progress": monitors.read_progress,
     "volume": monitors.read_volume,
+    "lag": monitors.read_lag,
 }
 SHOWN_ROWS = 100
 
@@ -70,8 +71,6 @@ def run(store: Store, arguments: Arguments) -> DataFrame:
 
 def stream(store: Store, arguments: Arguments) -> None:
     """Load live view and ad messages into the warehouse."""
-    if arguments.kafka and arguments.live_tables:
-        raise SystemExit("--live-tables needs messages in one order, which only --inbox gives")
     if arguments.kafka:
         feed = feeds.from_kafka(store.spark, arguments.kafka, *arguments.topics)
     else:
@@ -86,7 +85,7 @@ def stream(store: Store, arguments: Arguments) -> None:
 
 def replay_dead_letters(store: Store, _: Arguments) -> DataFrame:
     """Retry the rejected messages against the warehouse as it now stands."""
-    return loader.replay_dead_letters(store)
+    return loader.replay_dead_letters(store, live_tables.followers_of(store))
 
 
 def lookback(store: Store, arguments: Arguments) -> None:
@@ -110,6 +109,20 @@ def acknowledge(store: Store, arguments: Arguments) -> DataFrame:
     return store.read("ack_outcomes").join(requests, "request_id", "left_semi")
 
 
+def record_notifications(store: Store, arguments: Arguments) -> DataFrame:
+    """Apply a Parquet log of the message sender to the alerts, and show what is left to send."""
+    log = store.spark.read.schema(NOTIFICATION_LOG_SCHEMA).parquet(arguments.log)
+    alerts.record_notifications(store, log)
+    return Reports(store).pending_notifications()
+
+
+def publish(store: Store, arguments: Arguments) -> None:
+    """Write the silver views and ads as messages, for another store's stream to read."""
+    start = arguments.start or utc_now()
+    count = publisher.publish_events(store, arguments.inbox, start, arguments.rate, arguments.seed)
+    print(f"published {count} messages")
+
+
 def check(store: Store, arguments: Arguments) -> DataFrame:
     """Run the health checks and store their results."""
     limits = Limits(min_views=arguments.min_views, max_age_hours=arguments.max_age_hours)
@@ -180,6 +193,13 @@ def _parser() -> argparse.ArgumentParser:
     options_of(merge_histories, reads_landing=True)
     options_of(live).add_argument("name", choices=LIVE_TABLES)
     options_of(acknowledge).add_argument("requests")
+    options_of(record_notifications).add_argument("log")
+
+    options = options_of(publish)
+    options.add_argument("inbox", help="new folder for the message files")
+    options.add_argument("--start", type=datetime.fromisoformat, help="time of the first message")
+    options.add_argument("--rate", type=float, default=publisher.MESSAGES_PER_SECOND)
+    options.add_argument("--seed", type=int, default=0)
 
     options = options_of(lookback)
     options.add_argument("last_run", type=date.fromisoformat, help="day of the mart's last update")

@@ -29,12 +29,12 @@ def completion_ratio(unknown_watch: str = "NULL") -> str:
     return f"IF(duration_min > 0, IF(watch_seconds IS NULL, {unknown_watch}, {ratio}), NULL)"
 
 
-def ad_revenue(impressions: str, cpm_usd: Decimal) -> str:
+def ad_revenue(impressions: str, cpm_usd: Decimal | str) -> str:
     """What ``impressions`` earn at a price per thousand, half up to cents."""
     return f"CAST({impressions} * {_dollars(cpm_usd)} * 0.001 AS DECIMAL(20,2))"
 
 
-def ad_yield(cpm_usd: Decimal) -> list[str]:
+def ad_yield(cpm_usd: Decimal | str) -> list[str]:
     """Rates and revenue from the columns ``ad_opportunities``, ``impressions`` and ``clicks``."""
     return [
         f"{rounded_rate('impressions', 'ad_opportunities')} AS ad_fill_rate",
@@ -44,5 +44,6 @@ def ad_yield(cpm_usd: Decimal) -> list[str]:
     ]
 
 
-def _dollars(amount: Decimal) -> str:
-    return f"CAST({amount:f} AS DECIMAL(10,2))"
+def _dollars(amount: Decimal | str) -> str:
+    """A price, given as a number or as an expression."""
+    return f"CAST({amount} AS DECIMAL(10,2))"

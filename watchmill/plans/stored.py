@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from watchmill.functions.times import utc_now
 from watchmill.models import forecasting
 from watchmill.models.anomalies import DETECTORS, as_one_list
+from watchmill.models.churn import RISK_TIERS
 from watchmill.operators import health_checks
-from watchmill.operators.alerts import pending_notifications
+from watchmill.operators.alerts import RULES, SEVERITIES, STATUSES, pending_notifications
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
 from watchmill.operators.marts import daily_watch_time, lifetime_engagement, with_day
 from watchmill.operators.star import (
@@ -46,7 +47,11 @@ def read_run_log(store: Store) -> DataFrame | None:
 
 
 class Reports:
-    """One method per report. A filter that is left out selects all users, titles or alerts."""
+    """One method per report. A filter that is left out selects all users, titles or alerts.
+
+    An unknown tier, status, type or severity raises ``ValueError``, as an empty page would read as
+    good news. So does a window or limit below 1, or a negative offset.
+    """
 
     def __init__(self, store: Store, now: datetime | None = None):
         self._store = store
@@ -54,14 +59,17 @@ class Reports:
         self._now = now
 
     def audience_live(self, window_minutes: int = audience.WINDOW_MINUTES) -> DataFrame:
+        _require_positive(window_minutes=window_minutes)
         views = self._newest("fact_view", margin_minutes=window_minutes)
         return audience.live_audience(views, self._time(), window_minutes, viewer="user_key")
 
     def audience_by_device(self, window_minutes: int = audience.WINDOW_MINUTES) -> DataFrame:
+        _require_positive(window_minutes=window_minutes)
         views = self._newest("fact_view", margin_minutes=window_minutes)
         return audience.audience_by_device(views, self._users(), window_minutes, viewer="user_key")
 
     def live_feed(self, limit: int = audience.FEED_LENGTH) -> DataFrame:
+        _require_positive(limit=limit)
         keys = ("user_key", "content_key")
         views, ads = self._newest("fact_view", limit), self._newest("fact_ad", limit)
         feed = audience.live_feed(views, ads, limit, keys)
@@ -79,6 +87,7 @@ class Reports:
         return content.daily_trend(matching(self._views(), content_id=content_id))
 
     def top_content(self, genre: str | None = None, limit: int = content.TOP_TITLES) -> DataFrame:
+        _require_positive(limit=limit)
         titles = matching(self._read("mart_content_performance"), genre=genre)
         leaders = matching(content.top_titles(titles, limit), list_scope="all")
         return leaders.drop("list_scope").orderBy("list_position")
@@ -119,6 +128,7 @@ class Reports:
     def churn_risk(
         self, tier: str | None = None, limit: int = subscribers.PAGE_SIZE, offset: int = 0
     ) -> DataFrame:
+        _require_known("tier", tier, RISK_TIERS)
         scores = self._read("churn_risk_scores").drop("churn", "is_test", "probability")
         listed = subscribers.churn_risk_list(self._users(), scores, tier, limit, offset)
         return listed.orderBy("list_position")
@@ -127,14 +137,15 @@ class Reports:
         return subscribers.segments(self._users(), self._read("mart_engagement_daily"))
 
     def campaigns(self, limit: int | None = None) -> DataFrame:
+        _require_positive(limit=limit)
         listed = business.campaign_summary(self._read("mart_ad_performance"))
         in_order = listed.orderBy("list_position")
         return in_order if limit is None else in_order.limit(limit)
 
     def dashboard_kpis(self) -> DataFrame:
         marts = {name: self._read(name) for name in catalog.MARTS}
-        subscriptions = self._read("fact_subscription")
-        return business.headline_figures(marts, subscriptions, self._read("alerts"))
+        views, subscriptions, alerts = map(self._read, ("fact_view", "fact_subscription", "alerts"))
+        return business.headline_figures(views, marts, subscriptions, alerts, viewer="user_key")
 
     def dashboard_series(self) -> DataFrame:
         return business.charts(self._read("mart_watch_time"), self._read("mart_subscriber_growth"))
@@ -159,12 +170,18 @@ class Reports:
         limit: int = operations.PAGE_SIZE,
         offset: int = 0,
     ) -> DataFrame:
+        _require_known("status", status, STATUSES)
+        _require_known("alert_type", alert_type, tuple(rule.alert_type for rule in RULES))
+        _require_known("severity", severity, SEVERITIES)
         stored = self._read("alerts")
         return operations.alerts_list(stored, status, alert_type, severity, limit, offset)
 
     def pending_notifications(self) -> DataFrame:
         return pending_notifications(self._read("alerts"))
 
+    def alert_volume(self) -> DataFrame:
+        return operations.alert_volume(self._read("alerts"))
+
     def data_quality(self, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         return health_checks.report(self._read, read_run_log(self._store), self._time(), limits)
 
@@ -194,3 +211,14 @@ class Reports:
 
     def _findings(self) -> dict[str, DataFrame]:
         return {name: self._read(name) for name in DETECTORS}
+
+
+def _require_known(name: str, value: str | None, known: tuple[str, ...]) -> None:
+    if value is not None and value not in known:
+        raise ValueError(f"{name} must be one of {', '.join(known)}, not {value!r}")
+
+
+def _require_positive(**values: int | None) -> None:
+    for name, value in values.items():
+        if value is not None and value < 1:
+            raise ValueError(f"{name} must be at least 1, not {value}")

@@ -94,12 +94,12 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures for viewing, subscriptions, ads and open alerts."""
     landed = Landed.at(spark, folder, share_views=True)
     needed = {
-        "mart_engagement_daily": landed.engagement_daily,
         "mart_completion_rate": marts.completion_rate(landed.views),
         "mart_retention": marts.retention(landed.views),
         "mart_ad_performance": landed.ad_performance,
     }
-    return business.headline_figures(needed, landed.subscriptions, landed.landing.alerts())
+    alerts = landed.landing.alerts()
+    return business.headline_figures(landed.views, needed, landed.subscriptions, alerts)
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:

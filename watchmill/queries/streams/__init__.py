@@ -1,7 +1,9 @@
 """The stream jobs, run to the end over a replay of the landed messages."""
 
+import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.functions.measures import total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.jobs import warehouse
-from watchmill.jobs.marts import build_marts
+from watchmill.jobs.marts import MART_FACTS, build_marts
+from watchmill.operators.cleaning import with_source_file
 from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, FACTS, Fact
 from watchmill.plans.landed import Landed
-from watchmill.plans.stored import read_fact
-from watchmill.queries.defaults import FIRST_RUN
+from watchmill.plans.stored import Reports, read_fact
+from watchmill.queries.defaults import FIRST_RUN, NOW
 from watchmill.queries.warehouse import RESOLVED_COLUMNS
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Store
-from watchmill.streaming import feeds, live_tables, loader, monitors
+from watchmill.streaming import feeds, live_tables, loader, monitors, publisher
 from watchmill.streaming.loader import Batch, Loader, Step
 from watchmill.toolkit.frames import union_all, with_overall
-from watchmill.toolkit.scratch import scratch_folder
+from watchmill.toolkit.scratch import materialize, scratch_folder
 from watchmill.toolkit.session import run_together
 
+logger = logging.getLogger(__name__)
+
 
 class _Replay:
     """A temporary warehouse loaded from the files, and the landed messages as a stream to it.
@@ -173,6 +178,54 @@ def refresh_after_stream(
     )
 
 
+def live_dashboard(spark: SparkSession, folder: str, cpm_usd: Decimal = Decimal(5)) -> DataFrame:
+    """The stored dashboard after a batch load, after the stream, and after the marts are rebuilt.
+
+    Streamed views count at once; rates and revenue wait for the marts.
+    """
+    replay = _Replay(Landing(spark, folder), *MART_FACTS)
+    build_marts(replay.store, cpm_usd=cpm_usd)
+    phases = [_dashboard(replay.store, "batch"), _dashboard(replay.run(), "streamed")]
+    build_marts(replay.store, cpm_usd=cpm_usd)
+    return union_all([*phases, _dashboard(replay.store, "rebuilt")])
+
+
+def publish_silver_events(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = NOW,
+    rate: float = publisher.MESSAGES_PER_SECOND,
+    seed: int = 0,
+) -> DataFrame:
+    """Every cleaned view and ad as a JSON message for the stream, shuffled and stamped anew."""
+    landed, store = Landed.at(spark, folder), Store.temporary(spark)
+    for source in (fact.source for fact in EVENT_FACTS):
+        store.replace(source.name, with_source_file(source, landed.cleaned(source)))
+    inbox = f"{store.root}/inbox"
+    logger.info("published %d messages", publisher.publish_events(store, inbox, start, rate, seed))
+    return spark.read.parquet(inbox).selectExpr(
+        "topic", "msg_key", "msg_no AS send_no", "received_at AS sent_at", "payload"
+    )
+
+
+def _dashboard(store: Store, phase: str) -> DataFrame:
+    figures, ads = Reports(store).dashboard_kpis(), store.read("mart_ad_performance")
+    return materialize(
+        with_overall(figures, ads, assumed_cpm_usd="max(assumed_cpm_usd)").selectExpr(
+            f"'{phase}' AS phase",
+            "total_watch_hours",
+            "total_views",
+            "active_users",
+            "completion_rate",
+            "retention_day_over_day",
+            "ad_fill_rate",
+            "ctr",
+            "estimated_revenue_usd",
+            "assumed_cpm_usd",
+        )
+    )
+
+
 def _after_streaming_views(spark: SparkSession, folder: str, *followers: Step) -> Store:
     return _Replay(Landing(spark, folder), FACT_VIEW).run([loader.insert_views], followers)
 
@@ -196,6 +249,10 @@ def _crash_in_second_batch(replay: _Replay, checkpoint: str) -> None:
     except StreamingQueryException:
         if len(written) != 2:
             raise
+    else:
+        if len(written) >= 2:
+            raise RuntimeError("the loader went on after the drill's crash")
+        logger.warning("the stream has under two batches, so the drill crashed nothing")
 
 
 def _stored_counts(store: Store) -> DataFrame:

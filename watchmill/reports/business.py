@@ -1,7 +1,6 @@
 """The executive view: campaigns, headline figures, charts and risk."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,42 +8,47 @@ from pyspark.sql import functions as F
 from watchmill.functions.measures import ad_revenue, ad_yield, total_seconds, total_seconds_or_zero
 from watchmill.functions.sql import exprs
 from watchmill.models.churn_features import IS_LOST
-from watchmill.operators.marts import ASSUMED_CPM_USD, daily_watch_time
+from watchmill.operators.alerts import SEVERITIES
+from watchmill.operators.marts import daily_watch_time
 from watchmill.toolkit.frames import row_counts, union_all, with_overall
 from watchmill.toolkit.ranking import running_totals, stored_in_bands, top_rows
 
 CHART_DAYS = 30
 CHART_GENRES = 8
 RISKIEST_USERS = 5
-SEVERITIES = ("info", "warning", "critical")
 
 
-def campaign_summary(ad_mart: DataFrame, cpm_usd: Decimal = ASSUMED_CPM_USD) -> DataFrame:
+def campaign_summary(ad_mart: DataFrame) -> DataFrame:
     """Every campaign over all days, listed by impressions.
 
     Rates and revenue come from the summed counts: summing rounded daily cents would lose money.
+    The price is the one stored in the mart.
     """
     counts = ("ad_opportunities", "impressions", "clicks")
     campaigns = ad_mart.groupBy("campaign_id").agg(
-        *exprs(*(f"sum({count}) AS {count}" for count in counts))
+        *exprs(*(f"sum({count}) AS {count}" for count in counts), "max(assumed_cpm_usd) AS price")
     )
     order = [F.desc("impressions"), "campaign_id"]
     listed = running_totals(stored_in_bands(campaigns, order), order, {"list_position": "1"})
-    return listed.selectExpr("campaign_id", "list_position", *counts, *ad_yield(cpm_usd))
+    return listed.selectExpr("campaign_id", "list_position", *counts, *ad_yield("price"))
 
 
 def headline_figures(
+    views: DataFrame,
     marts: Mapping[str, DataFrame],
     subscriptions: DataFrame,
     alerts: DataFrame,
-    cpm_usd: Decimal = ASSUMED_CPM_USD,
+    viewer: str = "user_id",
 ) -> DataFrame:
-    """One row on viewing, subscriptions, ads and open alerts, from four of the ``marts``."""
-    hours = f"{total_seconds_or_zero('total_watch_seconds')} / 3600"
-    figures = marts["mart_engagement_daily"].selectExpr(
+    """One row on viewing, subscriptions, ads and open alerts.
+
+    Hours, views and users come from ``views``; rates and revenue from three of the ``marts``.
+    """
+    hours = f"{total_seconds_or_zero('watch_seconds')} / 3600"
+    figures = views.selectExpr(
         f"CAST({hours} AS DECIMAL(20,1)) AS total_watch_hours",
-        "coalesce(sum(session_count), 0) AS total_views",
-        "count(DISTINCT user_id) AS active_users",
+        "count(*) AS total_views",
+        f"count(DISTINCT {viewer}) AS active_users",
     )
     figures = with_overall(
         figures,
@@ -67,7 +71,7 @@ def headline_figures(
         marts["mart_ad_performance"],
         ad_fill_rate=f"{impressions} / sum(ad_opportunities)",
         ctr=f"try_divide(coalesce(sum(clicks), 0), {impressions})",
-        estimated_revenue_usd=ad_revenue(impressions, cpm_usd),
+        estimated_revenue_usd=ad_revenue(impressions, "coalesce(max(assumed_cpm_usd), 0)"),
     )
     by_severity = {f"open_{level}": f"count_if(severity = '{level}')" for level in SEVERITIES}
     return with_overall(figures, alerts.where("status = 'open'"), **by_severity)

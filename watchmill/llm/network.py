@@ -69,7 +69,7 @@ def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | floa
     """Minimise the log loss with Adam, under a weight decay that fades as examples grow."""
     random = np.random.default_rng(0)
     centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
-    inputs, width = (features - centre) / scale, features.shape[1]
+    width = features.shape[1]
     layers = [
         random.normal(0, width**-0.5, (width, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
@@ -80,11 +80,12 @@ def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | floa
     decay = 1e-4 + 1 / len(labels)
     for step in range(1, STEPS + 1):
         rows = random.integers(len(labels), size=BATCH_ROWS)
-        hidden, logits = _forward(layers, inputs[rows])
+        inputs = (features[rows] - centre) / scale
+        hidden, logits = _forward(layers, inputs)
         errors = (sigmoid(logits) - labels[rows]) / BATCH_ROWS
         blame = np.outer(errors, layers[2]) * (hidden > 0)
         gradients = (
-            inputs[rows].T @ blame + decay * layers[0],
+            inputs.T @ blame + decay * layers[0],
             blame.sum(axis=0),
             hidden.T @ errors + decay * layers[2],
             errors.sum(),

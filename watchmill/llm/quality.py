@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.network import Network, fit_network
-from watchmill.llm.tables import sampled_ids
+from watchmill.llm.tables import collected, sampled_ids
 from watchmill.llm.word_vectors import POOLED_DIMENSIONS, POOLED_EMPHASIS, learn_word_vectors, pool
 from watchmill.toolkit.ranking import first_per_key
 
@@ -41,9 +41,9 @@ def fit_quality_model(
     """
     vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def pooled(texts: pa.Array) -> pa.Array:
-        return pa.array(list(pool(texts, vectors.value)), pa.list_(pa.float64()))
+        return pa.array(list(pool(texts, vectors.value).astype(np.float32)), pa.list_(pa.float32()))
 
     usable = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -51,8 +51,7 @@ def fit_quality_model(
     chosen = chosen.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select("doc_id", "quality", pooled("text").alias("features"))
-    sample = first_per_key(examples, ["doc_id"], "features").toArrow().sort_by("doc_id")
-    features = sample["features"].combine_chunks().flatten().to_numpy()
-    targets = sample["quality"].to_numpy().astype(np.float64)
-    network = fit_network(features.reshape(-1, POOLED_DIMENSIONS), targets, POOLED_EMPHASIS)
+    sample = collected(first_per_key(examples, ["doc_id"], "features"), "doc_id")
+    features = sample["features"].reshape(-1, POOLED_DIMENSIONS)
+    network = fit_network(features, sample["quality"].astype(float), POOLED_EMPHASIS)
     return QualityModel(vectors, network)

@@ -1,5 +1,6 @@
 """Reading corpus tables, and the row rules that the operators share."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +39,19 @@ def small_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFram
     fields = to_arrow_schema(StructType.fromDDL(schema))
     columns = [[row[place] for row in rows] for place in range(len(fields))]
     return F.broadcast(spark.createDataFrame(pa.table(columns, schema=fields), schema))
+
+
+def collected(rows: DataFrame, order: str) -> dict[str, np.ndarray]:
+    """The columns of a bounded table in ``order``, with the elements of array columns end to end.
+
+    Arrow's pool would hold on to several times as much for the rest of the application.
+    """
+    table = rows.toArrow().sort_by(order).combine_chunks()
+    columns = {name: _flat_copy(table[name].combine_chunks()) for name in table.column_names}
+    del table
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
+def _flat_copy(column: pa.Array) -> np.ndarray:
+    return (column.flatten() if pa.types.is_list(column.type) else column).to_numpy().copy()

@@ -20,6 +20,7 @@ from watchmill.llm.arrays import (
     slices_by_size,
     tokens_by_class,
 )
+from watchmill.llm.tables import collected
 
 SLOT_BITS = 15
 SLOTS = 1 << SLOT_BITS
@@ -51,9 +52,10 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
     schema = ", ".join(f"{name} long" for name in ["slot", *names])
     partial = docs.select("text").mapInArrow(gather, schema)
-    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    sums = np.zeros((SLOTS, 1 + DIMENSIONS))
-    sums[totals["slot"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
+    summed = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names))
+    totals, sums = collected(summed, "slot"), np.zeros((SLOTS, 1 + DIMENSIONS))
+    for column, name in enumerate(names):
+        sums[totals["slot"], column] = totals.pop(name)
     neighbours, contexts = sums[:, :1], sums[:, 1:]
     special = contexts - neighbours * contexts.sum(axis=0) / max(neighbours.sum(), 1)
     lengths = np.linalg.norm(special, axis=1, keepdims=True)

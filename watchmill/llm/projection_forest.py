@@ -11,6 +11,8 @@ import numpy as np
 
 from watchmill.llm.arrays import bounds_of, ranges
 
+ROWS_IN_CACHE = 256
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,8 +55,11 @@ class Forest:
         reached = np.zeros(len(self.vectors), bool)
         reached[self.leaves[list(islice(self.nearest_leaves(query), int(self.visits)))]] = True
         found = np.flatnonzero(reached)
-        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", self.vectors[found], query)
+        scores = np.empty(len(found))
+        for first in range(0, len(found), ROWS_IN_CACHE):
+            some = slice(first, first + ROWS_IN_CACHE)
+            # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+            np.vecdot(self.vectors.take(found[some], axis=0), query, out=scores[some])
         if len(found) > count + 1:
             best = scores >= np.partition(scores, -count - 1)[-count - 1]
             found, scores = found[best], scores[best]
@@ -69,15 +74,15 @@ class Forest:
         trees, width, _ = self.planes.shape
         direction = query / np.abs(query).max()
         point = np.concatenate([direction / np.linalg.norm(direction), [0, -1]])
-        margins = (self.planes @ point.astype(np.float32)).tolist()
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        margins = memoryview(self.planes.reshape(trees * width, -1) @ point.astype(np.float32))
+        queue = [(0.0, tree * width, 1) for tree in range(trees)]
         while queue:
-            crossed, tree, node = heappop(queue)
+            crossed, tree_start, node = heappop(queue)
             while node < width:
-                margin = margins[tree][node]
+                margin = margins[tree_start + node]
                 node = 2 * node + (margin > 0)
-                heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            yield tree * width + node - width
+                heappush(queue, (crossed + margin * margin, tree_start, node ^ 1))
+            yield tree_start + node - width
 
 
 def grow_forest(ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> Forest:

@@ -8,7 +8,7 @@ from watchmill.toolkit.ranking import splittable
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
-    """From ``links`` of two id columns, each ``node`` with the smallest id it can reach as ``root``.
+    """From ``links`` of two id columns, each ``node`` with the least id it reaches as ``root``.
 
     Roots have no row of their own. No step gathers a node's neighbours, so hubs need no memory.
     """

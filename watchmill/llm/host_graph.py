@@ -65,9 +65,9 @@ def propagate(
     moves = both_ways.join(totals, ["host", "is_trust"])
     share = f"{damping:f}D * weight / total AS share"
     moves = work.store(moves.selectExpr("host", "is_trust", "next", share))
-    restarts = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, mass)")
+    masses = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, mass)")
     restart = f"(1 - {damping:f}D) * mass AS rank"
-    ranks = restarts = work.store(restarts.where("mass > 0").selectExpr("host", "is_trust", restart))
+    ranks = restarts = work.store(masses.where("mass > 0").selectExpr("host", "is_trust", restart))
     for step in range(1, steps + 1):
         passed = moves.join(ranks, ["host", "is_trust"])
         passed = passed.selectExpr("next AS host", "is_trust", "rank * share AS rank")

@@ -23,7 +23,8 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr"
-    " picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr".split()
+    " picture q rp rt ruby s samp small source span strike strong sub sup svg time tt u var"
+    " wbr".split()
 )
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 # The open tags that a start tag ends without saying so.
@@ -105,7 +106,7 @@ class Page:
             return
         _, element, unseen = self._stack[-1]
         if tag not in INLINE:
-            names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+            names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).strip()
             element = Element(tag, names, element, element.depth + 1)
             self.elements.append(element)
         hidden = "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", ""))

@@ -97,7 +97,8 @@ def _open_groups(members: DataFrame, percent: int, work: Workspace) -> DataFrame
     The largest class needs no pivots, since the others' pivots meet all its members. A member whose
     reach is too short even for the group's smallest set is left out.
     """
-    classes = members.groupBy("signature", "class").agg(*exprs("count(*) AS n", "min(size) AS size"))
+    by_class = members.groupBy("signature", "class")
+    classes = by_class.agg(*exprs("count(*) AS n", "min(size) AS size"))
     groups = classes.groupBy(*exprs(*splittable("signature"))).agg(
         *exprs(
             "count(*) AS classes",
@@ -112,7 +113,7 @@ def _open_groups(members: DataFrame, percent: int, work: Workspace) -> DataFrame
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Per group, the members with the least text of their own: the likeliest centres of a family."""
+    """Per group, the members with the least text of their own: a family's likeliest centres."""
     return top_per_key(members, ["signature"], "unshared / size, doc_id", count, "turn")
 
 

@@ -58,7 +58,7 @@ def fit_block_classifier(
         rows = [_labelled_blocks(html.as_py() or "", blocks_per_page).ravel() for html in htmls]
         return pa.array(rows, pa.list_(pa.float64()))
 
-    chosen = pages.select("page_id", "html").join(sampled_ids(pages, "page_id", max_pages), "page_id")
+    chosen = pages.join(sampled_ids(pages, "page_id", max_pages), "page_id")
     chosen = chosen.select("page_id", examples("html").alias("blocks"))
     sample = first_per_key(chosen, ["page_id"], "blocks").toArrow().sort_by("page_id")
     rows = sample["blocks"].combine_chunks().flatten().to_numpy()

@@ -107,7 +107,10 @@ def assemble_sequences(placed: DataFrame, max_tokens: int, pad_id: int) -> DataF
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', {missing}))"
     content = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"
     return sequences.selectExpr(
-        "sequence_id", f"concat({content}, {padding}) AS ids", "n_tokens", "pieces.offset AS offsets"
+        "sequence_id",
+        f"concat({content}, {padding}) AS ids",
+        "n_tokens",
+        "pieces.offset AS offsets",
     )
 
 

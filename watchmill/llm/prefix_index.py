@@ -29,8 +29,8 @@ INDEX_SCHEMA = """
 def build_prefix_index(texts: DataFrame, words: int, percent: int, work: Workspace) -> DataFrame:
     """One row of ``INDEX_SCHEMA`` per row of ``texts`` (doc_id, digest, text).
 
-    ``unshared`` counts the shingles that no other text has, and ``parity`` sketches the rest. A text
-    with too many of its own can't be similar to any, and gets neither shingles nor signatures.
+    ``unshared`` counts the shingles that no other text has, and ``parity`` sketches the rest. A
+    text with too many of its own is similar to none, and gets neither shingles nor signatures.
     """
     schema = "doc_id long, digest binary, text binary, chunk long"
     chunked = work.store(texts.select("doc_id", "digest", "text").mapInArrow(_in_chunks, schema))

@@ -91,7 +91,7 @@ class PassageIndex:
         self._filled = np.diff(self._first) > 0
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """Per matched passage: its text, its item, its edits, and about where it starts and ends."""
+        """Per matched passage: its text, item and edits, and about where it starts and ends."""
         chars, bounds, origins, origin_bounds = normalise(texts)
         for found in self._candidates(chars):
             for first in range(0, found.shape[1], ALIGNMENTS_PER_STEP):

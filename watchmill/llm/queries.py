@@ -34,7 +34,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         settings.SEQUENCE_TOKENS,
         by_word=True,
     )
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    checksum = "crc32(ids) AS ids_crc32"
+    digests = pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens")
     return place_pieces(digests, settings.SEQUENCE_TOKENS)
 
 
@@ -49,7 +50,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item of which it holds a passage."""
-    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    docs = read_table(spark, folder, "documents")
+    return find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from watchmill.toolkit.frames import union_all
 
 WINDOWS_PER_PIECE = 1 << 20
 BYTES_PER_SORT = 1 << 20
-RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+KEPT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_segments: int = 64) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_segments: int =
     texts = one_row_per_id(docs.select("doc_id", "text"))
     texts = texts.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
     spans = _repeated_spans(texts, min_bytes, group_segments)
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, RESULT_SCHEMA)
+    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, KEPT_SCHEMA)
 
 
 def _repeated_spans(texts: DataFrame, window: int, group_segments: int) -> DataFrame:
@@ -80,8 +80,9 @@ def _meeting_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
 
     segments = pieces.select("doc_id", "start", "content").mapInArrow(cut, SEGMENT_SCHEMA)
     previous = "lag(digest) OVER (PARTITION BY anchor ORDER BY digest, doc_id, start)"
+    is_copy = f"digest IS NULL OR digest <=> {previous} AS is_copy"
     return (
-        segments.selectExpr("* EXCEPT (digest)", f"digest IS NULL OR digest <=> {previous} AS is_copy")
+        segments.selectExpr("* EXCEPT (digest)", is_copy)
         .selectExpr("*", "count_if(NOT is_copy) OVER (PARTITION BY anchor) AS rivals")
         .where("is_copy OR rivals > 1")
     )
@@ -109,7 +110,8 @@ def _suffix_sorted(segments: DataFrame, window: int) -> DataFrame:
             yield repeated_windows(waiting, window)
 
     # Groups of like size are sorted side by side, as the largest sets the number of steps.
-    grouped = segments.repartition("anchor").sortWithinPartitions("rivals", "anchor", "doc_id", "start")
+    order = ("rivals", "anchor", "doc_id", "start")
+    grouped = segments.repartition("anchor").sortWithinPartitions(*order)
     return grouped.mapInArrow(search, SPAN_SCHEMA)
 
 

@@ -63,7 +63,7 @@ def outermost(spans: str) -> str:
 
 
 def replaced(text: str, cuts: str) -> str:
-    """The column ``text`` with ``[KIND]`` for each span in ``cuts``, a column of outermost spans."""
+    """The column ``text`` with ``[KIND]`` for each of the outermost spans in ``cuts``."""
 
     def between(start: str, end: str) -> str:
         return f"array_join(slice(letters, {start} + 1, greatest({end} - {start}, 0)), '')"

@@ -48,7 +48,8 @@ def drop_drivers(views: DataFrame) -> DataFrame:
         .join(engagement_drops(genres), "detected_date", "left_semi")
         .selectExpr("detected_date", "explode(days) AS full_date")
     )
-    on_day, before = (f"sum(IF(full_date {sign} detected_date, total_watch_seconds, 0))" for sign in "=<")
+    on_day = "sum(IF(full_date = detected_date, total_watch_seconds, 0))"
+    before = "sum(IF(full_date < detected_date, total_watch_seconds, 0))"
     mean = f"CAST({before} AS DECIMAL(28,8)) / {BASELINE_DAYS}"
     group = ["detected_date", "facet"]
     shortfalls = (
@@ -88,13 +89,14 @@ def threshold_scores(series: DataFrame, thresholds: Sequence[float] = THRESHOLDS
     Real series have no labels, so every 15th day is halved or tripled, and has to be found.
     """
     day_no = "row_number() OVER (PARTITION BY metric, entity ORDER BY full_date)"
-    factors = " ".join(f"WHEN '{metric}' THEN {factor}" for metric, factor in PLANTED_FACTORS.items())
+    factors = " ".join(f"WHEN '{name}' THEN {factor}" for name, factor in PLANTED_FACTORS.items())
     altered = series.selectExpr(
         "*", f"({day_no} % {PLANT_EVERY} = 0 AND value > 0) IS TRUE AS planted"
     ).selectExpr("*", f"value * IF(planted, CASE metric {factors} END, 1) AS altered")
     scored = rolling_z_scores(altered, "altered", ["metric", "entity"])
     # A row that counts for nothing keeps a metric without series in the result.
     metrics = listed_rows(series.sparkSession, ({"metric": metric} for metric in PLANTED_FACTORS))
+    place = "rank() OVER (PARTITION BY metric ORDER BY f1 DESC, threshold)"
     levels = ", ".join(f"{float(level)!r}D" for level in thresholds)
     return (
         union_all([scored, metrics])
@@ -114,5 +116,5 @@ def threshold_scores(series: DataFrame, thresholds: Sequence[float] = THRESHOLDS
             "coalesce(try_divide(tp, tp + fn), 0) AS recall_rate",
             "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
         )
-        .selectExpr("*", "rank() OVER (PARTITION BY metric ORDER BY f1 DESC, threshold) = 1 AS is_best")
+        .selectExpr("*", f"{place} = 1 AS is_best")
     )

@@ -100,7 +100,9 @@ def monitored_series(title_days: DataFrame, ad_mart: DataFrame) -> DataFrame:
         .selectExpr("*", f"coalesce(datediff({next_day}, full_date) - 1, 0) AS empty_days")
         .selectExpr("* EXCEPT (empty_days)", "explode(sequence(0, empty_days)) AS later")
         .selectExpr(
-            "series", "entity", "metric", "full_date + later AS full_date", "IF(later = 0, value, 0) AS value"
+            "* EXCEPT (full_date, value, later)",
+            "full_date + later AS full_date",
+            "IF(later = 0, value, 0) AS value",
         )
     )
     campaigns = ad_mart.selectExpr("'ad' AS series", "campaign_id AS entity", "full_date", rates)

@@ -16,7 +16,10 @@ MAX_KAFKA_PARTITIONS = 2**15
 
 
 def from_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, schema: str = MESSAGE_SCHEMA
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    schema: str = MESSAGE_SCHEMA,
 ) -> DataFrame:
     """Messages from the Parquet files that appear in ``folder``, oldest file first."""
     reader = spark.readStream.schema(schema)

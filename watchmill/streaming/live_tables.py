@@ -40,7 +40,8 @@ def update_audience(batch: Batch) -> None:
     """Count events and exact distinct viewers per device, in the sliding windows of the batch."""
     if not batch.view_days:
         return
-    window = f"window(event_timestamp, '{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes') AS span"
+    lengths = f"'{WINDOW_MINUTES} minutes', '{SLIDE_MINUTES} minutes'"
+    window = f"window(event_timestamp, {lengths}) AS span"
     touched = accepted(FACT_VIEW, batch.messages).selectExpr(window).distinct()
     ends = touched.selectExpr("explode(array(span.start, span.end)) AS moment")
     days = ends.selectExpr(f"collect_set({date_key('moment')})").first()[0]

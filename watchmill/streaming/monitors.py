@@ -37,7 +37,9 @@ def update_progress(batch: Batch) -> None:
             seen_before="coalesce(max(messages_seen), 0)",
             rejected_before="coalesce(max(dead_lettered), 0)",
         ).selectExpr(
-            "*", "seen_before + seen AS messages_seen", "rejected_before + rejected AS dead_lettered"
+            "*",
+            "seen_before + seen AS messages_seen",
+            "rejected_before + rejected AS dead_lettered",
         )
         table.append(counted)
 
@@ -54,7 +56,8 @@ def read_progress(store: Store) -> DataFrame:
 def update_volume(batch: Batch) -> None:
     """``update_progress``, then recount the hours in which the batch's messages arrived."""
     update_progress(batch)
-    table, hour = batch.store.table("hourly_volume"), f"{slot_start('received_at', 60)} AS hour_start"
+    table = batch.store.table("hourly_volume")
+    hour = f"{slot_start('received_at', 60)} AS hour_start"
     logged = batch.store.table("progress").read(days=batch.arrival_days)
     counts = (
         logged.selectExpr("*", hour, f"{slot_start('consumed_at', 60)} AS consumed_hour")
@@ -77,8 +80,10 @@ def read_lag(store: Store) -> DataFrame:
     A message is known once it is consumed, so the lag of recent hours can still grow.
     """
     hours = store.read("hourly_volume")
-    changes = """stack(2, hour_start, message_count, 0L, 0L,
-        consumed_hour, 0L, message_count, dead_letter_count) AS (hour, produced, consumed, rejected)"""
+    changes = """stack(2,
+        hour_start, message_count, 0L, 0L,
+        consumed_hour, 0L, message_count, dead_letter_count
+    ) AS (hour, produced, consumed, rejected)"""
     so_far = "OVER (PARTITION BY topic, partition_no ORDER BY hour)"
     offsets = hours.selectExpr("topic", "partition_no", changes).selectExpr(
         "topic",

@@ -40,5 +40,7 @@ def publish_events(
 def _events(store: Store, source: Source) -> DataFrame:
     rows = store.read(source.name).drop("event_timestamp", "source_file", "ingested_at")
     return rows.selectExpr(
-        f"{literal(source.name)} AS topic", f"{source.key} AS msg_key", f"struct(*) AS {source.name}"
+        f"{literal(source.name)} AS topic",
+        f"{source.key} AS msg_key",
+        f"struct(*) AS {source.name}",
     )

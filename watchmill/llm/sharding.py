@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.flows import FlowNetwork
@@ -45,15 +45,18 @@ def reshard(docs: DataFrame, shares: Sequence[int], folder: str) -> DataFrame:
     plan = plan_shards(docs, shares)
     losing = plan.where("old_shard <> shard").select("old_shard").distinct()
     affected = F.coalesce("old_shard", F.lit(-1)).isin([shard for (shard,) in losing.collect()])
-    rewritten, untouched = (
-        docs.where(part).join(plan.where(part).select("doc_id", "shard", "slot"), "doc_id")
-        for part in (affected, ~affected)
-    )
+
+    def placed(part: Column) -> DataFrame:
+        # The plan has a row per document, so it is never broadcast, however small it is today.
+        places = plan.where(part).select("doc_id", "shard", "slot").hint("merge")
+        return docs.where(part).join(places, "doc_id")
+
+    rewritten = placed(affected)
     writer = rewritten.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.parquet(folder, compression="zstd")
     written = docs.sparkSession.read.schema(rewritten.schema).parquet(folder)
     written = written.select(*(written[name] for name in rewritten.columns))
-    return written if plan.where(~affected).isEmpty() else written.unionByName(untouched)
+    return written if plan.where(~affected).isEmpty() else written.unionByName(placed(~affected))
 
 
 def plan_shards(docs: DataFrame, shares: Sequence[int], max_blocks: int = 65_536) -> DataFrame:

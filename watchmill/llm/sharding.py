@@ -51,9 +51,11 @@ def reshard(docs: DataFrame, shares: Sequence[int], folder: str) -> DataFrame:
         places = plan.where(part).select("doc_id", "shard", "slot").hint("merge")
         return docs.where(part).join(places, "doc_id")
 
-    rewritten = placed(affected)
-    writer = rewritten.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
-    writer.parquet(folder, compression="zstd")
+    with workspace(docs.sparkSession) as work:
+        # Regrouped, so that a file is one stretch of a shard and tasks don't each write to all.
+        rewritten = work.store(placed(affected)).repartitionByRange("shard", "slot")
+        writer = rewritten.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+        writer.parquet(folder, compression="zstd")
     written = docs.sparkSession.read.schema(rewritten.schema).parquet(folder)
     written = written.select(*(written[name] for name in rewritten.columns))
     return written if plan.where(~affected).isEmpty() else written.unionByName(placed(~affected))
@@ -85,9 +87,10 @@ def plan_shards(docs: DataFrame, shares: Sequence[int], max_blocks: int = 65_536
         rows = work.store(_in_blocks(rows, min(capacities), per_shard))
 
         sizes = rows.groupBy("home", "block").sum("size").collect()
-        targets = place_blocks({(home, block): size for home, block, size in sizes}, capacities)
-        listed = [(*block, shard) for block, shard in targets.items()]
-        rows = rows.join(small_table(spark, "home int, block int, shard int", listed), ["home", "block"])
+        placed = place_blocks({(home, block): size for home, block, size in sizes}, capacities)
+        listed = [(*block, shard) for block, shard in placed.items()]
+        targets = small_table(spark, "home int, block int, shard int", listed)
+        rows = rows.join(targets, ["home", "block"])
         bands = max(capacities) // BYTES_PER_BAND + 1
         rows = rows.withColumn("band", F.pmod(F.hash("doc_id"), bands))
         rows = running_totals(rows, [F.hash("doc_id"), "doc_id"], {"place": "1"}, ["shard"])

@@ -11,7 +11,7 @@ from watchmill.models.churn import RISK_TIERS
 from watchmill.operators import health_checks
 from watchmill.operators.alerts import RULES, SEVERITIES, STATUSES, pending_notifications
 from watchmill.operators.health_checks import DEFAULT_LIMITS, Limits
-from watchmill.operators.marts import daily_watch_time, lifetime_engagement, with_day
+from watchmill.operators.marts import daily_watch_time, lifetime_engagement, title_totals, with_day
 from watchmill.operators.star import (
     DIM_CONTENT,
     DIM_USER,
@@ -81,7 +81,10 @@ class Reports:
         return matching(self._read("mart_content_performance"), content_id=content_id)
 
     def content_scorecard(self, content_id: str | None = None) -> DataFrame:
-        return matching(content.scorecard(self._views(), viewer="user_key"), content_id=content_id)
+        """Ranks are those of the stored mart, so only the wanted title's views are aggregated."""
+        ranks = content.ranked_titles(self._read("mart_content_performance"))
+        rates = title_totals(matching(self._views(), content_id=content_id), "user_key")
+        return ranks.join(rates.select("content_id", "completion_rate"), "content_id")
 
     def content_daily_trend(self, content_id: str | None = None) -> DataFrame:
         return content.daily_trend(matching(self._views(), content_id=content_id))
@@ -174,7 +177,8 @@ class Reports:
         _require_known("alert_type", alert_type, tuple(rule.alert_type for rule in RULES))
         _require_known("severity", severity, SEVERITIES)
         stored = self._read("alerts")
-        return operations.alerts_list(stored, status, alert_type, severity, limit, offset)
+        listed = operations.alerts_list(stored, status, alert_type, severity, limit, offset)
+        return listed.orderBy("list_position")
 
     def pending_notifications(self) -> DataFrame:
         return pending_notifications(self._read("alerts"))

@@ -30,13 +30,13 @@ LISTED_COLUMNS = (
 
 def scorecard(views: DataFrame, viewer: str = "user_id") -> DataFrame:
     """Every watched title with its rank by watch time, shared on ties, and its completion rate."""
-    titles = title_totals(views, viewer).selectExpr(
-        "content_id",
-        "total_views",
-        "total_watch_seconds",
-        "completion_rate",
-        "coalesce(total_watch_seconds, 0) AS watched",
-    )
+    return ranked_titles(title_totals(views, viewer), "completion_rate")
+
+
+def ranked_titles(totals: DataFrame, *carried: str) -> DataFrame:
+    """The titles' ``totals`` with their rank by watch time, and then the ``carried`` columns."""
+    shown = ("content_id", "total_views", "total_watch_seconds")
+    titles = totals.selectExpr(*shown, *carried, "coalesce(total_watch_seconds, 0) AS watched")
     order = [F.desc("watched"), "content_id"]
     banded = stored_in_bands(titles, order)
     ranks = (
@@ -44,14 +44,8 @@ def scorecard(views: DataFrame, viewer: str = "user_id") -> DataFrame:
         .groupBy(*exprs(*splittable("watched")))
         .agg(*exprs("min(place) AS rank_by_watch_time", "max(place_total) AS total_titles"))
     )
-    return banded.join(ranks, "watched").selectExpr(
-        "content_id",
-        "total_views",
-        "total_watch_seconds",
-        "rank_by_watch_time",
-        "total_titles",
-        "completion_rate",
-    )
+    ranked = banded.join(ranks, "watched")
+    return ranked.select(*shown, "rank_by_watch_time", "total_titles", *carried)
 
 
 def daily_trend(views: DataFrame, days: int = TREND_DAYS) -> DataFrame:

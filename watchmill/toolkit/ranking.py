@@ -67,7 +67,13 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int) -> DataFrame:
     """One page of ``rows``, with their ``list_position`` from 1 and the ``total_matches``."""
     if limit < 1 or offset < 0:
         raise ValueError("limit must be at least 1 and offset at least 0")
-    listed = top_rows(rows, order, offset + limit, "place").where(f"place > {offset:d}")
+    if offset:
+        # Numbered in bands, as all the rows before a deep page would otherwise meet in one task.
+        counted = running_totals(stored_in_bands(rows, order), order, {"place": "1"})
+        listed = counted.where(F.col("place").between(offset + 1, offset + limit))
+        listed = listed.drop("place_total")
+    else:
+        listed = top_rows(rows, order, limit, "place")
     numbered = listed.selectExpr("bigint(place) AS list_position", "* EXCEPT (place)")
     return with_overall(numbered, rows, total_matches="count(*)")
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_ROWS, prose, reworded
 from tests.support import assert_same_rows, duckdb_rows, rows_of
-from watchmill.llm import queries
+from watchmill.llm import jaccard, queries
 from watchmill.llm.components import connected_components
 from watchmill.llm.jaccard import jaccard_components
 from watchmill.llm.shingles import prefix_signatures
@@ -52,15 +52,20 @@ def test_one_frequent_token_brings_no_sets_together():
     assert signatures[0] and not signatures[0] & signatures[1]
 
 
-def test_long_chains_and_hubs_become_one_component(spark, frame):
+@pytest.mark.parametrize("links_per_task", [12, 1000])
+def test_long_chains_and_hubs_become_one_component(spark, frame, links_per_task):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((200, n) for n in range(100, 150)), (7, 7)]
+    twice = frame("a long, b long", links * 2)
     with workspace(spark) as work:
-        roots = connected_components(frame("a long, b long", links), work).collect()
+        roots = connected_components(twice, 2 * len(links), work, links_per_task).collect()
+    assert len(roots) == len(dict(roots))
     assert dict(roots) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 200], 100)
 
 
-def test_classes_match_brute_force(docs_of):
+@pytest.mark.parametrize("first_pivots", [1, jaccard.FIRST_PIVOTS])
+def test_classes_match_brute_force(docs_of, monkeypatch, first_pivots):
+    monkeypatch.setattr(jaccard, "FIRST_PIVOTS", first_pivots)
     family, long = prose(1, 120), prose(2, 30_000)
     # A loose family without its original: some members link, some only through others, some never.
     texts = {n: reworded(family, n, 1 + n % 5) for n in range(120)}

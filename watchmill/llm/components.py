@@ -1,23 +1,49 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components: each task contracts its share of the links, and alternating large-star and
+small-star steps (Kiveris et al., 2014) join what lies in several tasks.
+"""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.workspace import Workspace
 from watchmill.toolkit.ranking import splittable
 
+LINKS_PER_TASK = 1_000_000
+
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(
+    links: DataFrame, most_links: int, work: Workspace, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """From ``links`` of two id columns, each ``node`` with the least id it reaches as ``root``.
 
-    Roots have no row of their own. No step gathers a node's neighbours, so hubs need no memory.
+    Roots have no row of their own. ``most_links`` is an upper bound that sets the number of tasks.
+    Links are dealt out evenly, not by node, so hubs need no memory; no step adds to their number.
     """
-    edges = links.select(F.greatest(*links).alias("node"), F.least(*links).alias("root"))
+    tasks = most_links // links_per_task + 1
     while True:
-        edges = work.store(edges.where("node <> root").distinct())
-        if _are_stars(edges):
+        shares = links.toDF("node", "root").repartition(tasks)
+        edges = work.store(shares.mapInArrow(_contracted, "node long, root long"))
+        if tasks == 1 or _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        links = _small_star(_large_star(edges).distinct()).distinct()
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one task's links by a star around the least id of each of their components."""
+    pairs = [np.array([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+    ids, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *pairs]), return_inverse=True)
+    roots, ends = np.arange(len(ids)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    nodes = np.flatnonzero(roots != np.arange(len(ids)))
+    yield pa.record_batch([ids[nodes], ids[roots[nodes]]], ["node", "root"])
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from watchmill.functions.sql import exprs
 from watchmill.llm.components import connected_components
 from watchmill.llm.prefix_index import build_prefix_index
-from watchmill.llm.shingles import PARITY_WORDS
+from watchmill.llm.shingles import CLASS_LIMITS, PARITY_WORDS
 from watchmill.llm.tables import TEXT_BYTES, one_row_per_id
-from watchmill.llm.workspace import Workspace, lasting, workspace
+from watchmill.llm.workspace import Workspace, files_for, lasting, workspace
 from watchmill.toolkit.ranking import first_per_key, splittable, top_per_key
 
 TRIAL_SIGNATURES = 6
-FIRST_PIVOTS = 4
+# Enough to finish the groups of all rare tokens in one pass.
+FIRST_PIVOTS = CLASS_LIMITS[0]
 PIVOT_GROWTH = 8
 # Spark limits the rows per key before a shuffle only for limits up to this one.
 MOST_PIVOTS = 1000
@@ -47,11 +48,12 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         raise ValueError("words must be at least 1, and percent from 1 to 100")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    with workspace(docs.sparkSession) as work:
+    files = files_for(docs)
+    with workspace(docs.sparkSession, files) as work:
         index = build_prefix_index(first_per_key(texts, ["digest"], "doc_id"), words, percent, work)
         classes = _link_texts(index.where("shingles IS NOT NULL"), percent, work)
         known = _with_class(index.select("doc_id", "digest", "size"), classes).drop("doc_id")
-        members = texts.select("doc_id", "digest").join(known, "digest")
+        members = texts.select("doc_id", "digest").join(known, "digest").coalesce(files)
         component = "IF(size = 0, doc_id, class) AS component_id"
         return lasting(members.selectExpr("doc_id", "size AS n_shingles", component))
 
@@ -67,16 +69,19 @@ def _link_texts(index: DataFrame, percent: int, work: Workspace) -> DataFrame:
         signed.selectExpr(*TRAITS, "doc_id AS class", tried, "size - unshared AS reach")
     )
     links = _similar(_candidates(_pivots(members, 1), members, percent), sets, percent)
-    classes = connected_components(links, work)
+    classes = connected_components(links, members.count(), work)
 
     members, count = _postings(_with_class(signed, classes)), FIRST_PIVOTS
     while not (members := _open_groups(members, percent, work)).isEmpty():
         pivots = _pivots(members.where("NOT in_largest"), count)
         pairs = work.store(_candidates(pivots, members, percent))
-        members = members.join(pivots, ["signature", "doc_id"], "left_anti").drop("in_largest")
-        if not pairs.isEmpty():
-            classes = connected_components(classes.union(_similar(pairs, sets, percent)), work)
-            members = _with_class(members, classes)
+        if candidates := pairs.count():
+            links = classes.union(_similar(pairs, sets, percent))
+            classes = connected_components(links, classes.count() + candidates, work)
+        if (unfinished := members.where(f"rivals > {count:d}")).isEmpty():
+            break
+        waiting = unfinished.join(pivots, ["signature", "doc_id"], "left_anti")
+        members = _with_class(waiting.drop("in_largest", "rivals"), classes)
         count = min(count * PIVOT_GROWTH, MOST_PIVOTS)
     return classes
 
@@ -94,8 +99,8 @@ def _postings(signed: DataFrame) -> DataFrame:
 def _open_groups(members: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The members of groups with several classes, and whether theirs is the largest of them.
 
-    The largest class needs no pivots, since the others' pivots meet all its members. A member whose
-    reach is too short even for the group's smallest set is left out.
+    The largest class needs no pivots, since the group's other members, at most ``rivals``, meet all
+    of it in their turn. A member whose reach is too short even for the smallest set is left out.
     """
     by_class = members.groupBy("signature", "class")
     classes = by_class.agg(*exprs("count(*) AS n", "min(size) AS size"))
@@ -104,12 +109,14 @@ def _open_groups(members: DataFrame, percent: int, work: Workspace) -> DataFrame
             "count(*) AS classes",
             "IF(max(n) > 1, max(struct(n, class)).class, NULL) AS largest",
             "min(size) AS least_size",
+            "sum(n) - IF(max(n) > 1, max(n), 0) AS rivals",
         )
     )
-    groups = groups.where("classes > 1").select("signature", "largest", "least_size")
+    groups = groups.where("classes > 1").select("signature", "largest", "least_size", "rivals")
     useful = f"reach * {100 + percent:d} >= (size + least_size) * {percent:d}"
     joined = members.join(groups, "signature").where(useful)
-    return work.store(joined.selectExpr(*members.columns, "class <=> largest AS in_largest"))
+    in_largest = "class <=> largest AS in_largest"
+    return work.store(joined.selectExpr(*members.columns, in_largest, "rivals"))
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:

@@ -9,23 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.toolkit.scratch import passing_folder, scratch_folder
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+DOCUMENTS_PER_FILE = 10_000
 
 
 class Workspace:
     """Tables that cut a job's lineage, so that a lost executor costs one step at most."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, most_files: int | None = None):
         self._paths = (f"{folder}/step-{number}" for number in count())
+        self._most_files = most_files
 
     def store(self, rows: DataFrame) -> DataFrame:
+        if self._most_files:
+            rows = rows.coalesce(self._most_files)
         return _written(rows, next(self._paths))
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
+def workspace(spark: SparkSession, most_files: int | None = None) -> Iterator[Workspace]:
     """A workspace whose tables go away at the end of the block; see ``lasting``."""
     with passing_folder(spark) as folder:
-        yield Workspace(folder)
+        yield Workspace(folder, most_files)
+
+
+def files_for(docs: DataFrame) -> int:
+    """How many files a table derived from ``docs`` deserves: none tiny, yet work for every core."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return cores * (docs.count() // (cores * DOCUMENTS_PER_FILE) + 1)
 
 
 def lasting(rows: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from watchmill.sources.catalog import TableSpec
 from watchmill.sources.store import Table
 
 SCHEMA = "name STRING, full_date DATE, amount BIGINT"
-SPEC = TableSpec(SCHEMA, key=("name", "full_date"), dated_by="full_date", upserted=True)
+SPEC = TableSpec(SCHEMA, key=("name", "full_date"), dated_by="full_date")
 
 
 @pytest.fixture
@@ -51,15 +52,43 @@ def test_stored_rows_win_over_inserted_ones(opened, frame):
 
 def test_upserts_update_insert_and_remove_and_survive_compaction(opened, frame):
     opened().replace(frame(SCHEMA, [(None, day(0), 1), ("b", day(40), 2), ("c", day(40), 3)]))
+    opened().append(frame(SCHEMA, [("b", day(-10), 5)]))
     changes = frame(SCHEMA, [(None, day(0), 10), ("b", day(40), 20), ("d", day(41), 40)])
     opened().upsert(changes, replacing=opened().read(since=day(40)))
-    assert column(opened().read(), "amount") == [10, 20, 40]
+    assert column(opened().read(), "amount") == [5, 10, 20, 40]
     assert column(opened().read(since=day(41)), "amount") == [40]
 
     opened().compact()
-    assert column(opened().read(), "amount") == [10, 20, 40]
+    assert column(opened().read(), "amount") == [5, 10, 20, 40]
     expired = opened().expired_paths()
-    assert len(expired) == 2 and all(Path(path).exists() for path in expired)
+    assert len(expired) == 3 and all(Path(path).exists() for path in expired)
+
+
+@pytest.mark.parametrize("daily_folders, rewritten", [(False, [3, 20]), (True, [20])])
+def test_an_upsert_rewrites_only_its_periods_and_reads_stay_plain_scans(
+    spark, frame, tmp_path, daily_folders, rewritten
+):
+    table = Table(spark, str(tmp_path), replace(SPEC, daily_folders=daily_folders))
+    before = [("a", day(0), 1), ("b", day(40), 2), ("c", day(41), 3), ("d", None, 4)]
+    table.replace(frame(SCHEMA, before))
+    table.upsert(frame(SCHEMA, [("b", day(40), 20)]))
+    assert column(table.last_write(), "amount") == rewritten
+
+    table.upsert(frame(SCHEMA, [("d", None, 40)]))
+    table.upsert(frame(SCHEMA, []), replacing=table.read(days=[20250303]))
+    assert column(table.read(), "amount") == [3, 20, 40]
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_dated_read_lists_no_files_of_other_months(opened, frame):
+    opened().replace(frame(SCHEMA, [("a", day(0), 1), ("b", day(40), 2)]))
+    for rows in (opened().read(since=day(35)), opened().read(days=[20250412])):
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {"month_key=202504"}
+
+
+def test_rows_whose_key_lacks_their_date_are_never_updated(store):
+    with pytest.raises(ValueError, match="updated"):
+        store.table("fact_view").upsert(store.read("fact_view"))
 
 
 def test_a_writer_that_was_overtaken_is_refused(opened, frame):

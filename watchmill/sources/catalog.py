@@ -16,7 +16,7 @@ class TableSpec:
     """The layout of a stored table.
 
     ``dated_by`` is the date or time by whose month the files are partitioned, ``stamp`` an extra
-    column that takes the time of writing. Only an ``upserted`` table can have rows updated.
+    column that takes the time of writing. Rows can be updated if ``key`` includes their date.
 
     A ``clustered`` write brings each day together, in order of time. Its files then don't multiply
     with the tasks, and their statistics let a read skip other days; ``daily_folders`` do that for
@@ -134,7 +134,6 @@ MARTS = {
         view_count BIGINT, avg_watch_seconds DOUBLE, change_vs_prev_day DECIMAL(20,2)""",
         key=("full_date", "genre", "device_name"),
         dated_by="full_date",
-        upserted=True,
     ),
     "mart_completion_rate": TableSpec(
         """full_date DATE, genre STRING, avg_completion_rate DOUBLE, sample_size BIGINT,
@@ -155,7 +154,6 @@ MARTS = {
         assumed_cpm_usd DECIMAL(10,2), streamed_events BIGINT, last_msg_no BIGINT""",
         key=("full_date", "campaign_id"),
         dated_by="full_date",
-        upserted=True,
     ),
     "mart_content_performance": TableSpec(
         """content_id STRING, genre STRING, language STRING, total_views BIGINT,
@@ -216,7 +214,6 @@ ALERTS = {
         f"""{ALERT_SCHEMA}, rule_rank INT, notify BOOLEAN, accepted_request_id BIGINT,
         recorded_entry_ids ARRAY<BIGINT>""",
         key=("alert_id",),
-        upserted=True,
     ),
     "highest_retired_id": TableSpec("alert_id BIGINT"),
     "ack_outcomes": TableSpec(f"{ACK_REQUEST_SCHEMA}, outcome STRING", key=("request_id",)),
@@ -230,7 +227,6 @@ HISTORY = {
         latest STRUCT<line_no: BIGINT, status: STRING, landed_on: DATE>,
         rows_by_delivery MAP<DATE, BIGINT>""",
         key=("subscription_id",),
-        upserted=True,
     ),
     "alert_history": TableSpec(
         f"""alert_type STRING, related_entity STRING, trigger_reason STRING,
@@ -239,7 +235,6 @@ HISTORY = {
         latest STRUCT<triggered_at: TIMESTAMP_NTZ>,
         rows_by_delivery MAP<DATE, BIGINT>""",
         key=("alert_type", "related_entity", "trigger_reason"),
-        upserted=True,
     ),
 }
 
@@ -271,27 +266,25 @@ STREAM = {
         message_count BIGINT, dead_letter_count BIGINT, first_received_at TIMESTAMP_NTZ""",
         key=("topic", "partition_no", "hour_start", "consumed_hour"),
         dated_by="hour_start",
-        upserted=True,
     ),
     "window_audience": TableSpec(
         "window_start TIMESTAMP_NTZ, device_name STRING, event_count BIGINT, user_count BIGINT",
         key=("window_start", "device_name"),
         dated_by="window_start",
-        upserted=True,
     ),
     "visit_titles": TableSpec(
         """user_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, content_id STRING,
         event_count BIGINT, total_watch_seconds DECIMAL(20,2)""",
         key=("user_id", "started_at", "ended_at", "content_id"),
         dated_by="ended_at",
-        upserted=True,
+        clustered=True,
+        daily_folders=True,
     ),
     "day_watch_time": TableSpec(
         """full_date DATE, genre STRING, view_count BIGINT, total_watch_seconds DECIMAL(20,2),
         late_count BIGINT, late_watch_seconds DECIMAL(20,2)""",
         key=("full_date", "genre"),
         dated_by="full_date",
-        upserted=True,
     ),
     "arrival_clock": TableSpec("received_at TIMESTAMP_NTZ"),
 }

@@ -1,8 +1,8 @@
-"""The folder of stored tables, written with Spark's plain file writer.
+"""The folder of stored tables, written with Spark's plain file writer and read by plain scans.
 
 Spark's overwrite deletes a table before it writes the new one, and its append can be left half
-done. So each write goes to a new folder, and is then published by a small version file that lists
-the table's folders. Readers never see a failed write, a job can replace the table that it is
+done. So each write goes to new folders, one per month or day, and a small version file then lists
+the folders in use. Readers never see a failed write, a job can replace the table that it is
 reading, and nothing is deleted. A table must have only one writer at a time.
 """
 
@@ -14,6 +14,7 @@ from functools import cache, lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchmill.functions.sql import literal
@@ -21,14 +22,14 @@ from watchmill.functions.times import date_key, month_key, utc_now
 from watchmill.sources.catalog import LAYER_OF, LAYERS, TableSpec
 from watchmill.toolkit.files import Folder
 from watchmill.toolkit.frames import no_rows, row_counts, union_all
-from watchmill.toolkit.ranking import first_per_key
-from watchmill.toolkit.scratch import scratch_folder
+from watchmill.toolkit.scratch import cached, scratch_folder
 
 FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
-OWN_COLUMNS = "* EXCEPT (is_removed, write_id, month_key, day_key)"
+OWN_COLUMNS = "* EXCEPT (write_id, month_key, day_key)"
+UNDATED = 0
 
 
 class Table:
@@ -40,7 +41,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._version = max(map(int, self._folder.names("_versions/*")), default=0)
         listing = self._folder.read_text(_version_file(self._version)) if self._version else ""
-        self._writes = listing.split()
+        self._parts = listing.split()
 
     @property
     def exists(self) -> bool:
@@ -49,30 +50,27 @@ class Table:
     def read(self, since: date | None = None, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or those dated ``since`` or later, or on ``days`` given as YYYYMMDD.
 
-        A table never written is empty.
+        Folders of other times aren't even listed. A table never written is empty.
         """
-        rows = _scan(self.spark, self.spec, self._folder.path, *self._writes)
+        parts, tests = self._parts, []
         if since is not None:
-            start, day = literal(since), self.spec.dated_by
-            rows = rows.where(f"month_key >= {month_key(start)} AND {day} >= {start}")
-            rows = rows.where(f"day_key >= {date_key(start)}")
+            first_day = int(f"{since:%Y%m%d}")
+            parts = [part for part in parts if _period_of(part) >= self._period(first_day)]
+            tests += [f"day_key >= {first_day}", f"{self.spec.dated_by} >= {literal(since)}"]
         if days is not None:
-            months = {day // 100 for day in days}
-            rows = rows.where(f"{_among('month_key', months)} AND {_among('day_key', days)}")
-        if self.spec.upserted and len(self._writes) > 1:
-            rows = first_per_key(rows, self.spec.key, "write_id DESC, is_removed NULLS FIRST")
-        if self.spec.upserted:
-            rows = rows.where("is_removed IS NULL")
-        return rows.selectExpr(OWN_COLUMNS)
+            periods = set(map(self._period, days))
+            parts = [part for part in parts if _period_of(part) in periods]
+            tests.append(_among("day_key", days))
+        return self._rows(parts, *tests)
 
     def last_write(self) -> DataFrame:
-        """The rows that the latest write added or changed."""
-        rows = _scan(self.spark, self.spec, self._folder.path, *self._writes[-1:])
-        return rows.where("is_removed IS NULL").selectExpr(OWN_COLUMNS)
+        """The rows that the latest write stored."""
+        latest = max(map(_write_of, self._parts), default=None)
+        return self._rows([part for part in self._parts if _write_of(part) == latest])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._publish([self._write(self._conformed(rows))])
+        self._publish(self._write(self._conformed(rows)))
         return self.read()
 
     def clear(self) -> None:
@@ -81,8 +79,8 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         written = self._write(self._conformed(rows))
-        self._extend(written)
-        return _scan(self.spark, self.spec, self._folder.path, written).selectExpr(OWN_COLUMNS)
+        self._publish(self._parts + written)
+        return self._rows(written)
 
     def unseen(self, rows: DataFrame, since: date | None = None) -> DataFrame:
         """The ``rows`` whose key isn't stored."""
@@ -95,55 +93,66 @@ class Table:
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key, and take out the other stored rows in ``replacing``.
 
-        Only the changes are written; reading picks the newest row of each key.
+        The months or days that they touch are written anew; an undated table is one such part.
         """
-        if not self.spec.upserted:
-            raise ValueError(f"rows of {self._folder.path} are never updated")
-        changes = self._conformed(rows)
-        if replacing is not None:
-            removals = replacing.selectExpr(*self.spec.key, "true AS is_removed")
-            changes = union_all([changes, removals])
-        self._extend(self._write(changes))
+        key, day = self.spec.key, self.spec.dated_by
+        if not key or day not in (None, *key):
+            raise ValueError(f"rows of {self._folder.path} can't be updated by key")
+        with cached(self._conformed(rows)) as changes:
+            named = (changes,) if replacing is None else (changes, replacing)
+            outgoing, periods = union_all(frame.select(*key) for frame in named), {UNDATED}
+            if day:
+                days = outgoing.selectExpr(f"coalesce({date_key(day)}, {UNDATED})").distinct()
+                periods = {self._period(touched) for (touched,) in days.collect()}
+            stored = self._rows([part for part in self._parts if _period_of(part) in periods])
+            outgoing = outgoing.toDF(*(f"outgoing_{name}" for name in key))
+            same_key = F.expr(" AND ".join(f"{name} <=> outgoing_{name}" for name in key))
+            merged = stored.join(outgoing, same_key, "left_anti").unionByName(changes)
+            written = self._write(merged if self.spec.clustered else merged.hint("rebalance"))
+        self._publish([part for part in self._parts if _period_of(part) not in periods] + written)
 
     def compact(self) -> None:
         """Rewrite many small writes as one."""
-        if len(self._writes) > 1:
-            self._publish([self._write(self.read())])
+        if len(set(map(_write_of, self._parts))) > 1:
+            self._publish(self._write(self.read()))
 
     def expired_paths(self) -> list[str]:
-        """Folders of replaced and failed writes, which a retention job may delete."""
+        """Folders of wholly replaced and failed writes, which a retention job may delete."""
         in_progress = _write_prefix(self._version + 1)
-        names = set(self._folder.names("write_id=*")) - set(self._writes)
+        names = set(self._folder.names("write_id=*")) - set(map(_write_of, self._parts))
         return [f"{self._folder.path}/{name}" for name in sorted(names) if name < in_progress]
 
+    def _period(self, day_key: int) -> int:
+        return day_key if self.spec.daily_folders else day_key // 100
+
+    def _rows(self, parts: list[str], *tests: str) -> DataFrame:
+        rows = _scan(self.spark, self.spec, self._folder.path, *parts)
+        return (rows.where(" AND ".join(tests)) if tests else rows).selectExpr(OWN_COLUMNS)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schema, stamp = _parsed(self.spec.schema), f"{literal(utc_now())} AS {self.spec.stamp}"
         columns = (stamp if name == self.spec.stamp else name for name in schema.names)
         return rows.selectExpr(*columns).to(schema)
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"{_write_prefix(self._version + 1)}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a new folder, and return the parts of it that hold them."""
+        name, levels = f"{_write_prefix(self._version + 1)}-{uuid.uuid4().hex[:12]}", []
         if day := self.spec.dated_by:
             keys = (f"{month_key(day)} AS month_key", f"{date_key(day)} AS day_key")
             rows = rows.selectExpr("*", *keys)
             if self.spec.clustered:
                 rows = rows.hint("rebalance", "day_key")
                 rows = rows.sortWithinPartitions("month_key", "day_key", day)
-            folders = ["month_key", "day_key"] if self.spec.daily_folders else ["month_key"]
-            writer = rows.write.partitionBy(folders)
-        writer.save(f"{self._folder.path}/{name}", self.spec.file_format, **FILE_OPTIONS)
-        return name
+            levels = ["month_key", "day_key"] if self.spec.daily_folders else ["month_key"]
+        path = f"{self._folder.path}/{name}"
+        rows.write.save(path, self.spec.file_format, partitionBy=levels or None, **FILE_OPTIONS)
+        return self._folder.paths("/".join([name, *(f"{level}=*" for level in levels)]))
 
-    def _extend(self, write: str) -> None:
-        is_empty = self.spec.dated_by and not self._folder.names(f"{write}/month_key=*")
-        if not (is_empty and self.exists):
-            self._publish([*self._writes, write])
-
-    def _publish(self, writes: list[str]) -> None:
-        self._folder.publish_text(_version_file(self._version + 1), "\n".join(writes))
-        self._version += 1
-        self._writes = writes
+    def _publish(self, parts: list[str]) -> None:
+        if parts != self._parts or not self.exists:
+            self._folder.publish_text(_version_file(self._version + 1), "\n".join(parts))
+            self._version += 1
+            self._parts = parts
 
 
 @dataclass(frozen=True)
@@ -173,12 +182,12 @@ class Store:
 
 
 @lru_cache(maxsize=64)
-def _scan(spark: SparkSession, spec: TableSpec, path: str, *writes: str) -> DataFrame:
-    """The rows of some writes. A write never changes, so its files need listing only once."""
-    schema = f"{spec.schema}, is_removed BOOLEAN, write_id STRING, month_key INT, day_key INT"
-    if not writes:
+def _scan(spark: SparkSession, spec: TableSpec, path: str, *parts: str) -> DataFrame:
+    """The rows of some parts. A part never changes, so its files need listing only once."""
+    schema = f"{spec.schema}, write_id STRING, month_key INT, day_key INT"
+    if not parts:
         return no_rows(spark, schema)
-    folders = [f"{path}/{name}" for name in writes]
+    folders = [f"{path}/{name}" for name in parts]
     return spark.read.load(folders, spec.file_format, schema, basePath=path, **FILE_OPTIONS)
 
 
@@ -191,6 +200,16 @@ def _among(column: str, keys: Collection[int]) -> str:
     return f"{column} IN ({', '.join(f'{key:d}' for key in keys)})" if keys else "false"
 
 
+def _period_of(part: str) -> int:
+    """The month or day that a part holds, as YYYYMM or YYYYMMDD."""
+    value = part.rpartition("=")[2]
+    return int(value) if value.isdigit() else UNDATED
+
+
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}"
 

@@ -20,8 +20,13 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob."""
-        matches = self._files.globStatus(self._entry(pattern))
-        return sorted(match.getPath().getName() for match in matches or ())
+        return sorted(path.rpartition("/")[2] for path in self.paths(pattern))
+
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths within the folder that match a glob."""
+        matches, depth = self._files.globStatus(self._entry(pattern)), pattern.count("/") + 1
+        steps = (match.getPath().toString().split("/") for match in matches or ())
+        return sorted("/".join(path[-depth:]) for path in steps)
 
     def create(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))

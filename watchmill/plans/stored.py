@@ -148,6 +148,7 @@ class Reports:
     def dashboard_kpis(self) -> DataFrame:
         marts = {name: self._read(name) for name in catalog.MARTS}
         views, subscriptions, alerts = map(self._read, ("fact_view", "fact_subscription", "alerts"))
+        views = views.selectExpr("*", "1 AS view_count")
         return business.headline_figures(views, marts, subscriptions, alerts, viewer="user_key")
 
     def dashboard_series(self) -> DataFrame:

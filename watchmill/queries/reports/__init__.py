@@ -92,14 +92,15 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures for viewing, subscriptions, ads and open alerts."""
-    landed = Landed.at(spark, folder, share_views=True)
+    landed = Landed.at(spark, folder)
+    days = materialize(business.viewer_days(landed.views_by_user))
     needed = {
-        "mart_completion_rate": marts.completion_rate(landed.views),
-        "mart_retention": marts.retention(landed.views),
+        "mart_completion_rate": days,
+        "mart_retention": marts.retention(days),
         "mart_ad_performance": landed.ad_performance,
     }
     alerts = landed.landing.alerts()
-    return business.headline_figures(landed.views, needed, landed.subscriptions, alerts)
+    return business.headline_figures(days, needed, landed.subscriptions, alerts)
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.measures import ad_revenue, ad_yield, total_seconds, total_seconds_or_zero
+from watchmill.functions.measures import (
+    ad_revenue,
+    ad_yield,
+    completion_ratio,
+    total_seconds,
+    total_seconds_or_zero,
+)
 from watchmill.functions.sql import exprs
 from watchmill.models.churn_features import IS_LOST
 from watchmill.operators.alerts import SEVERITIES
@@ -33,6 +39,18 @@ def campaign_summary(ad_mart: DataFrame) -> DataFrame:
     return listed.selectExpr("campaign_id", "list_position", *counts, *ad_yield("price"))
 
 
+def viewer_days(views: DataFrame) -> DataFrame:
+    """One row per user and day, with all that the headline figures need to know of their views."""
+    return views.groupBy("user_id", "full_date").agg(
+        *exprs(
+            "count(*) AS view_count",
+            "sum(watch_seconds) AS watch_seconds",
+            f"avg({completion_ratio()}) AS avg_completion_rate",
+            f"count({completion_ratio()}) AS sample_size",
+        )
+    )
+
+
 def headline_figures(
     views: DataFrame,
     marts: Mapping[str, DataFrame],
@@ -42,12 +60,13 @@ def headline_figures(
 ) -> DataFrame:
     """One row on viewing, subscriptions, ads and open alerts.
 
-    Hours, views and users come from ``views``; rates and revenue from three of the ``marts``.
+    Hours, views and users come from ``views``, each row of which stands for ``view_count`` events;
+    rates and revenue from three of the ``marts``.
     """
     hours = f"{total_seconds_or_zero('watch_seconds')} / 3600"
     figures = views.selectExpr(
         f"CAST({hours} AS DECIMAL(20,1)) AS total_watch_hours",
-        "count(*) AS total_views",
+        "coalesce(sum(view_count), 0) AS total_views",
         f"count(DISTINCT {viewer}) AS active_users",
     )
     figures = with_overall(

@@ -1,6 +1,7 @@
 """A store built and read through the command line, as a team would run it."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.csv
@@ -9,6 +10,8 @@ import pytest
 
 from tests.support import START, arrow_table, assert_same_rows, expected
 from watchmill import cli
+from watchmill.functions.times import utc_now
+from watchmill.models.churn_features import FEATURES
 from watchmill.queries.defaults import NOW
 from watchmill.sources.schemas import ACK_REQUEST_SCHEMA, SOURCES
 
@@ -140,3 +143,24 @@ def test_a_full_run_drops_streamed_rows(spark, watchmill, built, streamed, sampl
 def test_an_option_that_a_report_lacks_is_refused(watchmill, tmp_path):
     with pytest.raises(SystemExit, match="takes no genre"):
         watchmill(tmp_path, "report", "campaigns", "--genre", "Drama")
+
+
+@pytest.mark.parametrize(
+    ("table", "stamp"),
+    [
+        ("engagement_drops", "detected_at"),
+        ("watch_time_forecast", "generated_at"),
+        ("churn_risk_scores", "computed_at"),
+        ("dead_letters", "failed_at"),
+    ],
+)
+def test_stored_rows_carry_the_utc_time_of_their_write(watchmill, streamed, table, stamp):
+    (written_at,) = {row[stamp] for row in watchmill(streamed, "read", table)}
+    assert timedelta(0) <= utc_now() - written_at < timedelta(hours=1)
+
+
+def test_each_score_keeps_the_features_that_it_came_from(watchmill, built, sample):
+    scores = watchmill(built, "read", "churn_risk_scores")
+    used = [{"user_id": row["user_id"], **row["features_used"]} for row in scores]
+    stated = expected(sample, "churn_features")
+    assert_same_rows(used, [{name: row[name] for name in ("user_id", *FEATURES)} for row in stated])

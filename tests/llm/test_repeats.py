@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
@@ -12,6 +13,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, ODD_ROWS, prose, reworded
 from watchmill.llm import queries, repeats
 from watchmill.llm.arrays import bounds_of
 from watchmill.llm.repeats import remove_repeats
+from watchmill.llm.segments import cut_segments
 from watchmill.llm.suffix_sorting import suffix_arrays
 from watchmill.llm.tables import read_table
 
@@ -65,6 +67,30 @@ def test_short_windows_over_two_letters(docs_of, window, settings, monkeypatch):
     assert sorted(map(tuple, found)) == by_brute_force(texts, window)
 
 
+def test_a_passage_in_every_text_sends_few_rows_to_any_anchor():
+    texts = [f"{prose(n, 30)} {prose(0, 60)} {prose(n + 5000, 30)}".encode() for n in range(1, 2001)]
+    pieces = pa.record_batch({"doc_id": range(2000), "start": [0] * 2000, "content": texts})
+
+    def largest_group(crowd: int) -> int:
+        anchors = cut_segments(pieces, 100, 25, crowd)["anchor"].to_numpy()
+        return np.unique(anchors, return_counts=True)[1].max()
+
+    assert largest_group(10**9) > 1000
+    assert largest_group(64) <= 64
+
+
+def test_anchors_crowded_in_only_some_batches_lose_no_repeat(docs_of, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "12"})
+    draw, passage = random.Random(0), prose(0, 12)
+    texts = {
+        n: " ".join([prose(draw.randrange(1, 40), 25), passage, prose(draw.randrange(40, 44), 25)])
+        for n in draw.sample(range(300), 100)
+    }
+    texts = {n: prose(1000 + n, 40) for n in range(300)} | texts
+    found = remove_repeats(docs_of(texts.items()), group_segments=4).collect()
+    assert sorted(map(tuple, found)) == by_brute_force(texts, 100)
+
+
 def test_no_documents_give_no_rows(docs_of):
     assert remove_repeats(docs_of([])).collect() == []
 

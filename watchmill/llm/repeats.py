@@ -7,6 +7,8 @@ bring equal windows together (see ``segments``), and only their hashes are shuff
 - of identical segments only the earliest goes on, and the others are repeats as a whole;
 - the different segments of one anchor are fetched and put into a suffix array;
 - if they are too many for one, their windows are regrouped singly, each as its own anchor.
+
+An anchor that much of the corpus shares gets one row from each batch of texts, not one per text.
 """
 
 from collections.abc import Iterator
@@ -58,10 +60,10 @@ def _repeated_spans(texts: DataFrame, window: int, group_segments: int) -> DataF
         )
     )
     with workspace(texts.sparkSession) as work:
-        segments = work.store(_meeting_segments(pieces, window, anchor=-(-window // 4)))
+        segments = work.store(_meeting_segments(pieces, window, -(-window // 4), group_segments))
         rivals = work.store(_with_content(segments.where("NOT is_copy"), texts))
         crowded = F.col("rivals") > group_segments
-        singly = _meeting_segments(rivals.where(crowded), window, anchor=window)
+        singly = _meeting_segments(rivals.where(crowded), window, window, group_segments)
         found = (
             segments.where("is_copy"),
             _suffix_sorted(rivals.where(~crowded), window),
@@ -72,18 +74,19 @@ def _repeated_spans(texts: DataFrame, window: int, group_segments: int) -> DataF
         return lasting(spans.groupBy("doc_id").agg(starts.alias("starts"), ends.alias("ends")))
 
 
-def _meeting_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
+def _meeting_segments(pieces: DataFrame, window: int, anchor: int, crowd: int) -> DataFrame:
     """The segments that copy an earlier one, or whose anchor has several different ``rivals``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (cut_segments(batch, window, anchor) for batch in batches if len(batch))
+        return (cut_segments(batch, window, anchor, crowd) for batch in batches if len(batch))
 
     segments = pieces.select("doc_id", "start", "content").mapInArrow(cut, SEGMENT_SCHEMA)
     previous = "lag(digest) OVER (PARTITION BY anchor ORDER BY digest, doc_id, start)"
     is_copy = f"digest IS NULL OR digest <=> {previous} AS is_copy"
+    rivals = "sum(weight - int(is_copy)) OVER (PARTITION BY anchor) AS rivals"
     return (
         segments.selectExpr("* EXCEPT (digest)", is_copy)
-        .selectExpr("*", "count_if(NOT is_copy) OVER (PARTITION BY anchor) AS rivals")
+        .selectExpr("* EXCEPT (weight)", rivals)
         .where("is_copy OR rivals > 1")
     )
 

@@ -21,18 +21,21 @@ from watchmill.llm.arrays import (
 )
 from watchmill.llm.suffix_sorting import suffix_arrays
 
-SEGMENT_SCHEMA = "anchor long, digest long, doc_id long, start long, length long"
+SEGMENT_SCHEMA = "anchor long, digest long, weight long, doc_id long, start long, length long"
 SPAN_SCHEMA = "doc_id long, start long, length long"
 TEXT_BYTES_PER_STEP = 1 << 16
 END_OF_GROUP, END_OF_SEGMENT, FIRST_BYTE = range(3)
 LOW_HALF = 0xFFFFFFFF
 
 
-def cut_segments(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
+def cut_segments(pieces: pa.RecordBatch, window: int, anchor: int, crowd: int) -> pa.RecordBatch:
     """The segments of ``pieces`` (doc_id, start, content), each of which holds a whole window.
 
     A segment that repeats an earlier one of the batch is settled at once. Such segments come back
     merged, without a digest and under a random anchor, so a common passage is sent only once.
+
+    The edges of a common passage differ from text to text, yet share anchors. Of more than ``crowd``
+    different segments only one keeps their anchor, and each has their number as its ``weight``.
     """
     content = pieces["content"]
     steps = slices_by_size(content, TEXT_BYTES_PER_STEP)
@@ -47,13 +50,17 @@ def cut_segments(pieces: pa.RecordBatch, window: int, anchor: int) -> pa.RecordB
     first = np.empty(len(order), bool)
     first[order] = place[order] == np.repeat(np.minimum.reduceat(place[order], firsts), counts)
     copies, copy_ends = merged(place[~first], (place + length)[~first])
-    spread = scrambled(scrambled(copies.view(np.uint64)) ^ doc_ids[copies >> 32].view(np.uint64))
-    place = np.concatenate([place[first], copies])
+    place, anchors = np.concatenate([place[first], copies]), anchors[first]
+    owners = doc_ids[place >> 32]
+    routes = scrambled(scrambled(place.view(np.uint64)) ^ owners.view(np.uint64)).view(np.int64)
+    weights, anchored = _thinned_crowds(anchors, crowd)
+    routes[anchored] = anchors[anchored]
     return pa.record_batch(
         {
-            "anchor": np.concatenate([anchors[first], spread.view(np.int64)]),
+            "anchor": routes,
             "digest": pa.concat_arrays([pa.array(digests[first]), pa.nulls(len(copies), "int64")]),
-            "doc_id": doc_ids[place >> 32],
+            "weight": np.concatenate([weights, np.ones_like(copies)]),
+            "doc_id": owners,
             "start": place & LOW_HALF,
             "length": np.concatenate([length[first], copy_ends - copies]),
         }
@@ -88,6 +95,16 @@ def repeated_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _thinned_crowds(anchors: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's weight, and the positions of those that keep their anchor."""
+    order = np.argsort(anchors)
+    firsts, counts = runs(anchors[order])
+    crowded = counts > crowd
+    weights = np.empty(len(order), np.int64)
+    weights[order] = np.repeat(np.where(crowded, counts, 1), counts)
+    return weights, order[ranges(firsts, np.where(crowded, 1, counts))]
+
+
 def _segments(texts: pa.Array, first_row: int, window: int, anchor: int) -> np.ndarray:
     """Five rows: each segment's anchor, digest, text, start in that text, and length."""
     content, bounds = flat_bytes(texts)

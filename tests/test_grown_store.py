@@ -1,6 +1,9 @@
 """What small batches and live reports leave unread once a store has a history."""
 
 import re
+from datetime import datetime, timedelta
+from hashlib import md5
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,10 +11,11 @@ import pytest
 from tests.support import column, day, message, minute
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts, refresh_watch_time
+from watchmill.operators.sessions import visit_totals
 from watchmill.operators.star import EVENT_FACTS
 from watchmill.plans.stored import Reports
 from watchmill.sources.schemas import MESSAGE_SCHEMA
-from watchmill.streaming import monitors
+from watchmill.streaming import live_tables, loader, monitors
 from watchmill.streaming.loader import Loader
 
 IN_MAY = 70
@@ -29,9 +33,9 @@ def loaded(landing_of, store):
     return store
 
 
-def spoil_march(store, tables: str) -> None:
-    """Deliberately corrupt some tables' files of March, so that reading one fails its checksum."""
-    files = list(Path(store.root).glob(f"{tables}/*/month_key=202503/**/part-*"))
+def spoil(store, tables: str, month: int) -> None:
+    """Deliberately corrupt some tables' files of a month, so that a read fails its checksum."""
+    files = list(Path(store.root).glob(f"{tables}/*/month_key={month}/**/part-*"))
     assert files
     for file in files:
         file.write_bytes(b"?" * file.stat().st_size)
@@ -43,7 +47,7 @@ def test_a_batch_reads_no_old_dead_letters_or_progress_and_writes_nothing_empty(
 
     load(message(1, user_id="nobody"))
     load(message(2, at=minute(1440 * IN_MAY), user_id="nobody"))
-    spoil_march(loaded, "stream/*")
+    spoil(loaded, "stream/*", 202503)
     before = sorted(Path(loaded.root).glob("warehouse/**/*"))
     load(message(3, at=minute(1440 * IN_MAY), user_id="nobody"))
 
@@ -68,9 +72,57 @@ def test_a_small_batch_narrows_the_users_before_any_shuffle(spark, loaded, frame
     assert nearest.startswith("BroadcastHashJoin") and "LeftSemi" in nearest, plans[0]
 
 
+def test_a_look_up_skips_the_files_that_lack_its_ids(loaded):
+    table = loaded.table("fact_view")
+    # Every month holds ids from all over the range, so their minimum and maximum rule out nothing.
+    many = table.read().limit(1).selectExpr("*", "explode(sequence(0, 29999)) AS n").selectExpr(
+        "* EXCEPT (event_id, event_timestamp)",
+        "md5(string(n)) AS event_id",
+        "make_timestamp_ntz(2025, n % 3 + 1, 1, 0, 0, 0) AS event_timestamp",
+    )
+    table.replace(many)
+    ids = [md5(str(n).encode()).hexdigest() for n in range(29_999, 30_200)]
+    found = table.look_up(ids)
+    assert [row.event_id for row in found.collect()] == ids[:1]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
+@pytest.mark.parametrize("lookup_bytes", [0, loader.LOOKUP_BYTES])
+def test_odd_ids_are_known_again_in_any_month(loaded, frame, monkeypatch, lookup_bytes):
+    monkeypatch.setattr(loader, "LOOKUP_BYTES", lookup_bytes)
+    ids = ["it's", "back\\slash", "${spark.master}", "ñ😀", "a\0b", " f0", "f0"]
+    for first, at in ((0, minute(0)), (100, minute(1440 * IN_MAY))):
+        sent = [message(n, at=at, event_id=event_id) for n, event_id in enumerate(ids, first)]
+        Loader(loaded).load(frame(MESSAGE_SCHEMA, sent))
+    assert sorted(column(loaded.read("fact_view"), "event_id")) == sorted([*ids, f"f{IN_MAY}"])
+
+
+def test_a_late_view_bridges_its_visits_and_reads_no_month_between(loaded, frame):
+    def load(*times: datetime) -> None:
+        sent = [message(next(numbers), at=at) for at in times]
+        Loader(loaded, followers=[follow]).load(frame(MESSAGE_SCHEMA, sent))
+
+    def follow(batch) -> None:
+        if loaded.table("visit_titles").exists:
+            spoil(loaded, "*/*", 202504)
+        live_tables.update_visits(batch)
+
+    numbers, midnight, step = count(), datetime(2025, 3, 5), timedelta(minutes=20)
+    april, may = datetime(2025, 4, 10), datetime(2025, 5, 20)
+    load(midnight - 2 * step, midnight - step, midnight + step, april, may - step, may)
+    load(midnight, may + step)
+
+    stored = loaded.table("visit_titles").read(days=[20250304, 20250305, 20250519, 20250520])
+    assert sorted(row[1:5] for row in visit_totals(stored).collect()) == [
+        (midnight - 2 * step, midnight + step, 4, 1),
+        (may - step, may + step, 3, 1),
+    ]
+
+
 def test_live_reports_and_the_look_back_read_no_old_facts(loaded):
     build_marts(loaded, ["mart_watch_time"])
-    spoil_march(loaded, "warehouse/fact_*")
+    spoil(loaded, "warehouse/fact_*", 202503)
     reports = Reports(loaded, now=minute(1440 * IN_MAY + 5))
     assert reports.audience_live().first().events_now == 1
     assert column(reports.live_feed(limit=1), "event_key") == [f"f{IN_MAY}"]

@@ -101,28 +101,39 @@ def single_event_visits(views: DataFrame) -> DataFrame:
         "event_timestamp AS started_at",
         "event_timestamp AS ended_at",
         "content_id",
+        "date(event_timestamp) AS full_date",
         "1L AS event_count",
         "CAST(coalesce(watch_seconds, 0) AS DECIMAL(20,2)) AS total_watch_seconds",
     )
 
 
-def visits_near(
-    stored: DataFrame, new_visits: DataFrame, idle_minutes: int = IDLE_MINUTES
-) -> DataFrame:
-    """The rows of the ``stored`` visits that their user's ``new_visits`` could join."""
-    idle = f"INTERVAL {idle_minutes:d} MINUTES"
-    reach = new_visits.groupBy(*exprs(*splittable("user_id"))).agg(
-        *exprs(f"min(started_at) - {idle} AS reach_from", f"max(ended_at) + {idle} AS reach_to")
+def daily_spans(visits: DataFrame, margin_minutes: int = 0) -> DataFrame:
+    """Per user and day, when the first visit that touches it ``opens`` and the last ``closes``.
+
+    Each visit is first widened by ``margin_minutes`` on both sides.
+    """
+    margin = f"INTERVAL {margin_minutes:d} MINUTES"
+    widened = (f"started_at - {margin} AS opens", f"ended_at + {margin} AS closes")
+    return (
+        visits.selectExpr("user_id", *widened)
+        .selectExpr("*", "explode(sequence(date(opens), date(closes))) AS full_date")
+        .groupBy(*exprs(*splittable("user_id")), "full_date")
+        .agg(*exprs("min(opens) AS opens", "max(closes) AS closes"))
+        .select("user_id", "full_date", "opens", "closes")
     )
-    near = stored.join(reach, "user_id").where("ended_at >= reach_from AND started_at <= reach_to")
-    return near.selectExpr(*stored.columns)
+
+
+def visits_during(visit_titles: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose visit overlaps their user's and day's row of ``daily_spans``."""
+    joined = visit_titles.join(spans, ["user_id", "full_date"])
+    return joined.where("ended_at >= opens AND started_at <= closes").select(*visit_titles.columns)
 
 
 def join_visits(visit_titles: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Join each user's visits that overlap or lie at most ``idle_minutes`` apart.
 
-    A visit is a session across titles. It has one row per title, both in the input and in the
-    result, so that distinct titles stay countable without a list that grows inside a row.
+    A visit is a session across titles. It has one row per title and day, both in the input and in
+    the result, so that distinct titles stay countable and each day holds all the visits it sees.
     """
     # Visits that start in the same slot are close enough to belong together.
     slotted = visit_titles.selectExpr("*", f"{slot_start('started_at', idle_minutes)} AS slot")
@@ -145,7 +156,7 @@ def join_visits(visit_titles: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Da
     return (
         slotted.drop("started_at", "ended_at")
         .join(bounds, ["user_id", "slot"])
-        .groupBy("user_id", "started_at", "ended_at", "content_id")
+        .groupBy("user_id", "started_at", "ended_at", "content_id", "full_date")
         .agg(
             *exprs(
                 "sum(event_count) AS event_count",
@@ -160,7 +171,7 @@ def visit_totals(visit_titles: DataFrame) -> DataFrame:
     return visit_titles.groupBy("user_id", "started_at", "ended_at").agg(
         *exprs(
             "sum(event_count) AS event_count",
-            "count(*) AS title_count",
+            "count(DISTINCT content_id) AS title_count",
             f"{total_seconds('total_watch_seconds')} AS total_watch_seconds",
         )
     )

@@ -20,14 +20,14 @@ class TableSpec:
 
     A ``clustered`` write brings each day together, in order of time. Its files then don't multiply
     with the tasks, and their statistics let a read skip other days; ``daily_folders`` do that for
-    a format without statistics.
+    a format without statistics. A table that is ``looked_up`` keeps Bloom filters of its key.
     """
 
     columns: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     stamp: str | None = None
-    upserted: bool = False
+    looked_up: bool = False
     clustered: bool = False
     daily_folders: bool = False
     file_format: str = "parquet"
@@ -98,6 +98,7 @@ WAREHOUSE = {
         watch_seconds DECIMAL(10,2), source_file STRING, msg_no BIGINT,
         received_at TIMESTAMP_NTZ""",
         key=("event_id",),
+        looked_up=True,
         dated_by="event_timestamp",
         clustered=True,
         stamp="loaded_at",
@@ -108,6 +109,7 @@ WAREHOUSE = {
         click INT, source_file STRING, msg_no BIGINT,
         received_at TIMESTAMP_NTZ""",
         key=("ad_event_id",),
+        looked_up=True,
         dated_by="event_timestamp",
         clustered=True,
         stamp="loaded_at",
@@ -274,9 +276,9 @@ STREAM = {
     ),
     "visit_titles": TableSpec(
         """user_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, content_id STRING,
-        event_count BIGINT, total_watch_seconds DECIMAL(20,2)""",
-        key=("user_id", "started_at", "ended_at", "content_id"),
-        dated_by="ended_at",
+        full_date DATE, event_count BIGINT, total_watch_seconds DECIMAL(20,2)""",
+        key=("user_id", "started_at", "ended_at", "content_id", "full_date"),
+        dated_by="full_date",
         clustered=True,
         daily_folders=True,
     ),

@@ -60,9 +60,14 @@ class Table:
         if days is not None:
             periods = set(map(self._period, days))
             parts = [part for part in parts if _period_of(part) in periods]
-            tests.append(_among("day_key", days))
+            tests.append(_among("day_key", [f"{day:d}" for day in days]))
         return self._rows(parts, *tests)
 
+    def look_up(self, keys: Collection[str]) -> DataFrame:
+        """The rows with a few ``keys``. Row groups whose Bloom filter has none are skipped."""
+        (column,) = self.spec.key
+        return self._rows(self._parts, _among(column, [literal(key) for key in keys]))
+
     def last_write(self) -> DataFrame:
         """The rows that the latest write stored."""
         latest = max(map(_write_of, self._parts), default=None)
@@ -145,7 +150,8 @@ class Table:
                 rows = rows.sortWithinPartitions("month_key", "day_key", day)
             levels = ["month_key", "day_key"] if self.spec.daily_folders else ["month_key"]
         path = f"{self._folder.path}/{name}"
-        rows.write.save(path, self.spec.file_format, partitionBy=levels or None, **FILE_OPTIONS)
+        options = FILE_OPTIONS | (_bloom_options(*self.spec.key) if self.spec.looked_up else {})
+        rows.write.save(path, self.spec.file_format, partitionBy=levels or None, **options)
         return self._folder.paths("/".join([name, *(f"{level}=*" for level in levels)]))
 
     def _publish(self, parts: list[str]) -> None:
@@ -196,8 +202,20 @@ def _parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def _among(column: str, keys: Collection[int]) -> str:
-    return f"{column} IN ({', '.join(f'{key:d}' for key in keys)})" if keys else "false"
+def _among(column: str, literals: list[str]) -> str:
+    return f"{column} IN ({', '.join(literals)})" if literals else "false"
+
+
+def _bloom_options(column: str) -> dict[str, str]:
+    """Filters of 1 KB to 4 MB, sharp enough to rule out a thousand keys at a time."""
+    return {
+        "parquet.block.row.count.limit": "500000",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(4 << 20),
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "13",
+        f"parquet.bloom.filter.fpp#{column}": "0.000001",
+    }
 
 
 def _period_of(part: str) -> int:

@@ -5,8 +5,6 @@ from the stored facts of their days. An event therefore counts once however late
 in whatever order it comes, and no watermark is needed.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import exprs, literal
@@ -44,8 +42,7 @@ def update_audience(batch: Batch) -> None:
     window = f"window(event_timestamp, {lengths}) AS span"
     touched = accepted(FACT_VIEW, batch.messages).selectExpr(window).distinct()
     ends = touched.selectExpr("explode(array(span.start, span.end)) AS moment")
-    days = ends.selectExpr(f"collect_set({date_key('moment')})").first()[0]
-    views = batch.store.table(FACT_VIEW.name).read(days=days).where(IS_STREAMED)
+    views = batch.store.table(FACT_VIEW.name).read(days=_days_of(ends, "moment")).where(IS_STREAMED)
     counts = (
         views.selectExpr("device_key", "user_key", window)
         .join(touched, "span", "left_semi")
@@ -70,20 +67,18 @@ def update_visits(batch: Batch) -> None:
     if not batch.view_days:
         return
     table, views = batch.store.table("visit_titles"), accepted(FACT_VIEW, batch.messages)
-    stored = table.read(since=batch.before_first_event(timedelta(minutes=sessions.IDLE_MINUTES)))
     new = sessions.single_event_visits(views)
-    with cached(sessions.visits_near(stored, new)) as touched:
-        affected = touched.unionByName(new)
-        spans = (
-            affected.groupBy(*exprs(*splittable("user_id")))
-            .agg(*exprs("min(started_at) AS opens", "max(ended_at) AS closes"))
-            .join(views.select("user_id", "user_key").distinct(), "user_id")
-        )
-        since = affected.selectExpr("min(started_at)").first()[0]
-        events = batch.store.read(FACT_VIEW.name, since).where(IS_STREAMED).join(spans, "user_key")
+    reach = sessions.daily_spans(new, sessions.IDLE_MINUTES)
+    near = sessions.visits_during(table.read(days=_days_of(reach, "full_date")), reach)
+    with cached(sessions.daily_spans(near.unionByName(new))) as spans:
+        days = _days_of(spans, "full_date")
+        wanted = spans.join(views.select("user_id", "user_key").distinct(), "user_id")
+        events = with_day(batch.store.table(FACT_VIEW.name).read(days=days).where(IS_STREAMED))
+        events = events.join(wanted, ["user_key", "full_date"])
         events = events.where("event_timestamp BETWEEN opens AND closes")
         single = sessions.single_event_visits(resolve(events, [DIM_CONTENT], batch.store.read))
-        table.upsert(sessions.join_visits(single), replacing=touched)
+        outdated = sessions.visits_during(table.read(days=days), spans)
+        table.upsert(sessions.join_visits(single), replacing=outdated)
 
 
 def read_visits(store: Store) -> DataFrame:
@@ -141,6 +136,10 @@ def followers_of(store: Store) -> tuple[Step, ...]:
     return FOLLOWERS if store.table("arrival_clock").exists else ()
 
 
+def _days_of(rows: DataFrame, moment: str) -> list[int]:
+    return rows.selectExpr(f"collect_set({date_key(moment)})").first()[0]
+
+
 FOLLOWERS = (
     update_audience,
     update_visits,

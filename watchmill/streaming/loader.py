@@ -7,7 +7,7 @@ stream, harmless.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +21,15 @@ from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.scratch import cached
 from watchmill.toolkit.session import run_for_each
 
+# Ids up to this total size are pushed into the scan of a fact; more would pass most Bloom filters.
+LOOKUP_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class Batch:
     """Judged messages, and the bounds that let a step skip stored rows which they can't touch.
 
-    ``first_event_at`` is None if every message was rejected. Days are numbers like YYYYMMDD: those
+    ``id_bytes`` is the size of the accepted events' ids. Days are numbers like YYYYMMDD: those
     on which messages arrived, and those of the accepted views and ads.
     """
 
@@ -35,7 +38,7 @@ class Batch:
     first_msg_no: int
     last_msg_no: int
     last_received_at: datetime
-    first_event_at: datetime | None
+    id_bytes: int
     rejected: int
     arrival_days: list[int]
     view_days: list[int]
@@ -45,10 +48,6 @@ class Batch:
     def msg_no_range(self) -> str:
         return f"msg_no BETWEEN {self.first_msg_no}L AND {self.last_msg_no}L"
 
-    def before_first_event(self, span: timedelta) -> datetime:
-        """The time ``span`` before the earliest accepted event, or the first time there is."""
-        return max(self.first_event_at, datetime.min + span) - span
-
     def days_of(self, fact: Fact) -> list[int]:
         return self.view_days if fact == FACT_VIEW else self.ad_days
 
@@ -174,7 +173,7 @@ def _bounds(judged: DataFrame) -> dict:
         "min(msg_no) AS first_msg_no",
         "max(msg_no) AS last_msg_no",
         "max(received_at) AS last_received_at",
-        "min(event_timestamp) FILTER (WHERE reason IS NULL) AS first_event_at",
+        "sum(IF(reason IS NULL, octet_length(event_key), 0)) AS id_bytes",
         "count(reason) AS rejected",
         f"collect_set({date_key('received_at')}) AS arrival_days",
         f"{event_days} FILTER (WHERE reason IS NULL AND {IS_VIEW}) AS view_days",
@@ -184,9 +183,15 @@ def _bounds(judged: DataFrame) -> dict:
 
 
 def _insert_events(batch: Batch, fact: Fact) -> None:
-    if batch.days_of(fact):
-        table = batch.store.table(fact.name)
-        table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, table.read())))
+    if not batch.days_of(fact):
+        return
+    table = batch.store.table(fact.name)
+    if batch.id_bytes <= LOOKUP_BYTES:
+        ids = accepted(fact, batch.messages).selectExpr("collect_set(event_key)").first()[0]
+        stored = table.look_up(ids)
+    else:
+        stored = table.read()
+    table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, stored)))
 
 
 def _append_once(batch: Batch, name: str, rows: DataFrame) -> None:

@@ -37,7 +37,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(seed, monkeypatch):
 
     items = [letters(length) for length in (12, 19, 30, 31, 55)] + ["ab" * 20]
     texts = [
-        letters(draw.randrange(3) * 9) + mistyped(item, draw, draw.randrange(8))[draw.randrange(4) :]
+        letters(draw.randrange(3) * 9)
+        + mistyped(item, draw, draw.randrange(8))[draw.randrange(4) :]
         for item in items * 8
     ]
     texts += ["", items[2][:15], items[2][15:]]
@@ -81,5 +82,7 @@ def test_empty_tables_hold_no_leaks(docs_of, frame):
 
 def test_every_verbatim_item_in_the_sample_is_reported(spark, sample):
     docs, items = (read_table(spark, sample, name).collect() for name in ("documents", "benchmark"))
-    verbatim = {(d.doc_id, i.item_id) for d in docs for i in items if i.text.lower() in d.text.lower()}
+    verbatim = {
+        (d.doc_id, i.item_id) for d in docs for i in items if i.text.lower() in d.text.lower()
+    }
     assert {leak[:2] for leak in queries.benchmark_leaks(spark, sample).collect()} == verbatim

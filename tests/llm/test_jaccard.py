@@ -60,7 +60,8 @@ def test_long_chains_and_hubs_become_one_component(spark, frame, links_per_task)
     with workspace(spark) as work:
         roots = connected_components(twice, 2 * len(links), work, links_per_task).collect()
     assert len(roots) == len(dict(roots))
-    assert dict(roots) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+    wanted = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+    assert dict(roots) == wanted
 
 
 @pytest.mark.parametrize("first_pivots", [1, jaccard.FIRST_PIVOTS])

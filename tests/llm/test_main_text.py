@@ -38,7 +38,10 @@ LAYOUTS = (
     [
         ("<p>a <b>b</b>c\n\t d&nbsp;&amp;lt;&#233;</P>e", ["a bc d &lt;é", "e"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
-        ("<p title='x>y'>1 < 2<br/>3<span hidden>4</span><svg/>5<button>6</button>", ["1 < 2", "35"]),
+        (
+            "<p title='x>y'>1 < 2<br/>3<span hidden>4</span><svg/>5<button>6</button>",
+            ["1 < 2", "35"],
+        ),
         ("<div style='display: none'><p>a</div>b</div></i>c<script>never closed", ["b", "c"]),
         ("<div>" * 20_000 + "deep" + "<p x='" * 20_000, ["deep"]),
     ],

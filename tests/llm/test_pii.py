@@ -21,7 +21,8 @@ def certain_by_hand(text: str) -> list[tuple]:
 
     def is_card(value):
         weighted = (d * (1 + place % 2) for place, d in enumerate(reversed(digits(value))))
-        return 16 <= len(digits(value)) <= 19 and sum(sum(divmod(d, 10)) for d in weighted) % 10 == 0
+        checksum = sum(sum(divmod(d, 10)) for d in weighted)
+        return 16 <= len(digits(value)) <= 19 and checksum % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -59,7 +60,8 @@ def test_certain_spans_match_the_plain_patterns(docs_of, model):
     texts.append(" ".join(texts))
     found = dict(model.find(docs_of(enumerate(texts))).select("doc_id", "spans").collect())
     for doc_id, text in enumerate(texts):
-        assert [(s.kind, s.start, s.end) for s in found[doc_id] if s.certain] == certain_by_hand(text)
+        certain = [(s.kind, s.start, s.end) for s in found[doc_id] if s.certain]
+        assert certain == certain_by_hand(text)
 
 
 def test_format_and_context_decide_the_other_spans(docs_of, model):

@@ -68,7 +68,8 @@ def test_short_windows_over_two_letters(docs_of, window, settings, monkeypatch):
 
 
 def test_a_passage_in_every_text_sends_few_rows_to_any_anchor():
-    texts = [f"{prose(n, 30)} {prose(0, 60)} {prose(n + 5000, 30)}".encode() for n in range(1, 2001)]
+    passage = prose(0, 60)
+    texts = [f"{prose(n, 30)} {passage} {prose(n + 5000, 30)}".encode() for n in range(1, 2001)]
     pieces = pa.record_batch({"doc_id": range(2000), "start": [0] * 2000, "content": texts})
 
     def largest_group(crowd: int) -> int:

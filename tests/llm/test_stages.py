@@ -56,4 +56,5 @@ def test_stages_pass_on_odd_rows_and_extra_columns(spark, docs_of, folder, stage
 
 def test_redaction_corrects_the_length(spark, frame, folder):
     docs = frame(DOCUMENT_SCHEMA, [(1, "é jo@mail.example.com", "en", "web", 21)])
-    assert stages.redact_personal_data(spark, docs, folder).first() == (1, "é [EMAIL]", "en", "web", 9)
+    redacted = stages.redact_personal_data(spark, docs, folder)
+    assert redacted.first() == (1, "é [EMAIL]", "en", "web", 9)

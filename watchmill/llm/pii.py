@@ -45,6 +45,7 @@ class PiiModel:
         levels = ", ".join(f"{literal(kind)}, {level}D" for kind, level in self.thresholds.items())
         scored = _described("candidates", "false", probability)
         rank = f"array_position(array({', '.join(map(literal, KINDS))}), s.kind)"
+        ranked = f"transform(taken, s -> named_struct('rank', {rank}, 's', s))"
         return (
             docs.drop("spans")
             .selectExpr("struct(*) AS row", "text", f"text RLIKE {literal(TELLTALE)} AS suspect")
@@ -61,10 +62,7 @@ class PiiModel:
             .selectExpr(
                 "row", f"sure || filter({outermost('sure || likely')}, s -> NOT s.certain) AS taken"
             )
-            .selectExpr(
-                "row.*",
-                f"sort_array(transform(taken, s -> named_struct('rank', {rank}, 's', s))).s AS spans",
-            )
+            .selectExpr("row.*", f"sort_array({ranked}).s AS spans")
         )
 
     def redact(self, docs: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _DOTTED_QUAD = literal(rf"^{_OCTET}(\.{_OCTET}){{3}}$")
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _PASSES_LUHN = """aggregate(
-    transform(split(reverse(digits), ''),
-              (d, i) -> IF(i % 2 = 0, ascii(d), ascii(translate(d, '123456789', '246813579'))) - 48),
+    transform(
+        split(reverse(digits), ''),
+        (d, i) -> IF(i % 2 = 0, ascii(d), ascii(translate(d, '123456789', '246813579'))) - 48),
     0, (a, b) -> a + b) % 10 = 0"""
 
 # Per kind, a pattern and the test of its ``span`` and ``digits`` that makes a match certain.
@@ -38,7 +39,10 @@ GENERATORS = (
     ),
     ("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
     ("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
-    ("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
+    (
+        "card",
+        r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+    ),
     (
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])"
@@ -47,7 +51,10 @@ GENERATORS = (
     ("phone", r"(?<![\w+])\+?[0-9](?:[ ./-]?[0-9]){6,14}+(?!\w)"),
     ("national_id", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
     ("account", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
-    ("birth_date", r"(?<![0-9])(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?![0-9])"),
+    (
+        "birth_date",
+        r"(?<![0-9])(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?![0-9])",
+    ),
     ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
 )
 KINDS = tuple(dict.fromkeys([*CERTAIN, *(kind for kind, _ in GENERATORS)]))

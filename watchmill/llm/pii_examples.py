@@ -21,6 +21,7 @@ EMAILS = ("~~~~.##@~~~~#.~~~~~.com", "é~~ñ~@~~~.org", "~~~~ [at] ~~~~ [dot] ne
 CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####")
 PHONES = ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####")
 BARE_NUMBERS = ("#" * 7, "#" * 10, "#" * 11, "### ####", "0### ######")
+FIGURES = ("#" * 9, "## ### ###", "1#.###.###", "19##-20##", "### ### ###")
 DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.20##")
 DIGESTS = ("%" * 32, "%" * 40, "&" * 40, "%" * 64, "*" * 24, "*" * 36)
 
@@ -36,7 +37,7 @@ CASES = (
     (None, ("978##########", "#" * 14, "#" * 18, "0." + "#" * 16, "#.########"), NO_CUE),
     ("phone", (*PHONES, "0# ## ## ## ##", "+#-###-###-####"), NO_CUE),
     ("phone", PHONES + BARE_NUMBERS, CUES["phone"]),
-    (None, (*BARE_NUMBERS, "#" * 9, "## ### ###", "1#.###.###", "19##-20##", "### ### ###"), NO_CUE),
+    (None, BARE_NUMBERS + FIGURES, NO_CUE),
     (None, ("3##.###.4##.###", "#.##.9##.####", "# ## ## ### #", "978-#-###-#####-#"), NO_CUE),
     (None, tuple(" ".join("#" * count) for count in (7, 10, 12, 15, 26)), NO_CUE),
     (None, BARE_NUMBERS + DATES + DIGESTS, HARMLESS_CUES),

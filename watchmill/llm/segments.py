@@ -34,7 +34,7 @@ def cut_segments(pieces: pa.RecordBatch, window: int, anchor: int, crowd: int) -
     A segment that repeats an earlier one of the batch is settled at once. Such segments come back
     merged, without a digest and under a random anchor, so a common passage is sent only once.
 
-    The edges of a common passage differ from text to text, yet share anchors. Of more than ``crowd``
+    The edges of a common passage differ from text to text, yet share anchors. Of over ``crowd``
     different segments only one keeps their anchor, and each has their number as its ``weight``.
     """
     content = pieces["content"]

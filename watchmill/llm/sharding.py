@@ -12,6 +12,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.sql import exprs
 from watchmill.llm.flows import FlowNetwork
 from watchmill.llm.tables import TEXT_BYTES, one_row_per_id, small_table
 from watchmill.llm.workspace import lasting, workspace
@@ -173,8 +174,8 @@ def place_blocks(sizes: Mapping[Block, int], capacities: Sequence[int]) -> dict[
 def _in_blocks(rows: DataFrame, largest_group: int, per_shard: int) -> DataFrame:
     """Add ``home`` and ``block``. Copies of a text share both, unless they are too many."""
     groups = (
-        rows.groupBy(*map(F.expr, splittable("text_hash")))
-        .agg(F.min("old_shard").alias("first"), F.sum("size").alias("bytes"), F.count("*").alias("n"))
+        rows.groupBy(*exprs(*splittable("text_hash")))
+        .agg(*exprs("min(old_shard) AS first", "sum(size) AS bytes", "count(*) AS n"))
         .where(f"n > 1 AND bytes <= {largest_group:d}")
     )
     return rows.join(groups.select("text_hash", "first"), "text_hash", "left").selectExpr(

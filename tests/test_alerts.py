@@ -105,8 +105,17 @@ def test_a_recorded_delivery_leaves_the_outbox_for_good(store, raised, frame):
 
 
 def test_alert_volume_counts_empty_days_and_flags_only_spikes(frame):
-    counts = {"spiking": [1, 0, 2, 1, 0, 2, 1, 9], "fading": [5, 6, 5, 6, 5, 6, 5], "new": [0] * 7 + [3]}
-    rows = [(kind, minute(1440 * d)) for kind, ns in counts.items() for d, n in enumerate(ns) for _ in range(n)]
+    counts = {
+        "spiking": [1, 0, 2, 1, 0, 2, 1, 9],
+        "fading": [5, 6, 5, 6, 5, 6, 5],
+        "new": [0] * 7 + [3],
+    }
+    rows = [
+        (kind, minute(1440 * day_no))
+        for kind, daily in counts.items()
+        for day_no, raised in enumerate(daily)
+        for _ in range(raised)
+    ]
     volume = alert_volume(frame("alert_type STRING, triggered_at TIMESTAMP_NTZ", rows))
     days = by_key(volume, "alert_type", "full_date")
     assert len(days) == 24 and days["spiking", day(6)][2:] == (1, None, None, None, None)

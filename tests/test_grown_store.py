@@ -15,6 +15,7 @@ from watchmill.operators.sessions import visit_totals
 from watchmill.operators.star import EVENT_FACTS
 from watchmill.plans.stored import Reports
 from watchmill.sources.schemas import MESSAGE_SCHEMA
+from watchmill.sources.store import Table
 from watchmill.streaming import live_tables, loader, monitors
 from watchmill.streaming.loader import Loader
 
@@ -41,6 +42,22 @@ def spoil(store, tables: str, month: int) -> None:
         file.write_bytes(b"?" * file.stat().st_size)
 
 
+def fill_views(store, rows: int, time: str) -> Table:
+    """Replace the views by ``rows`` from eight tasks, with ids that no minimum or maximum skips."""
+    table = store.table("fact_view")
+    copies = table.read().limit(1).selectExpr("*", f"explode(sequence(0, {rows - 1})) AS n")
+    changed = ("md5(string(n)) AS event_id", f"{time} AS event_timestamp")
+    views = copies.selectExpr("* EXCEPT (event_id, event_timestamp)", *changed)
+    table.replace(views.repartition(8))
+    return table
+
+
+def rows_scanned(rows) -> int:
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_a_batch_reads_no_old_dead_letters_or_progress_and_writes_nothing_empty(loaded, frame):
     def load(*messages: tuple) -> None:
         Loader(loaded, followers=monitors.FOLLOWERS).load(frame(MESSAGE_SCHEMA, list(messages)))
@@ -59,7 +76,8 @@ def test_a_batch_reads_no_old_dead_letters_or_progress_and_writes_nothing_empty(
 def test_a_small_batch_narrows_the_users_before_any_shuffle(spark, loaded, frame, settings):
     users = loaded.table("dim_user")
     blank = (f"'' AS {name}" for name in ("subscription_type", "region", "device", "source_file"))
-    users.append(spark.range(2, 50_000).selectExpr("id AS user_key", "'u' || id AS user_id", *blank))
+    numbers = spark.range(2, 50_000)
+    users.append(numbers.selectExpr("id AS user_key", "'u' || id AS user_id", *blank))
     settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
     plans = []
 
@@ -73,19 +91,19 @@ def test_a_small_batch_narrows_the_users_before_any_shuffle(spark, loaded, frame
 
 
 def test_a_look_up_skips_the_files_that_lack_its_ids(loaded):
-    table = loaded.table("fact_view")
-    # Every month holds ids from all over the range, so their minimum and maximum rule out nothing.
-    many = table.read().limit(1).selectExpr("*", "explode(sequence(0, 29999)) AS n").selectExpr(
-        "* EXCEPT (event_id, event_timestamp)",
-        "md5(string(n)) AS event_id",
-        "make_timestamp_ntz(2025, n % 3 + 1, 1, 0, 0, 0) AS event_timestamp",
-    )
-    table.replace(many)
+    table = fill_views(loaded, 30_000, "make_timestamp_ntz(2025, n % 3 + 1, 1, 0, 0, 0)")
     ids = [md5(str(n).encode()).hexdigest() for n in range(29_999, 30_200)]
-    found = table.look_up(ids)
-    assert [row.event_id for row in found.collect()] == ids[:1]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+    assert column(table.look_up(ids), "event_id") == ids[:1]
+    assert rows_scanned(table.look_up(ids)) <= 10_000
+
+
+def test_a_day_is_read_without_the_rest_of_its_month(loaded):
+    table = fill_views(loaded, 300_000, "make_timestamp_ntz(2025, 6, n % 10 + 1, 0, 0, n % 60)")
+    one_day = table.read(days=[20250605])
+    assert one_day.count() == 30_000
+    # Parquet skips pages of 20,000 rows, so part of one may come along on either side.
+    assert rows_scanned(one_day.select("date_key")) <= 70_000
+    assert one_day.selectExpr("input_file_name()").distinct().count() == 1
 
 
 @pytest.mark.parametrize("lookup_bytes", [0, loader.LOOKUP_BYTES])

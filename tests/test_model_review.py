@@ -20,14 +20,16 @@ def view(number: int, title: str, seconds: int) -> tuple:
 def test_a_day_without_any_view_is_a_seasonal_drop(spark, landing_of):
     views = [view(n, "t1", 1000 + n * 37 % 50) for n in range(42) if n != 30]
     found = models.seasonal_anomalies(spark, landing_of(**PARENTS, views=views).folder).collect()
-    assert [(row.series, row.detected_date, row.actual_value) for row in found] == [("watch_time", day(30), 0)]
+    flagged = [(row.series, row.detected_date, row.actual_value) for row in found]
+    assert flagged == [("watch_time", day(30), 0)]
 
 
 def test_a_drop_is_explained_against_the_present_days_before_it(spark, landing_of):
     views = [view(n, "t1", 1000 + n) for n in range(7)] + [view(9, "t2", 3)]
     drivers = models.engagement_drop_drivers(spark, landing_of(**PARENTS, views=views).folder)
     rows = by_key(drivers, "facet", "facet_value")
-    assert len(rows) == 6 and rows["region", "North"] == (day(9), "region", "North", 3, 1003, 1000, 1, 1)
+    assert len(rows) == 6
+    assert rows["region", "North"] == (day(9), "region", "North", 3, 1003, 1000, 1, 1)
     assert rows["title", "t1"][3:] == (0, 1003, 1003, 1.003, 1)
     assert rows["genre", "Comedy"][3:] == (3, 0, -3, -0.003, 2)
 
@@ -51,4 +53,5 @@ def test_the_campaign_threshold_may_lie_below_one_that_fails(frame):
     assert {row[4:7] for row in rows} == {(0.6, 0.75, 0.75)}
     assert [row.user_id for row in rows if row.meets_threshold] == list("abcde")
     assert [row.user_id for row in rows if row.in_top_k] == list("ab")
-    assert {row[4:8] for row in campaign_targets(scored, 0.9, 0).collect()} == {(None, None, None, False)}
+    unreachable = campaign_targets(scored, 0.9, 0).collect()
+    assert {row[4:8] for row in unreachable} == {(None, None, None, False)}

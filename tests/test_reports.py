@@ -110,7 +110,9 @@ def test_a_profile_has_the_newest_subscription_and_zeros_for_the_idle(frame):
         [("a", day(0), Decimal(10), 9, 1.0), ("a", day(1), Decimal(5), 1, 0.5)]
         + [("a", day(2), Decimal(0), 1, None), ("b", day(7), Decimal(1), 1, None)],
     )
-    tickets = frame("user_id STRING, created_at TIMESTAMP_NTZ", [("a", minute(3)), ("a", minute(8))])
+    tickets = frame(
+        "user_id STRING, created_at TIMESTAMP_NTZ", [("a", minute(3)), ("a", minute(8))]
+    )
     profiles = subscribers.profiles(users, subscriptions, lifetime_engagement(days), tickets)
     assert {user: row[4:] for user, row in by_key(profiles, "user_id").items()} == {
         "a": ("s2", "Gold", "active", day(1), 15, 11, 0.75, day(2), 5, 2, minute(8)),

@@ -19,7 +19,8 @@ FILES = {
 
 def test_the_dashboard_counts_streamed_views_at_once_and_keeps_the_stored_price(spark, landing_of):
     sent = [message(1, user_id="u2", watch_seconds=7200), message(2, "ads"), message(3, "ads")]
-    phases = by_key(streams.live_dashboard(spark, landing_of(**FILES, stream_messages=sent).folder), "phase")
+    folder = landing_of(**FILES, stream_messages=sent).folder
+    phases = by_key(streams.live_dashboard(spark, folder), "phase")
     assert {phase: (*row[1:5], *row[-2:]) for phase, row in phases.items()} == {
         "batch": (1, 1, 1, 0.5, Decimal("0.05"), 5),
         "streamed": (3, 2, 2, 0.5, Decimal("0.05"), 5),
@@ -31,7 +32,8 @@ def test_campaigns_are_priced_as_stored_and_tie_by_id(frame):
     schema = """campaign_id STRING, ad_opportunities BIGINT, impressions BIGINT, clicks BIGINT,
         assumed_cpm_usd DECIMAL(10,2)"""
     days = [("b", 900, 600, 3), ("b", 1100, 400, None), ("a", 1000, 1000, 0), ("c", 5, None, None)]
-    listed = by_key(campaign_summary(frame(schema, [(*row, Decimal(5)) for row in days])), "campaign_id")
+    mart = frame(schema, [(*row, Decimal(5)) for row in days])
+    listed = by_key(campaign_summary(mart), "campaign_id")
     assert listed["b"][1:] == (2, 2000, 1000, 3, 0.5, 0.003, 5, 5)
     assert (listed["a"].list_position, listed["c"].list_position) == (1, 3)
 

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 
 from watchmill.functions.sql import exprs
-from watchmill.operators.cleaning import flag_orphans, typed_rows, with_source_file
+from watchmill.operators.cleaning import with_source_file
+from watchmill.operators.screening import flagged_rows
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import PARENTS, SOURCES, Source
 from watchmill.sources.store import Store
 from watchmill.toolkit.frames import listed_rows
-from watchmill.toolkit.session import run_for_each, run_together
+from watchmill.toolkit.session import run_for_each
 
 
 def clean_sources(landing: Landing, store: Store) -> DataFrame:
@@ -31,13 +32,13 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> dict:
     The rules are counted by the stage that writes, so no line is cleaned twice, and a task that
     is run again counts once.
     """
-    lines = landing.lines(source)
+    lines, raw_rows = landing.lines(source), landing.visible(source).count()
     parents = {key: store.read(PARENTS[key].name) for key in source.foreign_keys}
     has_key = f"{source.key} IS NOT NULL"
     has_parents = f"{has_key} AND NOT unknown_user AND NOT unknown_content"
     has_time = f"{source.time_column} IS NOT NULL" if source.time_column else "true"
     observation = Observation()
-    first_lines = flag_orphans(source, typed_rows(source, lines), parents).observe(
+    first_lines = flagged_rows(source, lines, raw_rows, parents).observe(
         observation,
         *exprs(
             "count(*) AS first_lines",
@@ -48,8 +49,6 @@ def _write_and_count(landing: Landing, store: Store, source: Source) -> dict:
         ),
     )
     kept = with_source_file(source, first_lines.where(f"{has_parents} AND {has_time}"))
-    raw_rows, clean_rows = run_together(
-        store.spark, landing.visible(source).count, lambda: store.replace(source.name, kept).count()
-    )
+    clean_rows = store.replace(source.name, kept).count()
     counts = dict(observation.get, raw_rows=raw_rows, clean_rows=clean_rows)
     return counts | {"table_name": source.name, "duplicate_rows": raw_rows - counts["first_lines"]}

@@ -132,13 +132,21 @@ def key_lookups(dimensions: Iterable[Dimension], read: TableReader) -> dict[str,
     }
 
 
+def shuffling(read: TableReader, dimension: Dimension) -> TableReader:
+    """``read``, with ``dimension`` joined on the executors instead of sent through the driver.
+
+    Spark chooses a broadcast by the size of the files, in which millions of members look small.
+    """
+    return lambda name: read(name).hint("shuffle_hash") if name == dimension.name else read(name)
+
+
 def with_date_key(fact: Fact, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{date_key(fact.dated_by)} AS {fact.date_key}")
 
 
 def with_keys(fact: Fact, cleaned: DataFrame, read: TableReader) -> DataFrame:
     """Add the keys of all of a fact's dimensions to cleaned rows."""
-    for id_column, lookup in key_lookups(fact.dimensions, read).items():
+    for id_column, lookup in key_lookups(fact.dimensions, shuffling(read, DIM_USER)).items():
         cleaned = cleaned.join(lookup, id_column)
     return with_date_key(fact, cleaned)
 

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, column, day, expected, message, minute, rows_of
 from watchmill.jobs import warehouse
 from watchmill.jobs.silver import clean_sources
+from watchmill.operators.star import FACT_VIEW
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Table
 from watchmill.toolkit import sieve
@@ -98,3 +99,16 @@ def test_cleaning_and_loading_broadcast_no_users(landing, store, sieved, written
     for name in ("views", "ads"):
         rows = store.read(name).drop("source_file", "ingested_at")
         assert_same_rows(rows_of(rows), expected(landing.folder, f"clean_{name}"))
+
+
+def test_a_repeated_load_moves_only_the_rows_that_may_be_new(landing, store, sieved, written):
+    for seen in (landing.before(day(IN_JUNE)), landing):
+        clean_sources(seen, store)
+        added = warehouse.load(store, [FACT_VIEW])
+    assert column(added["fact_view"], "event_id") == ["late"]
+    assert "event_id" not in broadcast_columns(written["fact_view"])
+    assert large_shuffles(written["fact_view"]) == 0
+
+    assert warehouse.load(store, [FACT_VIEW])["fact_view"].count() == 0
+    assert "Exchange" not in written["fact_view"]
+    assert store.read("fact_view").count() == EVENTS + 1

@@ -23,6 +23,7 @@ from watchmill.sources.catalog import LAYER_OF, LAYERS, TableSpec
 from watchmill.toolkit.files import Folder
 from watchmill.toolkit.frames import no_rows, row_counts, union_all
 from watchmill.toolkit.scratch import cached, scratch_folder
+from watchmill.toolkit.sieve import Sieve, is_worth_sieving
 
 FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -88,8 +89,17 @@ class Table:
         return self._rows(written)
 
     def unseen(self, rows: DataFrame, since: date | None = None) -> DataFrame:
-        """The ``rows`` whose key isn't stored."""
-        return rows.join(self.read(since), list(self.spec.key), "left_anti")
+        """The ``rows`` whose key isn't stored.
+
+        A large table's keys are never broadcast. They are first compared with the keys alone, so
+        that only the rows that may be new are shuffled, and none if all are stored.
+        """
+        key = list(self.spec.key)
+        stored = self.read(since).select(*key)
+        if self._parts and len(key) == 1 and is_worth_sieving(stored.count()):
+            new = Sieve.of(rows.select(*key).join(stored.hint("merge"), key, "left_anti"))
+            rows, stored = new.keep(rows, *key), new.keep(stored, *key).hint("merge")
+        return rows.join(stored, key, "left_anti")
 
     def insert_unseen(self, rows: DataFrame, since: date | None = None) -> DataFrame:
         """Add the ``rows`` whose key isn't stored, and return them. Stored rows always win."""

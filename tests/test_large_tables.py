@@ -10,6 +10,7 @@ from watchmill.jobs.silver import clean_sources
 from watchmill.operators.star import FACT_VIEW
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Table
+from watchmill.streaming import loader
 from watchmill.toolkit import sieve
 from watchmill.toolkit.sieve import Sieve
 
@@ -112,3 +113,17 @@ def test_a_repeated_load_moves_only_the_rows_that_may_be_new(landing, store, sie
     assert warehouse.load(store, [FACT_VIEW])["fact_view"].count() == 0
     assert "Exchange" not in written["fact_view"]
     assert store.read("fact_view").count() == EVENTS + 1
+
+
+def test_a_large_batch_leaves_the_stored_ids_unshuffled(
+    landing, store, written, settings, monkeypatch
+):
+    warehouse.load_landed(landing, store, [FACT_VIEW])
+    monkeypatch.setattr(loader, "LOOKUP_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for _ in range(2):
+        loader.Loader(store, [loader.insert_views], facts=[FACT_VIEW]).load(landing.messages())
+        assert large_shuffles(written["fact_view"]) == 0
+        streamed = store.read("fact_view").where("msg_no IS NOT NULL")
+        assert column(streamed, "event_id") == ["v1", "v3"]
+    assert all(".zstd." in name for name in store.read("fact_view").inputFiles())

@@ -21,6 +21,9 @@ class TableSpec:
     A ``clustered`` write brings each day together, in order of time. Its files then don't multiply
     with the tasks, and their statistics let a read skip other days; ``daily_folders`` do that for
     a format without statistics. A table that is ``looked_up`` keeps Bloom filters of its key.
+
+    Tables of events are ``packed`` more tightly. Dimensions aren't, as Spark would then take larger
+    ones for small enough to broadcast.
     """
 
     columns: str
@@ -30,6 +33,7 @@ class TableSpec:
     looked_up: bool = False
     clustered: bool = False
     daily_folders: bool = False
+    packed: bool = False
     file_format: str = "parquet"
 
     @property
@@ -51,11 +55,13 @@ SILVER = {
     "views": TableSpec(
         """event_id STRING, user_id STRING, content_id STRING, event_type STRING,
         watch_seconds DECIMAL(10,2), event_timestamp TIMESTAMP_NTZ, source_file STRING""",
+        packed=True,
         stamp="ingested_at",
     ),
     "ads": TableSpec(
         """ad_event_id STRING, user_id STRING, content_id STRING, campaign_id STRING,
         impression INT, click INT, event_timestamp TIMESTAMP_NTZ, source_file STRING""",
+        packed=True,
         stamp="ingested_at",
     ),
     "subscriptions": TableSpec(
@@ -99,6 +105,7 @@ WAREHOUSE = {
         received_at TIMESTAMP_NTZ""",
         key=("event_id",),
         looked_up=True,
+        packed=True,
         dated_by="event_timestamp",
         clustered=True,
         stamp="loaded_at",
@@ -110,6 +117,7 @@ WAREHOUSE = {
         received_at TIMESTAMP_NTZ""",
         key=("ad_event_id",),
         looked_up=True,
+        packed=True,
         dated_by="event_timestamp",
         clustered=True,
         stamp="loaded_at",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.functions.sql import literal
 from watchmill.operators.messages import VIEW_TOPIC
 from watchmill.sources.schemas import MESSAGE_SCHEMA
-from watchmill.toolkit.files import Folder
+from watchmill.toolkit.files import PACKED, Folder
 from watchmill.toolkit.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -38,7 +38,7 @@ def replay(messages: DataFrame, batches: int = REPLAY_BATCHES, order: str = "msg
     folder = Folder(spark, scratch_folder(spark))
     per_batch = messages.count() // batches // MIN_MESSAGES_PER_FILE
     pieces = batches * min(max(per_batch, 1), spark.sparkContext.defaultParallelism)
-    messages.repartitionByRange(pieces, order).write.parquet(f"{folder.path}/cut")
+    messages.repartitionByRange(pieces, order).write.options(**PACKED).parquet(f"{folder.path}/cut")
     files, start = folder.names("cut/part-*"), int(time.time() * 1000)
     folder.create("inbox")
     for place, name in enumerate(files):

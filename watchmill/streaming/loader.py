@@ -20,6 +20,7 @@ from watchmill.sources.store import Store, Table
 from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.scratch import cached
 from watchmill.toolkit.session import run_for_each
+from watchmill.toolkit.sieve import Sieve
 
 # Ids up to this total size are pushed into the scan of a fact; more would pass most Bloom filters.
 LOOKUP_BYTES = 64 << 10
@@ -29,8 +30,8 @@ LOOKUP_BYTES = 64 << 10
 class Batch:
     """Judged messages, and the bounds that let a step skip stored rows which they can't touch.
 
-    ``id_bytes`` is the size of the accepted events' ids. Days are numbers like YYYYMMDD: those
-    on which messages arrived, and those of the accepted views and ads.
+    ``id_bytes`` is the size of the accepted events' ids, ``views`` and ``ads`` their numbers. Days
+    are numbers like YYYYMMDD: those on which messages arrived, and those of the accepted events.
     """
 
     store: Store
@@ -39,6 +40,8 @@ class Batch:
     last_msg_no: int
     last_received_at: datetime
     id_bytes: int
+    views: int
+    ads: int
     rejected: int
     arrival_days: list[int]
     view_days: list[int]
@@ -174,6 +177,8 @@ def _bounds(judged: DataFrame) -> dict:
         "max(msg_no) AS last_msg_no",
         "max(received_at) AS last_received_at",
         "sum(IF(reason IS NULL, octet_length(event_key), 0)) AS id_bytes",
+        f"count_if(reason IS NULL AND {IS_VIEW}) AS views",
+        f"count_if(reason IS NULL AND NOT {IS_VIEW}) AS ads",
         "count(reason) AS rejected",
         f"collect_set({date_key('received_at')}) AS arrival_days",
         f"{event_days} FILTER (WHERE reason IS NULL AND {IS_VIEW}) AS view_days",
@@ -185,12 +190,13 @@ def _bounds(judged: DataFrame) -> dict:
 def _insert_events(batch: Batch, fact: Fact) -> None:
     if not batch.days_of(fact):
         return
-    table = batch.store.table(fact.name)
+    table, ids = batch.store.table(fact.name), accepted(fact, batch.messages).select("event_key")
     if batch.id_bytes <= LOOKUP_BYTES:
-        ids = accepted(fact, batch.messages).selectExpr("collect_set(event_key)").first()[0]
-        stored = table.look_up(ids)
+        stored = table.look_up(ids.selectExpr("collect_set(event_key)").first()[0])
     else:
-        stored = table.read()
+        # Unsieved, every stored id would be shuffled for each batch too large to broadcast.
+        sieve = Sieve.of(ids, at_most=batch.views if fact == FACT_VIEW else batch.ads)
+        stored = sieve.keep(table.read(), fact.business_key)
     table.append(star.with_date_key(fact, unseen_events(fact, batch.messages, stored)))
 
 

@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Writer options for large Parquet tables, whose ids and JSON the default codec shrinks poorly.
+PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, column, day, expected, message, minute, rows_of
 from watchmill.jobs import warehouse
@@ -10,7 +11,7 @@ from watchmill.jobs.silver import clean_sources
 from watchmill.operators.star import FACT_VIEW
 from watchmill.sources.landing import Landing
 from watchmill.sources.store import Table
-from watchmill.streaming import loader
+from watchmill.streaming import loader, publisher
 from watchmill.toolkit import sieve
 from watchmill.toolkit.sieve import Sieve
 
@@ -127,3 +128,20 @@ def test_a_large_batch_leaves_the_stored_ids_unshuffled(
         streamed = store.read("fact_view").where("msg_no IS NOT NULL")
         assert column(streamed, "event_id") == ["v1", "v3"]
     assert all(".zstd." in name for name in store.read("fact_view").inputFiles())
+
+
+def test_publishing_writes_each_event_once_in_the_order_of_its_draw(
+    spark, landing, store, tmp_path, monkeypatch
+):
+    clean_sources(landing, store)
+    inbox, paths, write = str(tmp_path / "inbox"), [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        paths.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    sent = publisher.publish_events(store, inbox, minute(0), seed=7)
+    assert (sent, paths) == (2 * EVENTS + 2, [inbox])
+    drawn = spark.read.parquet(inbox).selectExpr("msg_no", "xxhash64(7, topic, msg_key) AS draw")
+    assert column(drawn, "msg_no", "draw") == list(range(1, sent + 1))

@@ -8,10 +8,13 @@ from watchmill.functions.sql import literal
 from watchmill.operators.messages import IS_VIEW
 from watchmill.sources.schemas import ADS, VIEWS, Source
 from watchmill.sources.store import Store
+from watchmill.toolkit.files import PACKED
 from watchmill.toolkit.frames import union_all
-from watchmill.toolkit.ranking import running_totals, stored_in_bands
+from watchmill.toolkit.ranking import running_totals
 
 MESSAGES_PER_SECOND = 2.0
+# So many leading bits of the draw cut the messages into even bands, with no sample or copy.
+BAND_BITS = 14
 
 
 def publish_events(
@@ -26,14 +29,14 @@ def publish_events(
         raise ValueError("rate must be positive")
     events = union_all(_events(store, source) for source in (VIEWS, ADS))
     drawn = events.selectExpr("*", f"xxhash64({seed:d}, topic, msg_key) AS draw")
-    order = ["draw", "topic", "msg_key"]
-    numbered = running_totals(stored_in_bands(drawn, order), order, {"msg_no": "1"})
+    banded = drawn.selectExpr("*", f"shiftright(draw, {64 - BAND_BITS}) AS band")
+    numbered = running_totals(banded, ["draw", "topic", "msg_key"], {"msg_no": "1"})
     sent_at = f"{literal(start)} + INTERVAL 1 SECOND * ((msg_no - 1) / {float(rate)!r}D)"
     stamp = "concat(replace(string(received_at), ' ', 'T'), '+00:00') AS timestamp"
     view, ad = (f"to_json(struct({source.name}.*, {stamp}))" for source in (VIEWS, ADS))
     numbered.selectExpr("*", f"{sent_at} AS received_at").selectExpr(
         "msg_no", "topic", "msg_key", f"IF({IS_VIEW}, {view}, {ad}) AS payload", "received_at"
-    ).write.parquet(inbox)
+    ).write.options(**PACKED).parquet(inbox)
     return store.spark.read.parquet(inbox).count()
 
 

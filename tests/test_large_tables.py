@@ -8,8 +8,11 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_same_rows, column, day, expected, message, minute, rows_of
 from watchmill.jobs import warehouse
 from watchmill.jobs.silver import clean_sources
-from watchmill.operators.star import FACT_VIEW
+from watchmill.operators import cleaning, screening
+from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
+from watchmill.plans.stored import read_fact
 from watchmill.sources.landing import Landing
+from watchmill.sources.schemas import ADS
 from watchmill.sources.store import Table
 from watchmill.streaming import loader, publisher
 from watchmill.toolkit import sieve
@@ -145,3 +148,16 @@ def test_publishing_writes_each_event_once_in_the_order_of_its_draw(
     assert (sent, paths) == (2 * EVENTS + 2, [inbox])
     drawn = spark.read.parquet(inbox).selectExpr("msg_no", "xxhash64(7, topic, msg_key) AS draw")
     assert column(drawn, "msg_no", "draw") == list(range(1, sent + 1))
+
+
+def test_a_direct_load_sorts_only_the_lines_whose_key_may_repeat(landing, store, sieved):
+    usable = screening.usable_rows(ADS, landing.lines(ADS), EVENTS)
+    assert large_shuffles(executed_plan(usable)) == 0
+    assert large_shuffles(executed_plan(cleaning.usable_rows(ADS, landing.lines(ADS)))) == 1
+
+    added = warehouse.load_landed(landing, store, EVENT_FACTS)
+    assert column(added["dim_campaign"], "campaign_id") == ["c1", "c4"]
+    for fact in EVENT_FACTS:
+        clean = expected(landing.folder, f"clean_{fact.source.name}")
+        stored = read_fact(store, fact, *fact.dimensions).select(*clean[0])
+        assert_same_rows(rows_of(stored), clean)

@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import literal
-from watchmill.operators import star
-from watchmill.operators.cleaning import usable_rows, with_source_file
-from watchmill.operators.star import DIMENSIONS, FACTS, Dimension, Fact
+from watchmill.operators import screening, star
+from watchmill.operators.cleaning import with_source_file
+from watchmill.operators.star import DIM_USER, DIMENSIONS, FACTS, Dimension, Fact
 from watchmill.plans.landed import Landed
 from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
+from watchmill.sources.schemas import Source
 from watchmill.sources.store import Store
 from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.session import run_together
@@ -43,13 +44,21 @@ def load_landed(landing: Landing, store: Store, facts: Sequence[Fact] = FACTS) -
     Events are then written once instead of twice, and the joins that find their keys also drop
     the orphans. Their days are known only afterwards, so the date dimension comes last.
     """
-    added = load_landed_dimensions(landing, store, star.dimensions_of(facts))
 
-    def insert(fact: Fact) -> DataFrame:
-        rows = usable_rows(fact.source, landing.lines(fact.source))
-        return insert_facts(store, fact, with_source_file(fact.source, rows))
+    def screen(source: Source) -> DataFrame:
+        rows = screening.usable_rows(source, landing.lines(source), landing.visible(source).count())
+        return with_source_file(source, rows)
 
-    added |= _run(store, {fact.name: partial(insert, fact) for fact in facts})
+    shared = [each for each in star.dimensions_of(facts) if not each.source.foreign_keys]
+    added, *usable = run_together(
+        store.spark,
+        partial(load_landed_dimensions, landing, store, shared),
+        *(partial(screen, fact.source) for fact in facts),
+    )
+    insert = partial(_insert_landed, landing, store)
+    jobs = (partial(insert, fact, rows) for fact, rows in zip(facts, usable, strict=True))
+    for new_rows in run_together(store.spark, *jobs):
+        added |= new_rows
     return added | {"dim_date": insert_days(store, {fact: store.read(fact.name) for fact in facts})}
 
 
@@ -102,5 +111,18 @@ def describe(store: Store) -> DataFrame:
     )
 
 
+def _insert_landed(landing: Landing, store: Store, fact: Fact, usable: DataFrame) -> NewRows:
+    """Store the dimensions that come from a fact's own rows, as campaigns do, and then the fact."""
+    added = {}
+    for dimension in fact.dimensions:
+        if dimension.source == fact.source:
+            cleaned = usable
+            for key, ids in Landed(landing).parents(fact.source).items():
+                is_user = key == DIM_USER.business_key
+                cleaned = cleaned.join(ids.hint("shuffle_hash") if is_user else ids, key)
+            added[dimension.name] = insert_members(store, dimension, cleaned)
+    return added | {fact.name: insert_facts(store, fact, usable)}
+
+
 def _run(store: Store, jobs: Mapping[str, Callable[[], DataFrame]]) -> NewRows:
     return dict(zip(jobs, run_together(store.spark, *jobs.values()), strict=True))

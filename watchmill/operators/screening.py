@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from watchmill.operators import cleaning
 from watchmill.operators.cleaning import Parents
 from watchmill.sources.schemas import Source
-from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.frames import union_all, where_afterwards
 from watchmill.toolkit.sieve import Sieve, is_worth_sieving
 
 
@@ -27,6 +27,16 @@ def flagged_rows(source: Source, lines: DataFrame, line_count: int, parents: Par
     return known.unionByName(compare(doubtful))
 
 
+def usable_rows(source: Source, lines: DataFrame, line_count: int) -> DataFrame:
+    """The cleaned rows of a source before their users and titles are checked."""
+    if not _is_screened(source, line_count):
+        return cleaning.usable_rows(source, lines)
+    doubtful, plain = _screen(source, lines.where(f"{source.key} IS NOT NULL"), {})
+    if source.time_column:
+        plain = where_afterwards(plain, f"{source.time_column} IS NOT NULL")
+    return plain.unionByName(cleaning.usable_rows(source, doubtful))
+
+
 def _is_screened(source: Source, line_count: int) -> bool:
     """Users and titles are cleaned whole, as a missing duration takes the median of all."""
     return bool(source.foreign_keys) and is_worth_sieving(line_count)

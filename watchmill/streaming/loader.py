@@ -24,6 +24,8 @@ from watchmill.toolkit.sieve import Sieve
 
 # Ids up to this total size are pushed into the scan of a fact; more would pass most Bloom filters.
 LOOKUP_BYTES = 64 << 10
+# No fact takes these from a user or title, so a batch is joined and cached without them.
+UNUSED_ATTRIBUTES = ("subscription_type", *star.DIM_CONTENT.attributes)
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,8 @@ class Loader:
             known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
             # Narrowed to the ids of a small batch, a dimension is scanned but not shuffled.
             for key in known.keys() & parsed.columns:
-                known[key] = known[key].join(parsed.select(key), key, "left_semi")
+                members = known[key].drop(*UNUSED_ATTRIBUTES)
+                known[key] = members.join(parsed.select(key), key, "left_semi")
             with cached(judge_parsed(parsed, known)) as judged:
                 batch = Batch(self.store, judged, **_bounds(judged))
                 for wave in (self.writers, self.followers):

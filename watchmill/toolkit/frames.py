@@ -26,6 +26,14 @@ def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
     return rows.where(" AND ".join(tests)) if tests else rows
 
 
+def where_afterwards(rows: DataFrame, condition: str) -> DataFrame:
+    """A filter on costly columns that has them computed only once.
+
+    Spark moves a filter ahead of the step that makes its columns, unless it depends on the task.
+    """
+    return rows.where(f"({condition}) OR spark_partition_id() < 0")
+
+
 def listed_rows(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """A few rows as a frame. Sent through Arrow, it has a known size and needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))

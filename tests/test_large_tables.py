@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, column, day, expected, message, minute, rows_of
 from watchmill.jobs import warehouse
+from watchmill.jobs.marts import build_marts
 from watchmill.jobs.silver import clean_sources
 from watchmill.operators import cleaning, screening
 from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
@@ -161,3 +162,13 @@ def test_a_direct_load_sorts_only_the_lines_whose_key_may_repeat(landing, store,
         clean = expected(landing.folder, f"clean_{fact.source.name}")
         stored = read_fact(store, fact, *fact.dimensions).select(*clean[0])
         assert_same_rows(rows_of(stored), clean)
+
+
+def test_viewers_of_a_title_are_counted_from_bare_pairs_of_keys(landing, store, written):
+    name = "mart_content_performance"
+    warehouse.load_landed(landing, store, [FACT_VIEW])
+    build_marts(store, [name])
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\]: .*[\[ ]user_key#", written[name])
+    assert set(widths) == {"2"}
+    assert broadcast_columns(written[name]) == ""
+    assert_same_rows(rows_of(store.read(name)), expected(landing.folder, name))

@@ -18,6 +18,7 @@ from watchmill.operators.star import (
     FACT_SUBSCRIPTION,
     FACT_VIEW,
     resolve,
+    shuffling,
 )
 from watchmill.plans.stored import read_fact
 from watchmill.sources import catalog
@@ -127,7 +128,11 @@ def _mart_plans(store: Store, cpm_usd: Decimal) -> dict[str, Callable[[], DataFr
         "mart_ad_performance": lambda: marts.ad_performance(
             read_fact(store, FACT_AD, DIM_CAMPAIGN), cpm_usd
         ),
-        "mart_content_performance": lambda: marts.content_performance(views, viewer="user_key"),
+        "mart_content_performance": lambda: resolve(
+            marts.content_performance(read_fact(store, FACT_VIEW), "user_key", "content_key"),
+            [DIM_CONTENT],
+            shuffling(store.read, DIM_CONTENT),
+        ),
         "mart_engagement_daily": lambda: resolve(
             marts.engagement_daily(views, viewer="user_key"), [DIM_USER], store.read
         ),

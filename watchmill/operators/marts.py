@@ -16,7 +16,7 @@ from watchmill.functions.measures import (
     total_seconds,
     total_seconds_or_zero,
 )
-from watchmill.functions.sql import exprs
+from watchmill.functions.sql import exprs, named
 from watchmill.functions.times import date_key
 
 # The sources hold no revenue, so it is estimated from this price per thousand impressions.
@@ -123,22 +123,25 @@ def ad_performance(ads: DataFrame, cpm_usd: Decimal = ASSUMED_CPM_USD) -> DataFr
     )
 
 
-def content_performance(views: DataFrame, viewer: str = "user_id") -> DataFrame:
-    """Views, watch time, distinct viewers and completions per watched title."""
-    return title_totals(views, viewer).drop("completion_rate")
+def content_performance(
+    views: DataFrame, viewer: str = "user_id", title_key: str | None = None
+) -> DataFrame:
+    """Views, watch time, distinct viewers and completions per watched title.
+
+    Stored views are cheap to read twice. Grouped by their ``title_key``, they have their viewers
+    counted apart, so that no sums or texts are shuffled with each pair of title and viewer.
+    """
+    if title_key is None:
+        return title_totals(views, viewer).drop("completion_rate")
+    titles, measures = views.groupBy(title_key), _title_measures(viewer)
+    viewers = titles.agg(*exprs(f"{measures.pop('unique_viewers')} AS unique_viewers"))
+    return titles.agg(*exprs(*named(measures))).join(viewers.hint("shuffle_hash"), title_key)
 
 
 def title_totals(views: DataFrame, viewer: str = "user_id") -> DataFrame:
     """``content_performance``, and from the same pass each title's mean completion."""
     return views.groupBy("content_id", "genre", "language").agg(
-        *exprs(
-            "count(*) AS total_views",
-            f"{total_seconds('watch_seconds')} AS total_watch_seconds",
-            "try_divide(double(sum(watch_seconds)), count(watch_seconds)) AS avg_watch_seconds",
-            f"count(DISTINCT {viewer}) AS unique_viewers",
-            "count_if(event_type = 'complete') AS completions",
-            f"avg({completion_ratio()}) AS completion_rate",
-        )
+        *exprs(*named(_title_measures(viewer)), f"avg({completion_ratio()}) AS completion_rate")
     )
 
 
@@ -201,6 +204,16 @@ def daily_title_views(views: DataFrame) -> DataFrame:
     )
 
 
+def _title_measures(viewer: str) -> dict[str, str]:
+    return {
+        "total_views": "count(*)",
+        "total_watch_seconds": total_seconds("watch_seconds"),
+        "avg_watch_seconds": "try_divide(double(sum(watch_seconds)), count(watch_seconds))",
+        "unique_viewers": f"count(DISTINCT {viewer})",
+        "completions": "count_if(event_type = 'complete')",
+    }
+
+
 def _change(measure: str, series: str = "") -> str:
     """The difference from the series' latest earlier row, however many days back that is."""
     return f"{measure} - lag({measure}) OVER ({series} ORDER BY full_date)"

@@ -9,13 +9,13 @@ from tests.support import assert_same_rows, column, day, expected, message, minu
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.jobs.silver import clean_sources
-from watchmill.operators import cleaning, screening
+from watchmill.operators import cleaning, screening, sessions
 from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
 from watchmill.plans.stored import read_fact
 from watchmill.sources.landing import Landing
-from watchmill.sources.schemas import ADS
+from watchmill.sources.schemas import ADS, MESSAGE_SCHEMA
 from watchmill.sources.store import Table
-from watchmill.streaming import loader, publisher
+from watchmill.streaming import live_tables, loader, publisher
 from watchmill.toolkit import sieve
 from watchmill.toolkit.sieve import Sieve
 
@@ -172,3 +172,27 @@ def test_viewers_of_a_title_are_counted_from_bare_pairs_of_keys(landing, store,
     assert set(widths) == {"2"}
     assert broadcast_columns(written[name]) == ""
     assert_same_rows(rows_of(store.read(name)), expected(landing.folder, name))
+
+
+def test_visits_are_rebuilt_from_one_reading_of_events_and_visits(
+    landing, store, frame, monkeypatch
+):
+    is_kept, join_visits, upsert = [], sessions.join_visits, Table.upsert
+
+    def note_and_join(events):
+        is_kept.append(events.storageLevel.useDisk)
+        return join_visits(events)
+
+    def note_and_upsert(table, rows, replacing):
+        is_kept.append(replacing.storageLevel.useDisk)
+        upsert(table, rows, replacing)
+
+    warehouse.load_landed(landing, store, [FACT_VIEW])
+    monkeypatch.setattr(sessions, "join_visits", note_and_join)
+    monkeypatch.setattr(Table, "upsert", note_and_upsert)
+    job = loader.Loader(store, [loader.insert_views], [live_tables.update_visits], [FACT_VIEW])
+    for minutes in ([0, 50], [25]):
+        job.load(frame(MESSAGE_SCHEMA, [message(n, at=minute(n)) for n in minutes]))
+    assert is_kept == [True] * 4
+    visits = live_tables.read_visits(store).collect()
+    assert [tuple(visit) for visit in visits] == [("u1", minute(0), minute(50), 3, 1, 180)]

@@ -78,7 +78,9 @@ def update_visits(batch: Batch) -> None:
         events = events.where("event_timestamp BETWEEN opens AND closes")
         single = sessions.single_event_visits(resolve(events, [DIM_CONTENT], batch.store.read))
         outdated = sessions.visits_during(table.read(days=days), spans)
-        table.upsert(sessions.join_visits(single), replacing=outdated)
+        # Each is read twice, and comes from joins that grow with the batch.
+        with cached(single), cached(outdated):
+            table.upsert(sessions.join_visits(single), replacing=outdated)
 
 
 def read_visits(store: Store) -> DataFrame:

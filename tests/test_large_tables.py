@@ -196,3 +196,15 @@ def test_visits_are_rebuilt_from_one_reading_of_events_and_visits(
     assert is_kept == [True] * 4
     visits = live_tables.read_visits(store).collect()
     assert [tuple(visit) for visit in visits] == [("u1", minute(0), minute(50), 3, 1, 180)]
+
+
+def test_the_refresh_before_a_replay_shuffles_no_stored_event(landing, store, sieved, written):
+    warehouse.load_landed(landing.before(day(IN_JUNE)), store, EVENT_FACTS)
+    loader.Loader(store).load(landing.messages())
+    added = warehouse.load_landed(landing, store, EVENT_FACTS)
+    for fact in EVENT_FACTS:
+        assert column(added[fact.name], fact.business_key) == ["late"]
+        assert large_shuffles(written[fact.name]) == 0
+    outcomes = loader.replay_dead_letters(store).drop("replayed_at")
+    assert column(outcomes, "outcome") == ["inserted"]
+    assert_same_rows(rows_of(outcomes), expected(landing.folder, "dead_letter_replay"))

@@ -1,6 +1,7 @@
 """What the jobs shuffle, broadcast and write once tables are large."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +10,7 @@ from tests.support import assert_same_rows, column, day, expected, message, minu
 from watchmill.jobs import warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.jobs.silver import clean_sources
+from watchmill.models import seasonality
 from watchmill.operators import cleaning, screening, sessions
 from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
 from watchmill.plans.stored import read_fact
@@ -208,3 +210,15 @@ def test_the_refresh_before_a_replay_shuffles_no_stored_event(landing, store, si
     outcomes = loader.replay_dead_letters(store).drop("replayed_at")
     assert column(outcomes, "outcome") == ["inserted"]
     assert_same_rows(rows_of(outcomes), expected(landing.folder, "dead_letter_replay"))
+
+
+@pytest.mark.parametrize("titles", [300, 1200])
+def test_more_series_are_fitted_by_more_tasks_not_by_larger_ones(spark, monkeypatch, titles):
+    monkeypatch.setattr(seasonality, "DAYS_PER_TASK", 1500)
+    series = spark.range(titles * 30).selectExpr(
+        "id DIV 30 AS entity", "DATE'2025-03-01' + int(id % 30) AS full_date", "1D AS value"
+    )
+    fitted = seasonality.fit_weekly_trend(series, ["entity"])
+    days = fitted.selectExpr("spark_partition_id() AS task", "fitted").collect()
+    assert [row.fitted for row in days] == [1] * titles * 30
+    assert max(Counter(row.task for row in days).values()) <= 3000

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from watchmill.functions.sql import literal
 from watchmill.models.forecasting import HORIZON_DAYS
 from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.scratch import materialize
 
 MODEL_VERSION = "watch_time_weekly_v1"
 MIN_SERIES_DAYS = 21
@@ -20,6 +21,7 @@ WARNING_Z = 3
 CRITICAL_Z = 4
 # About four standard deviations, in units of the median distance from the median.
 ORDINARY_DISTANCES = 6
+DAYS_PER_TASK = 200_000
 
 
 def fit_weekly_trend(
@@ -30,6 +32,8 @@ def fit_weekly_trend(
     ``fitted`` is ``trend`` plus the weekday's effect. Only days that are ``is_ordinary`` shape it.
     """
     whole, season = _over(*series_key), _over(*series_key, "season")
+    if series_key:
+        series = _shared_out(series, series_key)
     seasoned = _with_seasons(series, series_key, min_days)
     return _least_squares(_mark_ordinary(seasoned, whole, season), whole, season)
 
@@ -159,6 +163,17 @@ def _over(*key: str) -> str:
     return f"OVER (PARTITION BY {', '.join(key)})" if key else "OVER ()"
 
 
+def _shared_out(series: DataFrame, series_key: Sequence[str]) -> DataFrame:
+    """Deal whole series to so many tasks that each gets about ``DAYS_PER_TASK`` days at most.
+
+    Spark would size the tasks by shuffled bytes. A day takes about ten of those, but hundreds in
+    each of the fit's sorts, which all run in the same task.
+    """
+    stored = materialize(series)
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(stored.count() // DAYS_PER_TASK + 1, cores), *series_key)
+
+
 def _with_seasons(series: DataFrame, series_key: Sequence[str], min_days: int) -> DataFrame:
     """Add ``x``, the days from the series' last, and ``season``, the weekday.
 

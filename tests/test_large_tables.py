@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, column, day, expected, message, minute, rows_of
-from watchmill.jobs import warehouse
+from watchmill.jobs import models, warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.jobs.silver import clean_sources
 from watchmill.models import seasonality
 from watchmill.operators import cleaning, screening, sessions
-from watchmill.operators.star import EVENT_FACTS, FACT_VIEW
+from watchmill.operators.star import EVENT_FACTS, FACT_SUBSCRIPTION, FACT_VIEW
 from watchmill.plans.stored import read_fact
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import ADS, MESSAGE_SCHEMA
@@ -222,3 +222,14 @@ def test_more_series_are_fitted_by_more_tasks_not_by_larger_ones(spark, monkeypa
     days = fitted.selectExpr("spark_partition_id() AS task", "fitted").collect()
     assert [row.fitted for row in days] == [1] * titles * 30
     assert max(Counter(row.task for row in days).values()) <= 3000
+
+
+def test_engagement_and_churn_features_broadcast_no_user_keys(landing, store, written, monkeypatch):
+    warehouse.load_landed(landing, store, [FACT_VIEW, FACT_SUBSCRIPTION])
+    build_marts(store, ["mart_engagement_daily"])
+    assert "user_key" not in broadcast_columns(written["mart_engagement_daily"])
+
+    monkeypatch.setattr(models, "churn_features", lambda users, subscriptions, mart: subscriptions)
+    subscriptions = models.read_churn_features(store)
+    assert "user_key" not in broadcast_columns(executed_plan(subscriptions))
+    assert column(subscriptions, "user_id") == ["u1"]

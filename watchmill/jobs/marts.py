@@ -134,6 +134,8 @@ def _mart_plans(store: Store, cpm_usd: Decimal) -> dict[str, Callable[[], DataFr
             shuffling(store.read, DIM_CONTENT),
         ),
         "mart_engagement_daily": lambda: resolve(
-            marts.engagement_daily(views, viewer="user_key"), [DIM_USER], store.read
+            marts.engagement_daily(views, viewer="user_key"),
+            [DIM_USER],
+            shuffling(store.read, DIM_USER),
         ),
     }

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from watchmill.models import anomalies, churn, evaluation, forecasting
 from watchmill.models.churn_features import FEATURES, churn_features, stratified_split
 from watchmill.operators.marts import daily_watch_time
-from watchmill.operators.star import DIM_CONTENT, DIM_USER, FACT_SUBSCRIPTION, FACT_VIEW
+from watchmill.operators.star import (
+    DIM_CONTENT,
+    DIM_USER,
+    FACT_SUBSCRIPTION,
+    FACT_VIEW,
+    resolve,
+    shuffling,
+)
 from watchmill.plans.stored import read_fact
 from watchmill.sources.store import Store
 from watchmill.toolkit.scratch import materialize
@@ -40,7 +47,7 @@ def forecast_watch_time(store: Store) -> DataFrame:
 def read_churn_features(store: Store) -> DataFrame:
     return churn_features(
         store.read("dim_user"),
-        read_fact(store, FACT_SUBSCRIPTION, DIM_USER),
+        resolve(store.read(FACT_SUBSCRIPTION.name), [DIM_USER], shuffling(store.read, DIM_USER)),
         store.read("mart_engagement_daily"),
     )
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import by_key, column
 from watchmill.plans.landed import Landed
+from watchmill.sources import csv_files
 from watchmill.sources.csv_files import DeliveredCsvLanding, ExportedCsvLanding, export_csv
 from watchmill.sources.schemas import SUPPORT, USERS, VIEWS
 
@@ -20,6 +21,17 @@ def test_any_text_survives_the_round_trip(spark, landing_of, tmp_path):
     assert by_key(read_back, "line_no") == by_key(landing.lines(SUPPORT), "line_no")
 
 
+def test_a_long_source_is_exported_as_many_short_files(spark, landing_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "EXPORT_FILE_LINES", 100)
+    landing = landing_of(support=[(f"k{n}", "u1", "two\nlines", "") for n in range(250)])
+
+    export_csv(landing, SUPPORT, str(tmp_path))
+    files = ExportedCsvLanding(spark, str(tmp_path))
+    lengths = files.raw(SUPPORT).selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert column(lengths, "count") == [50, 100, 100]
+    assert by_key(files.lines(SUPPORT), "line_no") == by_key(landing.lines(SUPPORT), "line_no")
+
+
 def test_delivered_lines_are_ordered_by_file_and_then_by_place(spark, tmp_path):
     folder = tmp_path / "new files" / "users_raw.csv"
     folder.mkdir(parents=True)

@@ -22,6 +22,8 @@ CSV_DIALECT = {
 READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
 # With the line end left to detection, carriage returns inside values would be rewritten.
 EXPORT_LINE_END = "\n"
+# One task reads a whole file, and the Parquet behind one writing task is far larger as text.
+EXPORT_FILE_LINES = 200_000
 HEADER_ALIASES = {"timestamp": "event_timestamp"}
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
@@ -31,7 +33,8 @@ LINES_PER_FILE = 2**33
 def export_csv(landing: Landing, source: Source, folder: str) -> None:
     """Write a source, with its line numbers and delivery days, for ``ExportedCsvLanding``."""
     path = f"{folder}/{source.file_name}"
-    landing.raw(source).write.csv(path, quoteAll=True, lineSep=EXPORT_LINE_END, **CSV_DIALECT)
+    writer = landing.raw(source).write.option("maxRecordsPerFile", EXPORT_FILE_LINES)
+    writer.csv(path, quoteAll=True, lineSep=EXPORT_LINE_END, **CSV_DIALECT)
 
 
 class ExportedCsvLanding(Landing):

@@ -1,7 +1,10 @@
 """What the jobs shuffle, broadcast and write once tables are large."""
 
+import gzip
+import json
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,13 +14,13 @@ from watchmill.jobs import models, warehouse
 from watchmill.jobs.marts import build_marts
 from watchmill.jobs.silver import clean_sources
 from watchmill.models import seasonality
-from watchmill.operators import cleaning, screening, sessions
-from watchmill.operators.star import EVENT_FACTS, FACT_SUBSCRIPTION, FACT_VIEW
+from watchmill.operators import cleaning, messages, screening, sessions, star
+from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_SUBSCRIPTION, FACT_VIEW
 from watchmill.plans.stored import read_fact
 from watchmill.sources.landing import Landing
 from watchmill.sources.schemas import ADS, MESSAGE_SCHEMA
 from watchmill.sources.store import Table
-from watchmill.streaming import live_tables, loader, publisher
+from watchmill.streaming import feeds, live_tables, loader, publisher
 from watchmill.toolkit import sieve
 from watchmill.toolkit.sieve import Sieve
 
@@ -212,6 +215,110 @@ def test_the_refresh_before_a_replay_shuffles_no_stored_event(landing, store, si
     assert_same_rows(rows_of(outcomes), expected(landing.folder, "dead_letter_replay"))
 
 
+@pytest.fixture(scope="module")
+def two_deliveries(landing_of):
+    """As many new ads in June as old ones, among repeats, orphans and rare campaigns."""
+
+    def ad(key, user="u1", campaign="c1", time=NOON) -> tuple:
+        return key, user, "t1", campaign, "1", "0", time
+
+    old = [ad(f"old{n}") for n in range(EVENTS)]
+    old += [ad("late", "u9", "of_late"), ad("stray", "nobody", "never"), ad("untimed", time="")]
+    new = [ad(f"new{n}", campaign="c2") for n in range(EVENTS)]
+    new += [ad(key, campaign="never") for key in ("old1", "new1", "stray", "untimed", None)]
+    new += [ad("streamed", campaign="of_streamed"), ad("single", campaign="rare")]
+    dated = [(day(0), *line) for line in old] + [(day(IN_JUNE), *line) for line in new]
+    return landing_of(
+        users=[("u1", "Free", "North", "TV"), (10, day(IN_JUNE), "u9", "Free", "North", "TV")],
+        content=[("t1", "Drama", "English", "", "50")],
+        ads=[(n, *line) for n, line in enumerate(dated)],
+        stream_messages=[message(1, "ads", ad_event_id="streamed")],
+    )
+
+
+@pytest.mark.parametrize("keys_per_probe", [64, 2**62])
+def test_a_refresh_shuffles_new_events_only_to_their_users(
+    two_deliveries, store, sieved, written, monkeypatch, keys_per_probe
+):
+    monkeypatch.setattr(screening, "KEYS_PER_PROBE", keys_per_probe)
+    warehouse.load_landed(two_deliveries.before(day(IN_JUNE)), store, [FACT_AD])
+    loader.Loader(store, [loader.insert_ads], facts=[FACT_AD]).load(two_deliveries.messages())
+    added = warehouse.load_landed(two_deliveries, store, [FACT_AD])
+
+    new_ids = ["late", "single", *(f"new{n}" for n in range(EVENTS))]
+    assert column(added["fact_ad"], "ad_event_id") == sorted(new_ids)
+    assert column(added["dim_campaign"], "campaign_id") == ["c2", "of_late", "of_streamed", "rare"]
+    # If the probe meets no key, the new ids also fill the sieve and their lines are compared.
+    assert large_shuffles(written["fact_ad"]) == (1 if keys_per_probe < EVENTS else 3)
+
+
+def test_campaigns_are_found_without_shuffling_their_ads(landing, store, sieved, written):
+    added = warehouse.load_landed(landing, store, [FACT_AD])
+    assert column(added["dim_campaign"], "campaign_id") == ["c1", "c4"]
+    assert store.read("dim_campaign").select("campaign_key").distinct().count() == 2
+    assert large_shuffles(written["dim_campaign"]) == 0
+
+
+def test_many_users_are_cleaned_once_for_three_dimensions(landing, store, written, monkeypatch):
+    monkeypatch.setattr(sieve, "MIN_ROWS", 1)
+    added = warehouse.load_landed_dimensions(landing, store, star.DIMENSIONS[:3])
+    assert [rows.count() for rows in added.values()] == [10, 1, 1]
+    assert [name for name, plan in written.items() if "line_no" in plan] == []
+
+
+@pytest.mark.parametrize("facts", [EVENT_FACTS, [FACT_VIEW]])
+def test_a_large_batch_joins_only_the_payloads_that_it_may_reject(
+    landing, store, frame, monkeypatch, facts
+):
+    joined = []
+
+    def note_and_judge(rows, known):
+        joined.extend(column(rows.where("payload IS NOT NULL"), "msg_no"))
+        return messages.judge_parsed(rows, known)
+
+    faults = [{name: value} for name in ("user_id", "content_id") for value in ("other", None)]
+    faults += [{"timestamp": ""}, {"event_id": None}, {"event_type": None}, {"watch_seconds": "x"}]
+    bad = [message(n, **fault) for n, fault in enumerate(faults)]
+    bad += [message(10, "ads", campaign_id="other"), message(11, "ads", campaign_id=None)]
+    # This payload is deliberately cut off for the test.
+    bad += [(12, "views", None, '{"event_id": ', minute(0))]
+    sent = [*bad, message(13, "ads"), *map(message, range(14, 50))]
+    rejected = bad if FACT_AD in facts else sent[: len(bad) + 1]
+
+    warehouse.load_landed_dimensions(landing, store)
+    monkeypatch.setattr(sieve, "MIN_ROWS", 1)
+    monkeypatch.setattr(loader, "judge_parsed", note_and_judge)
+    loader.Loader(store, [loader.quarantine], facts=facts).load(frame(MESSAGE_SCHEMA, sent))
+    assert joined == [row[0] for row in rejected]
+    assert column(store.read("dead_letters"), "payload", "msg_no") == [row[3] for row in rejected]
+
+
+def test_dead_letters_are_compressed_json_lines(store, frame):
+    sent = [message(1), message(2, "ads")]
+    rows = frame(MESSAGE_SCHEMA, sent).selectExpr("*", "'unknown_reference' AS reason")
+    store.replace("dead_letters", rows)
+    files = Path(store.root).glob("**/part-*")
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["payload"] for line in lines) == sorted(row[3] for row in sent)
+
+
+def test_a_log_is_cut_into_batches_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, batches, write = [], [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    # The batches lie in different numbers of tasks, and out of order.
+    log = spark.range(89, 29, -1, 6).union(spark.range(0, 30, 1, 1)).toDF("msg_no")
+    stream = feeds.replay(log).writeStream.trigger(availableNow=True)
+    collecting = stream.foreachBatch(lambda batch, _: batches.append(column(batch, "msg_no")))
+    collecting.start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert batches == [list(range(first, first + 30)) for first in (0, 30, 60)]
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("titles", [300, 1200])
 def test_more_series_are_fitted_by_more_tasks_not_by_larger_ones(spark, monkeypatch, titles):
     monkeypatch.setattr(seasonality, "DAYS_PER_TASK", 1500)

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 
 from watchmill.functions.sql import literal
 from watchmill.operators import screening, star
-from watchmill.operators.cleaning import with_source_file
+from watchmill.operators.cleaning import usable_rows, with_source_file
 from watchmill.operators.star import DIM_USER, DIMENSIONS, FACTS, Dimension, Fact
 from watchmill.plans.landed import Landed
 from watchmill.sources import catalog
 from watchmill.sources.landing import Landing
-from watchmill.sources.schemas import Source
+from watchmill.sources.schemas import USERS
 from watchmill.sources.store import Store
 from watchmill.toolkit.frames import union_all
+from watchmill.toolkit.scratch import materialize
 from watchmill.toolkit.session import run_together
+from watchmill.toolkit.sieve import Sieve, is_worth_sieving
 
 NewRows = dict[str, DataFrame]
 """The rows that a load added, by the name of their table."""
@@ -44,19 +46,14 @@ def load_landed(landing: Landing, store: Store, facts: Sequence[Fact] = FACTS) -
     Events are then written once instead of twice, and the joins that find their keys also drop
     the orphans. Their days are known only afterwards, so the date dimension comes last.
     """
-
-    def screen(source: Source) -> DataFrame:
-        rows = screening.usable_rows(source, landing.lines(source), landing.visible(source).count())
-        return with_source_file(source, rows)
-
     shared = [each for each in star.dimensions_of(facts) if not each.source.foreign_keys]
-    added, *usable = run_together(
+    added, *unseen = run_together(
         store.spark,
         partial(load_landed_dimensions, landing, store, shared),
-        *(partial(screen, fact.source) for fact in facts),
+        *(partial(_unseen_landed, landing, store, fact) for fact in facts),
     )
     insert = partial(_insert_landed, landing, store)
-    jobs = (partial(insert, fact, rows) for fact, rows in zip(facts, usable, strict=True))
+    jobs = (partial(insert, fact, rows) for fact, rows in zip(facts, unseen, strict=True))
     for new_rows in run_together(store.spark, *jobs):
         added |= new_rows
     return added | {"dim_date": insert_days(store, {fact: store.read(fact.name) for fact in facts})}
@@ -67,10 +64,14 @@ def load_landed_dimensions(
 ) -> NewRows:
     """Load ``dimensions`` straight from the raw sources."""
     landed = Landed(landing)
+    cleaned = {dimension.source: landed.cleaned(dimension.source) for dimension in dimensions}
+    # Users, devices and regions would each shuffle the same lines to clean them.
+    if USERS in cleaned and is_worth_sieving(landing.visible(USERS).count()):
+        cleaned[USERS] = materialize(cleaned[USERS])
 
     def insert(dimension: Dimension) -> DataFrame:
-        cleaned = with_source_file(dimension.source, landed.cleaned(dimension.source))
-        return insert_members(store, dimension, cleaned)
+        rows = with_source_file(dimension.source, cleaned[dimension.source])
+        return insert_members(store, dimension, rows)
 
     return _run(store, {dimension.name: partial(insert, dimension) for dimension in dimensions})
 
@@ -90,10 +91,7 @@ def insert_days(store: Store, rows: Mapping[Fact, DataFrame]) -> DataFrame:
 
 def insert_facts(store: Store, fact: Fact, cleaned: DataFrame) -> DataFrame:
     """Store the rows that the fact lacks. Keys are looked up for those rows only."""
-    table = store.table(fact.name)
-    no_message = ("bigint(NULL) AS msg_no", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
-    unseen = table.unseen(cleaned).selectExpr("*", *no_message)
-    return table.append(star.with_keys(fact, unseen, store.read))
+    return _append_facts(store, fact, store.table(fact.name).unseen(cleaned))
 
 
 def describe(store: Store) -> DataFrame:
@@ -111,17 +109,51 @@ def describe(store: Store) -> DataFrame:
     )
 
 
-def _insert_landed(landing: Landing, store: Store, fact: Fact, usable: DataFrame) -> NewRows:
+def _append_facts(store: Store, fact: Fact, unseen: DataFrame) -> DataFrame:
+    no_message = ("bigint(NULL) AS msg_no", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
+    keyed = star.with_keys(fact, unseen.selectExpr("*", *no_message), store.read)
+    return store.table(fact.name).append(keyed)
+
+
+def _unseen_landed(landing: Landing, store: Store, fact: Fact) -> DataFrame:
+    """The usable rows that a fact lacks, before their users and titles are checked."""
+    source, table, lines = fact.source, store.table(fact.name), landing.lines(fact.source)
+    if table.is_large():
+        rows = screening.unstored_rows(source, lines, table.read())
+    else:
+        rows = table.unseen(screening.usable_rows(source, lines, landing.visible(source).count()))
+    return with_source_file(source, rows)
+
+
+def _insert_landed(landing: Landing, store: Store, fact: Fact, unseen: DataFrame) -> NewRows:
     """Store the dimensions that come from a fact's own rows, as campaigns do, and then the fact."""
-    added = {}
-    for dimension in fact.dimensions:
-        if dimension.source == fact.source:
-            cleaned = usable
-            for key, ids in Landed(landing).parents(fact.source).items():
-                is_user = key == DIM_USER.business_key
-                cleaned = cleaned.join(ids.hint("shuffle_hash") if is_user else ids, key)
-            added[dimension.name] = insert_members(store, dimension, cleaned)
-    return added | {fact.name: insert_facts(store, fact, usable)}
+    own = [dimension for dimension in fact.dimensions if dimension.source == fact.source]
+    added = {dimension.name: _insert_named_members(landing, store, dimension) for dimension in own}
+    return added | {fact.name: _append_facts(store, fact, unseen)}
+
+
+def _insert_named_members(landing: Landing, store: Store, dimension: Dimension) -> DataFrame:
+    """Store the members that cleaned events name, be those events stored already or not.
+
+    One event proves a member. So in a large source a few keys first settle the frequent members,
+    and then every key is cleaned that has a line naming any other.
+    """
+    source, lines = dimension.source, landing.lines(dimension.source)
+
+    def insert(lines_of_keys: DataFrame) -> DataFrame:
+        cleaned = usable_rows(source, lines_of_keys)
+        for key, ids in Landed(landing).parents(source).items():
+            is_user = key == DIM_USER.business_key
+            cleaned = cleaned.join(ids.hint("shuffle_hash") if is_user else ids, key)
+        return insert_members(store, dimension, cleaned)
+
+    if not is_worth_sieving(landing.visible(source).count()):
+        return insert(lines)
+    frequent = insert(screening.probed(lines, source.key))
+    member = f"{dimension.source_column} AS {dimension.business_key}"
+    named = screening.typed_lines(source, lines).selectExpr(source.key, member)
+    others = Sieve.of(store.table(dimension.name).unseen(named).select(source.key))
+    return frequent.unionByName(insert(others.keep(lines, source.key)))
 
 
 def _run(store: Store, jobs: Mapping[str, Callable[[], DataFrame]]) -> NewRows:

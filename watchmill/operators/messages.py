@@ -12,7 +12,9 @@ from watchmill.functions.parsing import to_hundredths, to_number, to_utc_time
 from watchmill.functions.sql import literal
 from watchmill.functions.text import trimmed
 from watchmill.operators.star import FACT_VIEW, Fact
+from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.ranking import first_per_key
+from watchmill.toolkit.sieve import Sieve
 
 VIEW_TOPIC = "views"
 IS_VIEW = f"topic = '{VIEW_TOPIC}'"
@@ -22,6 +24,14 @@ SHARED_FIELDS = ("user_id", "content_id", "timestamp")
 VIEW_FIELDS = ("event_id", "event_type", "watch_seconds")
 AD_FIELDS = ("ad_event_id", "campaign_id", "impression", "click")
 NUMBER_FIELDS = ("watch_seconds", "impression", "click")
+ID_FIELDS = ("user_id", "content_id", "campaign_id")
+
+# Why a readable message with known references is rejected all the same, or null.
+FIELD_FAULT = f"""
+    CASE WHEN event_timestamp IS NULL THEN 'bad_timestamp'
+         WHEN event_key IS NULL OR ({IS_VIEW} AND event_type IS NULL) THEN 'missing_field'
+         WHEN has_bad_number THEN 'bad_number' END
+"""
 
 # Steps over whole JSON strings, so that it finds only a NaN that stands outside them.
 BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
@@ -54,15 +64,36 @@ def judge_parsed(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
         CASE WHEN is_malformed THEN 'malformed'
              WHEN (has_user_id AND has_content_id AND ({IS_VIEW} OR {has_campaign})) IS NOT TRUE
                  THEN 'unknown_reference'
-             WHEN event_timestamp IS NULL THEN 'bad_timestamp'
-             WHEN event_key IS NULL OR ({IS_VIEW} AND event_type IS NULL) THEN 'missing_field'
-             WHEN has_bad_number THEN 'bad_number' END
+             ELSE {FIELD_FAULT} END
     """
     flags = ", ".join(["is_malformed", "has_bad_number", *(f"has_{name}" for name in known)])
     judged = rows.selectExpr(f"* EXCEPT ({flags})", f"{reason} AS reason")
     return judged.selectExpr("* EXCEPT (payload)", "IF(reason IS NULL, NULL, payload) AS payload")
 
 
+def shed_payloads(parsed: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Blank the payloads that ``judge_parsed`` is sure to drop, so its joins needn't shuffle them.
+
+    A pass over the ids alone finds the unknown ones. A message that may name one keeps its payload.
+    """
+    columns, unknown = [name for name in ID_FIELDS if name in known], []
+    for name in columns:
+        ids = parsed.select(name).where(f"{name} IS NOT NULL").distinct()
+        members = known[name].select(name).hint("shuffle_hash")
+        unknown.append(ids.join(members, name, "left_anti").toDF("id"))
+    has_campaign = "campaign_id IS NOT NULL" if "campaign_id" in known else "false"
+    is_sound = f"""
+        NOT passes AND user_id IS NOT NULL AND content_id IS NOT NULL
+        AND ({IS_VIEW} OR {has_campaign}) AND {FIELD_FAULT} IS NULL
+    """
+    # Views have no campaign, and would all pass together if a null happened to.
+    present = (f"coalesce({name}, user_id)" for name in columns)
+    marked = Sieve.of(union_all(unknown)).mark(parsed, *present)
+    return marked.selectExpr(
+        "* EXCEPT (passes, payload)", f"IF({is_sound}, NULL, payload) AS payload"
+    )
+
+
 def accepted(fact: Fact, judged: DataFrame) -> DataFrame:
     """The messages for a fact that weren't rejected, with their id under the fact's own name."""
     rows = of_fact(fact, judged).where("reason IS NULL")

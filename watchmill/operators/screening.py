@@ -6,12 +6,18 @@ Only lines that may hold one of them are then shuffled. The rows are those of ``
 
 from pyspark.sql import DataFrame
 
+from watchmill.functions.sql import exprs, literal
 from watchmill.operators import cleaning
 from watchmill.operators.cleaning import Parents
 from watchmill.sources.schemas import Source
 from watchmill.toolkit.frames import union_all, where_afterwards
 from watchmill.toolkit.sieve import Sieve, is_worth_sieving
 
+# Where a key occurs: in a delivery that was loaded before, in the stored table, in a new delivery.
+LOADED, STORED, NEW = range(3)
+# One key in so many is looked at first. That decides how much is shuffled, never which rows result.
+KEYS_PER_PROBE = 64
+
 
 def flagged_rows(source: Source, lines: DataFrame, line_count: int, parents: Parents) -> DataFrame:
     """The typed first line of every key, with its orphan flags. No parent is broadcast."""
@@ -32,9 +38,54 @@ def usable_rows(source: Source, lines: DataFrame, line_count: int) -> DataFrame:
     if not _is_screened(source, line_count):
         return cleaning.usable_rows(source, lines)
     doubtful, plain = _screen(source, lines.where(f"{source.key} IS NOT NULL"), {})
-    if source.time_column:
-        plain = where_afterwards(plain, f"{source.time_column} IS NOT NULL")
-    return plain.unionByName(cleaning.usable_rows(source, doubtful))
+    return _timed(source, plain).unionByName(cleaning.usable_rows(source, doubtful))
+
+
+def unstored_rows(source: Source, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``usable_rows`` whose key a large ``stored`` table lacks.
+
+    As a rule, the keys of a loaded delivery are stored and those of a new one occur nowhere else.
+    One pass over all keys finds the exceptions, and only their lines are compared. So neither the
+    sieve nor the shuffle has to hold the bulk of the new events.
+    """
+    key = source.key
+    lines, stored = lines.where(f"{key} IS NOT NULL"), stored.select(key)
+    is_new = _in_new_delivery(lines, stored, key)
+    mentions = lines.selectExpr(key, f"IF({is_new}, {NEW}, {LOADED}) AS place").unionByName(
+        stored.selectExpr(key, f"{STORED} AS place")
+    )
+    by_key = mentions.groupBy(key).agg(*exprs("max(place) AS place", "count(*) AS mentions"))
+    exceptions = by_key.where(f"place = {LOADED} OR (place = {NEW} AND mentions > 1)")
+    sieve = Sieve.of(exceptions.select(key))
+    _, plain = sieve.split(lines.where(is_new), key)
+    compared = cleaning.usable_rows(source, sieve.keep(lines, key)).join(
+        sieve.keep(stored, key).hint("merge"), key, "left_anti"
+    )
+    return _timed(source, typed_lines(source, plain)).unionByName(compared)
+
+
+def probed(rows: DataFrame, key: str) -> DataFrame:
+    """All rows of a few keys, which are the same in every table."""
+    return rows.where(f"xxhash64({key}) % {KEYS_PER_PROBE} = 0")
+
+
+def typed_lines(source: Source, lines: DataFrame) -> DataFrame:
+    """Every line with its values cleaned, whether or not it is the first of its key."""
+    return cleaning.apply_value_rules(source, cleaning.trim_values(source, lines))
+
+
+def _timed(source: Source, rows: DataFrame) -> DataFrame:
+    time = source.time_column
+    return where_afterwards(rows, f"{time} IS NOT NULL") if time else rows
+
+
+def _in_new_delivery(lines: DataFrame, stored: DataFrame, key: str) -> str:
+    """A test for the lines that landed on a day whose keys are mostly not ``stored``."""
+    known = probed(stored, key).selectExpr(key, "true AS is_stored").hint("shuffle_hash")
+    by_day = probed(lines, key).join(known, key, "left").groupBy("landed_on")
+    new = by_day.agg(*exprs("2 * count(is_stored) < count(*) AS is_new")).where("is_new")
+    days = sorted(day for day, _ in new.collect() if day)
+    return f"landed_on IN ({', '.join(map(literal, days))})" if days else "false"
 
 
 def _is_screened(source: Source, line_count: int) -> bool:
@@ -48,4 +99,4 @@ def _screen(source: Source, lines: DataFrame, parents: Parents) -> tuple[DataFra
     unknown = [lines.select(key).distinct().join(parents[key], key, "left_anti") for key in parents]
     sieve = Sieve.of(union_all(ids.toDF("id") for ids in (repeated, *unknown)))
     doubtful, plain = sieve.split(lines, source.key, *parents)
-    return doubtful, cleaning.apply_value_rules(source, cleaning.trim_values(source, plain))
+    return doubtful, typed_lines(source, plain)

@@ -145,8 +145,12 @@ def with_date_key(fact: Fact, rows: DataFrame) -> DataFrame:
 
 
 def with_keys(fact: Fact, cleaned: DataFrame, read: TableReader) -> DataFrame:
-    """Add the keys of all of a fact's dimensions to cleaned rows."""
-    for id_column, lookup in key_lookups(fact.dimensions, shuffling(read, DIM_USER)).items():
+    """Add the keys of all of a fact's dimensions to cleaned rows.
+
+    The users come last, so that their shuffle carries the other keys instead of longer ids.
+    """
+    dimensions = sorted(fact.dimensions, key=lambda dimension: dimension.source == USERS)
+    for id_column, lookup in key_lookups(dimensions, shuffling(read, DIM_USER)).items():
         cleaned = cleaned.join(lookup, id_column)
     return with_date_key(fact, cleaned)
 

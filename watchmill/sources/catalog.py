@@ -255,6 +255,7 @@ STREAM = {
         dated_by="received_at",
         stamp="failed_at",
         daily_folders=True,
+        packed=True,
         file_format="json",
     ),
     "message_outcomes": TableSpec(

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from watchmill.functions.sql import literal
 from watchmill.functions.times import date_key, month_key, utc_now
 from watchmill.sources.catalog import LAYER_OF, LAYERS, TableSpec
-from watchmill.toolkit.files import PACKED, Folder
+from watchmill.toolkit.files import PACKED, PACKED_LINES, Folder
 from watchmill.toolkit.frames import no_rows, row_counts, union_all
 from watchmill.toolkit.scratch import cached, scratch_folder
 from watchmill.toolkit.sieve import Sieve, is_worth_sieving
@@ -29,6 +29,7 @@ FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+PACKING = {"parquet": PACKED, "json": PACKED_LINES}
 OWN_COLUMNS = "* EXCEPT (write_id, month_key, day_key)"
 UNDATED = 0
 
@@ -48,6 +49,9 @@ class Table:
     def exists(self) -> bool:
         return self._version > 0
 
+    def is_large(self) -> bool:
+        return bool(self._parts) and is_worth_sieving(self.read().count())
+
     def read(self, since: date | None = None, days: Collection[int] | None = None) -> DataFrame:
         """All rows, or those dated ``since`` or later, or on ``days`` given as YYYYMMDD.
 
@@ -161,7 +165,7 @@ class Table:
             levels = ["month_key", "day_key"] if self.spec.daily_folders else ["month_key"]
         path = f"{self._folder.path}/{name}"
         options = FILE_OPTIONS | (_bloom_options(*self.spec.key) if self.spec.looked_up else {})
-        options |= PACKED if self.spec.packed else {}
+        options |= PACKING[self.spec.file_format] if self.spec.packed else {}
         rows.write.save(path, self.spec.file_format, partitionBy=levels or None, **options)
         return self._folder.paths("/".join([name, *(f"{level}=*" for level in levels)]))
 

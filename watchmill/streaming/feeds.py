@@ -1,6 +1,7 @@
 """Streams of messages: from a folder, from Kafka, or replayed from a stored message log."""
 
 import time
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,11 @@ from watchmill.operators.messages import VIEW_TOPIC
 from watchmill.sources.schemas import MESSAGE_SCHEMA
 from watchmill.toolkit.files import PACKED, Folder
 from watchmill.toolkit.scratch import scratch_folder
+from watchmill.toolkit.session import run_for_each
 
 REPLAY_BATCHES = 3
 MIN_MESSAGES_PER_FILE = 4000
+FILLER = "cut/filler"
 MAX_KAFKA_PARTITIONS = 2**15
 
 
@@ -31,19 +34,33 @@ def from_folder(
 def replay(messages: DataFrame, batches: int = REPLAY_BATCHES, order: str = "msg_no") -> DataFrame:
     """A stored message log as a stream of about ``batches`` batches, sorted by ``order``.
 
-    The log is cut into consecutive files, up to one per core for each batch. The file source
-    reads oldest first, so they are put into its folder with rising modification times.
+    Each batch is a range of ``order``, copied without a shuffle into about one file per core. The
+    file source reads a fixed number of files at a time, oldest first. So the files are put into its
+    folder with rising modification times, and empty ones fill up a batch that has fewer.
     """
     spark = messages.sparkSession
     folder = Folder(spark, scratch_folder(spark))
-    per_batch = messages.count() // batches // MIN_MESSAGES_PER_FILE
-    pieces = batches * min(max(per_batch, 1), spark.sparkContext.defaultParallelism)
-    messages.repartitionByRange(pieces, order).write.options(**PACKED).parquet(f"{folder.path}/cut")
-    files, start = folder.names("cut/part-*"), int(time.time() * 1000)
+    shares = ", ".join(f"{n + 1} / {batches}" for n in range(batches))
+    summary = messages.selectExpr("count(*)", f"approx_percentile({order}, array({shares}))")
+    count, ends = summary.first()
+    ranges = _ranges(order, sorted(set(ends or ()))[:-1])
+    pieces = batches * spark.sparkContext.defaultParallelism
+    options = PACKED | {"maxRecordsPerFile": max(count // pieces + 1, MIN_MESSAGES_PER_FILE)}
+
+    def copy(batch_no: int) -> list[str]:
+        writer = messages.where(ranges[batch_no]).write.options(**options)
+        writer.parquet(f"{folder.path}/cut/{batch_no}")
+        return folder.paths(f"cut/{batch_no}/part-*")
+
+    copies, start = run_for_each(spark, copy, range(len(ranges))), int(time.time() * 1000)
+    files_per_batch = max(map(len, copies))
     folder.create("inbox")
-    for place, name in enumerate(files):
-        folder.move(f"cut/{name}", f"inbox/{name}", modified_millis=start + place)
-    files_per_batch = max(len(files) // batches, 1)
+    for batch_no, files in enumerate(copies):
+        places = range(batch_no * files_per_batch, (batch_no + 1) * files_per_batch)
+        for place, name in zip_longest(places, files, fillvalue=FILLER):
+            if name == FILLER:
+                folder.publish_text(name, "")
+            folder.move(name, f"inbox/part-{place:06d}.parquet", modified_millis=start + place)
     return from_folder(spark, f"{folder.path}/inbox", files_per_batch, messages.schema.toDDL())
 
 
@@ -75,3 +92,11 @@ def kafka_messages(records: DataFrame, view_topic: str) -> DataFrame:
         f"{in_utc} AS received_at",
         "partition AS partition_no",
     )
+
+
+def _ranges(column: str, cuts: list) -> list[str]:
+    """Tests for the ranges up to, between and after rising ``cuts``. Nulls are in the first."""
+    values = [f"{cut}L" if isinstance(cut, int) else literal(cut) for cut in cuts]
+    starts = ["true", *(f"{column} > {value}" for value in values)]
+    ends = [*(f"({column} <= {value} OR {column} IS NULL)" for value in values), "true"]
+    return [f"{start} AND {end}" for start, end in zip(starts, ends, strict=True)]

@@ -14,13 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchmill.functions.times import date_key
 from watchmill.operators import star
-from watchmill.operators.messages import IS_VIEW, accepted, judge_parsed, parse, unseen_events
+from watchmill.operators.messages import (
+    IS_VIEW,
+    accepted,
+    judge_parsed,
+    parse,
+    shed_payloads,
+    unseen_events,
+)
 from watchmill.operators.star import EVENT_FACTS, FACT_AD, FACT_VIEW, Fact
 from watchmill.sources.store import Store, Table
 from watchmill.toolkit.frames import union_all
 from watchmill.toolkit.scratch import cached
 from watchmill.toolkit.session import run_for_each
-from watchmill.toolkit.sieve import Sieve
+from watchmill.toolkit.sieve import Sieve, is_worth_sieving
 
 # Ids up to this total size are pushed into the scan of a fact; more would pass most Bloom filters.
 LOOKUP_BYTES = 64 << 10
@@ -140,14 +147,15 @@ class Loader:
     def load(self, messages: DataFrame) -> None:
         """Load one batch of messages."""
         with cached(parse(messages)) as parsed:
-            if not parsed.count():
+            if not (count := parsed.count()):
                 return
             known = star.key_lookups(star.dimensions_of(self.facts), self.store.read)
+            rows = shed_payloads(parsed, known) if is_worth_sieving(count) else parsed
             # Narrowed to the ids of a small batch, a dimension is scanned but not shuffled.
             for key in known.keys() & parsed.columns:
                 members = known[key].drop(*UNUSED_ATTRIBUTES)
                 known[key] = members.join(parsed.select(key), key, "left_semi")
-            with cached(judge_parsed(parsed, known)) as judged:
+            with cached(judge_parsed(rows, known)) as judged:
                 batch = Batch(self.store, judged, **_bounds(judged))
                 for wave in (self.writers, self.followers):
                     run_for_each(self.store.spark, lambda step: step(batch), wave)

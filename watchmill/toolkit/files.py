@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 # Writer options for large Parquet tables, whose ids and JSON the default codec shrinks poorly.
 PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# The same for JSON lines. One task reads a gzip file whole, so a new one starts every so often.
+PACKED_LINES = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 
 class Folder:

@@ -61,6 +61,11 @@ class Sieve:
 
     def split(self, rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The ``rows`` in which any of ``columns`` passes, and all others."""
+        marked = self.mark(rows, *columns)
+        return marked.where("passes").drop("passes"), marked.where("NOT passes").drop("passes")
+
+    def mark(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``passes``, which tells whether any of ``columns`` does."""
         marked = rows.selectExpr("*", "false AS passes")
         same_word = F.expr(f"word_no = {_word_no(self.size)}")
         for column in columns:
@@ -68,7 +73,7 @@ class Sieve:
             marked = looked_up.selectExpr(
                 "* EXCEPT (id_hash, word_no, word_bits, passes)", f"passes OR {HAS_BITS} AS passes"
             )
-        return marked.where("passes").drop("passes"), marked.where("NOT passes").drop("passes")
+        return marked
 
 
 def _hashed(rows: DataFrame, column: str) -> DataFrame:
